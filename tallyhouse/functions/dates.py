@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 EPOCH = date(1970, 1, 1)
 
 
+def date_sql(day: date) -> str:
+    """A date literal. Unlike `lit`, this takes any year from 1 to 9999."""
+    return f"DATE '{day.isoformat()}'"
+
+
 def instant(moment: date | datetime) -> Column:
     """A timestamp literal without zone. A date stands for its midnight."""
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")

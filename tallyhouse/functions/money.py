@@ -1,4 +1,8 @@
-"""Money stays decimal from the source to every total, so sums are exact in any order."""
+"""Exact money arithmetic, as SQL expressions.
+
+Amounts are stored as decimals and added up as whole cents. Both are exact in any order, but Spark
+widens a sum of decimals beyond 64 bits, which makes it several times slower.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,11 +10,19 @@ from pyspark.sql import functions as F
 AMOUNT = "decimal(18,2)"
 
 
-def line_value() -> Column:
-    """What an order detail is worth at the price charged; null if either factor is."""
-    return F.expr("quantityordered * priceeach")
+def to_cents(amount: str) -> str:
+    return f"bigint(({amount}) * 100)"
+
+
+def from_cents(cents: str) -> str:
+    return f"cast(({cents}) * 0.01 AS {AMOUNT})"
+
+
+def line_cents(price: str = "priceeach") -> str:
+    """What an order detail is worth at a price, by default the one charged; null without either."""
+    return f"quantityordered * {to_cents(price)}"
 
 
-def total(amount: Column | str) -> Column:
-    """The aggregate sum of money in which nulls count as zero."""
-    return F.zeroifnull(F.sum(amount)).cast(AMOUNT)
+def total(cents: str) -> Column:
+    """The aggregate sum of an expression in cents, as an amount. Nulls count as zero."""
+    return F.expr(from_cents(f"coalesce(sum({cents}), 0)"))

@@ -1,167 +1,109 @@
-"""Every job under one roof.
+"""The jobs that the command line offers by name.
 
 A job takes a session and the folder of the source tables, and returns a DataFrame. Jobs that store
 tables also take `out_dir`; without it they work in a new folder under `spark.checkpoint.dir`.
 """
 
-from tallyhouse.models.cancellation import order_cancellation_risk
-from tallyhouse.models.demand import product_demand_forecast
-from tallyhouse.models.recommendations import product_recommendations
-from tallyhouse.models.repurchase import customer_repurchase_score
-from tallyhouse.models.segments import customer_segments
-from tallyhouse.plans.archive import landing_validation, stage_landed_customers, stage_landed_orders
-from tallyhouse.plans.audits import (
-    duplicate_payments,
-    source_quality_report,
-    source_warehouse_reconciliation,
-    stage_change_detection,
-)
-from tallyhouse.plans.backfill import (
-    customer_attribute_history,
-    customer_history_backfill,
-    late_dimension_retry,
-    orders_daily_catch_up,
-    product_history_backfill,
-)
-from tallyhouse.plans.control import batch_close, batch_open
-from tallyhouse.plans.ingest import (
-    extract_all_to_landing,
-    ingest_customers,
-    ingest_employees,
-    ingest_offices,
-    ingest_orderdetails,
-    ingest_orders,
-    ingest_payments,
-    ingest_productlines,
-    ingest_products,
-    stage_all_from_landing,
-)
-from tallyhouse.plans.keys import surrogate_key_assignment
-from tallyhouse.plans.loads import (
-    load_customer_history,
-    load_customers,
-    load_employees,
-    load_offices,
-    load_orderdetails,
-    load_orders,
-    load_payments,
-    load_product_history,
-    load_productlines,
-    load_products,
-    warehouse_load_all,
-)
-from tallyhouse.plans.rejects import lookup_rejects
-from tallyhouse.plans.run import batch_restart_after_stop, batch_run_end_to_end
-from tallyhouse.plans.summaries import (
-    daily_customer_summary,
-    daily_product_summary,
-    daily_summary_restatement,
-    monthly_customer_rebuild,
-    monthly_customer_summary,
-    monthly_product_drift,
-    monthly_product_summary,
-)
-from tallyhouse.reports.customers import customer_cohort_retention, customer_duplicate_groups
-from tallyhouse.reports.estimates import (
-    approx_hot_keys,
-    approx_monthly_product_buyers,
-    approx_order_value_quantiles,
-)
-from tallyhouse.reports.finance import (
-    credit_limit_breaches,
-    new_customer_first_payment,
-    receivables_aging,
-)
-from tallyhouse.reports.products import (
-    product_pair_affinity,
-    product_stock_cover,
-    sales_at_historic_prices,
-    top_products_by_line,
-)
-from tallyhouse.reports.staff import (
-    employee_reporting_chain,
-    manager_sales_rollup,
-    order_fulfilment_by_office,
-    territory_sales_rollup,
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.models import cancellation, demand, recommendations, repurchase, segments
+from tallyhouse.plans import (
+    archive,
+    audits,
+    backfill,
+    control,
+    ingest,
+    keys,
+    loads,
+    rejects,
+    run,
+    summaries,
 )
-from tallyhouse.streaming.orders import stream_order_details_join, stream_orders_upsert
-from tallyhouse.streaming.payments import stream_daily_payments, stream_landing_to_stage
-from tallyhouse.streaming.products import stream_monthly_product_sales, stream_product_price_history
-from tallyhouse.streaming.warehouse import stream_warehouse_load
+from tallyhouse.reports import customers, estimates, finance, products, staff
+from tallyhouse.streaming import orders as order_streams
+from tallyhouse.streaming import payments as payment_streams
+from tallyhouse.streaming import products as product_streams
+from tallyhouse.streaming import warehouse as warehouse_stream
 
-__all__ = [
-    "approx_hot_keys",
-    "approx_monthly_product_buyers",
-    "approx_order_value_quantiles",
-    "batch_close",
-    "batch_open",
-    "batch_restart_after_stop",
-    "batch_run_end_to_end",
-    "credit_limit_breaches",
-    "customer_attribute_history",
-    "customer_cohort_retention",
-    "customer_duplicate_groups",
-    "customer_history_backfill",
-    "customer_repurchase_score",
-    "customer_segments",
-    "daily_customer_summary",
-    "daily_product_summary",
-    "daily_summary_restatement",
-    "duplicate_payments",
-    "employee_reporting_chain",
-    "extract_all_to_landing",
-    "ingest_customers",
-    "ingest_employees",
-    "ingest_offices",
-    "ingest_orderdetails",
-    "ingest_orders",
-    "ingest_payments",
-    "ingest_productlines",
-    "ingest_products",
-    "landing_validation",
-    "late_dimension_retry",
-    "load_customer_history",
-    "load_customers",
-    "load_employees",
-    "load_offices",
-    "load_orderdetails",
-    "load_orders",
-    "load_payments",
-    "load_product_history",
-    "load_productlines",
-    "load_products",
-    "lookup_rejects",
-    "manager_sales_rollup",
-    "monthly_customer_rebuild",
-    "monthly_customer_summary",
-    "monthly_product_drift",
-    "monthly_product_summary",
-    "new_customer_first_payment",
-    "order_cancellation_risk",
-    "order_fulfilment_by_office",
-    "orders_daily_catch_up",
-    "product_demand_forecast",
-    "product_history_backfill",
-    "product_pair_affinity",
-    "product_recommendations",
-    "product_stock_cover",
-    "receivables_aging",
-    "sales_at_historic_prices",
-    "source_quality_report",
-    "source_warehouse_reconciliation",
-    "stage_all_from_landing",
-    "stage_change_detection",
-    "stage_landed_customers",
-    "stage_landed_orders",
-    "stream_daily_payments",
-    "stream_landing_to_stage",
-    "stream_monthly_product_sales",
-    "stream_order_details_join",
-    "stream_orders_upsert",
-    "stream_product_price_history",
-    "stream_warehouse_load",
-    "surrogate_key_assignment",
-    "territory_sales_rollup",
-    "top_products_by_line",
-    "warehouse_load_all",
-]
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    job.__name__: job
+    for job in (
+        run.batch_run_end_to_end,
+        run.batch_restart_after_stop,
+        ingest.extract_all_to_landing,
+        ingest.stage_all_from_landing,
+        loads.warehouse_load_all,
+        control.batch_open,
+        control.batch_close,
+        ingest.ingest_offices,
+        ingest.ingest_employees,
+        ingest.ingest_customers,
+        ingest.ingest_payments,
+        ingest.ingest_orders,
+        ingest.ingest_productlines,
+        ingest.ingest_products,
+        ingest.ingest_orderdetails,
+        loads.load_offices,
+        loads.load_employees,
+        loads.load_customers,
+        loads.load_payments,
+        loads.load_orders,
+        loads.load_productlines,
+        loads.load_products,
+        loads.load_orderdetails,
+        loads.load_customer_history,
+        loads.load_product_history,
+        summaries.daily_customer_summary,
+        summaries.daily_product_summary,
+        summaries.monthly_customer_summary,
+        summaries.monthly_product_summary,
+        summaries.monthly_customer_rebuild,
+        summaries.monthly_product_rebuild,
+        summaries.daily_summary_restatement,
+        summaries.monthly_product_drift,
+        archive.stage_landed_orders,
+        archive.stage_landed_customers,
+        archive.landing_validation,
+        keys.surrogate_key_assignment,
+        rejects.lookup_rejects,
+        audits.stage_change_detection,
+        audits.source_quality_report,
+        audits.duplicate_payments,
+        audits.source_warehouse_reconciliation,
+        backfill.orders_daily_catch_up,
+        backfill.customer_history_backfill,
+        backfill.product_history_backfill,
+        backfill.customer_attribute_history,
+        backfill.late_dimension_retry,
+        products.sales_at_historic_prices,
+        finance.credit_limit_breaches,
+        finance.receivables_aging,
+        finance.new_customer_first_payment,
+        staff.territory_sales_rollup,
+        staff.order_fulfilment_by_office,
+        products.top_products_by_line,
+        customers.customer_cohort_retention,
+        products.product_stock_cover,
+        products.product_pair_affinity,
+        staff.employee_reporting_chain,
+        staff.manager_sales_rollup,
+        customers.customer_duplicate_groups,
+        payment_streams.stream_landing_to_stage,
+        order_streams.stream_orders_upsert,
+        product_streams.stream_product_price_history,
+        payment_streams.stream_daily_payments,
+        order_streams.stream_order_details_join,
+        product_streams.stream_monthly_product_sales,
+        warehouse_stream.stream_warehouse_load,
+        estimates.approx_monthly_product_buyers,
+        estimates.approx_order_value_quantiles,
+        estimates.approx_hot_keys,
+        cancellation.order_cancellation_risk,
+        repurchase.customer_repurchase_score,
+        demand.product_demand_forecast,
+        segments.customer_segments,
+        recommendations.product_recommendations,
+    )
+}

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.models.logistic import base_rate, fit_probability
+from tallyhouse.models.logistic import fit_probability
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.upsert import unknown
-from tallyhouse.operators.versions import newest
+from tallyhouse.operators.versions import newest_with
 from tallyhouse.plans.control import scheduled
-from tallyhouse.session import checkpoint
+from tallyhouse.session import materialize
 from tallyhouse.sources.schemas import ORDERS, STAMP
 
 # A customer's record starts out as if this many cancellations had come exactly as expected.
@@ -34,14 +34,14 @@ def order_cancellation_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     feature while learning, and zero while scoring.
     """
     source, batch = scheduled(spark, source_dir)
-    known = source.before(batch.day)
+    known = source.before(batch.day).versions(ORDERS)
     age = F.datediff(F.lit(batch.day), F.to_date(F.min(STAMP)))
-    past = newest(known.versions(ORDERS), ORDERS.key, youth=F.exp(-age / _DAYS_TO_CANCEL))
-    past = checkpoint(past.selectExpr(*_FACTS, "youth"))
+    past = newest_with(known, ORDERS.key, ORDERS.attributes, youth=F.exp(-age / _DAYS_TO_CANCEL))
+    past = materialize(past.selectExpr(*_FACTS, "youth"))
     records = past.groupBy("customernumber").agg(
         F.count("*").alias("orders"), F.count_if("cancelled").alias("cancellations")
     )
-    rate, _ = base_rate(past, "cancelled")
+    rate = past.selectExpr("coalesce(avg(int(cancelled)), 0)").first()[0]
     observed, expected = F.zeroifnull("cancellations"), F.zeroifnull("orders") * rate
     features = [
         F.expr(f"greatest(least(lead_days, {_LONGEST_LEAD_DAYS}), -{_LONGEST_LEAD_DAYS})"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import months_apart
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans.control import scheduled
-from tallyhouse.session import checkpoint
+from tallyhouse.session import materialize
 from tallyhouse.sources.schemas import ORDERDETAILS, ORDERS
 
 # The weight that a month keeps with each month that passes.
@@ -32,7 +32,7 @@ def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
         "ordernumber", (months_apart(F.lit(batch.day), "orderdate") + 1).alias("age")
     )
     details = source.current(ORDERDETAILS, "quantityordered")
-    months = checkpoint(
+    months = materialize(
         lookup(details, orders.where("age >= 0"), "ordernumber")
         .groupBy("productcode", "age")
         .agg(F.zeroifnull(F.sum("quantityordered")).alias("quantity"))

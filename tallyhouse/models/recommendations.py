@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ranges import Ranges, number_rows
 from tallyhouse.plans.control import scheduled
-from tallyhouse.session import checkpoint
+from tallyhouse.session import materialize
 from tallyhouse.sources.schemas import ORDERDETAILS, ORDERS, PRODUCTS
 
 # A customer's taste starts out as if they had made this many purchases like everyone else's.
@@ -37,7 +37,7 @@ def product_recommendations(spark: SparkSession, source_dir: str, places: int =
         .agg(weight.alias("weight"))
     )
     purchases = lookup(purchases, source.current(PRODUCTS, "productline"), "productcode", "left")
-    return recommend(checkpoint(purchases), places)
+    return recommend(materialize(purchases), places)
 
 
 def recommend(purchases: DataFrame, places: int) -> DataFrame:
@@ -63,13 +63,13 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
 
 def _ranking(shelved: DataFrame) -> DataFrame:
     """All shelves end to end, each from its most popular product down, numbered by `position`."""
-    stock = checkpoint(
+    stock = materialize(
         shelved.groupBy("shelf", "productcode")
         .agg(F.sum("weight").alias("popularity"), F.count("*").alias("buyers"))
         .withColumn("obscurity", -F.col("popularity"))
     )
     ranges = Ranges.over(stock, ["shelf", "obscurity", "productcode"])
-    return checkpoint(number_rows(stock, ranges, "position"))
+    return materialize(number_rows(stock, ranges, "position"))
 
 
 def _positions_in_reach(shelved: DataFrame, ranking: DataFrame, places: int) -> DataFrame:

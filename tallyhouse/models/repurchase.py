@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models.logistic import fit_probability
 from tallyhouse.plans.control import scheduled
-from tallyhouse.session import checkpoint
+from tallyhouse.session import materialize
 from tallyhouse.sources.schemas import ORDERS
 
 _FEATURES = ("order_count", "recency_days", "tenure_days", "recent_orders")
@@ -25,7 +25,7 @@ def customer_repurchase_score(
     source, batch = scheduled(spark, source_dir)
     orders = source.current(ORDERS, "orderdate", "customernumber").dropna()
     earlier = batch.day - timedelta(days=horizon_days)
-    buyers = checkpoint(_buyers(orders, [earlier, batch.day], horizon_days))
+    buyers = materialize(_buyers(orders, [earlier, batch.day], horizon_days))
     examples = buyers.where(F.col("cutoff") == earlier)
     score = fit_probability(examples, [F.log1p(name) for name in _FEATURES], "reordered")
     return buyers.where(F.col("cutoff") == batch.day).select(

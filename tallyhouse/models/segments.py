@@ -5,10 +5,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import AMOUNT
+from tallyhouse.functions.money import from_cents
 from tallyhouse.plans.control import scheduled
 from tallyhouse.reports.bookings import with_order_value
-from tallyhouse.session import checkpoint
+from tallyhouse.session import materialize
 from tallyhouse.sources.schemas import ORDERS
 
 _HABITS = ("recency_days", "order_count", "order_amount")
@@ -23,13 +23,13 @@ def customer_segments(
     """
     source, batch = scheduled(spark, source_dir)
     orders = source.current(ORDERS, "orderdate", "customernumber").dropna()
-    buyers = checkpoint(
+    buyers = materialize(
         with_order_value(orders.where(F.col("orderdate") < batch.day), source, keep_empty=True)
         .groupBy("customernumber")
         .agg(
             F.datediff(F.lit(batch.day), F.max("orderdate")).alias("recency_days"),
             F.count("*").alias("order_count"),
-            F.greatest(F.sum("order_value"), F.lit(0)).cast(AMOUNT).alias("order_amount"),
+            F.expr(from_cents("greatest(sum(cents), 0)")).alias("order_amount"),
         )
     )
     logs = [F.log1p(habit) for habit in _HABITS]

@@ -4,18 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.upsert import with_new_ids
+from tallyhouse.session import materialize
 
 ITEMS_PER_TILE = 256
 
-
-def _item_counts(members: DataFrame, sizes: DataFrame, support: int) -> DataFrame:
-    """Each item with its number of `baskets`, and which of the `support - 1` largest it is in."""
-    largest = sizes.orderBy(F.desc("size"), "basket").limit(support - 1)
-    marked = members.join(F.broadcast(largest), "basket", "left")
-    return marked.groupBy("item").agg(
-        F.count("*").alias("baskets"),
-        F.collect_list(F.when(F.isnotnull("size"), F.col("basket"))).alias("held_out"),
-    )
+# Each basket that is held out takes one bit of a number.
+_MOST_HELD_OUT = 62
 
 
 def frequent_pairs(members: DataFrame, support: int, tile_size: int = ITEMS_PER_TILE) -> DataFrame:
@@ -26,49 +21,72 @@ def frequent_pairs(members: DataFrame, support: int, tile_size: int = ITEMS_PER_
     all their pairs are formed:
 
     - Items in fewer than `support` baskets can be in no such pair, and are set aside first.
-    - The `support - 1` largest baskets form no pairs at all. They alone cannot make a pair frequent,
+    - The `support - 1` largest baskets form no pairs at all. They alone can't make a pair frequent,
       so every frequent pair turns up in another basket, and their share is added to its count.
     - Any other large basket is cut into tiles that are paired two at a time, in different tasks.
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    items = _item_counts(members, sizes, support).where(F.col("baskets") >= support)
-    pairable = lookup(members, items, "item").where("NOT array_contains(held_out, basket)")
-    pairs = _pair_counts(pairable, sizes, tile_size)
+    spared = min(support - 1, _MOST_HELD_OUT)
+    largest = sizes.orderBy(F.desc("size"), "basket").take(spared + 1)
+    held_out = [row.basket for row in largest[:spared]]
+    items = materialize(_frequent_items(members, held_out, support))
+    pairable = lookup(members.where(~F.col("basket").isin(held_out)), items, "item")
+    if len(largest) > spared and largest[spared].size > tile_size:
+        pairs = _tiled_pairs(pairable, sizes, tile_size)
+    else:
+        pairs = _pairs_within(_listed(pairable, "basket"))
+    counts = pairs.groupBy("id_a", "id_b").agg(F.count("*").alias("seen"))
     for side in "ab":
-        partners = items.toDF(*(f"{column}_{side}" for column in items.columns))
-        pairs = lookup(pairs, partners, f"item_{side}")
-        pairs = pairs.where(f"seen + size(held_out_{side}) >= {support}")
-    return pairs.selectExpr(
-        "item_a",
-        "item_b",
-        "seen + size(array_intersect(held_out_a, held_out_b)) AS both",
-        "baskets_a",
-        "baskets_b",
+        partners = items.selectExpr(f"id AS id_{side}", f"struct(item, baskets, held_out) AS {side}")
+        counts = lookup(counts, partners, f"id_{side}")
+        counts = counts.where(f"seen + bit_count({side}.held_out) >= {support}")
+    return counts.selectExpr(
+        "least(a, b).item AS item_a",
+        "greatest(a, b).item AS item_b",
+        "seen + bit_count(a.held_out & b.held_out) AS both",
+        "least(a, b).baskets AS baskets_a",
+        "greatest(a, b).baskets AS baskets_b",
     ).where(F.col("both") >= support)
 
 
-def _pair_counts(members: DataFrame, sizes: DataFrame, tile_size: int) -> DataFrame:
+def _frequent_items(members: DataFrame, held_out: list, support: int) -> DataFrame:
+    """Each item that may be in a pair, with its `baskets` and a bit for each held-out one.
+
+    Pairs are counted by a numeric `id`, which is narrower and quicker to compare than the item.
+    """
+    bits = (F.when(F.col("basket") == basket, 1 << place) for place, basket in enumerate(held_out))
+    counts = members.groupBy("item").agg(
+        F.count("*").alias("baskets"), F.bit_or(F.coalesce(*bits, F.lit(0))).alias("held_out")
+    )
+    return with_new_ids(counts.where(F.col("baskets") >= support), ["item"], "id", loads_before=0)
+
+
+def _listed(members: DataFrame, *group: str) -> DataFrame:
+    """The sorted `ids` of each group, which must be known to be no larger than about a tile."""
+    return members.groupBy(*group).agg(F.sort_array(F.collect_list("id")).alias("ids"))
+
+
+def _pairs_within(tiles: DataFrame) -> DataFrame:
+    seconds = tiles.selectExpr("ids", "posexplode(ids) AS (place, id_b)")
+    return seconds.selectExpr("explode(slice(ids, 1, place)) AS id_a", "id_b")
+
+
+def _tiled_pairs(members: DataFrame, sizes: DataFrame, tile_size: int) -> DataFrame:
     large = sizes.where(F.col("size") > tile_size)
     large = large.select("basket", F.ceil(F.col("size") / tile_size).alias("tiles"))
-    tiles = (
-        lookup(members, large, "basket", "left")
-        .fillna(1, "tiles")
-        .groupBy("basket", "tiles", F.expr("pmod(xxhash64(item), tiles) AS tile"))
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-    )
-    within = tiles.selectExpr("items", "posexplode(items) AS (place, item_b)").selectExpr(
-        "explode(slice(items, 1, place)) AS item_a", "item_b"
-    )
+    placed = lookup(members, large, "basket", "left").fillna(1, "tiles")
+    placed = placed.withColumn("tile", F.expr("pmod(xxhash64(id), tiles)"))
+    tiles = _listed(placed, "basket", "tiles", "tile")
     lower = tiles.where("tile < tiles - 1").selectExpr(
-        "basket", "tile AS low", "explode(sequence(tile + 1, tiles - 1)) AS high", "items AS lows"
+        "basket", "tile AS low", "explode(sequence(tile + 1, tiles - 1)) AS high", "ids AS lows"
     )
     higher = tiles.where("tile > 0").selectExpr(
-        "basket", "explode(sequence(0, tile - 1)) AS low", "tile AS high", "items AS highs"
+        "basket", "explode(sequence(0, tile - 1)) AS low", "tile AS high", "ids AS highs"
     )
     across = (
         lower.join(higher.hint("merge"), ["basket", "low", "high"])
         .selectExpr("explode(lows) AS one", "highs")
         .selectExpr("one", "explode(highs) AS other")
-        .selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b")
+        .selectExpr("least(one, other) AS id_a", "greatest(one, other) AS id_b")
     )
-    return within.union(across).groupBy("item_a", "item_b").agg(F.count("*").alias("seen"))
+    return _pairs_within(tiles).union(across)

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import EPOCH, instant
+from tallyhouse.functions.dates import EPOCH, date_sql, instant
 
 
 def now() -> datetime:
@@ -41,6 +41,6 @@ class Batch:
 
     def audit_columns(self, prefix: str = "") -> dict[str, Column]:
         return {
-            f"{prefix}etl_batch_no": F.lit(self.number).cast("bigint"),
-            f"{prefix}etl_batch_date": F.lit(self.day),
+            f"{prefix}etl_batch_no": F.expr(f"{self.number}L"),
+            f"{prefix}etl_batch_date": F.expr(date_sql(self.day)),
         }

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.session import checkpoint
+from tallyhouse.session import materialize
 
 
 def group_roots(holdings: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def group_roots(holdings: DataFrame) -> DataFrame:
     """
     least = holdings.groupBy("token").agg(F.min("node").alias("root"), F.count("*").alias("holders"))
     edges = lookup(holdings, least.where("holders > 1"), "token").select("node", "root")
-    edges = checkpoint(edges.where("node <> root").distinct())
+    edges = materialize(edges.where("node <> root").distinct())
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges)))
     return edges
 
 

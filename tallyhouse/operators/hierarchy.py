@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.session import checkpoint
+from tallyhouse.session import materialize
 
 
 def ancestors(links: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def ancestors(links: DataFrame) -> DataFrame:
     Each pass appends to every unfinished path the whole path of the node ahead of it. Lengths
     double, so the number of passes is the logarithm of the depth.
     """
-    paths = checkpoint(
+    paths = materialize(
         links.toDF("node", "ahead").selectExpr(
             "node",
             "array(node) AS path",
@@ -26,7 +26,7 @@ def ancestors(links: DataFrame) -> DataFrame:
         )
     )
     while not paths.where("ending IS NULL").isEmpty():
-        paths = checkpoint(_doubled(paths))
+        paths = materialize(_doubled(paths))
     steps = paths.select("*", F.posexplode("path").alias("distance", "ancestor"))
     return steps.selectExpr(
         "node", "ancestor", "distance", "distance = size(path) - 1 AS is_last", "ending"

@@ -38,7 +38,7 @@ def advance_history(
     *,
     null_is_value: bool = False,
 ) -> DataFrame:
-    """What becomes of the `active` history rows, given each key's `present` value.
+    """What becomes of the `active` history rows, given the `present` value of some or all keys.
 
     A row whose value has changed is closed on the eve of the batch date. Keys that are then left
     without an active row get one. Unless `null_is_value`, going from or to null is no change.
@@ -152,12 +152,12 @@ def _seams(changes: DataFrame, key: str) -> DataFrame:
     )
 
 
-def as_of(facts: DataFrame, daily: DataFrame, key: str) -> DataFrame:
+def as_of(facts: DataFrame, daily: DataFrame, key: str, *, keep_early: bool = False) -> DataFrame:
     """Give each fact the columns that its key had at the end of its `day`.
 
-    `daily` has at most one row per key and `day`. Facts from before their key's first day drop out.
-    Both sides are sorted into one timeline rather than paired; with facts summed per key and day
-    beforehand, the calendar bounds its length.
+    `daily` has at most one row per key and `day`. Facts from before their key's first day drop out,
+    or get nulls with `keep_early`. Both sides are sorted into one timeline rather than paired; with
+    facts summed per key and day beforehand, the calendar bounds its length.
     """
     carried = [c for c in daily.columns if c not in (key, "day")]
     states = daily.select(key, "day", F.struct(*carried).alias("_state"))
@@ -167,5 +167,7 @@ def as_of(facts: DataFrame, daily: DataFrame, key: str) -> DataFrame:
     in_force = F.last("_state", ignorenulls=True).over(
         so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    matched = timeline.withColumn("_state", in_force).where("_is_fact AND _state IS NOT NULL")
+    matched = timeline.withColumn("_state", in_force).where("_is_fact")
+    if not keep_early:
+        matched = matched.where("_state IS NOT NULL")
     return matched.select(*facts.columns, "_state.*")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-VALUES_PER_RANGE = 100_000
+VALUES_PER_RANGE = 20_000
 MAX_RANGES = 8192
 _SAMPLES_PER_RANGE = 16
 
@@ -29,16 +29,20 @@ class Ranges:
 
     @classmethod
     def over(cls, rows: DataFrame, order: Sequence[str], size: int = VALUES_PER_RANGE) -> Self:
-        """Cut the distinct values of `rows` into ranges of about `size`, or into `MAX_RANGES`.
+        """Cut the distinct values of `rows` into ranges of about `size`, or about `MAX_RANGES`.
 
-        The cuts come from the values with the least hashes, a sample of bounded size. They affect
-        balance only, so any rows that resemble those to be ordered will do.
+        The cuts come from a few values per range, drawn by their hashes, so what is collected
+        doesn't grow beyond that. They affect balance only: any rows that resemble those to be
+        ordered will do.
         """
         values = rows.select(*order)
+        count = values.count()
+        if count <= size:
+            return cls(order, F.lit(0), 1)
+        size = max(size, count // MAX_RANGES)
         spacing = min(_SAMPLES_PER_RANGE, size)
-        chance = F.expr(f"xxhash64({', '.join(order)}) / pow(2, 64) + 0.5")
-        drawn = values.where(chance <= spacing / size).distinct()
-        sample = drawn.orderBy(chance).limit(MAX_RANGES * spacing).collect()
+        is_drawn = f"xxhash64({', '.join(order)}) / pow(2, 64) + 0.5 <= {spacing / size}"
+        sample = values.where(is_drawn).distinct().collect()
         sample.sort(key=lambda row: [(value is not None, value) for value in row])
         cuts = sample[spacing::spacing]
         return cls(order, _cuts_passed(values.schema, cuts), len(cuts) + 1)

@@ -9,10 +9,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from tallyhouse.functions.dates import month_of
-from tallyhouse.functions.money import AMOUNT
+from tallyhouse.functions.money import from_cents, to_cents
 from tallyhouse.operators.batch import Batch
 from tallyhouse.operators.upsert import UPDATED_AT
 
@@ -22,12 +21,15 @@ MONTH = "start_of_the_month_date"
 
 @dataclass(frozen=True)
 class Sum:
-    """The daily sum of the event column `value` over the events of one activity."""
+    """The daily sum of the whole numbers in the event column `value`, over one activity."""
 
     name: str
     activity: str
     value: str
-    sql_type: str = AMOUNT
+
+
+class Amount(Sum):
+    """A sum of cents, which is reported as money."""
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,10 @@ class Flag:
     activities: tuple[str, ...]
 
 
-def summarize_days(events: DataFrame, entity: str, measures: Sequence[Sum | Flag]) -> DataFrame:
+type Measure = Sum | Flag
+
+
+def summarize_days(events: DataFrame, entity: str, measures: Sequence[Measure]) -> DataFrame:
     """One row per day and entity from `events`, which name their `activity`.
 
     An absent activity gives 0. A sum skips nulls and is null if all are. On a day with several
@@ -47,31 +52,34 @@ def summarize_days(events: DataFrame, entity: str, measures: Sequence[Sum | Flag
     sums = [measure for measure in measures if isinstance(measure, Sum)]
     flagged = (a for measure in measures if isinstance(measure, Flag) for a in measure.activities)
     activities = sorted({*flagged, *(measure.activity for measure in sums)})
-    several = f"{' + '.join(f'has_{activity}' for activity in activities)} > 1"
+    bits = {activity: 1 << place for place, activity in enumerate(activities)}
 
-    def finished(measure: Sum | Flag) -> str:
+    def finished(measure: Measure) -> str:
         name = measure.name
         if isinstance(measure, Flag):
-            occurred = " + ".join(["0", *(f"has_{activity}" for activity in measure.activities)])
-            return f"int({occurred} > 0) AS {name}"
-        value = f"if({several} OR has_{measure.activity} = 0, greatest({name}, 0), {name})"
-        return f"cast({value} AS {measure.sql_type}) AS {name}"
+            return f"int(occurred & {sum(bits[a] for a in measure.activities)} > 0) AS {name}"
+        value = f"if(occurred = {bits[measure.activity]}, {name}, greatest({name}, 0))"
+        return f"{from_cents(value) if isinstance(measure, Amount) else value} AS {name}"
 
+    bit = " ".join(f"WHEN '{activity}' THEN {bit}" for activity, bit in bits.items())
     aggregates = [
-        *(f"max(int(activity = '{activity}')) AS has_{activity}" for activity in activities),
-        *(f"sum({s.value}) FILTER (WHERE activity = '{s.activity}') AS {s.name}" for s in sums),
+        f"bit_or(CASE activity {bit} END) AS occurred",
+        *(f"sum(if(activity = '{s.activity}', {s.value}, NULL)) AS {s.name}" for s in sums),
     ]
     grouped = events.groupBy(DAY, entity).agg(*map(F.expr, aggregates))
     return grouped.selectExpr(DAY, entity, *map(finished, measures))
 
 
-def summarize_months(daily: DataFrame, entity: str, measures: Sequence[str]) -> DataFrame:
+def summarize_months(daily: DataFrame, entity: str, measures: Sequence[Measure]) -> DataFrame:
     """Sum daily `measures` per month and entity, with an `_apm` flag after each `_apd` count."""
     aggregates = []
-    for name in measures:
-        sql_type = AMOUNT if isinstance(daily.schema[name].dataType, DecimalType) else "bigint"
-        aggregates.append(f"cast(sum({name}) AS {sql_type}) AS {name}")
-        if name.endswith("_apd"):
+    for measure in measures:
+        name = measure.name
+        if isinstance(measure, Amount):
+            aggregates.append(f"{from_cents(f'sum({to_cents(name)})')} AS {name}")
+        else:
+            aggregates.append(f"sum({name}) AS {name}")
+        if isinstance(measure, Flag):
             aggregates.append(f"int(sum({name}) > 0) AS {name.removesuffix('_apd')}_apm")
     return daily.groupBy(month_of(DAY).alias(MONTH), entity).agg(*map(F.expr, aggregates))
 
@@ -89,7 +97,7 @@ def add_months(stored: DataFrame, increments: DataFrame, entity: str, batch: Bat
     """
     audit = batch.audit_columns()
 
-    def merged(column: str) -> str:
+    def merged(column: str, sql_type: str) -> str:
         if column in (MONTH, entity):
             return column
         old, new = f"old.{column}", f"new.{column}"
@@ -99,12 +107,12 @@ def add_months(stored: DataFrame, increments: DataFrame, entity: str, batch: Bat
             both = new
         else:
             both = f"greatest({old}, {new})" if column.endswith("_apm") else f"{old} + {new}"
-        value = (
+        return (
             f"CASE WHEN new.etl_batch_no IS NULL THEN {old}"
-            f" WHEN old.etl_batch_no IS NULL THEN {new} ELSE {both} END"
+            f" WHEN old.etl_batch_no IS NULL THEN {new}"
+            f" ELSE cast({both} AS {sql_type}) END AS {column}"
         )
-        return f"cast({value} AS {stored.schema[column].dataType.simpleString()}) AS {column}"
 
     incoming = first_months(increments, batch).withColumn("_at", batch.time())
     joined = stored.alias("old").join(incoming.alias("new"), [MONTH, entity], "full")
-    return joined.selectExpr(*map(merged, stored.columns))
+    return joined.selectExpr(*(merged(column, sql_type) for column, sql_type in stored.dtypes))

@@ -9,6 +9,10 @@ from tallyhouse.operators.lookup import lookup
 
 UPDATED_AT = "dw_update_timestamp"
 
+# Part of the stored ids: room for two million loads of four trillion new rows each.
+IDS_PER_LOAD = 1 << 42
+_ID_SHARDS = 1 << 16
+
 
 def overwrite(
     stored: DataFrame,
@@ -44,8 +48,13 @@ def overwrite(
 
 
 def unknown(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming rows whose key isn't stored yet."""
-    return incoming.join(stored.select(*key), list(key), "left_anti")
+    """The incoming rows whose key isn't stored yet.
+
+    Not an anti join, which the planner would move ahead of the choice of newest versions, and so
+    send all versions of a hot key to one task.
+    """
+    marked = incoming.join(stored.selectExpr(*key, "true AS _stored"), list(key), "left")
+    return marked.where("_stored IS NULL").drop("_stored")
 
 
 def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
@@ -57,9 +66,19 @@ def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
     return rows.distinct().alias("new").join(seen.alias("old"), alike, "left_anti")
 
 
-def last_id(stored: DataFrame, id_column: str) -> int:
-    """The greatest surrogate id given out so far, 0 if none."""
-    return stored.agg(F.max(id_column)).first()[0] or 0
+def with_new_ids(rows: DataFrame, key: Sequence[str], name: str, loads_before: int) -> DataFrame:
+    """Put a new surrogate id, the column `name`, in front of `rows`, which have distinct keys.
+
+    Each load of a table draws on its own span of ids, so the stored ones need not be read. Within
+    the span, keys are hashed to shards that number their rows independently. Like those of an
+    identity column the ids have gaps, but they depend on the keys alone: a retried task or a
+    restarted batch hands out the same ones.
+    """
+    columns = ", ".join(key)
+    shard = f"pmod(xxhash64({columns}), {_ID_SHARDS})"
+    place = f"row_number() OVER (PARTITION BY {shard} ORDER BY {columns}) - 1L"
+    first = loads_before * IDS_PER_LOAD + 1
+    return rows.selectExpr(f"{first}L + ({place}) * {_ID_SHARDS} + {shard} AS {name}", "*")
 
 
 def resolve_self_link(

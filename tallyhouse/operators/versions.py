@@ -1,4 +1,8 @@
-"""Choosing among the versions of a row."""
+"""Choosing among the versions of a row.
+
+The greatest stamp wins. Equal stamps are decided by the other columns from left to right, null
+being lowest, so the choice never depends on the order of rows.
+"""
 
 from collections.abc import Sequence
 
@@ -9,29 +13,27 @@ from tallyhouse.sources.schemas import STAMP
 
 
 def newest(
-    versions: DataFrame,
-    key: Sequence[str],
-    columns: Sequence[str] | None = None,
-    **aggregates: Column,
+    versions: DataFrame, key: Sequence[str], columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """One row per key: `columns` (or all) of its newest version, then any named aggregates.
+    """One row per key, with `columns` (or all) of its newest version.
 
-    The greatest stamp wins. Equal stamps are decided by the other columns from left to right, null
-    being lowest, so the result never depends on the order of rows. Columns to the right of the last
-    wanted one cannot change what is returned and aren't read.
-
-    As an aggregate, this shrinks a key with any number of versions to one row per task before the
-    shuffle.
+    Spark applies a limit on a rank before the shuffle as well as after it. A key with any number of
+    versions therefore sends one row per task.
     """
-    others = [c for c in versions.columns if c not in key]
-    wanted = others if columns is None else columns
-    deciding = [c for c in others if c != STAMP]
-    while deciding and deciding[-1] not in wanted:
-        deciding.pop()
-    winner = F.expr(f"max(struct({', '.join([STAMP, *deciding])})) AS _newest")
+    wanted = [c for c in versions.columns if c not in key] if columns is None else columns
+    order = ", ".join(f"{column} DESC" for column in _deciding(versions, key, wanted))
+    rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order}) AS _rank"
+    return versions.selectExpr(*key, *wanted, rank).where("_rank = 1").drop("_rank")
+
+
+def newest_with(
+    versions: DataFrame, key: Sequence[str], columns: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """Like `newest`, followed by named aggregates over all versions of the key."""
+    winner = F.expr(f"max(struct({', '.join(_deciding(versions, key, columns))})) AS _newest")
     extras = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     grouped = versions.groupBy(*key).agg(winner, *extras)
-    return grouped.selectExpr(*key, *(f"_newest.{c} AS {c}" for c in wanted), *aggregates)
+    return grouped.selectExpr(*key, *(f"_newest.{c} AS {c}" for c in columns), *aggregates)
 
 
 def newest_per_day(
@@ -39,3 +41,11 @@ def newest_per_day(
 ) -> DataFrame:
     """The version that each key ended a `day` with, for the days on which it has any."""
     return newest(versions.withColumn("day", F.to_date(STAMP)), [*key, "day"], columns)
+
+
+def _deciding(versions: DataFrame, key: Sequence[str], wanted: Sequence[str]) -> list[str]:
+    """The columns to compare. Those after the last wanted one can't matter, and aren't read."""
+    others = [c for c in versions.columns if c not in key and c != STAMP]
+    while others and others[-1] not in wanted:
+        others.pop()
+    return [STAMP, *others]

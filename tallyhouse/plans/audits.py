@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.compare import differing_columns
-from tallyhouse.functions.money import AMOUNT, total
+from tallyhouse.functions.money import AMOUNT, to_cents, total
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.union import union_all
-from tallyhouse.operators.versions import newest
+from tallyhouse.operators.versions import newest, newest_with
 from tallyhouse.plans import model
 from tallyhouse.plans.control import scheduled
 from tallyhouse.plans.loads import loaded
@@ -26,9 +26,9 @@ def stage_change_detection(spark: SparkSession, source_dir: str) -> DataFrame:
     staged = source.since(batch.day).versions(CUSTOMERS)
     # Few customers are staged, so only theirs have their earlier versions compared.
     earlier = source.before(batch.day).versions(CUSTOMERS)
-    earlier = lookup(earlier, source.since(batch.day).keys(CUSTOMERS), "customernumber", "left_semi")
+    earlier = lookup(earlier, source.since(batch.day).keys(CUSTOMERS), "customernumber")
     old = newest(earlier, CUSTOMERS.key, [*compared, STAMP]).alias("old")
-    new = newest(staged, CUSTOMERS.key, compared, staged_versions=F.count("*")).alias("new")
+    new = newest_with(staged, CUSTOMERS.key, compared, staged_versions=F.count("*")).alias("new")
     is_new, differences = F.isnull(f"old.{STAMP}"), differing_columns("old", "new", compared)
     kind = F.when(is_new, "new").when(differences.isNull(), "unchanged").otherwise("changed")
     return new.join(old, "customernumber", "left").select(
@@ -87,13 +87,13 @@ def duplicate_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find checks that the append-only load books more than once, and the amount in excess."""
     payments = SourceFolder(spark, source_dir).versions(PAYMENTS).dropna(subset=_CHECK)
     content = F.struct("paymentdate", "amount")
-    checks = newest(
+    checks = newest_with(
         payments,
         _CHECK,
         ["amount"],
         copies=F.count("*"),
         all_alike=F.min(content) == F.max(content),
-        booked_amount=total("amount"),
+        booked_amount=total(to_cents("amount")),
     )
     return checks.where("copies > 1").selectExpr(
         *_CHECK,

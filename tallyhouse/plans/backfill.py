@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.history import dated_history, timed_history
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.operators.versions import newest, newest_per_day
+from tallyhouse.operators.versions import newest, newest_per_day, newest_with
 from tallyhouse.plans.control import CLOSED
 from tallyhouse.session import output_folder
 from tallyhouse.sources.schemas import CUSTOMERS, ORDERDETAILS, ORDERS, PRODUCTS, STAMP, SourceTable
@@ -96,16 +96,15 @@ def late_dimension_retry(
 ) -> DataFrame:
     """Park order details until their order, customer and product have arrived; list the waits.
 
-    Each detail is stored once, with its newest values: in the segment `loaded` of the table
-    `backfill/orderdetails` with its load day, or in the segment `parked` if it is still waiting.
+    Each detail is stored once, with its newest values: in the partition `loaded` of the table
+    `backfill/orderdetails` with its load day, or in the partition `parked` if it is still waiting.
     """
     source = SourceFolder(spark, source_dir)
     first_day = F.expr(_FIRST_DAY)
-    orders = newest(source.versions(ORDERS), ORDERS.key, ["customernumber"], order_day=first_day)
+    orders, details = source.versions(ORDERS), source.versions(ORDERDETAILS)
+    orders = newest_with(orders, ORDERS.key, ["customernumber"], order_day=first_day)
     orders = lookup(orders, _arrivals(source, CUSTOMERS, "customer_day"), "customernumber", "left")
-    details = newest(
-        source.versions(ORDERDETAILS), ORDERDETAILS.key, ORDERDETAILS.attributes, arrived_on=first_day
-    )
+    details = newest_with(details, ORDERDETAILS.key, ORDERDETAILS.attributes, arrived_on=first_day)
     details = lookup(details, orders, "ordernumber", "left")
     details = lookup(details, _arrivals(source, PRODUCTS, "product_day"), "productcode", "left")
     absent = " ".join(

@@ -23,8 +23,11 @@ def scheduled(spark: SparkSession, source_dir: str) -> tuple[SourceFolder, Batch
 
 
 def first_loads(source: Source, batch: Batch) -> list[tuple[Source, Batch]]:
-    """What brings an empty warehouse through `batch`: all earlier history, then its own changes."""
-    return [(source.before(batch.day), Batch.initial()), (source.since(batch.day), batch)]
+    """What brings an empty warehouse through `batch`: earlier history, then its own changes."""
+    initial = Batch.initial()
+    if batch.number <= initial.number:
+        raise ValueError(f"batch numbers start after {initial.number}, that of the initial load")
+    return [(source.before(batch.day), initial), (source.since(batch.day), batch)]
 
 
 class BatchLog:

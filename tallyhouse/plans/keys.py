@@ -4,40 +4,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranges import Ranges, number_rows
-from tallyhouse.operators.upsert import last_id, unknown
+from tallyhouse.operators.upsert import unknown, with_new_ids
 from tallyhouse.plans import model
 from tallyhouse.plans.control import first_loads, scheduled
-from tallyhouse.session import output_folder
+from tallyhouse.session import materialize, output_folder
 from tallyhouse.sources.source import Source
 from tallyhouse.sources.table import Table
 
 
 class KeyMap:
-    """Natural keys with gap-free ids, and the `load_no`, counted from 1, that gave each its id."""
+    """Natural keys with their ids, and the `load_no`, counted from 1, that gave each its id."""
 
     def __init__(self, spark: SparkSession, root: str, target: model.Target):
         self._target = target
+        self._key = target.source.key
         self._table = Table(spark, f"{root}/keys/{target.name}")
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def extend(self, source: Source) -> None:
-        """Give the next ids, in ascending order, to those keys of `source` that have none."""
-        table, id_column, key = self._table, self._target.id_column, self._target.source.key
-        keys, after = source.keys(self._target.source), 0
-        ranges = Ranges.over(keys, key)
-        if table.exists:
-            keys, after = unknown(keys, table.read(), key), last_id(table.read(), id_column)
-        numbered = number_rows(keys, ranges, id_column, after)
-        table.append(numbered.withColumn("load_no", F.lit(table.version + 1)))
+        """Give ids to those keys of `source` that have none."""
+        keys = source.keys(self._target.source)
+        if self._table.exists:
+            keys = unknown(keys, self.read(), self._key)
+        load_no = F.lit(self._table.version + 1).alias("load_no")
+        self._table.append(self._numbered(keys).select(*self._key, self._target.id_column, load_no))
+
+    def _numbered(self, keys: DataFrame) -> DataFrame:
+        return with_new_ids(keys, self._key, self._target.id_column, self._table.version)
+
+
+class GapFreeKeyMap(KeyMap):
+    """A key map whose ids run from 1 without gaps, within a load in ascending order of keys."""
+
+    def _numbered(self, keys: DataFrame) -> DataFrame:
+        keys, after = materialize(keys), self.read().count() if self._table.exists else 0
+        return number_rows(keys, Ranges.over(keys, self._key), self._target.id_column, after)
 
 
 def surrogate_key_assignment(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Number the orders of the initial batch, then carry on with those new in the scheduled one."""
-    key_map = KeyMap(spark, output_folder(spark, out_dir), model.ORDERS)
+    key_map = GapFreeKeyMap(spark, output_folder(spark, out_dir), model.ORDERS)
     for changes, _ in first_loads(*scheduled(spark, source_dir)):
         key_map.extend(changes)
     return key_map.read()

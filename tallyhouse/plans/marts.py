@@ -1,17 +1,21 @@
 """What the customer and product summaries measure, and how their stored tables move on."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import date_sql
+from tallyhouse.functions.money import line_cents, to_cents
 from tallyhouse.operators.batch import Batch
 from tallyhouse.operators.rollup import (
     DAY,
     MONTH,
+    Amount,
     Flag,
+    Measure,
     Sum,
     add_months,
     first_months,
@@ -21,52 +25,101 @@ from tallyhouse.operators.rollup import (
 from tallyhouse.operators.union import union_all
 from tallyhouse.plans import model
 from tallyhouse.plans.sales import Sales
-from tallyhouse.sources.layout import Tail
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.layout import DatedTable
+
+CUSTOMER_MEASURES = (
+    Sum("order_count", "order", "orders"),
+    Flag("order_apd", ("order",)),
+    Amount("order_amount", "order", "charged"),
+    Amount("order_cost_amount", "order", "cost"),
+    Amount("order_mrp_amount", "order", "listed"),
+    Sum("products_ordered_qty", "order", "products"),
+    Sum("products_items_qty", "order", "items"),
+    Sum("cancelled_order_count", "cancel", "orders"),
+    Amount("cancelled_order_amount", "cancel", "charged"),
+    Flag("cancelled_order_apd", ("cancel",)),
+    Sum("shipped_order_count", "ship", "orders"),
+    Amount("shipped_order_amount", "ship", "charged"),
+    Flag("shipped_order_apd", ("ship",)),
+    Flag("payment_apd", ("pay",)),
+    Amount("payment_amount", "pay", "paid"),
+    Flag("new_customer_apd", ("sign_up",)),
+    Flag("new_customer_paid_apd", ()),
+)
 
+# Despite their names, the cost amounts are at the price charged and the quantity counts orders.
+PRODUCT_MEASURES = (
+    Flag("customer_apd", ("order", "cancel")),
+    Amount("product_cost_amount", "order", "charged"),
+    Amount("product_mrp_amount", "order", "listed"),
+    Sum("cancelled_product_qty", "cancel", "orders"),
+    Amount("cancelled_cost_amount", "cancel", "charged"),
+    Amount("cancelled_mrp_amount", "cancel", "listed"),
+    Flag("cancelled_order_apd", ("cancel",)),
+)
 
-def _customer_events(sales: Sales) -> DataFrame:
-    """One event per order and thing that befell it, product ordered, payment and sign-up.
 
-    A single pass over the lines totals each order and finds the distinct products of each
-    customer's day, after which every measure is a plain sum.
+def order_totals(lines: DataFrame) -> DataFrame:
+    """One row per order with its totals, and one per `product` in a customer's day of ordering.
+
+    Both come from a single pass over the lines. Every customer measure, the distinct counts of
+    orders and products included, is then a plain sum over these rows.
     """
     per_order = ["customer", "ordered_on", "order_key", "cancelled_on", "shipped_on"]
     per_product = ["customer", "ordered_on", "product"]
-    order_totals = {
-        "amount": "quantityordered * priceeach",
-        "cost": "quantityordered * buyprice",
-        "list": "quantityordered * msrp",
+    terms = {
+        "charged": line_cents(),
+        "cost": line_cents("buyprice"),
+        "listed": line_cents("msrp"),
         "items": "quantityordered",
     }
-    groups = sales.lines().groupingSets([per_order, per_product], *per_order, "product")
-    totals = groups.agg(*(F.expr(f"sum({term}) AS {name}") for name, term in order_totals.items()))
+    priced = lines.selectExpr(*per_order, "product", *(f"{t} AS {n}" for n, t in terms.items()))
+    groups = priced.groupingSets([per_order, per_product], *per_order, "product")
+    return groups.agg(*(F.expr(f"sum({name}) AS {name}") for name in terms)).selectExpr(
+        *per_order,
+        "product",
+        "int(product IS NULL) AS orders",
+        "int(product IS NOT NULL) AS products",
+        *(f"if(product IS NULL, {name}, NULL) AS {name}" for name in terms),
+    )
+
+
+def customer_days(sales: Sales, totals: DataFrame | None = None) -> DataFrame:
+    """Each customer's activity per day. `totals` are the `order_totals`, if already at hand."""
+    totals = order_totals(sales.lines()) if totals is None else totals
     orders = totals.selectExpr(
+        "*",
         "stack(3, 'order', ordered_on, 'cancel', cancelled_on, 'ship', shipped_on)"
         f" AS (activity, {DAY})",
-        "customer",
-        "int(product IS NULL) AS orders",
-        "int(product IS NOT NULL) AS products",
-        *(f"if(product IS NULL, {name}, NULL) AS {name}" for name in order_totals),
     )
     payments = sales.payments().selectExpr(
-        f"paymentdate AS {DAY}", "customer", "'pay' AS activity", "amount"
+        f"paymentdate AS {DAY}", "customer", "'pay' AS activity", f"{to_cents('amount')} AS paid"
     )
     signups = sales.signups().selectExpr(
         f"date(created) AS {DAY}", "customer", "'sign_up' AS activity"
     )
-    return union_all([orders, payments, signups])
+    events = union_all([orders, payments, signups])
+    return _days_since(sales.since, events, "customer", CUSTOMER_MEASURES)
 
 
-def _product_events(sales: Sales) -> DataFrame:
-    """One event per line ordered and per line cancelled. A product has one line in an order."""
-    return sales.lines().selectExpr(
+def product_days(sales: Sales) -> DataFrame:
+    """Each product's activity per day. It has one line in an order, so lines count orders."""
+    events = sales.lines().selectExpr(
         f"stack(2, 'order', ordered_on, 'cancel', cancelled_on) AS (activity, {DAY})",
         "product",
         "1 AS orders",
-        "quantityordered * priceeach AS amount",
-        "quantityordered * msrp AS list",
+        f"{line_cents()} AS charged",
+        f"{line_cents('msrp')} AS listed",
     )
+    return _days_since(sales.since, events, "product", PRODUCT_MEASURES)
+
+
+def _days_since(
+    since: date | None, events: DataFrame, entity: str, measures: Sequence[Measure]
+) -> DataFrame:
+    """There is no last day: post-dated activity is summarized along with the rest."""
+    is_counted = f"{DAY} >= {date_sql(since)}" if since else f"{DAY} IS NOT NULL"
+    return summarize_days(events.where(is_counted), entity, measures)
 
 
 @dataclass(frozen=True)
@@ -75,64 +128,17 @@ class Subject:
 
     name: str
     dimension: model.Target
-    events: Callable[[Sales], DataFrame]
-    measures: tuple[Sum | Flag, ...]
+    days: Callable[[Sales], DataFrame]
+    measures: tuple[Measure, ...]
     created_column: str
 
     @property
     def measure_names(self) -> list[str]:
         return [measure.name for measure in self.measures]
 
-    def days(self, sales: Sales, since: date | None = None) -> DataFrame:
-        """The daily rows from `since` on, post-dated activity included."""
-        day = F.col(DAY)
-        events = self.events(sales).where(day >= since if since else day.isNotNull())
-        return summarize_days(events, self.name, self.measures)
-
-
-CUSTOMER = Subject(
-    "customer",
-    model.CUSTOMERS,
-    _customer_events,
-    (
-        Sum("order_count", "order", "orders", "bigint"),
-        Flag("order_apd", ("order",)),
-        Sum("order_amount", "order", "amount"),
-        Sum("order_cost_amount", "order", "cost"),
-        Sum("order_mrp_amount", "order", "list"),
-        Sum("products_ordered_qty", "order", "products", "bigint"),
-        Sum("products_items_qty", "order", "items", "bigint"),
-        Sum("cancelled_order_count", "cancel", "orders", "bigint"),
-        Sum("cancelled_order_amount", "cancel", "amount"),
-        Flag("cancelled_order_apd", ("cancel",)),
-        Sum("shipped_order_count", "ship", "orders", "bigint"),
-        Sum("shipped_order_amount", "ship", "amount"),
-        Flag("shipped_order_apd", ("ship",)),
-        Flag("payment_apd", ("pay",)),
-        Sum("payment_amount", "pay", "amount"),
-        Flag("new_customer_apd", ("sign_up",)),
-        Flag("new_customer_paid_apd", ()),
-    ),
-    created_column="create_timestamp",
-)
-
-# Despite their names, the cost amounts are at the price charged and the quantity counts orders.
-PRODUCT = Subject(
-    "product",
-    model.PRODUCTS,
-    _product_events,
-    (
-        Flag("customer_apd", ("order", "cancel")),
-        Sum("product_cost_amount", "order", "amount"),
-        Sum("product_mrp_amount", "order", "list"),
-        Sum("cancelled_product_qty", "cancel", "orders", "bigint"),
-        Sum("cancelled_cost_amount", "cancel", "amount"),
-        Sum("cancelled_mrp_amount", "cancel", "list"),
-        Flag("cancelled_order_apd", ("cancel",)),
-    ),
-    created_column="dw_create_timestamp",
-)
 
+CUSTOMER = Subject("customer", model.CUSTOMERS, customer_days, CUSTOMER_MEASURES, "create_timestamp")
+PRODUCT = Subject("product", model.PRODUCTS, product_days, PRODUCT_MEASURES, "dw_create_timestamp")
 SUBJECTS = (CUSTOMER, PRODUCT)
 
 
@@ -144,37 +150,36 @@ class Mart:
     days and months from that date on are replaced instead, so that each counts exactly once.
     """
 
-    def __init__(self, subject: Subject, table: Callable[[str], Table]):
+    def __init__(self, spark: SparkSession, folder: str, subject: Subject):
         self.subject = subject
         self.id_column = subject.dimension.id_column
         self.daily_name = f"daily_{subject.name}_summary"
         self.monthly_name = f"monthly_{subject.name}_summary"
-        self.daily, self.monthly = table(self.daily_name), table(self.monthly_name)
+        self.daily = DatedTable(spark, f"{folder}/{self.daily_name}", DAY)
+        self.monthly = DatedTable(spark, f"{folder}/{self.monthly_name}", MONTH)
 
     def stamped(self, days: DataFrame, batch: Batch) -> DataFrame:
         """Daily rows as they are stored."""
         audit = {self.subject.created_column: batch.time(), **batch.audit_columns()}
-        return days.select(DAY, self.id_column, *self.subject.measure_names).withColumns(audit)
+        return days.selectExpr(DAY, self.id_column, *self.subject.measure_names).withColumns(audit)
 
     def load_days(self, days: DataFrame, batch: Batch, recount_since: date | None = None) -> None:
         if recount_since:
-            Tail(DAY, recount_since).replace(self.daily, self.stamped(days, batch), batch.number)
+            self.daily.replace_since(recount_since, self.stamped(days, batch), batch.number)
         else:
-            Tail.append(self.daily, self.stamped(days, batch), batch.number)
+            self.daily.append_dated(self.stamped(days, batch), batch.number)
 
     def load_months(self, batch: Batch, recount_since: date | None = None) -> None:
         if not self.monthly.exists:
-            months = first_months(self._months(self.daily.read()), batch)
-            Tail.append(self.monthly, months, batch.number)
-            return
-        open_months = Tail(MONTH, (recount_since or batch.day).replace(day=1))
+            recount_since = date.min
+        month = (recount_since or batch.day).replace(day=1)
         if recount_since:
-            months = first_months(self._months(Tail(DAY, open_months.since).read(self.daily)), batch)
+            months = first_months(self._months_since(month), batch)
         else:
             # A month without a stored row has no days but this batch's, so its increment is whole.
-            increments = self._months(Tail(DAY, batch.day).read(self.daily))
-            months = add_months(open_months.read(self.monthly), increments, self.id_column, batch)
-        open_months.replace(self.monthly, months, batch.number)
+            increments = self._months_since(batch.day)
+            months = add_months(self.monthly.read_since(month), increments, self.id_column, batch)
+        self.monthly.replace_since(month, months, batch.number)
 
-    def _months(self, days: DataFrame) -> DataFrame:
-        return summarize_months(days, self.id_column, self.subject.measure_names)
+    def _months_since(self, day: date) -> DataFrame:
+        return summarize_months(self.daily.read_since(day), self.id_column, self.subject.measures)

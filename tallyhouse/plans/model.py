@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from enum import Enum, auto
+from typing import NamedTuple
 
 from tallyhouse.sources import schemas
 from tallyhouse.sources.schemas import STAMP, SourceTable
@@ -26,14 +27,20 @@ class Link:
     needed: Needed = Needed.ALWAYS
 
 
-@dataclass(frozen=True)
+class SelfLink(NamedTuple):
+    """`column` names another row of the same table, whose surrogate id is kept as `id_column`."""
+
+    column: str
+    id_column: str
+
+
+@dataclass(frozen=True, eq=False)
 class Target:
     """A dimension or fact that mirrors a source table; upserted if that has a key, else appended.
 
     `prefixed` source columns are stored as `src_NAME`, as the two timestamps always are. The stored
-    columns in `fixed` keep the value that they were inserted with. `self_link` pairs a column that
-    names another row of the same table with the column for that row's id. Tables with `blocked_by`
-    are stored in blocks of that number.
+    columns in `fixed` keep the value that they were inserted with. Tables with `blocked_by` are
+    stored in blocks of that number.
     """
 
     source: SourceTable
@@ -41,7 +48,7 @@ class Target:
     prefixed: tuple[str, ...] = ()
     links: tuple[Link, ...] = ()
     fixed: tuple[str, ...] = ("src_create_timestamp",)
-    self_link: tuple[str, str] | None = None
+    self_link: SelfLink | None = None
     blocked_by: str | None = None
 
     @property
@@ -71,7 +78,7 @@ EMPLOYEES = Target(
     schemas.EMPLOYEES,
     "dw_employee_id",
     links=(Link("office", "officecode", OFFICES, "dw_office_id"),),
-    self_link=("reportsto", "dw_reporting_employee_id"),
+    self_link=SelfLink("reportsto", "dw_reporting_employee_id"),
 )
 CUSTOMERS = Target(
     schemas.CUSTOMERS,

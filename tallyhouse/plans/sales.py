@@ -8,10 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import EPOCH
+from tallyhouse.functions.dates import EPOCH, date_sql
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.versions import newest
-from tallyhouse.sources.layout import Blocks
 from tallyhouse.sources.schemas import (
     CUSTOMERS,
     ORDERDETAILS,
@@ -32,8 +31,14 @@ _ORDER_DAYS = (
 _CHARGED = ("quantityordered", "priceeach")
 
 
+@dataclass(frozen=True, kw_only=True)
 class Sales(ABC):
-    """Orders, payments and sign-ups. Rows without their customer, order or product are left out."""
+    """Orders, payments and sign-ups. Rows without their customer, order or product are left out.
+
+    With `since`, so may be those that have no date from that day on.
+    """
+
+    since: date | None = None
 
     @abstractmethod
     def lines(self) -> DataFrame:
@@ -51,27 +56,34 @@ class Sales(ABC):
     def signups(self) -> DataFrame:
         """Each `customer`, and when the account was `created`."""
 
+    def _recent(self, orders: DataFrame) -> DataFrame:
+        if self.since is None:
+            return orders
+        days = ("orderdate", "cancelleddate", "shippeddate")
+        return orders.where(" OR ".join(f"{day} >= {date_sql(self.since)}" for day in days))
+
 
 @dataclass(frozen=True)
 class SourceSales(Sales):
-    """From current source rows, by natural keys. Orders without a day from `since` on are skipped."""
+    """From current source rows, by natural keys."""
 
     source: Source
-    since: date | None = None
 
     def lines(self) -> DataFrame:
         source = self.source
-        orders = self._of_known_customers(_active(source.current(ORDERS), self.since))
-        orders = orders.selectExpr("ordernumber", "customernumber AS customer", *_ORDER_DAYS)
+        orders, details = source.versions(ORDERS), source.versions(ORDERDETAILS)
         if self.since and self.since > EPOCH:
-            # Few details belong to recent orders, so only those have their versions compared.
-            versions = lookup(source.versions(ORDERDETAILS), orders, "ordernumber")
-            details = newest(versions, [*orders.columns, "productcode"], _CHARGED)
-        else:
-            details = lookup(source.current(ORDERDETAILS, *_CHARGED), orders, "ordernumber")
+            # No order below the least number with a recent date can count. The bound reaches the
+            # Parquet scans, which then skip the files of older orders.
+            least = self._recent(orders).agg(F.min("ordernumber")).scalar()
+            may_count = F.col("ordernumber") >= least
+            orders, details = orders.where(may_count), details.where(may_count)
+        orders = self._of_known_customers(self._recent(newest(orders, ORDERS.key)))
+        orders = orders.selectExpr("ordernumber", "customernumber AS customer", *_ORDER_DAYS)
         products = source.current(PRODUCTS, "buyprice", "msrp", "productline")
-        products = lookup(products, source.keys(PRODUCTLINES), "productline", "left_semi")
-        lines = lookup(details, products.drop("productline"), "productcode")
+        products = lookup(products, source.keys(PRODUCTLINES), "productline").drop("productline")
+        lines = lookup(newest(details, ORDERDETAILS.key, _CHARGED), orders, "ordernumber")
+        lines = lookup(lines, products, "productcode")
         return lines.withColumnsRenamed({"ordernumber": "order_key", "productcode": "product"})
 
     def payments(self) -> DataFrame:
@@ -82,22 +94,21 @@ class SourceSales(Sales):
         return self.source.current(CUSTOMERS, "create_timestamp").toDF("customer", "created")
 
     def _of_known_customers(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self.source.keys(CUSTOMERS), "customernumber", "left_semi")
+        return lookup(rows, self.source.keys(CUSTOMERS), "customernumber")
 
 
 @dataclass(frozen=True)
 class WarehouseSales(Sales):
-    """From stored tables, by surrogate ids. Orders without a day from `since` on are skipped."""
+    """From stored tables, by surrogate ids."""
 
     table: Callable[[str], Table]
-    since: date
 
     def lines(self) -> DataFrame:
-        orders = _active(self.table("orders").read(), self.since)
-        details = Blocks.reached_by(orders, "src_ordernumber").read(self.table("orderdetails"))
+        orders, details = self._recent(self.table("orders").read()), self.table("orderdetails")
+        lines = details.read(details.blocks_near(orders, "src_ordernumber"))
+        lines = lines.select("dw_order_id", "dw_product_id", *_CHARGED)
         orders = orders.selectExpr("dw_order_id", "dw_customer_id AS customer", *_ORDER_DAYS)
         products = self.table("products").read().select("dw_product_id", "buyprice", "msrp")
-        lines = details.select("dw_order_id", "dw_product_id", *_CHARGED)
         lines = lookup(lookup(lines, orders, "dw_order_id"), products, "dw_product_id")
         return lines.withColumnsRenamed({"dw_order_id": "order_key", "dw_product_id": "product"})
 
@@ -108,10 +119,3 @@ class WarehouseSales(Sales):
     def signups(self) -> DataFrame:
         customers = self.table("customers").read()
         return customers.selectExpr("dw_customer_id AS customer", "src_create_timestamp AS created")
-
-
-def _active(orders: DataFrame, since: date | None) -> DataFrame:
-    if since is None:
-        return orders
-    ordered, cancelled, shipped = map(F.col, ("orderdate", "cancelleddate", "shippeddate"))
-    return orders.where((ordered >= since) | (cancelled >= since) | (shipped >= since))

@@ -1,9 +1,8 @@
--- The customer dimension.
+-- The customer dimension, without its ids.
 -- uses: stored_customers, stored_employees
-SELECT dw_customer_id, customernumber AS src_customernumber, customername, contactlastname,
+SELECT customernumber AS src_customernumber, customername, contactlastname,
        contactfirstname, phone, addressline1, addressline2, city, state, postalcode, country,
-       salesrepemployeenumber, creditlimit, dw_employee_id AS dw_sales_employee_id,
-       employeenumber AS sales_employee_number,
+       salesrepemployeenumber, creditlimit, employeenumber AS sales_employee_number,
        own.create_timestamp AS src_create_timestamp, own.update_timestamp AS src_update_timestamp,
        own.etl_batch_no, own.etl_batch_date, own.updated
 FROM stored_customers AS own

@@ -1,9 +1,7 @@
--- The order detail fact.
--- uses: stored_orderdetails, stored_orders, stored_products
-SELECT dw_order_id, dw_product_id, ordernumber AS src_ordernumber, productcode AS src_productcode,
+-- The order detail fact, without its ids.
+-- uses: stored_orderdetails
+SELECT ordernumber AS src_ordernumber, productcode AS src_productcode,
        quantityordered, priceeach, orderlinenumber,
        own.create_timestamp AS src_create_timestamp, own.update_timestamp AS src_update_timestamp,
        own.etl_batch_no, own.etl_batch_date, own.updated
 FROM stored_orderdetails AS own
-JOIN stored_orders USING (ordernumber)
-JOIN stored_products USING (productcode)

@@ -6,18 +6,26 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import EPOCH, month_of
-from tallyhouse.functions.money import AMOUNT, total
+from tallyhouse.functions.dates import EPOCH, date_sql, month_of
+from tallyhouse.functions.money import AMOUNT, from_cents, to_cents, total
 from tallyhouse.operators.batch import Batch
 from tallyhouse.operators.rollup import DAY, MONTH
+from tallyhouse.operators.upsert import UPDATED_AT
 from tallyhouse.plans.control import scheduled
 from tallyhouse.plans.keys import KeyMap
-from tallyhouse.plans.marts import CUSTOMER, PRODUCT, Mart, Subject
+from tallyhouse.plans.marts import (
+    CUSTOMER,
+    PRODUCT,
+    Mart,
+    Subject,
+    customer_days,
+    order_totals,
+    product_days,
+)
 from tallyhouse.plans.sales import SourceSales
-from tallyhouse.session import output_folder
-from tallyhouse.sources.layout import Tail
+from tallyhouse.session import materialize, output_folder
 from tallyhouse.sources.source import Source, SourceFolder
-from tallyhouse.sources.table import Table, save
+from tallyhouse.sources.table import save
 
 # The measures in which a stored customer day must be right.
 _RESTATED = (
@@ -33,16 +41,13 @@ class SourceMart(Mart):
     """A mart under `ROOT/marts` that needs no warehouse: its ids come from a key map."""
 
     def __init__(self, spark: SparkSession, root: str, subject: Subject):
-        super().__init__(subject, lambda name: Table(spark, f"{root}/marts/{name}"))
+        super().__init__(spark, f"{root}/marts", subject)
         self._key_map = KeyMap(spark, root, subject.dimension)
         (self._key,) = subject.dimension.source.key
 
     def count_days(self, source: Source, since: date | None = None) -> DataFrame:
-        """The daily rows of `source` by surrogate id, which keys that are new are given first."""
-        self._key_map.extend(source)
-        days = self.subject.days(SourceSales(source, since), since)
-        days = days.withColumnRenamed(self.subject.name, self._key)
-        return days.join(self._key_map.read(), self._key)
+        """The daily rows of `source`, by surrogate id."""
+        return self.by_id(self.subject.days(SourceSales(source, since=since)), source)
 
     def take_days(self, source: Source, batch: Batch) -> None:
         if not self.daily.holds(batch.number):
@@ -53,18 +58,31 @@ class SourceMart(Mart):
         if not self.monthly.holds(batch.number):
             self.load_months(batch)
 
+    def rebuild(self, days: DataFrame) -> DataFrame:
+        """Replace both tables, as of their last batch, and return the months by natural key."""
+        batch = Batch(self.daily.batch_no or 0, EPOCH)
+        self.load_days(days, batch, recount_since=date.min)
+        self.load_months(batch, recount_since=date.min)
+        return self.by_natural_key(self.monthly.read().drop(*batch.audit_columns(), UPDATED_AT))
+
+    def by_id(self, days: DataFrame, source: Source) -> DataFrame:
+        """Daily rows of `source` with their surrogate id, which keys that are new get first."""
+        self._key_map.extend(source)
+        days = days.withColumnRenamed(self.subject.name, self._key)
+        return days.join(self._key_map.read(), self._key)
+
     def by_natural_key(self, rows: DataFrame) -> DataFrame:
         """Stored rows with the natural key in place of the surrogate id."""
         columns = [self._key if column == self.id_column else column for column in rows.columns]
-        return rows.join(self._key_map.read(), self.id_column).select(*columns)
+        return rows.join(self._key_map.read(), self.id_column).selectExpr(*columns)
 
 
 def _daily(spark: SparkSession, source_dir: str, out_dir: str | None, subject: Subject) -> DataFrame:
     source, batch = scheduled(spark, source_dir)
     mart = SourceMart(spark, output_folder(spark, out_dir), subject)
     mart.take_days(source, batch)
-    appended = mart.daily.read().where(F.col("etl_batch_no") == batch.number)
-    return mart.by_natural_key(appended.select(DAY, mart.id_column, *subject.measure_names))
+    appended = mart.daily.read().where(f"etl_batch_no = {batch.number}")
+    return mart.by_natural_key(appended.selectExpr(DAY, mart.id_column, *subject.measure_names))
 
 
 def _monthly(
@@ -72,10 +90,13 @@ def _monthly(
 ) -> DataFrame:
     source, batch = scheduled(spark, source_dir)
     mart = SourceMart(spark, output_folder(spark, out_dir), subject)
-    mart.take_days_and_months(source.before(batch.day), Batch.initial())
+    if not mart.daily.exists:
+        mart.take_days(source.before(batch.day), Batch.initial())
+    if not mart.monthly.exists and not mart.daily.holds(batch.number):
+        mart.load_months(Batch.initial())
     mart.take_days_and_months(source, batch)
-    months = mart.monthly.read().withColumn("updated", F.isnotnull("dw_update_timestamp"))
-    return mart.by_natural_key(months.drop("etl_batch_date", "dw_update_timestamp"))
+    months = mart.monthly.read().withColumn("updated", F.isnotnull(UPDATED_AT))
+    return mart.by_natural_key(months.drop("etl_batch_date", UPDATED_AT))
 
 
 def daily_customer_summary(
@@ -98,14 +119,14 @@ def daily_product_summary(
 def monthly_customer_summary(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the customer days of the initial and the scheduled batch into monthly rows."""
+    """Merge the scheduled batch's customer days into months; a new mart takes its history first."""
     return _monthly(spark, source_dir, out_dir, CUSTOMER)
 
 
 def monthly_product_summary(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the product days of the initial and the scheduled batch into monthly rows."""
+    """Merge the scheduled batch's product days into months; a new mart takes its history first."""
     return _monthly(spark, source_dir, out_dir, PRODUCT)
 
 
@@ -117,17 +138,21 @@ def monthly_customer_rebuild(
     The result also has each month's `distinct_products`, which no sum of days can give.
     """
     source = SourceFolder(spark, source_dir)
-    mart = SourceMart(spark, output_folder(spark, out_dir), CUSTOMER)
-    batch = Batch(mart.daily.batch_no or 0, EPOCH)
-    mart.load_days(mart.count_days(source), batch, recount_since=date.min)
-    mart.load_months(batch, recount_since=date.min)
-    ordered = SourceSales(source).lines()
-    variety = ordered.groupBy(
+    sales, mart = SourceSales(source), SourceMart(spark, output_folder(spark, out_dir), CUSTOMER)
+    totals = materialize(order_totals(sales.lines()))
+    months = mart.rebuild(mart.by_id(customer_days(sales, totals), source))
+    variety = totals.groupBy(
         month_of("ordered_on").alias(MONTH), F.col("customer").alias("customernumber")
     ).agg(F.count_distinct("product").alias("distinct_products"))
-    months = mart.monthly.read().drop(*batch.audit_columns(), "dw_update_timestamp")
-    months = mart.by_natural_key(months).join(variety, [MONTH, "customernumber"], "left")
-    return months.fillna(0, "distinct_products")
+    return months.join(variety, [MONTH, "customernumber"], "left").fillna(0, "distinct_products")
+
+
+def monthly_product_rebuild(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Replace both product summaries with a recount of all history, which undoes any drift."""
+    mart = SourceMart(spark, output_folder(spark, out_dir), PRODUCT)
+    return mart.rebuild(mart.count_days(SourceFolder(spark, source_dir)))
 
 
 def restatement(
@@ -138,9 +163,10 @@ def restatement(
     `old` has the stored `measures`, summed if several batches wrote the key. `new` is the whole
     recounted row.
     """
-    sums = [F.sum(c).cast(stored.schema[c].dataType).alias(c) for c in measures]
-    old = stored.groupBy(*key).agg(F.struct(*sums).alias("old"))
-    new = recounted.select(*key, F.struct("*").alias("new"))
+    types = dict(stored.dtypes)
+    sums = ", ".join(f"cast(sum({c}) AS {types[c]}) AS {c}" for c in measures)
+    old = stored.groupBy(*key).agg(F.expr(f"struct({sums}) AS old"))
+    new = recounted.selectExpr(*key, "struct(*) AS new")
     agree = " AND ".join(f"old.{c} <=> new.{c}" for c in measures)
     kind = (
         F.when(F.isnull("old"), "added")
@@ -156,22 +182,22 @@ def daily_summary_restatement(
 ) -> DataFrame:
     """Correct the stored customer days before the batch date that later source rows made wrong.
 
-    Without a stored table, the days are first counted as they stood on the eve of the batch date.
+    Without a stored table, the days are first counted as they stood just before the batch date.
     The corrections are kept in the table `restatement`, and returned.
     """
     source, batch = scheduled(spark, source_dir)
     root = output_folder(spark, out_dir)
     mart = SourceMart(spark, root, CUSTOMER)
-    is_past, key = F.col(DAY) < batch.day, [DAY, mart.id_column]
+    is_past, key = ~mart.daily.is_since(batch.day), [DAY, mart.id_column]
     if not mart.daily.exists:
         mart.load_days(mart.count_days(source.before(batch.day)).where(is_past), Batch.initial())
-    stored = mart.daily.read()
     recounted = mart.stamped(mart.count_days(source).where(is_past), batch)
-    changes = restatement(stored.where(is_past), recounted, key, _RESTATED)
+    changes = restatement(mart.daily.read().where(is_past), recounted, key, _RESTATED)
     changes = save(changes, f"{root}/restatement")
-    corrected = changes.where("new IS NOT NULL").select("new.*")
-    untouched = stored.join(changes, key, "left_anti")
-    Tail(DAY, date.min).replace(mart.daily, untouched.unionByName(corrected), batch_no=None)
+    if earliest := changes.agg(F.min(DAY)).first()[0]:
+        untouched = mart.daily.read_since(earliest).join(changes, key, "left_anti")
+        corrected = changes.where("new IS NOT NULL").select("new.*")
+        mart.daily.replace_since(earliest, untouched.unionByName(corrected))
     report = changes.selectExpr(
         *key,
         "change_kind",
@@ -186,23 +212,22 @@ def monthly_product_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the product months in which additive merging has drifted from a full recount.
 
     Merging counts post-dated days twice and misses back-dated ones. Both sides come out of one
-    aggregate over the days as first counted, on the eve of the batch date, and as counted now.
+    aggregate over the days as the initial batch counted them and as they are counted now.
     """
     source, batch = scheduled(spark, source_dir)
-    first = PRODUCT.days(SourceSales(source.before(batch.day), EPOCH), EPOCH)
-    present = PRODUCT.days(SourceSales(source))
-    days = first.withColumn("is_first", F.lit(True)).union(present.select("*", F.lit(False)))
-    is_first, is_added = F.col("is_first"), F.col(DAY) >= batch.day
+    first = product_days(SourceSales(source.before(batch.day), since=EPOCH))
+    present = product_days(SourceSales(source))
+    days = first.selectExpr("*", "true AS is_first").union(present.selectExpr("*", "false"))
 
     def merged(measure: str) -> Column:
         stored, increment = (
-            F.when(F.bool_or(side), F.sum(F.when(side, F.col(measure)))).otherwise(0)
-            for side in (is_first, is_added)
+            f"if(any({side}), sum({to_cents(measure)}) FILTER (WHERE {side}), 0)"
+            for side in ("is_first", f"{DAY} >= {date_sql(batch.day)}")
         )
-        return F.zeroifnull(stored + increment).cast(AMOUNT)
+        return F.expr(from_cents(f"coalesce({stored} + {increment}, 0)"))
 
     def recounted(measure: str) -> Column:
-        return total(F.when(~is_first, F.col(measure)))
+        return total(f"if(is_first, 0, {to_cents(measure)})")
 
     months = days.groupBy(month_of(DAY).alias(MONTH), F.col("product").alias("productcode")).agg(
         merged("product_cost_amount").alias("merged_amount"),

@@ -1,7 +1,7 @@
 """Loading staged rows into the stored dimensions, facts, histories and summaries."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 from graphlib import TopologicalSorter
@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.batch import Batch
 from tallyhouse.operators.history import ACTIVE, advance_history, open_history
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.operators.ranges import Ranges, number_rows
-from tallyhouse.operators.upsert import UPDATED_AT, last_id, overwrite, resolve_self_link, unknown
+from tallyhouse.operators.upsert import (
+    UPDATED_AT,
+    overwrite,
+    resolve_self_link,
+    unknown,
+    with_new_ids,
+)
 from tallyhouse.operators.versions import newest
 from tallyhouse.plans.marts import SUBJECTS, Mart
 from tallyhouse.plans.model import (
@@ -28,11 +33,13 @@ from tallyhouse.plans.model import (
 )
 from tallyhouse.plans.sales import WarehouseSales
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.layout import Blocks
+from tallyhouse.sources.layout import BlockedTable, blocks_of
 from tallyhouse.sources.table import BatchOrderError, Table
 
 _log = logging.getLogger(__name__)
 
+type Staged = Mapping[str, DataFrame]
+
 
 class Warehouse:
     """The fourteen tables under `ROOT/warehouse`.
@@ -42,8 +49,13 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        folder = f"{root}/warehouse"
         self._spark = spark
-        self._tables = {name: Table(spark, f"{root}/warehouse/{name}") for name in ALL_TABLES}
+        self._marts = [Mart(spark, folder, subject) for subject in SUBJECTS]
+        self._tables = {target.name: _table_for(spark, folder, target) for target in TARGETS}
+        self._tables |= {h.name: Table(spark, f"{folder}/{h.name}") for h in HISTORIES}
+        for mart in self._marts:
+            self._tables |= {mart.daily_name: mart.daily, mart.monthly_name: mart.monthly}
 
     def table(self, name: str) -> Table:
         return self._tables[name]
@@ -51,37 +63,49 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def read_near(self, target: Target, rows: DataFrame) -> DataFrame:
+        """A dimension or fact; if it is stored in blocks, only those that source `rows` reach."""
+        table = self.table(target.name)
+        return table.read(table.blocks_near(rows, target.blocked_by) if target.blocked_by else None)
+
     def active_rows(self, history: History) -> DataFrame:
         return self.table(history.name).read(["active"])
 
-    def read_near(self, target: Target, blocks: Blocks | None) -> DataFrame:
-        """A dimension or fact, narrowed to `blocks` if it is stored in blocks."""
-        table = self.table(target.name)
-        return blocks.read(table) if blocks and target.blocked_by else table.read()
+    def register_views(self) -> None:
+        """Make the tables, as they are now, available to Spark SQL under their names."""
+        for name, table in self._tables.items():
+            if table.exists:
+                table.read().createOrReplaceTempView(name)
 
     def pending(self, batch: Batch, tables: Sequence[str] = ALL_TABLES) -> list[str]:
         """Those of `tables` that have yet to take the batch. Fails if it isn't their turn."""
         pending = [name for name in tables if not self.table(name).holds(batch.number)]
         reached = {self.table(name).batch_no for name in pending}
-        if len(reached) > 1:
-            raise BatchOrderError(f"finish batch {max(reached - {None})} first")
         if any(number is not None and number > batch.number for number in reached):
             raise BatchOrderError(f"the warehouse is already past batch {batch.number}")
+        if len(reached) > 1:
+            raise BatchOrderError(f"finish batch {max(reached - {None})} first")
         return pending
 
     def load(
         self,
         batch: Batch,
-        staged: Mapping[str, DataFrame],
+        staged: Staged,
         tables: Sequence[str] = ALL_TABLES,
+        *,
         recount_since: date | None = None,
+        null_is_value: bool = False,
     ) -> None:
         """Bring `tables` through the batch: parents first, and unrelated tables side by side.
 
         `staged` holds the versions to load by source table. Nothing further starts once a table
-        has failed. See `Mart` for `recount_since`.
+        has failed. See `Mart` for `recount_since` and `advance_history` for `null_is_value`.
         """
-        steps = self._steps(batch, staged, recount_since)
+        steps = {t.name: partial(self._load_target, t, staged, batch) for t in TARGETS}
+        steps |= {h.name: partial(self._load_history, h, batch, null_is_value) for h in HISTORIES}
+        for mart in self._marts:
+            steps[mart.daily_name] = partial(self._load_days, mart, batch, recount_since)
+            steps[mart.monthly_name] = partial(mart.load_months, batch, recount_since)
         pending = self.pending(batch, tables)
         order = TopologicalSorter({name: set(PARENTS[name]) & set(pending) for name in pending})
         order.prepare()
@@ -90,96 +114,84 @@ class Warehouse:
             side_by_side(self._spark, lambda name: steps[name](), ready)
             order.done(*ready)
 
-    def _steps(
-        self, batch: Batch, staged: Mapping[str, DataFrame], recount_since: date | None
-    ) -> dict[str, Callable[[], None]]:
-        steps = {t.name: partial(self._load_target, t, staged, batch) for t in TARGETS}
-        steps |= {h.name: partial(self._load_history, h, batch) for h in HISTORIES}
-        for mart in (Mart(subject, self.table) for subject in SUBJECTS):
-            steps[mart.daily_name] = partial(self._load_days, mart, batch, recount_since)
-            steps[mart.monthly_name] = partial(mart.load_months, batch, recount_since)
-        return steps
-
-    def _load_target(self, target: Target, staged: Mapping[str, DataFrame], batch: Batch) -> None:
+    def _load_target(self, target: Target, staged: Staged, batch: Batch) -> None:
         table, versions = self.table(target.name), staged[target.name]
-        blocks = Blocks.reached_by(versions, target.blocked_by) if target.blocked_by else None
+        blocks = blocks_of(versions, target.blocked_by) if target.blocked_by else None
         incoming = newest(versions, target.source.key) if target.key else versions
         for link in target.links:
             incoming = self._with_parent_id(incoming, link, blocks)
-        incoming = _as_stored(target, incoming).withColumns(batch.audit_columns())
+        incoming = incoming.toDF(*map(target.stored_name, incoming.columns))
+        incoming = incoming.withColumns(batch.audit_columns())
         if not target.key:
-            table.append(incoming, batch_no=batch.number)
+            table.append(incoming, batch.number)
             return
-        stored = self.read_near(target, blocks) if table.exists else None
-        rows = self._upserted(target, stored, incoming, versions, batch)
-        if blocks:
-            blocks.replace(table, rows, target.stored_name(target.blocked_by), batch.number)
+        stored = table.read(blocks) if table.exists else None
+        rows = upserted(target, stored, incoming, batch, table.version)
+        if target.blocked_by:
+            table.replace_blocks(blocks, rows, batch.number)
         else:
-            table.replace(rows, batch_no=batch.number)
+            table.replace(rows, batch.number)
 
-    def _with_parent_id(self, rows: DataFrame, link: Link, blocks: Blocks | None) -> DataFrame:
-        parent = link.parent
-        if link.needed is Needed.NEVER and not self.table(parent.name).exists:
+    def _with_parent_id(self, rows: DataFrame, link: Link, blocks: list[str] | None) -> DataFrame:
+        parent, table = link.parent, self.table(link.parent.name)
+        if link.needed is Needed.NEVER and not table.exists:
             return rows.withColumn(link.id_column, F.lit(None).cast("bigint"))
-        ids = self.read_near(parent, blocks).select(*parent.key, parent.id_column)
-        how = "inner" if link.needed is Needed.ALWAYS else "left"
-        return lookup(rows, ids.toDF(link.column, link.id_column), link.column, how)
-
-    def _upserted(
-        self,
-        target: Target,
-        stored: DataFrame | None,
-        incoming: DataFrame,
-        versions: DataFrame,
-        batch: Batch,
-    ) -> DataFrame:
-        if stored is None:
-            rows = self._inserted(target, incoming, versions)
-        elif target.id_column is None:
-            rows = overwrite(
-                stored, incoming, target.key, batch.time(), keep=target.fixed, insert=True
-            )
-        else:
-            known = overwrite(stored, incoming, target.key, batch.time(), keep=target.fixed)
-            new = self._inserted(target, unknown(incoming, stored, target.key), versions)
-            rows = known.unionByName(new)
-        if target.self_link:
-            rows = resolve_self_link(rows, *target.key, target.id_column, *target.self_link)
-        return rows
-
-    def _inserted(self, target: Target, rows: DataFrame, versions: DataFrame) -> DataFrame:
-        """New rows as they are stored, with ids that carry on in the order of their keys."""
-        for link in target.links:
-            if link.needed is Needed.TO_INSERT:
-                rows = rows.where(F.isnotnull(link.id_column))
-        rows = rows.withColumn(UPDATED_AT, F.lit(None).cast("timestamp_ntz"))
-        if target.self_link:
-            rows = rows.withColumn(target.self_link[1], F.lit(None).cast("bigint"))
-        if target.id_column is None:
-            return rows
-        table = self.table(target.name)
-        after = last_id(table.read(), target.id_column) if table.exists else 0
-        ranges = Ranges.over(_as_stored(target, versions), target.key)
-        numbered = number_rows(rows, ranges, target.id_column, after)
-        return numbered.select(target.id_column, *rows.columns)
-
-    def _load_history(self, history: History, batch: Batch) -> None:
-        """Closed rows never change again, so they go to a segment that is only ever added to."""
-        table, key = self.table(history.name), history.dimension.id_column
-        present = self.read(history.dimension.name).select(key, history.tracked)
+        ids = table.read(blocks if parent.blocked_by else None).selectExpr(
+            f"{parent.key[0]} AS {link.column}", f"{parent.id_column} AS {link.id_column}"
+        )
+        return lookup(rows, ids, link.column, "inner" if link.needed is Needed.ALWAYS else "left")
+
+    def _load_history(self, history: History, batch: Batch, null_is_value: bool) -> None:
+        """Closed rows never change again, so they go to a partition that is only ever added to."""
+        table, key, tracked = self.table(history.name), history.dimension.id_column, history.tracked
+        present = self.read(history.dimension.name)
         if not table.exists:
-            table.append(open_history(present, batch), into="active", batch_no=batch.number)
+            rows = open_history(present.select(key, tracked), batch)
+            table.append(rows, batch.number, into="active")
             return
-        rows = advance_history(self.active_rows(history), present, key, history.tracked, batch)
+        active, written = self.active_rows(history), present.where(f"etl_batch_no > {table.batch_no}")
+        rows = advance_history(active, written, key, tracked, batch, null_is_value=null_is_value)
         state = F.expr(f"if({ACTIVE} = 1, 'active', 'closed')")
-        table.replace(rows, segments=["active"], into=state, batch_no=batch.number)
+        table.replace(rows, batch.number, partitions=["active"], into=state)
 
     def _load_days(self, mart: Mart, batch: Batch, recount_since: date | None) -> None:
-        since = recount_since or batch.day
-        days = mart.subject.days(WarehouseSales(self.table, since), since)
+        days = mart.subject.days(WarehouseSales(self.table, since=recount_since or batch.day))
         days = days.withColumnRenamed(mart.subject.name, mart.id_column)
         mart.load_days(days, batch, recount_since)
 
 
-def _as_stored(target: Target, rows: DataFrame) -> DataFrame:
-    return rows.toDF(*map(target.stored_name, rows.columns))
+def upserted(
+    target: Target, stored: DataFrame | None, incoming: DataFrame, batch: Batch, loads_before: int
+) -> DataFrame:
+    """The rows of a keyed table after it has taken `incoming`, which has one row per key."""
+    if stored is None:
+        rows = _inserted(target, incoming, loads_before)
+    elif target.id_column is None:
+        rows = overwrite(stored, incoming, target.key, batch.time(), keep=target.fixed, insert=True)
+    else:
+        known = overwrite(stored, incoming, target.key, batch.time(), keep=target.fixed)
+        new = _inserted(target, unknown(incoming, stored, target.key), loads_before)
+        rows = known.unionByName(new)
+    if target.self_link:
+        rows = resolve_self_link(rows, *target.key, target.id_column, *target.self_link)
+    return rows
+
+
+def _inserted(target: Target, rows: DataFrame, loads_before: int) -> DataFrame:
+    for link in target.links:
+        if link.needed is Needed.TO_INSERT:
+            rows = rows.where(f"{link.id_column} IS NOT NULL")
+    unset = [f"cast(NULL AS timestamp_ntz) AS {UPDATED_AT}"]
+    if target.self_link:
+        unset.append(f"cast(NULL AS bigint) AS {target.self_link.id_column}")
+    rows = rows.selectExpr("*", *unset)
+    if target.id_column is None:
+        return rows
+    return with_new_ids(rows, target.key, target.id_column, loads_before)
+
+
+def _table_for(spark: SparkSession, folder: str, target: Target) -> Table:
+    path = f"{folder}/{target.name}"
+    if target.blocked_by:
+        return BlockedTable(spark, path, target.stored_name(target.blocked_by))
+    return Table(spark, path)

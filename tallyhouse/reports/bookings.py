@@ -3,21 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import line_value, total
+from tallyhouse.functions.money import line_cents
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.sources.schemas import ORDERDETAILS
 from tallyhouse.sources.source import Source
 
 
 def with_order_value(orders: DataFrame, source: Source, *, keep_empty: bool = False) -> DataFrame:
-    """Add each order's `order_value`. Orders without details drop out, or are worth 0 if kept."""
-    details = source.current(ORDERDETAILS, "quantityordered", "priceeach")
-    values = details.groupBy("ordernumber").agg(total(line_value()).alias("order_value"))
+    """Add each order's value in `cents`. Orders without details drop out, or are worth 0 if kept."""
+    values = _details(source).groupBy("ordernumber").agg(F.sum("cents").alias("cents"))
     valued = orders.join(values, "ordernumber", "left" if keep_empty else "inner")
-    return valued.withColumn("order_value", F.zeroifnull("order_value"))
+    return valued.withColumn("cents", F.zeroifnull("cents"))
 
 
 def details_of(orders: DataFrame, source: Source) -> DataFrame:
-    """The quantity and price of each detail of `orders`, beside that order's columns."""
+    """The quantity and the value in `cents` of each detail of `orders`, beside their columns."""
+    return lookup(_details(source), orders, "ordernumber")
+
+
+def _details(source: Source) -> DataFrame:
     details = source.current(ORDERDETAILS, "quantityordered", "priceeach")
-    return lookup(details, orders, "ordernumber")
+    return details.selectExpr(*ORDERDETAILS.key, "quantityordered", f"{line_cents()} AS cents")

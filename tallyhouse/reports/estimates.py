@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
+from tallyhouse.functions.money import from_cents
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.union import union_all
 from tallyhouse.reports.bookings import with_order_value
@@ -74,12 +75,12 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
         .groupBy(month_of("orderdate").alias("order_month"))
         .agg(
             F.count("*").alias("order_count"),
-            F.percentile_approx("order_value", shares, _RANK_ACCURACY).alias("values"),
+            F.percentile_approx("cents", shares, _RANK_ACCURACY).alias("values"),
         )
     )
     quantiles = F.explode(F.map_from_arrays(F.lit(list(_PERCENTILES)), "values"))
-    return months.select("*", quantiles.alias("quantile_pct", "order_value")).select(
-        "order_month", "quantile_pct", "order_count", "order_value"
+    return months.select("*", quantiles.alias("quantile_pct", "cents")).selectExpr(
+        "order_month", "quantile_pct", "order_count", f"{from_cents('cents')} AS order_value"
     )
 
 

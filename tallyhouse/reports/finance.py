@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
-from tallyhouse.functions.money import AMOUNT, total
+from tallyhouse.functions.money import from_cents, to_cents, total
 from tallyhouse.operators.history import as_of
 from tallyhouse.operators.versions import newest_per_day
 from tallyhouse.plans.control import scheduled
@@ -30,24 +30,26 @@ def credit_limit_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
     source = SourceFolder(spark, source_dir)
     orders = source.current(ORDERS).where("cancelleddate IS NULL")
     charges = with_order_value(orders, source, keep_empty=True).selectExpr(
-        "customernumber", "orderdate AS day", "order_value AS change"
+        "customernumber", "orderdate AS day", "cents"
     )
-    credits = source.versions(PAYMENTS).selectExpr("customernumber", "paymentdate", "-amount")
+    payments = source.versions(PAYMENTS)
+    credits = payments.selectExpr("customernumber", "paymentdate", to_cents("-amount"))
     days = (
         charges.union(credits)
         .where("customernumber IS NOT NULL AND day IS NOT NULL")
         .groupBy("customernumber", "day")
-        .agg(total("change").alias("change"))
+        .agg(F.sum("cents").alias("cents"))
     )
     limits = newest_per_day(source.versions(CUSTOMERS), CUSTOMERS.key, ["creditlimit"])
-    running = F.sum("change").over(Window.partitionBy("customernumber").orderBy("day"))
-    balances = as_of(days, limits, "customernumber").withColumn("balance", running.cast(AMOUNT))
-    return balances.where("balance > creditlimit").selectExpr(
+    running = F.sum("cents").over(Window.partitionBy("customernumber").orderBy("day"))
+    balances = as_of(days, limits, "customernumber", keep_early=True).withColumn("owed", running)
+    excess = f"owed - {to_cents('creditlimit')}"
+    return balances.where(f"{excess} > 0").selectExpr(
         "customernumber",
         "day AS balance_date",
-        "balance",
+        f"{from_cents('owed')} AS balance",
         "creditlimit",
-        f"cast(balance - creditlimit AS {AMOUNT}) AS excess",
+        f"{from_cents(excess)} AS excess",
     )
 
 
@@ -64,26 +66,26 @@ def receivables_aging(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     billed = (
         with_order_value(shipped, source)
-        .where("order_value > 0")
+        .where("cents > 0")
         .groupBy("customernumber", "shippeddate")
-        .agg(F.sum("order_value").alias("billed"))
+        .agg(F.sum("cents").alias("billed"))
     )
     paid = (
         source.versions(PAYMENTS)
         .where(F.col("paymentdate") < batch.day)
         .groupBy("customernumber")
-        .agg(F.sum("amount").alias("paid"))
+        .agg(F.expr(f"sum({to_cents('amount')}) AS paid"))
     )
     oldest_first = Window.partitionBy("customernumber").orderBy("shippeddate")
     uncovered = F.sum("billed").over(oldest_first) - F.greatest("paid", F.lit(0))
     days = billed.join(paid, "customernumber", "left").withColumns(
         {"open": F.least("billed", uncovered), "age": F.datediff(F.lit(batch.day), "shippeddate")}
     )
-    bands = (total(F.expr(f"if({ages}, open, 0)")).alias(name) for name, ages in _AGE_BANDS.items())
-    return (
-        days.where("open > 0")
-        .groupBy("customernumber")
-        .agg(total("open").alias("open_total"), *bands, F.min("shippeddate").alias("oldest_open_date"))
+    debtors = days.where("open > 0").groupBy("customernumber")
+    return debtors.agg(
+        total("open").alias("open_total"),
+        *(total(f"if({ages}, open, 0)").alias(name) for name, ages in _AGE_BANDS.items()),
+        F.min("shippeddate").alias("oldest_open_date"),
     )
 
 
@@ -99,7 +101,7 @@ def new_customer_first_payment(spark: SparkSession, source_dir: str) -> DataFram
         source.versions(PAYMENTS)
         .where("amount > 0")
         .groupBy(F.col("customernumber").alias("payer"), "paymentdate")
-        .agg(total("amount").alias("amount"))
+        .agg(total(to_cents("amount")).alias("amount"))
     )
     since_signup = F.expr("payer = customernumber AND paymentdate >= created_date")
     firsts = (

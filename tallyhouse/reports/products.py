@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
-from tallyhouse.functions.money import line_value, total
+from tallyhouse.functions.money import from_cents, line_cents, total
 from tallyhouse.operators.baskets import frequent_pairs
 from tallyhouse.operators.history import as_of
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.versions import newest_per_day
 from tallyhouse.plans.control import scheduled
 from tallyhouse.reports.bookings import details_of
-from tallyhouse.session import checkpoint
+from tallyhouse.session import materialize
 from tallyhouse.sources.schemas import ORDERDETAILS, ORDERS, PRODUCTS
 from tallyhouse.sources.source import Source, SourceFolder
 
@@ -33,8 +33,8 @@ def sales_at_historic_prices(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("productcode", F.col("orderdate").alias("day"))
         .agg(
             F.count("*").alias("lines"),
-            F.sum("quantityordered").alias("quantity"),
-            F.sum(line_value()).alias("amount"),
+            F.sum("quantityordered").alias("quantityordered"),
+            F.sum("cents").alias("cents"),
         )
     )
     latest_first = Window.partitionBy("productcode").orderBy(F.desc("day"))
@@ -46,11 +46,11 @@ def sales_at_historic_prices(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy(month_of("day").alias("order_month"), "productline")
         .agg(
             F.sum("lines").alias("line_count"),
-            total("amount").alias("order_amount"),
-            total(F.expr("quantity * buyprice")).alias("historic_cost"),
-            total(F.expr("quantity * msrp")).alias("historic_list"),
-            total(F.expr("quantity * today.buyprice")).alias("current_cost"),
-            total(F.expr("quantity * today.msrp")).alias("current_list"),
+            total("cents").alias("order_amount"),
+            total(line_cents("buyprice")).alias("historic_cost"),
+            total(line_cents("msrp")).alias("historic_list"),
+            total(line_cents("today.buyprice")).alias("current_cost"),
+            total(line_cents("today.msrp")).alias("current_list"),
         )
     )
 
@@ -67,16 +67,21 @@ def top_products_by_line(spark: SparkSession, source_dir: str, places: int = 10)
     sales = (
         _dated_details(source)
         .groupBy("productcode", month_of("orderdate").alias("order_month"))
-        .agg(total(line_value()).alias("order_amount"))
+        .agg(F.zeroifnull(F.sum("cents")).alias("cents"))
         .join(source.current(PRODUCTS, "productline"), "productcode")
-        .withColumn("previous_amount", F.when(follows, F.lag("order_amount").over(by_month)))
+        .withColumn("previous_cents", F.when(follows, F.lag("cents").over(by_month)))
         .withColumn("shelf", F.struct("order_month", "productline"))
     )
-    lines = sales.groupBy("shelf").agg(total("order_amount").alias("line_amount"))
-    best_first = Window.partitionBy("shelf").orderBy(F.desc("order_amount"), "productcode")
+    lines = sales.groupBy("shelf").agg(total("cents").alias("line_amount"))
+    best_first = Window.partitionBy("shelf").orderBy(F.desc("cents"), "productcode")
     best = sales.withColumn("place", F.row_number().over(best_first)).where(f"place <= {places}")
-    return best.join(lines, "shelf").select(
-        "shelf.*", "place", "productcode", "order_amount", "line_amount", "previous_amount"
+    return best.join(lines, "shelf").selectExpr(
+        "shelf.*",
+        "place",
+        "productcode",
+        f"{from_cents('cents')} AS order_amount",
+        "line_amount",
+        f"{from_cents('previous_cents')} AS previous_amount",
     )
 
 
@@ -111,7 +116,7 @@ def product_stock_cover(spark: SparkSession, source_dir: str, demand_days: int =
 
 def product_pair_affinity(spark: SparkSession, source_dir: str, support: int = 3) -> DataFrame:
     """Find the products that share at least `support` orders, and their lift over chance."""
-    members = checkpoint(SourceFolder(spark, source_dir).keys(ORDERDETAILS).toDF("basket", "item"))
+    members = materialize(SourceFolder(spark, source_dir).keys(ORDERDETAILS).toDF("basket", "item"))
     orders = members.agg(F.count_distinct("basket").cast("double")).scalar()
     return frequent_pairs(members, support).select(
         F.col("item_a").alias("product_a"),

@@ -36,7 +36,7 @@ def territory_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     years = (
         with_order_value(orders, source)
         .groupBy(F.year("orderdate").alias("order_year"), "customernumber")
-        .agg(F.count("*").alias("orders"), F.sum("order_value").alias("amount"))
+        .agg(F.count("*").alias("orders"), F.sum("cents").alias("cents"))
     )
     offices = source.current(OFFICES, "territory").withColumn("named_office", F.col("officecode"))
     places = _staffed_accounts(source).withColumnRenamed("officecode", "named_office")
@@ -50,7 +50,7 @@ def territory_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
             (len(path) - F.bit_count(F.grouping_id())).alias("rollup_level"),
             F.sum("orders").alias("order_count"),
             F.count("customernumber").alias("customer_count"),
-            total("amount").alias("order_amount"),
+            total("cents").alias("order_amount"),
         )
     )
     return totals.select(
@@ -111,19 +111,19 @@ def manager_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     spending = (
         with_order_value(source.current(ORDERS, "customernumber"), source)
         .groupBy("customernumber")
-        .agg(F.sum("order_value").alias("amount"))
+        .agg(F.sum("cents").alias("cents"))
     )
     own = (
         _accounts(source)
         .join(spending, "customernumber", "left")
         .groupBy(F.col("employeenumber").alias("node"))
-        .agg(F.count("*").alias("customers"), total("amount").alias("amount"))
+        .agg(F.count("*").alias("customers"), F.sum("cents").alias("cents"))
     )
     members = ancestors(source.current(EMPLOYEES, "reportsto")).join(own, "node", "left")
     return members.groupBy(F.col("ancestor").alias("employeenumber")).agg(
         F.zeroifnull(F.sum(F.expr("if(distance = 0, customers, 0)"))).alias("own_customers"),
-        total(F.expr("if(distance = 0, amount, 0)")).alias("own_amount"),
+        total("if(distance = 0, cents, 0)").alias("own_amount"),
         F.count("*").alias("team_size"),
         F.zeroifnull(F.sum("customers")).alias("team_customers"),
-        total("amount").alias("team_amount"),
+        total("cents").alias("team_amount"),
     )

@@ -13,7 +13,7 @@ SETTINGS = {
     # Lookups count on adaptive execution to split hot keys and to broadcast small parents.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # An amount that overflows must fail the load, not turn into a null.
+    # An amount that overflows must fail the load, not wrap around or turn into a null.
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     # A batch has several hundred generated stages, and the next batch repeats them.
@@ -43,7 +43,6 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tallyhouse-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -53,10 +52,15 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_folder(spark)}/tallyhouse-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage, in a way that outlives any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and cut their lineage, as a Parquet table in the shared folder.
+
+    The table outlives any executor. Unlike a checkpoint, it also gives the planner a true size.
+    """
+    spark = rows.sparkSession
+    path = output_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

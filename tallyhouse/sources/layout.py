@@ -1,21 +1,18 @@
-"""The part of a stored table that a change can reach, so that the rest is neither read nor written.
+"""Two ways to partition a large table so that a batch reads and rewrites only its recent part."""
 
-`Blocks` serves tables keyed by order number, `Tail` those keyed by date.
-"""
-
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import date
-from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import date_sql
 from tallyhouse.sources.table import Table
 
 # Both are part of the stored layout. Block numbers wrap around, which bounds the number of
-# segments however sparse the order numbers are.
-NUMBERS_PER_BLOCK = 1 << 26
-BLOCK_COUNT = 4096
+# partitions however sparse the order numbers are.
+NUMBERS_PER_BLOCK = 1 << 27
+BLOCK_COUNT = 1 << 14
 
 # Up to this many blocks, every task may write a file to each. Beyond, rows are regrouped first.
 _FEW_BLOCKS = 4
@@ -27,70 +24,82 @@ def _block_of(number: str) -> Column:
     return F.expr(f"pmod({number} div {NUMBERS_PER_BLOCK}, {BLOCK_COUNT})")
 
 
-@dataclass(frozen=True)
-class Blocks:
-    """Some blocks of consecutive order numbers.
+def blocks_of(rows: DataFrame, number: str = "ordernumber") -> list[str]:
+    """The names of the blocks that `rows` fall in, which are at most `BLOCK_COUNT`."""
+    return sorted(str(block) for (block,) in rows.select(_block_of(number)).distinct().collect())
+
+
+class BlockedTable(Table):
+    """A table partitioned into blocks of consecutive order numbers, held in the column `number`.
 
     Orders are numbered as they come in and stop changing soon after, so a batch reaches a few
     recent blocks. An order and its details lie in the same block of their tables.
     """
 
-    names: tuple[str, ...]
-
-    @classmethod
-    def reached_by(cls, rows: DataFrame, number: str) -> Self:
-        blocks = rows.select(_block_of(number)).distinct().collect()
-        return cls(tuple(sorted(str(block) for (block,) in blocks)))
-
-    def read(self, table: Table) -> DataFrame:
-        return table.read(self.names)
-
-    def replace(self, table: Table, rows: DataFrame, number: str, batch_no: int | None) -> None:
-        rows, into = self._placed(rows, number)
-        table.replace(rows, segments=self.names, into=into, batch_no=batch_no)
-
-    def append(self, table: Table, rows: DataFrame, number: str, batch_no: int | None) -> None:
-        rows, into = self._placed(rows, number)
-        table.append(rows, into=into, batch_no=batch_no)
-
-    def _placed(self, rows: DataFrame, number: str) -> tuple[DataFrame, Column | str]:
-        if len(self.names) == 1:
-            return rows, self.names[0]
-        if len(self.names) > _FEW_BLOCKS:
+    def __init__(self, spark: SparkSession, path: str, number: str = "ordernumber"):
+        super().__init__(spark, path)
+        self._number = number
+
+    def blocks_near(self, rows: DataFrame, number: str = "ordernumber") -> list[str]:
+        """The stored blocks that may hold any of the order numbers of `rows`."""
+        if len(self.partitions) < 2:
+            return self.partitions
+        return sorted(set(self.partitions) & set(blocks_of(rows, number)))
+
+    def replace_blocks(
+        self, blocks: Sequence[str], rows: DataFrame, batch_no: int | None = None
+    ) -> None:
+        """Make `rows`, which all fall in `blocks`, the content of these blocks."""
+        rows, into = self._placed(blocks, rows)
+        self.replace(rows, batch_no, partitions=blocks, into=into)
+
+    def append_blocks(
+        self, blocks: Sequence[str], rows: DataFrame, batch_no: int | None = None
+    ) -> None:
+        """Add `rows`, which all fall in `blocks`."""
+        rows, into = self._placed(blocks, rows)
+        self.append(rows, batch_no, into=into)
+
+    def _placed(self, blocks: Sequence[str], rows: DataFrame) -> tuple[DataFrame, Column | str]:
+        if len(blocks) == 1:
+            return rows, blocks[0]
+        block = _block_of(self._number)
+        if len(blocks) > _FEW_BLOCKS:
             # Unlike a repartition, a rebalance spreads an oversized block over many tasks.
-            rows = rows.withColumn("_block", _block_of(number)).hint("rebalance", "_block")
-        return rows.drop("_block"), _block_of(number)
+            rows = rows.withColumn("_block", block).hint("rebalance", "_block").drop("_block")
+        return rows, block
 
 
-@dataclass(frozen=True)
-class Tail:
-    """The rows whose `day`, a SQL expression that is never null, is `since` or later.
+class DatedTable(Table):
+    """A table that changes at its recent end. `day` is a SQL expression that is never null.
 
-    A segment is named after a date that all its rows lie before. Each write sets the rows before
-    `since` aside in such a segment, and later writes pass it by unless they reach further back.
+    A partition is named after a date that all its rows lie before. Replacing the rows since a date
+    sets the earlier ones aside in such a partition, and later writes pass it by unless they reach
+    further back. A write thus goes to two partitions at most, however many months it spans.
     """
 
-    day: str
-    since: date
+    def __init__(self, spark: SparkSession, path: str, day: str):
+        super().__init__(spark, path)
+        self._day = day
 
-    def read(self, table: Table) -> DataFrame:
-        return table.read(self._segments(table)).where(self.covers())
+    def is_since(self, since: date) -> Column:
+        return F.expr(f"{self._day} >= {date_sql(since)}")
 
-    def replace(self, table: Table, rows: DataFrame, batch_no: int | None) -> None:
-        """Make `rows` the table's tail."""
-        segments = self._segments(table)
-        if segments:
-            rows = rows.unionByName(table.read(segments).where(~self.covers()))
-        into = F.when(self.covers(), _OPEN).otherwise(self.since.isoformat())
-        table.replace(rows, segments=segments, into=into, batch_no=batch_no)
+    def read_since(self, since: date) -> DataFrame:
+        return self.read(self._partitions_since(since)).where(self.is_since(since))
 
-    def covers(self) -> Column:
-        return F.expr(f"{self.day} >= DATE '{self.since.isoformat()}'")
+    def replace_since(self, since: date, rows: DataFrame, batch_no: int | None = None) -> None:
+        """Make `rows` the table's content from `since` on."""
+        partitions, is_since = self._partitions_since(since), self.is_since(since)
+        into = _OPEN
+        if partitions and since > date.min:
+            rows = rows.unionByName(self.read(partitions).where(~is_since))
+            into = F.when(is_since, _OPEN).otherwise(since.isoformat())
+        self.replace(rows, batch_no, partitions=partitions, into=into)
 
-    @staticmethod
-    def append(table: Table, rows: DataFrame, batch_no: int | None) -> None:
-        """Add rows of any date."""
-        table.append(rows, into=_OPEN, batch_no=batch_no)
+    def append_dated(self, rows: DataFrame, batch_no: int | None = None) -> None:
+        """Add rows of any dates."""
+        self.append(rows, batch_no, into=_OPEN)
 
-    def _segments(self, table: Table) -> list[str]:
-        return [name for name in table.segments if name > self.since.isoformat() or name == _OPEN]
+    def _partitions_since(self, since: date) -> list[str]:
+        return [name for name in self.partitions if name > since.isoformat() or name == _OPEN]

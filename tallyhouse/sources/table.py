@@ -1,14 +1,14 @@
 """Parquet tables that change all at once.
 
-Plain Parquet has no transactions, and overwriting a folder that the same job reads destroys it.
-So Spark writes every change to a new folder, and a small manifest then names the folders that
-make up the table:
+Overwriting a Parquet folder that the same job reads destroys it, and a job that dies halfway leaves
+half a table. So Spark writes every change to a new folder, and only then does a small version file
+name the folders that make up the table:
 
-    orders/data/00000002-3fa1c09b/segment=7/part-....parquet
+    orders/data/00000002-3fa1c09b/part=7/*.parquet
     orders/versions/00000002.json
 
-A job that dies before its manifest leaves the table as it was. The manifest also carries the batch
-number, which lets a restarted batch tell what is already done. A table has one writer at a time.
+The version file also carries the batch number, which lets a restarted batch tell what is already
+done. A table has one writer at a time.
 """
 
 import json
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources.folder import Folder
 
-_ONLY_SEGMENT = "all"
+_ONLY_PARTITION = "all"
 
 
 class BatchOrderError(RuntimeError):
@@ -30,24 +30,24 @@ class BatchOrderError(RuntimeError):
 
 
 @dataclass(frozen=True)
-class _Manifest:
-    version: int
+class _Version:
+    number: int
     batch_no: int | None
     schema: dict | None
     folders: dict[str, list[str]]
 
 
 class Table:
-    """A stored table, divided into named segments that can be read and replaced on their own."""
+    """A stored table, divided into named partitions that can be read and replaced on their own."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._folder = Folder(spark, path)
+        self.path = path
 
     @property
     def version(self) -> int:
         """The number of writes so far."""
-        return self._latest.version
+        return self._latest.number
 
     @property
     def exists(self) -> bool:
@@ -59,90 +59,94 @@ class Table:
         return self._latest.batch_no
 
     @property
-    def segments(self) -> list[str]:
+    def partitions(self) -> list[str]:
         return list(self._latest.folders)
 
     def holds(self, batch_no: int) -> bool:
         """Whether that batch has written to the table."""
-        manifest = self._latest
-        while manifest.batch_no is not None and manifest.batch_no > batch_no:
-            manifest = self._manifest(manifest.version - 1)
-        return manifest.batch_no == batch_no
+        version = self._latest
+        while version.batch_no is not None and version.batch_no > batch_no:
+            version = self._version(version.number - 1)
+        return version.batch_no == batch_no
 
-    def read(self, segments: Iterable[str] | None = None) -> DataFrame:
-        """The rows of some or all segments. Later writes don't affect the returned frame."""
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows of some or all partitions. Later writes don't affect the returned frame."""
         if not self.exists:
-            raise FileNotFoundError(f"no table has been written at {self._folder.path}")
+            raise FileNotFoundError(f"no table has been written at {self.path}")
         folders = self._latest.folders
-        chosen = folders if segments is None else segments
-        paths = [self._folder / name for segment in chosen for name in folders.get(segment, ())]
+        chosen = folders if partitions is None else partitions
+        paths = [self._folder / folder for name in chosen for folder in folders.get(name, ())]
         rows = self.spark.read.schema(StructType.fromJson(self._latest.schema)).parquet(*paths)
         return rows if paths else rows.limit(0)
 
     def append(
-        self, rows: DataFrame, *, into: Column | str = _ONLY_SEGMENT, batch_no: int | None = None
+        self, rows: DataFrame, batch_no: int | None = None, *, into: Column | str = _ONLY_PARTITION
     ) -> None:
-        """Add rows to the segment named `into`, or to the one that it computes for each row."""
-        self.replace(rows, segments=(), into=into, batch_no=batch_no)
+        """Add rows to the partition named `into`, or to the one that it computes for each row."""
+        self.replace(rows, batch_no, partitions=(), into=into)
 
     def replace(
         self,
         rows: DataFrame,
-        *,
-        segments: Iterable[str] | None = None,
-        into: Column | str = _ONLY_SEGMENT,
         batch_no: int | None = None,
+        *,
+        partitions: Iterable[str] | None = None,
+        into: Column | str = _ONLY_PARTITION,
     ) -> None:
-        """Retire some or all segments and add `rows`, which may be derived from them."""
+        """Drop some or all partitions and append `rows`, which may be derived from them."""
         latest = self._latest
         if batch_no is None:
             batch_no = latest.batch_no
         elif latest.batch_no is not None and batch_no < latest.batch_no:
-            raise BatchOrderError(
-                f"{self._folder.path} is at batch {latest.batch_no}, past batch {batch_no}"
-            )
-        retired = set(latest.folders if segments is None else segments)
-        folders = {name: list(held) for name, held in latest.folders.items() if name not in retired}
-        for segment, folder in self._write(rows, into).items():
-            folders.setdefault(segment, []).append(folder)
-        manifest = _Manifest(latest.version + 1, batch_no, rows.schema.jsonValue(), folders)
-        self._folder.publish_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
-        self._latest = manifest
+            raise BatchOrderError(f"{self.path} is at batch {latest.batch_no}, past {batch_no}")
+        dropped = set(latest.folders if partitions is None else partitions)
+        folders = {name: list(held) for name, held in latest.folders.items() if name not in dropped}
+        for name, folder in self._write(rows, into).items():
+            folders.setdefault(name, []).append(folder)
+        version = _Version(latest.number + 1, batch_no, rows.schema.jsonValue(), folders)
+        self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._latest = version
 
     def unused_folders(self) -> list[str]:
         """Folders left by earlier versions and failed writes, for a retention policy to expire."""
         used = {folder for held in self._latest.folders.values() for folder in held}
         unused = []
-        for write in (f"data/{name}" for name in self._folder.names_in("data")):
-            folders = list(self._segment_folders(write).values()) or [write]
-            unused += [self._folder / folder for folder in folders if folder not in used]
+        for name in self._folder.names_in("data"):
+            is_under_way = int(name.partition("-")[0]) > self.version
+            if not is_under_way:
+                folders = self._partition_folders(f"data/{name}").values() or [f"data/{name}"]
+                unused += [self._folder / folder for folder in folders if folder not in used]
         return unused
 
     def _write(self, rows: DataFrame, into: Column | str) -> dict[str, str]:
-        folder = f"data/{self._latest.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        folder = f"data/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         if isinstance(into, str):
             rows.write.parquet(self._folder / folder)
             return {into: folder}
-        rows.withColumn("segment", into).write.partitionBy("segment").parquet(self._folder / folder)
-        return self._segment_folders(folder)
+        rows.withColumn("part", into).write.partitionBy("part").parquet(self._folder / folder)
+        return self._partition_folders(folder)
 
-    def _segment_folders(self, folder: str) -> dict[str, str]:
-        names = [name for name in self._folder.names_in(folder) if name.startswith("segment=")]
-        return {name.removeprefix("segment="): f"{folder}/{name}" for name in names}
+    def _partition_folders(self, folder: str) -> dict[str, str]:
+        names = [name for name in self._folder.names_in(folder) if name.startswith("part=")]
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
 
     @cached_property
-    def _latest(self) -> _Manifest:
+    def _latest(self) -> _Version:
         names = [name for name in self._folder.names_in("versions") if name.endswith(".json")]
-        return self._manifest(max((int(name.removesuffix(".json")) for name in names), default=0))
+        return self._version(max((int(name.removesuffix(".json")) for name in names), default=0))
 
-    def _manifest(self, version: int) -> _Manifest:
-        if version == 0:
-            return _Manifest(0, None, None, {})
-        return _Manifest(**json.loads(self._folder.read_text(_manifest_name(version))))
+    def _version(self, number: int) -> _Version:
+        if number == 0:
+            return _Version(0, None, None, {})
+        return _Version(**json.loads(self._folder.read_text(_version_file(number))))
 
 
-def _manifest_name(version: int) -> str:
-    return f"versions/{version:08d}.json"
+def _version_file(number: int) -> str:
+    return f"versions/{number:08d}.json"
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:

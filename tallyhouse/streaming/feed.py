@@ -46,16 +46,14 @@ class Feed:
         return self.files(source.spark, source.path(table), table.ddl).where(F.isnotnull(STAMP))
 
     def bundle(self, source: SourceFolder, tables: Iterable[SourceTable]) -> DataFrame:
-        """Several tables as one stream, so that they advance in step; see `unbundle`."""
-        return union_all(
-            self.versions(source, table).select(F.struct("*").alias(table.name)) for table in tables
-        )
+        """Several tables as one stream, so that one checkpoint covers them all."""
+        return union_all(bundled(self.versions(source, table), table) for table in tables)
 
     def run(self, stream: DataFrame, take: Callable[[DataFrame, int], None], root: str) -> None:
         """Hand each slice and its number to `take`, going on from where `root` last got to."""
-        writer = stream.writeStream.foreachBatch(take).option("checkpointLocation", f"{root}/offsets")
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        query = writer.trigger(**trigger).start()
+        writer = stream.writeStream.foreachBatch(take).trigger(**trigger)
+        query = writer.start(checkpointLocation=f"{root}/offsets")
         try:
             query.awaitTermination()
         finally:
@@ -65,6 +63,11 @@ class Feed:
 CATCH_UP = Feed()
 
 
+def bundled(rows: DataFrame, table: SourceTable) -> DataFrame:
+    """A table's rows as one struct column named after it, ready to be stacked with other tables."""
+    return rows.selectExpr(f"struct({', '.join(table.columns)}) AS {table.name}")
+
+
 def unbundle(rows: DataFrame, table: SourceTable) -> DataFrame:
     """One table's rows out of a slice of `Feed.bundle`."""
     return rows.where(F.isnotnull(table.name)).select(f"{table.name}.*")

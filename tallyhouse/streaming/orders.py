@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.upsert import unseen
-from tallyhouse.operators.versions import newest
+from tallyhouse.operators.versions import newest_with
 from tallyhouse.session import output_folder, side_by_side
-from tallyhouse.sources.layout import Blocks
+from tallyhouse.sources.layout import BlockedTable, blocks_of
 from tallyhouse.sources.schemas import ORDERDETAILS, ORDERS, STAMP, SourceTable
 from tallyhouse.sources.source import SourceFolder
 from tallyhouse.sources.table import Table
@@ -20,17 +20,18 @@ def stream_orders_upsert(
 ) -> DataFrame:
     """Keep every order's newest version and first stamp. A late old version overwrites nothing."""
     root = f"{output_folder(spark, out_dir)}/streams/orders"
-    table = Table(spark, f"{root}/orders")
+    table = BlockedTable(spark, f"{root}/orders")
 
     def take(versions: DataFrame, slice_no: int) -> None:
         if table.holds(slice_no):
             return
-        blocks = Blocks.reached_by(versions, "ordernumber")
+        blocks = blocks_of(versions)
         rivals = versions.withColumn("first_update", F.col(STAMP))
         if table.exists:
-            rivals = rivals.unionByName(blocks.read(table))
-        orders = newest(rivals, ORDERS.key, ORDERS.columns[1:], first_update=F.min("first_update"))
-        blocks.replace(table, orders, "ordernumber", slice_no)
+            rivals = rivals.unionByName(table.read(blocks))
+        columns = ORDERS.columns[1:]
+        orders = newest_with(rivals, ORDERS.key, columns, first_update=F.min("first_update"))
+        table.replace_blocks(blocks, orders, slice_no)
 
     feed.run(feed.versions(SourceFolder(spark, source_dir), ORDERS), take, root)
     return table.read()
@@ -45,27 +46,28 @@ def stream_order_details_join(
     doesn't matter which arrives first: a pair is appended by the slice that brings its later half.
     """
     root = f"{output_folder(spark, out_dir)}/streams/order_lines"
-    ledgers = {kind: Table(spark, f"{root}/{kind.name}") for kind in (ORDERS, ORDERDETAILS)}
+    ledgers = {kind: BlockedTable(spark, f"{root}/{kind.name}") for kind in (ORDERS, ORDERDETAILS)}
     pairs = Table(spark, f"{root}/pairs")
 
     def take(bundle: DataFrame, slice_no: int) -> None:
         if pairs.holds(slice_no):
             return
-        blocks = Blocks.reached_by(bundle, "coalesce(orders.ordernumber, orderdetails.ordernumber)")
+        blocks = blocks_of(bundle, "coalesce(orders.ordernumber, orderdetails.ordernumber)")
 
         def record(kind: SourceTable) -> DataFrame:
             ledger = ledgers[kind]
             if not ledger.holds(slice_no):
                 entries = unbundle(bundle, kind).where(f"{STAMP} = create_timestamp")
-                entries = unseen(entries, blocks.read(ledger)) if ledger.exists else entries.distinct()
-                entries = entries.selectExpr("*", f"{slice_no}L AS slice_no")
-                blocks.append(ledger, entries, "ordernumber", slice_no)
-            return blocks.read(ledger)
+                new = unseen(entries, ledger.read(blocks)) if ledger.exists else entries.distinct()
+                new = new.selectExpr("*", f"{slice_no}L AS slice_no")
+                ledger.append_blocks(blocks, new, slice_no)
+            return ledger.read(blocks)
 
         orders, details = side_by_side(spark, record, ledgers)
         is_new = F.col("slice_no") == slice_no
         found = _paired(orders, details.where(is_new))
-        found = found.union(_paired(orders.where(is_new), details.where(~is_new)))
+        if pairs.exists:
+            found = found.union(_paired(orders.where(is_new), details.where(~is_new)))
         pairs.append(found, batch_no=slice_no)
 
     feed.run(feed.bundle(SourceFolder(spark, source_dir), ledgers), take, root)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import instant
-from tallyhouse.functions.money import AMOUNT
+from tallyhouse.functions.money import from_cents, to_cents
 from tallyhouse.operators.upsert import unseen
 from tallyhouse.plans.archive import QUARANTINE_COLUMNS, parse_records
 from tallyhouse.session import cached, output_folder
+from tallyhouse.sources.layout import DatedTable
 from tallyhouse.sources.schemas import LANDING_RECORDS_DDL, PAYMENTS, STAMP
 from tallyhouse.sources.source import SourceFolder
 from tallyhouse.sources.table import Table
@@ -45,14 +46,15 @@ def stream_daily_payments(
 ) -> DataFrame:
     """Keep each customer's daily payment totals, counting a payment once however often it comes.
 
-    A ledger holds the distinct payments, one segment per slice. What a slice adds to the ledger is
+    A ledger holds the distinct payments, one partition per slice. What a slice adds to the ledger is
     what it adds to the totals.
     """
     root = f"{output_folder(spark, out_dir)}/streams/daily_payments"
-    ledger, totals = Table(spark, f"{root}/ledger"), Table(spark, f"{root}/totals")
+    ledger = Table(spark, f"{root}/ledger")
+    totals = DatedTable(spark, f"{root}/totals", "summary_date")
     sums = [
         F.sum("payment_count").alias("payment_count"),
-        F.sum("payment_amount").cast(AMOUNT).alias("payment_amount"),
+        F.expr(from_cents(f"sum({to_cents('payment_amount')})")).alias("payment_amount"),
         F.max("last_update").alias("last_update"),
     ]
 

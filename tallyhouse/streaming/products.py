@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
-from tallyhouse.functions.money import total
+from tallyhouse.functions.money import from_cents, to_cents, total
 from tallyhouse.operators.history import dated_history
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.versions import newest, newest_per_day
 from tallyhouse.session import output_folder
-from tallyhouse.sources.layout import Blocks, Tail
+from tallyhouse.sources.layout import BlockedTable, DatedTable, blocks_of
 from tallyhouse.sources.schemas import ORDERDETAILS, ORDERS, PRODUCTS, STAMP
 from tallyhouse.sources.source import SourceFolder
 from tallyhouse.sources.table import Table
@@ -32,7 +32,8 @@ def stream_product_price_history(
     the products in it afresh.
     """
     root = f"{output_folder(spark, out_dir)}/streams/price_history"
-    ledger, history = Table(spark, f"{root}/ledger"), Table(spark, f"{root}/history")
+    ledger = Table(spark, f"{root}/ledger")
+    history = DatedTable(spark, f"{root}/history", _SUPERSEDED_ON)
 
     def take(versions: DataFrame, slice_no: int) -> None:
         if not ledger.holds(slice_no):
@@ -42,13 +43,13 @@ def stream_product_price_history(
             return
         arrived = ledger.read([str(slice_no)])
         if not history.exists:
-            Tail.append(history, _price_history(arrived), slice_no)
+            history.append_dated(_price_history(arrived), slice_no)
         elif earliest := arrived.agg(F.min("day")).first()[0]:
-            tail, touched = Tail(_SUPERSEDED_ON, earliest), arrived.select("productcode").distinct()
-            known = lookup(ledger.read(), touched, "productcode", "left_semi")
-            repaired = _price_history(newest_per_day(known, PRODUCTS.key)).where(tail.covers())
-            others = tail.read(history).join(touched, "productcode", "left_anti")
-            tail.replace(history, repaired.unionByName(others), slice_no)
+            touched = arrived.select("productcode").distinct()
+            days = newest_per_day(lookup(ledger.read(), touched, "productcode"), PRODUCTS.key)
+            repaired = _price_history(days).where(history.is_since(earliest))
+            others = history.read_since(earliest).join(touched, "productcode", "left_anti")
+            history.replace_since(earliest, repaired.unionByName(others), slice_no)
 
     feed.run(feed.versions(SourceFolder(spark, source_dir), PRODUCTS), take, root)
     return history.read()
@@ -68,33 +69,32 @@ def stream_monthly_product_sales(
     """
     source = SourceFolder(spark, source_dir)
     root = f"{output_folder(spark, out_dir)}/streams/product_sales"
-    months, ledger, totals = (Table(spark, f"{root}/{n}") for n in ("months", "ledger", "totals"))
+    months, ledger = BlockedTable(spark, f"{root}/months"), BlockedTable(spark, f"{root}/ledger")
+    totals = DatedTable(spark, f"{root}/totals", "order_month")
     if not months.exists:
         orders = source.current(ORDERS, "orderdate").where("orderdate IS NOT NULL")
         orders = orders.select("ordernumber", month_of("orderdate").alias("order_month"))
-        every_block = Blocks.reached_by(source.versions(ORDERS), "ordernumber")
-        every_block.replace(months, orders, "ordernumber", batch_no=None)
+        months.replace_blocks(blocks_of(source.versions(ORDERS)), orders)
     sums = [
         F.sum("line_count").alias("line_count"),
         F.sum("quantity").alias("quantity"),
-        total("order_amount").alias("order_amount"),
+        total(to_cents("order_amount")).alias("order_amount"),
     ]
 
     def take(versions: DataFrame, slice_no: int) -> None:
-        blocks = Blocks.reached_by(versions, "ordernumber")
+        blocks = blocks_of(versions)
         if not ledger.holds(slice_no):
-            stored = blocks.read(ledger) if ledger.exists else None
-            blocks.replace(ledger, _amended(stored, versions, slice_no), "ordernumber", slice_no)
+            stored = ledger.read(blocks) if ledger.exists else None
+            ledger.replace_blocks(blocks, _amended(stored, versions, slice_no), slice_no)
         if not totals.holds(slice_no):
-            amended = blocks.read(ledger).where(F.col("slice_no") == slice_no)
-            terms = lookup(amended, blocks.read(months), "ordernumber").selectExpr(
+            amended = ledger.read(blocks).where(F.col("slice_no") == slice_no)
+            terms = lookup(amended, months.read(blocks), "ordernumber").selectExpr(
                 "order_month",
                 "productcode",
                 "bigint(replaced IS NULL) AS line_count",
                 "coalesce(version.quantityordered, 0L) - coalesce(replaced.quantityordered, 0L)"
                 " AS quantity",
-                "zeroifnull(version.quantityordered * version.priceeach)"
-                " - zeroifnull(replaced.quantityordered * replaced.priceeach) AS order_amount",
+                from_cents(f"{_worth('version')} - {_worth('replaced')}") + " AS order_amount",
             )
             add_to_totals(totals, terms, ["order_month", "productcode"], sums, slice_no)
 
@@ -102,6 +102,10 @@ def stream_monthly_product_sales(
     return totals.read()
 
 
+def _worth(version: str) -> str:
+    return f"zeroifnull({version}.quantityordered * {to_cents(f'{version}.priceeach')})"
+
+
 def _amended(stored: DataFrame | None, versions: DataFrame, slice_no: int) -> DataFrame:
     """The ledger after a slice. Versions are structs whose fields compare in order of newness."""
     key, fields = list(ORDERDETAILS.key), [STAMP, "quantityordered", "priceeach"]

@@ -1,25 +1,22 @@
 """Running totals per day or month that late rows may still add to."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.layout import Tail
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.layout import DatedTable
 
 
 def add_to_totals(
-    totals: Table, terms: DataFrame, key: Sequence[str], sums: Sequence[Column], slice_no: int
+    totals: DatedTable, terms: DataFrame, key: Sequence[str], sums: Sequence[Column], slice_no: int
 ) -> None:
-    """Fold `terms`, shaped like stored rows, into `totals`. The key starts with a date.
+    """Fold `terms`, shaped like stored rows, into `totals`. The key starts with the table's date.
 
     Only the stored dates from the earliest term on are read and written.
     """
-    earliest = terms.agg(F.min(key[0])).first()[0] if totals.exists else date.min
-    if earliest is None:
-        return
-    tail = Tail(key[0], earliest)
-    rows = terms.unionByName(tail.read(totals)) if totals.exists else terms
-    tail.replace(totals, rows.groupBy(*key).agg(*sums), slice_no)
+    if not totals.exists:
+        totals.append_dated(terms.groupBy(*key).agg(*sums), slice_no)
+    elif earliest := terms.agg(F.min(key[0])).first()[0]:
+        rows = terms.unionByName(totals.read_since(earliest))
+        totals.replace_since(earliest, rows.groupBy(*key).agg(*sums), slice_no)

@@ -1,26 +1,25 @@
 """The whole warehouse, loaded continuously: each slice of the eight sources is one logged batch."""
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import EPOCH
+from tallyhouse.functions.dates import EPOCH, date_sql
 from tallyhouse.operators.batch import Batch, now
 from tallyhouse.operators.union import union_all
-from tallyhouse.operators.upsert import unknown
+from tallyhouse.operators.upsert import UPDATED_AT
 from tallyhouse.operators.versions import newest
 from tallyhouse.plans import model
 from tallyhouse.plans.control import BatchLog
+from tallyhouse.plans.rejects import skipped_by
 from tallyhouse.plans.run import table_counts
-from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.plans.warehouse import Staged, Warehouse
 from tallyhouse.session import output_folder
-from tallyhouse.sources.layout import Blocks
 from tallyhouse.sources.schemas import SOURCE_TABLES, STAMP
 from tallyhouse.sources.source import SourceFolder
 from tallyhouse.sources.table import Table
-from tallyhouse.streaming.feed import CATCH_UP, Feed, unbundle
+from tallyhouse.streaming.feed import CATCH_UP, Feed, bundled, unbundle
 
 _FIRST_ORDER_DAY = "least(orderdate, shippeddate, cancelleddate) AS counted_on"
 
@@ -31,74 +30,98 @@ def stream_warehouse_load(
     """Load all fourteen tables slice by slice; count each table's rows and those of the last slice.
 
     Batch numbers carry on from the control log, and a batch is dated by the latest stamp so far.
-    Slices may overlap in time, which calls for two departures from a scheduled batch. A version
-    older than the stored row is passed over. And the summaries are recounted from the earliest day
-    that a slice touches, not added to, so that no day counts twice.
+    The eight streams don't keep pace with each other and deliver some rows late, which calls for
+    three departures from a scheduled batch:
+
+    - A row whose parent is missing isn't lost, but staged again with the next slice.
+    - A version older than the stored row is passed over.
+    - The summaries are recounted from the earliest day that a slice touches, not added to.
     """
     source = SourceFolder(spark, source_dir)
     root = f"{output_folder(spark, out_dir)}/streams/warehouse"
-    loader = _SliceLoader(spark, root)
+    loader = SliceLoader(spark, root)
     loader.log.adopt(source.batch_log())
     feed.run(feed.bundle(source, SOURCE_TABLES), loader.take, root)
     return table_counts(loader.warehouse, Batch.scheduled(loader.control.read()))
 
 
-class _SliceLoader:
+class SliceLoader:
     """Stages a slice and fixes its batch before loading, so that a restart finds both unchanged."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.log, self.warehouse = BatchLog(spark, root), Warehouse(spark, root)
-        self.stage, self.control = Table(spark, f"{root}/stage"), Table(spark, f"{root}/batch_control")
+        self.log = BatchLog(spark, root)
+        self.control = Table(spark, f"{root}/batch_control")
+        self.stage = Table(spark, f"{root}/stage")
+        self.warehouse = Warehouse(spark, root)
 
     def take(self, bundle: DataFrame, slice_no: int) -> None:
         if not self.stage.holds(slice_no):
-            origin = F.coalesce(*(F.when(F.isnotnull(t.name), t.name) for t in SOURCE_TABLES))
-            self.stage.replace(bundle, into=origin, batch_no=slice_no)
-        staged = {t.name: unbundle(self.stage.read([t.name]), t) for t in SOURCE_TABLES}
+            origin = " ".join(f"WHEN {t.name} IS NOT NULL THEN '{t.name}'" for t in SOURCE_TABLES)
+            rows = union_all([bundle, *self._waiting()])
+            self.stage.replace(rows, slice_no, into=F.expr(f"CASE {origin} END"))
+        staged = self._staged()
         if not self.control.holds(slice_no):
-            self.control.replace(self._next_batch(staged), batch_no=slice_no)
-        number, day, recount_since = self.control.read().first()
+            self.control.replace(self._next_batch(staged), slice_no)
+        number, day, first_former_day = self.control.read().first()
         batch = Batch(number, day)
         self.log.open(batch, now())
         fresh = {t.name: self._without_outdated(t, staged[t.name]) for t in model.TARGETS}
-        self.warehouse.load(batch, fresh, recount_since=recount_since)
+        self.warehouse.load(batch, fresh, [*fresh, *(h.name for h in model.HISTORIES)])
+        days = day, first_former_day, self._first_day_written(staged, batch)
+        self.warehouse.load(batch, fresh, recount_since=min(filter(None, days)))
         self.log.close(batch, now())
 
-    def _next_batch(self, staged: Mapping[str, DataFrame]) -> DataFrame:
-        """One row: the batch's number and date, and the first day whose summaries it may change."""
-        stamps = [rows.selectExpr(f"date({STAMP}) AS etl_batch_date") for rows in staged.values()]
-        facts = union_all([self.log.read().select("etl_batch_no"), *stamps, *self._days(staged)])
-        previous = self.control.read().first().etl_batch_date if self.control.exists else EPOCH
-        day = F.greatest(F.max("etl_batch_date"), F.lit(previous))
-        return facts.agg(
-            (F.zeroifnull(F.max("etl_batch_no")) + 1).alias("etl_batch_no"),
-            day.alias("etl_batch_date"),
-            F.greatest(F.least(F.min("counted_on"), day), F.lit(date.min)).alias("recount_since"),
+    def _staged(self) -> Staged:
+        return {t.name: unbundle(self.stage.read([t.name]), t) for t in SOURCE_TABLES}
+
+    def _waiting(self) -> list[DataFrame]:
+        """The rows of the slice before that found no parent."""
+        skipped = skipped_by(self.warehouse, self._staged()) if self.stage.exists else {}
+        return [bundled(rows, target.source) for target, rows in skipped.items()]
+
+    def _next_batch(self, staged: Staged) -> DataFrame:
+        """One row: the batch's number and date, and the first day of the orders that it amends."""
+        facts = [rows.selectExpr(f"date({STAMP}) AS etl_batch_date") for rows in staged.values()]
+        facts.append(self.log.read().selectExpr("etl_batch_no", "date(NULL) AS counted_on"))
+        if self.control.exists:
+            facts.append(self.control.read().select("etl_batch_date"))
+            facts.append(self._first_days_of(staged["orders"]))
+        return union_all(facts).selectExpr(
+            "coalesce(max(etl_batch_no), 0) + 1 AS etl_batch_no",
+            f"coalesce(max(etl_batch_date), {date_sql(EPOCH)}) AS etl_batch_date",
+            "min(counted_on) AS first_former_day",
         )
 
-    def _days(self, staged: Mapping[str, DataFrame]) -> list[DataFrame]:
-        """The days on which the staged rows count, or the stored orders that they amend counted."""
-        customers = staged["customers"].withColumnRenamed("customernumber", "src_customernumber")
+    def _first_day_written(self, staged: Staged, batch: Batch) -> date | None:
+        """The earliest day on which any row that the batch wrote counts in the summaries."""
+        warehouse, is_written = self.warehouse, f"etl_batch_no = {batch.number}"
+        if not all(warehouse.table(name).exists for name in model.ALL_TABLES):
+            return date.min
+        numbers = union_all(
+            warehouse.read_near(target, staged[target.name])
+            .where(is_written)
+            .selectExpr("src_ordernumber AS ordernumber")
+            for target in (model.ORDERS, model.ORDERDETAILS)
+        )
+        payments = warehouse.read("payments").where(is_written)
+        customers = warehouse.read("customers").where(f"{is_written} AND {UPDATED_AT} IS NULL")
         days = [
-            staged["orders"].selectExpr(_FIRST_ORDER_DAY),
-            staged["payments"].selectExpr("paymentdate AS counted_on"),
+            self._first_days_of(numbers),
+            payments.selectExpr("paymentdate AS counted_on"),
+            customers.selectExpr("date(src_create_timestamp) AS counted_on"),
         ]
-        if self.control.exists:
-            customers = unknown(customers, self.warehouse.read("customers"), model.CUSTOMERS.key)
-            numbers = union_all(
-                staged[name].selectExpr("ordernumber AS src_ordernumber")
-                for name in ("orders", "orderdetails")
-            ).distinct()
-            blocks = Blocks.reached_by(numbers, "src_ordernumber")
-            amended = self.warehouse.read_near(model.ORDERS, blocks).join(numbers, "src_ordernumber")
-            days.append(amended.selectExpr(_FIRST_ORDER_DAY))
-        return [*days, customers.selectExpr("date(create_timestamp) AS counted_on")]
+        return union_all(days).agg(F.min("counted_on")).first()[0]
+
+    def _first_days_of(self, rows: DataFrame) -> DataFrame:
+        """The first day on which each stored order that `rows` name is counted."""
+        numbers = rows.selectExpr("ordernumber AS src_ordernumber").distinct()
+        orders = self.warehouse.read_near(model.ORDERS, rows).join(numbers, "src_ordernumber")
+        return orders.selectExpr(_FIRST_ORDER_DAY)
 
     def _without_outdated(self, target: model.Target, versions: DataFrame) -> DataFrame:
         if not target.key or not self.warehouse.table(target.name).exists:
             return versions
         key = list(target.source.key)
-        blocks = Blocks.reached_by(versions, target.blocked_by) if target.blocked_by else None
-        stored = self.warehouse.read_near(target, blocks).select(*target.key, f"src_{STAMP}")
+        stored = self.warehouse.read_near(target, versions).select(*target.key, f"src_{STAMP}")
         rivals = newest(versions, key).join(stored.toDF(*key, "stored_stamp"), key, "left")
         return rivals.where(f"stored_stamp IS NULL OR {STAMP} >= stored_stamp").drop("stored_stamp")
