@@ -13,9 +13,13 @@ def date_sql(day: date) -> str:
     return f"DATE '{day.isoformat()}'"
 
 
-def instant(moment: date | datetime) -> Column:
+def instant_sql(moment: date | datetime) -> str:
     """A timestamp literal without zone. A date stands for its midnight."""
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
+    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
+
+
+def instant(moment: date | datetime) -> Column:
+    return F.expr(instant_sql(moment))
 
 
 def month_of(day: Column | str) -> Column:

@@ -17,7 +17,7 @@ from tallyhouse.session import materialize
 from tallyhouse.sources.schemas import ORDERDETAILS, ORDERS, PRODUCTS
 
 # A customer's taste starts out as if they had made this many purchases like everyone else's.
-_PRIOR_PURCHASES = 30
+PRIOR_PURCHASES = 30
 # A buyer counts half towards popularity this long after last buying the product.
 _HALF_LIFE_DAYS = 180
 _ALL_PRODUCTS = "all"
@@ -81,7 +81,7 @@ def _positions_in_reach(shelved: DataFrame, ranking: DataFrame, places: int) ->
         F.sum("buyers").alias("buyers"),
     )
     habits = shelved.groupBy("customernumber", "shelf").agg(F.count("*").alias("bought"))
-    lift = F.col("bought") / (_PRIOR_PURCHASES * F.col("buyers") / everything)
+    lift = F.col("bought") / (PRIOR_PURCHASES * F.col("buyers") / everything)
     reach = lookup(habits, extents, "shelf").select(
         "customernumber",
         F.when(F.col("shelf") == _ALL_PRODUCTS, 1).otherwise(1 + lift).alias("boost"),

@@ -63,12 +63,13 @@ def customer_history_backfill(
 def with_batch_day(versions: DataFrame, log: DataFrame) -> DataFrame:
     """Give each version the `day` of the first closed batch on or after its stamp, or drop it."""
     closed = log.where(F.col("etl_batch_status") == CLOSED)
-    calendar = closed.agg(F.sort_array(F.collect_set("etl_batch_date")))
-    stamped = versions.withColumn("stamp_day", F.to_date(STAMP))
-    # Both the list of batch days and the rows that search it are bounded by the calendar.
-    days = stamped.select("stamp_day").distinct().withColumn("batch_days", calendar.scalar())
-    days = days.selectExpr("stamp_day", "get(filter(batch_days, day -> day >= stamp_day), 0) AS day")
-    return lookup(stamped, days.where("day IS NOT NULL"), "stamp_day").drop("stamp_day")
+    # The list of batch days and the table of the days that each covers are bounded by the calendar.
+    batch_days = closed.agg(F.sort_array(F.collect_set("etl_batch_date")).alias("days"))
+    covered = batch_days.selectExpr("days", "posexplode(days) AS (place, day)").selectExpr(
+        "explode(sequence(coalesce(get(days, place - 1) + 1, day), day)) AS due_on", "day"
+    )
+    due_on = F.greatest(F.to_date(STAMP), closed.agg(F.min("etl_batch_date")).scalar())
+    return versions.withColumn("due_on", due_on).join(F.broadcast(covered), "due_on").drop("due_on")
 
 
 def product_history_backfill(

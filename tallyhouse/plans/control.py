@@ -34,15 +34,15 @@ class BatchLog:
     """One row per start of a batch. A row that stays open marks a run that didn't finish."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = Table(spark, f"{root}/batch_control_log")
+        self.table = Table(spark, f"{root}/batch_control_log")
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
     def adopt(self, earlier: DataFrame) -> None:
         """Carry on from a log that was kept elsewhere, unless this one has already begun."""
-        if not self._table.exists:
-            self._table.replace(earlier)
+        if not self.table.exists:
+            self.table.replace(earlier)
 
     def open(self, batch: Batch, at: datetime) -> None:
         entry = {
@@ -51,15 +51,15 @@ class BatchLog:
             "etl_batch_start_time": instant(at),
             "etl_batch_end_time": F.lit(None).cast("timestamp_ntz"),
         }
-        one_row = self._table.spark.range(1, numPartitions=1)
-        self._table.append(one_row.withColumns(entry).select(*entry))
+        one_row = self.table.spark.range(1, numPartitions=1)
+        self.table.append(one_row.withColumns(entry).select(*entry))
 
     def close(self, batch: Batch, at: datetime) -> None:
         """Close every attempt at the batch, earlier ones included."""
         is_attempt = F.col("etl_batch_no") == batch.number
         closing = {"etl_batch_status": F.lit(CLOSED), "etl_batch_end_time": instant(at)}
         changes = {c: F.when(is_attempt, value).otherwise(F.col(c)) for c, value in closing.items()}
-        self._table.replace(self.read().withColumns(changes))
+        self.table.replace(self.read().withColumns(changes))
 
 
 def batch_open(

@@ -81,9 +81,9 @@ class SourceSales(Sales):
         orders = self._of_known_customers(self._recent(newest(orders, ORDERS.key)))
         orders = orders.selectExpr("ordernumber", "customernumber AS customer", *_ORDER_DAYS)
         products = source.current(PRODUCTS, "buyprice", "msrp", "productline")
-        products = lookup(products, source.keys(PRODUCTLINES), "productline").drop("productline")
+        products = lookup(products, source.keys(PRODUCTLINES), "productline", "left_semi")
         lines = lookup(newest(details, ORDERDETAILS.key, _CHARGED), orders, "ordernumber")
-        lines = lookup(lines, products, "productcode")
+        lines = lookup(lines, products.drop("productline"), "productcode")
         return lines.withColumnsRenamed({"ordernumber": "order_key", "productcode": "product"})
 
     def payments(self) -> DataFrame:
@@ -94,7 +94,7 @@ class SourceSales(Sales):
         return self.source.current(CUSTOMERS, "create_timestamp").toDF("customer", "created")
 
     def _of_known_customers(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self.source.keys(CUSTOMERS), "customernumber")
+        return lookup(rows, self.source.keys(CUSTOMERS), "customernumber", "left_semi")
 
 
 @dataclass(frozen=True)

@@ -12,12 +12,14 @@ WITH layouts(table_name, layout) AS (
 ), cells AS (
     SELECT record_id, place, layout[place] AS kind,
            nullif(if(part LIKE '"%', replace(part[2:-2], '""', '"'), part), '') AS s,
-           if(s ~ '-?[0-9]+', try_cast(s AS BIGINT), NULL) AS i,
-           if(s ~ '-?[0-9]{1,10}(\.[0-9]{1,2})?', try_cast(s AS DECIMAL(12, 2)), NULL) AS m,
-           if(s ~ '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?' AND s >= '0001',
-              try_cast(s AS TIMESTAMP), NULL) AS t,
-           CASE WHEN s ~ '\d{4}-\d\d-\d\d' AND s >= '0001' THEN try_cast(s AS DATE)
-                WHEN s ~ '\d\d/\d\d/\d{4}' AND s[7:] >= '0001' THEN try_strptime(s, '%m/%d/%Y')
+           if(s SIMILAR TO '-?[0-9]+', try_cast(s AS BIGINT), NULL) AS i,
+           if(s SIMILAR TO '-?[0-9]{1,10}(\.[0-9]{1,2})?',
+              try_cast(s AS DECIMAL(12, 2)), NULL) AS m,
+           if(s SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?'
+              AND s >= '0001', try_cast(s AS TIMESTAMP), NULL) AS t,
+           CASE WHEN s SIMILAR TO '\d{4}-\d\d-\d\d' AND s >= '0001' THEN try_cast(s AS DATE)
+                WHEN s SIMILAR TO '\d\d/\d\d/\d{4}' AND s[7:] >= '0001'
+                    THEN try_strptime(s, '%m/%d/%Y')
                 ELSE t END::DATE AS d
     FROM (
         SELECT record_id, layout, unnest(parts) AS part, generate_subscripts(parts, 1) AS place

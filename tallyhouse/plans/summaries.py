@@ -211,7 +211,7 @@ def daily_summary_restatement(
 def monthly_product_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the product months in which additive merging has drifted from a full recount.
 
-    Merging counts post-dated days twice and misses back-dated ones. Both sides come out of one
+    Merging counts post-dated days repeatedly and misses back-dated ones. Both sides come out of one
     aggregate over the days as the initial batch counted them and as they are counted now.
     """
     source, batch = scheduled(spark, source_dir)

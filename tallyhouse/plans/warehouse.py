@@ -85,6 +85,9 @@ class Warehouse:
             raise BatchOrderError(f"the warehouse is already past batch {batch.number}")
         if len(reached) > 1:
             raise BatchOrderError(f"finish batch {max(reached - {None})} first")
+        for parent in {parent for name in pending for parent in PARENTS[name]} - set(pending):
+            if self.table(parent).exists and self.table(parent).batch_no != batch.number:
+                raise BatchOrderError(f"{parent} must be at batch {batch.number} first")
         return pending
 
     def load(

@@ -6,9 +6,8 @@ from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import instant
+from tallyhouse.functions.dates import instant_sql
 from tallyhouse.operators.versions import newest
 from tallyhouse.sources.schemas import (
     BATCH_CONTROL_DDL,
@@ -41,6 +40,10 @@ class Source(ABC):
     def versions(self, table: SourceTable) -> DataFrame:
         """Every version in the window, repeats included, with the table's declared columns."""
 
+    @abstractmethod
+    def batch_control(self) -> DataFrame:
+        """The control table, which names the batch to run."""
+
     def current(self, table: SourceTable, *columns: str) -> DataFrame:
         """One row per key, with the named columns (or all) of its newest version."""
         return newest(self.versions(table), table.key, columns or None)
@@ -68,9 +71,10 @@ class SourceFolder(Source):
         return self._read(self.path(table), table.ddl)
 
     def versions(self, table: SourceTable) -> DataFrame:
-        stamp = F.col(STAMP)
-        inside = stamp >= instant(self.start) if self.start else stamp.isNotNull()
-        return self.raw(table).where(inside & (stamp < instant(self.end)) if self.end else inside)
+        inside = f"{STAMP} >= {instant_sql(self.start)}" if self.start else f"{STAMP} IS NOT NULL"
+        if self.end:
+            inside += f" AND {STAMP} < {instant_sql(self.end)}"
+        return self.raw(table).where(inside)
 
     def batch_control(self) -> DataFrame:
         return self._read(f"{self.folder}/batch_control.parquet", BATCH_CONTROL_DDL)
