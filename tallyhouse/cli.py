@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import JOBS
 from tallyhouse.operators.batch import Batch
+from tallyhouse.plans.integrity import integrity_report
 from tallyhouse.plans.model import ALL_TABLES
 from tallyhouse.plans.run import BatchRunner, Rules
 from tallyhouse.plans.warehouse import Warehouse
@@ -70,6 +71,15 @@ def _close(options: Namespace) -> None:
     _runner(options).close(_batch(options))
 
 
+def _check(options: Namespace) -> None:
+    """Check the warehouse's keys, references and history periods; fail on any violation."""
+    checks = integrity_report(Warehouse(_session(options), options.root)).collect()
+    for table, name, rows, violations in checks:
+        print(f"{table}, {name}: {violations} violations in {rows} rows")
+    if any(check.violations for check in checks):
+        raise SystemExit(1)
+
+
 def _status(options: Namespace) -> None:
     """Show the last batch that each stored table took."""
     for table in BatchRunner(_session(options), options.root).tables():
@@ -187,6 +197,7 @@ def _parser() -> ArgumentParser:
     add("stage", _stage, root, batch, sources)
     add("load", _load, root, batch, _table_options(ALL_TABLES))
     add("close", _close, root, batch)
+    add("check", _check, root)
     add("status", _status, root)
     add("unused", _unused, root)
     add("sql", _sql, root, save).add_argument("query")

@@ -15,6 +15,7 @@ from tallyhouse.plans import (
     backfill,
     control,
     ingest,
+    integrity,
     keys,
     loads,
     rejects,
@@ -71,11 +72,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         audits.stage_change_detection,
         audits.source_quality_report,
         audits.duplicate_payments,
+        audits.missed_changes,
         audits.source_warehouse_reconciliation,
+        integrity.warehouse_integrity_check,
         backfill.orders_daily_catch_up,
         backfill.customer_history_backfill,
         backfill.product_history_backfill,
         backfill.customer_attribute_history,
+        backfill.order_status_history,
         backfill.late_dimension_retry,
         products.sales_at_historic_prices,
         finance.credit_limit_breaches,

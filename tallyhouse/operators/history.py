@@ -1,6 +1,8 @@
 """Histories: for each key, the spans of time over which some attributes kept their values."""
 
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,13 +97,15 @@ def timed_history(
 ) -> DataFrame:
     """A numbered history row from each stamp at which a tracked column changes, nulls included.
 
-    Nothing bounds the number of stamps of one key, so its timeline is cut into ranges. Each range
-    is thinned to its own changes, and the few keys that span ranges are then mended at the seams.
+    Nothing bounds the number of stamps of one key, so a long timeline is cut into ranges. Each range
+    is thinned to its own changes, and the ranges are then mended at the seams.
     """
     ranges = Ranges.over(versions, [key, STAMP], range_size)
-    states = newest(versions, [key, STAMP], tracked).select(
-        key, STAMP, F.struct(*tracked).alias("state"), ranges.index.alias("range")
-    )
+    cuts_per_key = Counter(cut[key] for cut in ranges.cuts)
+    long_keys = {value for value, cuts in cuts_per_key.items() if cuts > 1}
+    ranges = replace(ranges, cuts=[cut for cut in ranges.cuts if cut[key] in long_keys])
+    states = ranges.place(newest(versions, [key, STAMP], tracked), "range")
+    states = states.select(key, STAMP, "range", F.struct(*tracked).alias("state"))
     inside = Window.partitionBy(key, "range").orderBy(STAMP)
     changes = (
         states.withColumn("starts", ~F.col("state").eqNullSafe(F.lag("state").over(inside)))
@@ -109,7 +113,7 @@ def timed_history(
         .withColumns({"place": F.row_number().over(inside), "until": F.lead(STAMP).over(inside)})
     )
     # At most two rows per cut, and the number of cuts is bounded.
-    seams = F.broadcast(_seams(changes, key))
+    seams = F.broadcast(_seams(changes.where(F.col(key).isin(long_keys)), key))
     return (
         changes.join(seams, [key, "range"], "left")
         .where("place > 1 OR carries_on IS NOT TRUE")
@@ -125,7 +129,7 @@ def timed_history(
 
 
 def _seams(changes: DataFrame, key: str) -> DataFrame:
-    """For each range of a key that has several: how it joins those before and after it."""
+    """For each range of a key: how it joins those before and after it."""
     pieces = changes.groupBy(key, "range").agg(
         F.count("*").alias("changes"),
         F.min_by("state", "place").alias("first_state"),
@@ -135,12 +139,8 @@ def _seams(changes: DataFrame, key: str) -> DataFrame:
     )
     whole = Window.partitionBy(key)
     forward, backward = whole.orderBy("range"), whole.orderBy(F.desc("range"))
-    pieces = pieces.withColumns(
-        {
-            "carries_on": F.col("first_state").eqNullSafe(F.lag("last_state").over(forward)),
-            "pieces": F.count("*").over(whole),
-        }
-    ).where("pieces > 1")
+    carries_on = F.col("first_state").eqNullSafe(F.lag("last_state").over(forward))
+    pieces = pieces.withColumn("carries_on", carries_on)
     starts_so_far = F.sum(F.expr("changes - int(carries_on)")).over(forward)
     first_start = F.min(F.expr("if(carries_on, second_stamp, first_stamp)"))
     return pieces.select(

@@ -5,6 +5,7 @@ row per range carries what the ranges need to know of each other. A row's range
 values alone, so a task that runs again after an executor is lost gives the same answer.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -12,7 +13,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 VALUES_PER_RANGE = 20_000
 MAX_RANGES = 8192
@@ -21,11 +22,10 @@ _SAMPLES_PER_RANGE = 16
 
 @dataclass(frozen=True)
 class Ranges:
-    """`count` consecutive ranges of `order`; `index` tells which one a row falls in."""
+    """The ranges between ascending `cuts`, which are values of the columns of `order`."""
 
-    order: Sequence[str]
-    index: Column
-    count: int
+    order: StructType
+    cuts: list[Row]
 
     @classmethod
     def over(cls, rows: DataFrame, order: Sequence[str], size: int = VALUES_PER_RANGE) -> Self:
@@ -38,37 +38,43 @@ class Ranges:
         values = rows.select(*order)
         count = values.count()
         if count <= size:
-            return cls(order, F.lit(0), 1)
+            return cls(values.schema, [])
         size = max(size, count // MAX_RANGES)
         spacing = min(_SAMPLES_PER_RANGE, size)
         is_drawn = f"xxhash64({', '.join(order)}) / pow(2, 64) + 0.5 <= {spacing / size}"
         sample = values.where(is_drawn).distinct().collect()
         sample.sort(key=lambda row: [(value is not None, value) for value in row])
-        cuts = sample[spacing::spacing]
-        return cls(order, _cuts_passed(values.schema, cuts), len(cuts) + 1)
+        return cls(values.schema, sample[spacing::spacing])
 
+    def place(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's range: the number of cuts at or below it.
 
-def _cuts_passed(schema: StructType, cuts: list[Row]) -> Column:
-    """The number of cuts at or below a row, found by binary search."""
-    fields = [
-        F.lit([cut[field.name] for cut in cuts]).cast(ArrayType(field.dataType)).alias(field.name)
-        for field in schema
-    ]
-    ladder, value = F.sort_array(F.arrays_zip(*fields)), F.struct(*schema.names)
-    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+        This is a binary search with one projection per step, which keeps it in generated code.
+        """
+        ladders = {
+            field.name: _array([cut[field.name] for cut in self.cuts], field.dataType)
+            for field in self.order
+        }
+        rows = rows.withColumn(name, F.lit(0))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            further = F.expr(f"least({name} + {1 << bit}, {len(self.cuts)})")
+            cut = F.struct(*(F.element_at(ladders[c], further).alias(c) for c in ladders))
+            is_passed = cut <= F.struct(*ladders)
+            rows = rows.withColumn(name, F.when(is_passed, further).otherwise(F.col(name)))
+        return rows
 
-    def climb(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.try_element_at(ladder, further) <= value, further).otherwise(passed)
 
-    return F.aggregate(F.lit(strides).cast("array<int>"), F.lit(0), climb)
+def _array(values: Sequence, element: DataType) -> Column:
+    """A constant array, handed to Spark as one JSON text rather than value by value."""
+    texts = F.from_json(F.lit(json.dumps(values, default=str)), "array<string>")
+    return texts.cast(ArrayType(element))
 
 
 def number_rows(rows: DataFrame, ranges: Ranges, name: str, after: int = 0) -> DataFrame:
     """Number `rows`, which are distinct in the order of `ranges`, from `after + 1` without gaps."""
-    placed = rows.withColumn("_range", ranges.index)
-    sizes = dict(placed.groupBy("_range").count().collect()) if ranges.count > 1 else {}
-    offsets = accumulate((sizes.get(index, 0) for index in range(ranges.count - 1)), initial=after)
+    placed = ranges.place(rows, "_range")
+    sizes = dict(placed.groupBy("_range").count().collect()) if ranges.cuts else {}
+    offsets = accumulate((sizes.get(index, 0) for index in range(len(ranges.cuts))), initial=after)
     offset = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]")
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(*ranges.order))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*ranges.order.names))
     return placed.withColumn(name, offset + place).drop("_range")

@@ -9,10 +9,10 @@ from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.union import union_all
 from tallyhouse.operators.versions import newest, newest_with
 from tallyhouse.plans import model
-from tallyhouse.plans.control import scheduled
+from tallyhouse.plans.control import CLOSED, scheduled
 from tallyhouse.plans.loads import loaded
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.schemas import CUSTOMERS, PAYMENTS, STAMP
+from tallyhouse.sources.schemas import CUSTOMERS, PAYMENTS, SOURCE_TABLES, STAMP
 from tallyhouse.sources.source import Source, SourceFolder
 
 # Payments have no key, but one customer shouldn't send the same check twice.
@@ -54,7 +54,7 @@ def _quality(source: SourceFolder, target: model.Target) -> DataFrame:
     key = target.source.key or _CHECK
     parents = {link.column: link.parent.source for link in target.links}
     if target.self_link:
-        parents[target.self_link[0]] = target.source
+        parents[target.self_link.column] = target.source
     rows = source.raw(target.source)
     for column, parent in parents.items():
         known = source.keys(parent).toDF(column).withColumn(f"has_{column}", F.lit(True))
@@ -105,6 +105,45 @@ def duplicate_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def missed_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, per table and day, the versions that no closed batch can be relied on to have loaded.
+
+    A batch extracts what is stamped from its date until it first starts. If a batch is left out or
+    never closes, and the next one moves on to a later date, nothing picks up the versions between.
+    The earliest `change_date` tells how far back a catch-up has to reach.
+    """
+    source, batch = scheduled(spark, source_dir)
+    # One row per day that a closed batch spans, so the calendar bounds the broadcast.
+    covered = (
+        source.batch_log()
+        .groupBy("etl_batch_no", "etl_batch_date")
+        .agg(
+            F.min("etl_batch_start_time").alias("started"),
+            F.bool_or(F.col("etl_batch_status") == CLOSED).alias("is_closed"),
+        )
+        .where("is_closed AND etl_batch_date <= date(started)")
+        .withColumn("change_date", F.expr("explode(sequence(etl_batch_date, date(started)))"))
+        .groupBy("change_date")
+        .agg(F.max("started").alias("covered_until"))
+    )
+    stamps = union_all(
+        source.before(batch.day)
+        .versions(table)
+        .selectExpr(f"'{table.name}' AS table_name", STAMP, f"date({STAMP}) AS change_date")
+        for table in SOURCE_TABLES
+    )
+    return (
+        stamps.join(F.broadcast(covered), "change_date", "left")
+        .where(f"covered_until IS NULL OR {STAMP} > covered_until")
+        .groupBy("table_name", "change_date")
+        .agg(
+            F.count("*").alias("missed_rows"),
+            F.min(STAMP).alias("first_update"),
+            F.max(STAMP).alias("last_update"),
+        )
+    )
+
+
 def reconcile(source: Source, warehouse: Warehouse, target: model.Target) -> DataFrame:
     """The current source rows that a warehouse table lacks or holds with other values."""
     key, compared = target.source.key, target.source.attributes

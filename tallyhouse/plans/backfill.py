@@ -92,6 +92,15 @@ def customer_attribute_history(
     return save(history, f"{output_folder(spark, out_dir)}/backfill/customer_attribute_history")
 
 
+def order_status_history(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write when each order entered and left each status, which the order fact overwrites."""
+    versions = SourceFolder(spark, source_dir).versions(ORDERS)
+    history = timed_history(versions, "ordernumber", ["status"])
+    return save(history, f"{output_folder(spark, out_dir)}/backfill/order_status_history")
+
+
 def late_dimension_retry(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:

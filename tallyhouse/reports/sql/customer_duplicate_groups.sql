@@ -1,4 +1,4 @@
--- All that each customer reaches through shared phones, or names and postal codes.
+-- The least customer that reaches each one through shared phones, or names and postal codes.
 -- uses: current_customers
 WITH RECURSIVE cleaned AS (
     SELECT customernumber, regexp_replace(phone, '[^0-9]', '', 'g') AS digits,
@@ -11,14 +11,19 @@ WITH RECURSIVE cleaned AS (
     UNION ALL
     SELECT customernumber, [customername, postalcode]
     FROM cleaned WHERE customername <> '' AND postalcode <> ''
-), reach(customernumber, reached) AS (
-    SELECT customernumber, customernumber FROM cleaned
+), ties AS (
+    SELECT customernumber AS holder, min(customernumber) OVER (PARTITION BY token) AS first_holder
+    FROM holdings
+), links(one, other) AS (
+    SELECT holder, first_holder FROM ties UNION SELECT first_holder, holder FROM ties
+), reach(origin, customernumber) AS (
+    -- A customer tied to a lesser one can't be the least of its group.
+    SELECT customernumber, customernumber
+    FROM cleaned
+    ANTI JOIN ties ON holder = customernumber AND first_holder < holder
     UNION
-    SELECT reach.customernumber, theirs.customernumber
-    FROM reach
-    JOIN holdings AS ours ON ours.customernumber = reached
-    JOIN holdings AS theirs USING (token)
+    SELECT origin, other FROM reach JOIN links ON one = customernumber WHERE other > origin
+), members AS (
+    SELECT customernumber, min(origin) AS group_id FROM reach GROUP BY ALL
 )
-SELECT customernumber, min(reached) AS group_id, count(*) AS group_size
-FROM reach
-GROUP BY ALL
+SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size FROM members

@@ -107,6 +107,27 @@ def test_optional_rules_count_each_day_once_and_record_nulls(spark, tmp_path, ro
     assert bag(warehouse.read("customers"), "city") == bag([("",)])
 
 
+def test_the_integrity_check_passes_until_tables_are_damaged(spark, dirty_dir, finished, root):
+    main(["check", "--root", finished])
+    warehouse = Warehouse(spark, shutil.copytree(finished, root))
+    offices, history = warehouse.table("offices"), warehouse.table("customer_history")
+    offices.append(offices.read().limit(1))
+    warehouse.table("productlines").replace(warehouse.read("productlines").limit(0))
+    history.replace(history.read(["closed"]))
+    report = JOBS["warehouse_integrity_check"](spark, dirty_dir, root).where("violations > 0")
+    assert bag(report, "table_name", "check_name", "violations") == bag(
+        [
+            ("offices", "unique key", 2),
+            ("offices", "unique id", 2),
+            ("products", "productline exists", warehouse.read("products").count()),
+            ("customer_history", "one active row", warehouse.read("customers").count()),
+            ("customer_history", "no gaps or overlaps", history.read().count()),
+        ]
+    )
+    with pytest.raises(SystemExit, match="1"):
+        main(["check", "--root", root])
+
+
 def test_sql_sees_the_warehouse_tables(spark, finished, root):
     main(["sql", "--root", finished, "--save", root, "SELECT officecode FROM offices"])
     offices = Warehouse(spark, finished).read("offices")

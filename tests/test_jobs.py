@@ -8,7 +8,7 @@ from tallyhouse.session import side_by_side
 from tests.support.compare import assert_matches_sql
 
 STATED = [name for name in JOBS if specs.exists(name)]
-UNSTATED = [name for name in JOBS if name not in STATED]
+ESTIMATED = [name for name in JOBS if name not in STATED and "warehouse" not in name]
 
 
 def stated_part(spark, name, source_dir):
@@ -28,6 +28,6 @@ def test_job_matches_its_sql(spark, sample_dir, dirty_dir, empty_dir, name):
     side_by_side(spark, check, [sample_dir, dirty_dir, empty_dir])
 
 
-@pytest.mark.parametrize("name", [name for name in UNSTATED if name != "stream_warehouse_load"])
+@pytest.mark.parametrize("name", ESTIMATED)
 def test_estimate_from_no_rows_is_empty(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []

@@ -75,7 +75,7 @@ def test_rows_are_numbered_in_order_across_ranges(spark, range_size):
     values = [(text, n) for text in (None, "", "B", "a", "é", "￮", "😀") for n in range(-20, 20)]
     rows = frame(spark, "text string, n int", values).repartition(5)
     ranges = Ranges.over(rows, ["text", "n"], range_size)
-    assert (ranges.count > 1) == (range_size < len(values))
+    assert bool(ranges.cuts) == (range_size < len(values))
     expected = [(*row, place) for place, row in enumerate(sorted(values, key=nulls_lowest), 101)]
     assert bag(number_rows(rows, ranges, "id", after=100)) == bag(expected)
 
