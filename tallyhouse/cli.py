@@ -213,8 +213,14 @@ def _parser() -> ArgumentParser:
 
 def _table_options(names: Sequence[str]) -> ArgumentParser:
     parser = ArgumentParser(add_help=False)
-    about = f"any of {', '.join(names)}; by default all"
-    parser.add_argument("--tables", nargs="+", choices=names, default=names, metavar="T", help=about)
+    parser.add_argument(
+        "--tables",
+        nargs="+",
+        choices=names,
+        default=names,
+        metavar="TABLE",
+        help=f"any of {', '.join(names)}; by default all",
+    )
     return parser
 
 

@@ -41,8 +41,11 @@ def typed_sql(text: str, sql_type: str) -> str:
 
 def split_record(record: str) -> Column:
     """The fields of a CSV record, still quoted; null if its quoting is broken."""
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(F.col(record).rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), fields)
+    text = F.col(record)
+    is_plain = ~(text.contains('"') | text.contains("\r") | text.contains("\n"))
+    is_well_formed = text.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(is_plain, F.split(text, ",")).when(is_well_formed, fields)
 
 
 def unquoted_sql(field: str) -> str:

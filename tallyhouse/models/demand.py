@@ -1,7 +1,7 @@
 """Next month's demand per product.
 
-A forecast is the product's exponentially smoothed share of all demand, times the expected total. The
-total is last month's, moved as it moved between the same two months a year before. How fast to
+A forecast is the product's exponentially smoothed share of all demand, times the expected total.
+The total is last month's, moved as it moved between the same two months a year before. How fast to
 smooth, and how far to shade towards the median that absolute error rewards, is chosen by trying
 each setting on the last few months.
 """
@@ -25,7 +25,7 @@ _GREATEST_SEASONAL_STEP = 2.0
 
 
 def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Forecast each product's units for the month after the batch date's, beside what came of it."""
+    """Forecast each product's units for the month after the batch date's, beside the outcome."""
     source, batch = scheduled(spark, source_dir)
     # Months are counted backwards: the month to forecast has age 0, the batch date's has age 1.
     orders = source.current(ORDERS, "orderdate").select(
@@ -58,7 +58,7 @@ def _candidates() -> list[str]:
 
 
 def _outlook(months: DataFrame, totals: dict[int, int], targets: tuple[int, ...]) -> DataFrame:
-    """Per product and target age: its demand then, a month earlier, and as each memory expects it."""
+    """Per product and target age: its demand then, a month earlier, and as each memory expects."""
     rows = (
         months.withColumn("target", F.explode(F.lit(list(targets))))
         .where("age >= target")

@@ -1,10 +1,10 @@
 """Products to suggest to each buyer.
 
 A product's score is its popularity, raised by how much more often than people at large the customer
-buys from its line. Within a line, that leaves the order of popularity as it is. So the best products
-overall are sure to be among the first few unbought ones of some shelf: that of all products, or that
-of a line the customer has bought from. Only those are scored, which is exact and takes work in
-proportion to the purchases.
+buys from its line. Within a line, that leaves the order of popularity as it is. So the best
+products overall are sure to be among the first few unbought ones of some shelf: that of all
+products, or that of a line the customer has bought from. Only those are scored, which is exact and
+takes work in proportion to the purchases.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +21,7 @@ PRIOR_PURCHASES = 30
 # A buyer counts half towards popularity this long after last buying the product.
 _HALF_LIFE_DAYS = 180
 _ALL_PRODUCTS = "all"
-_POSITIONS_PER_ROW = 10_000
+_STRIDE = 10_000
 
 
 def product_recommendations(spark: SparkSession, source_dir: str, places: int = 10) -> DataFrame:
@@ -31,8 +31,9 @@ def product_recommendations(spark: SparkSession, source_dir: str, places: int =
     age = F.datediff(F.lit(batch.day), F.max("orderdate"))
     # Whole numbers add up alike in any order, so rankings can be reproduced.
     weight = F.ceil(1000 * F.pow(0.5, age / _HALF_LIFE_DAYS))
+    past_orders = orders.where(F.col("orderdate") < batch.day)
     purchases = (
-        lookup(source.versions(ORDERDETAILS), orders.where(F.col("orderdate") < batch.day), "ordernumber")
+        lookup(source.versions(ORDERDETAILS), past_orders, "ordernumber")
         .groupBy("customernumber", "productcode")
         .agg(weight.alias("weight"))
     )
@@ -50,15 +51,18 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
     shelved = purchases.withColumn("shelf", F.explode(shelves))
     ranking = _ranking(shelved)
     stocked = ranking.select("position", "productcode", "popularity")
+    reach = _reach(shelved, ranking, places)
+    reach = lookup(reach, _floors(reach, stocked), "customernumber", "left")
     scores = (
-        lookup(_positions_in_reach(shelved, ranking, places), stocked, "position")
+        lookup(_positions(reach), stocked, "position")
+        .where("popularity * boost >= zeroifnull(floor)")
         .groupBy("customernumber", "productcode")
         .agg(F.max(F.expr("popularity * boost")).alias("score"))
         .join(purchases, ["customernumber", "productcode"], "left_anti")
     )
     best_first = Window.partitionBy("customernumber").orderBy(F.desc("score"), "productcode")
-    ranked = scores.select("customernumber", F.row_number().over(best_first).alias("place"), "productcode")
-    return ranked.where(F.col("place") <= places)
+    ranked = scores.withColumn("place", F.row_number().over(best_first))
+    return ranked.where(F.col("place") <= places).select("customernumber", "place", "productcode")
 
 
 def _ranking(shelved: DataFrame) -> DataFrame:
@@ -72,8 +76,11 @@ def _ranking(shelved: DataFrame) -> DataFrame:
     return materialize(number_rows(stock, ranges, "position"))
 
 
-def _positions_in_reach(shelved: DataFrame, ranking: DataFrame, places: int) -> DataFrame:
-    """For each customer and shelf, enough leading positions to hold `places` unbought products."""
+def _reach(shelved: DataFrame, ranking: DataFrame, places: int) -> DataFrame:
+    """Per customer and shelf, the positions `first` to `last` that hold `places` unbought products.
+
+    Where the shelf `runs_out`, they are all that it has.
+    """
     everything = ranking.where(F.col("shelf") == _ALL_PRODUCTS).agg(F.sum("buyers")).scalar()
     extents = ranking.groupBy("shelf").agg(
         F.min("position").alias("first"),
@@ -82,16 +89,29 @@ def _positions_in_reach(shelved: DataFrame, ranking: DataFrame, places: int) ->
     )
     habits = shelved.groupBy("customernumber", "shelf").agg(F.count("*").alias("bought"))
     lift = F.col("bought") / (PRIOR_PURCHASES * F.col("buyers") / everything)
-    reach = lookup(habits, extents, "shelf").select(
+    return lookup(habits, extents, "shelf").select(
         "customernumber",
+        "shelf",
         F.when(F.col("shelf") == _ALL_PRODUCTS, 1).otherwise(1 + lift).alias("boost"),
         "first",
         F.expr(f"least(last, first + bought + {places} - 1) AS last"),
+        F.expr(f"last < first + bought + {places} - 1 AS runs_out"),
     )
-    # The long reach of a customer who has bought nearly everything is spread over many tasks.
-    strides = reach.withColumn("first", F.expr(f"explode(sequence(first, last, {_POSITIONS_PER_ROW}))"))
+
+
+def _floors(reach: DataFrame, stocked: DataFrame) -> DataFrame:
+    """A score that enough of each customer's candidates attain by popularity alone."""
+    ends = reach.where((F.col("shelf") == _ALL_PRODUCTS) & ~F.col("runs_out"))
+    ends = ends.selectExpr("customernumber", "last AS position")
+    return lookup(ends, stocked, "position").selectExpr("customernumber", "popularity AS floor")
+
+
+def _positions(reach: DataFrame) -> DataFrame:
+    """One row per position. The long reach of a very busy customer is spread over many tasks."""
+    strides = reach.withColumn("first", F.expr(f"explode(sequence(first, last, {_STRIDE}))"))
     return strides.repartition("customernumber", "first").selectExpr(
         "customernumber",
         "boost",
-        f"explode(sequence(first, least(last, first + {_POSITIONS_PER_ROW} - 1))) AS position",
+        "floor",
+        f"explode(sequence(first, least(last, first + {_STRIDE} - 1))) AS position",
     )

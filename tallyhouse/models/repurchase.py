@@ -34,7 +34,7 @@ def customer_repurchase_score(
 
 
 def _buyers(orders: DataFrame, cutoffs: list[date], horizon_days: int) -> DataFrame:
-    """For each cutoff, the customers who ordered before it: their habits, and what they did next."""
+    """Per cutoff, the customers who ordered before it: their habits, and what they did next."""
     age = F.datediff("cutoff", "orderdate")
     past_age = F.when(age > 0, age)
     buyers = (

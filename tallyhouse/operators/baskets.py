@@ -36,9 +36,9 @@ def frequent_pairs(members: DataFrame, support: int, tile_size: int = ITEMS_PER_
     else:
         pairs = _pairs_within(_listed(pairable, "basket"))
     counts = pairs.groupBy("id_a", "id_b").agg(F.count("*").alias("seen"))
+    partners = items.selectExpr("id", "struct(item, baskets, held_out)")
     for side in "ab":
-        partners = items.selectExpr(f"id AS id_{side}", f"struct(item, baskets, held_out) AS {side}")
-        counts = lookup(counts, partners, f"id_{side}")
+        counts = lookup(counts, partners.toDF(f"id_{side}", side), f"id_{side}")
         counts = counts.where(f"seen + bit_count({side}.held_out) >= {support}")
     return counts.selectExpr(
         "least(a, b).item AS item_a",

@@ -17,8 +17,8 @@ def group_roots(holdings: DataFrame) -> DataFrame:
     `holdings` has the columns `node` and `token`. The holders of a token are tied to the least of
     them rather than to each other, so a token costs as many edges as it has holders.
     """
-    least = holdings.groupBy("token").agg(F.min("node").alias("root"), F.count("*").alias("holders"))
-    edges = lookup(holdings, least.where("holders > 1"), "token").select("node", "root")
+    least = holdings.groupBy("token").agg(F.min("node").alias("root"), F.count("*").alias("nodes"))
+    edges = lookup(holdings, least.where("nodes > 1"), "token").select("node", "root")
     edges = materialize(edges.where("node <> root").distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))

@@ -97,8 +97,8 @@ def timed_history(
 ) -> DataFrame:
     """A numbered history row from each stamp at which a tracked column changes, nulls included.
 
-    Nothing bounds the number of stamps of one key, so a long timeline is cut into ranges. Each range
-    is thinned to its own changes, and the ranges are then mended at the seams.
+    Nothing bounds the number of stamps of one key, so a long timeline is cut into ranges. Each
+    range is thinned to its own changes, and the ranges are then mended at the seams.
     """
     ranges = Ranges.over(versions, [key, STAMP], range_size)
     cuts_per_key = Counter(cut[key] for cut in ranges.cuts)

@@ -21,7 +21,7 @@ _IS_DATA = "record_no <> 1"
 
 
 def parse_records(records: DataFrame, table: SourceTable) -> DataFrame:
-    """The data records of the files `TABLE/DATE/TABLE.csv`, batch or stream, with three columns more.
+    """The data records of the files `TABLE/DATE/TABLE.csv`, with three more columns.
 
     `batch_date` is DATE. A good record has its typed values in the struct `fields`; a bad one has
     null there, and a `reason`.
@@ -56,7 +56,7 @@ def parse_records(records: DataFrame, table: SourceTable) -> DataFrame:
 
 
 def _once(value: Column) -> Column:
-    """Compute a value once per row: the planner copies no generator into the filters that use it."""
+    """Compute a value once per row: the planner copies no generator into filters that use it."""
     return F.explode(F.array(value))
 
 

@@ -56,8 +56,8 @@ def _history_checks(warehouse: Warehouse, history: History) -> Iterator[Check]:
     yield history.name, "one active row", members.selectExpr("1 AS rows", "NOT rows <=> 1 AS fail")
     in_turn = Window.partitionBy(key).orderBy("create_etl_batch_no")
     due_end = F.date_sub(F.lead("effective_from_date").over(in_turn), 1)
-    spans = rows.withColumns({"rows": F.lit(1), "fail": ~due_end.eqNullSafe(rows.effective_to_date)})
-    yield history.name, "no gaps or overlaps", spans
+    fails = ~due_end.eqNullSafe(F.col("effective_to_date"))
+    yield history.name, "no gaps or overlaps", rows.withColumns({"rows": F.lit(1), "fail": fails})
 
 
 def _counted(rows: DataFrame, columns: list[str]) -> DataFrame:

@@ -87,7 +87,7 @@ def load_payments(spark: SparkSession, source_dir: str, out_dir: str | None = No
 
 
 def load_orders(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Insert the orders of known customers; of a known order, update status and later dates only."""
+    """Insert the orders of known customers; of a known order, update status and later dates."""
     orders = loaded(spark, source_dir, out_dir, ["customers", "orders"]).read("orders")
     return orders.selectExpr(
         "dw_order_id",
@@ -157,7 +157,7 @@ def load_product_history(
 def warehouse_load_all(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Load all fourteen tables, and return each order detail with what its surrogate ids lead to."""
+    """Load all fourteen tables, and return each order detail with what its ids lead to."""
     return order_detail_star(loaded(spark, source_dir, out_dir, model.ALL_TABLES))
 
 

@@ -62,8 +62,8 @@ PRODUCT_MEASURES = (
 def order_totals(lines: DataFrame) -> DataFrame:
     """One row per order with its totals, and one per `product` in a customer's day of ordering.
 
-    Both come from a single pass over the lines. Every customer measure, the distinct counts of
-    orders and products included, is then a plain sum over these rows.
+    Both come from a single pass over the lines, and turn the distinct counts into plain sums: an
+    order adds its lines to `products`, and a product takes back all but one of its lines that day.
     """
     per_order = ["customer", "ordered_on", "order_key", "cancelled_on", "shipped_on"]
     per_product = ["customer", "ordered_on", "product"]
@@ -75,11 +75,12 @@ def order_totals(lines: DataFrame) -> DataFrame:
     }
     priced = lines.selectExpr(*per_order, "product", *(f"{t} AS {n}" for n, t in terms.items()))
     groups = priced.groupingSets([per_order, per_product], *per_order, "product")
-    return groups.agg(*(F.expr(f"sum({name}) AS {name}") for name in terms)).selectExpr(
+    sums = (F.expr(f"sum({name}) AS {name}") for name in terms)
+    return groups.agg(F.count("*").alias("lines"), *sums).selectExpr(
         *per_order,
         "product",
         "int(product IS NULL) AS orders",
-        "int(product IS NOT NULL) AS products",
+        "if(product IS NULL, lines, 1 - lines) AS products",
         *(f"if(product IS NULL, {name}, NULL) AS {name}" for name in terms),
     )
 
@@ -87,7 +88,7 @@ def order_totals(lines: DataFrame) -> DataFrame:
 def customer_days(sales: Sales, totals: DataFrame | None = None) -> DataFrame:
     """Each customer's activity per day. `totals` are the `order_totals`, if already at hand."""
     totals = order_totals(sales.lines()) if totals is None else totals
-    orders = totals.selectExpr(
+    orders = totals.where("products <> 0").selectExpr(
         "*",
         "stack(3, 'order', ordered_on, 'cancel', cancelled_on, 'ship', shipped_on)"
         f" AS (activity, {DAY})",
@@ -137,7 +138,9 @@ class Subject:
         return [measure.name for measure in self.measures]
 
 
-CUSTOMER = Subject("customer", model.CUSTOMERS, customer_days, CUSTOMER_MEASURES, "create_timestamp")
+CUSTOMER = Subject(
+    "customer", model.CUSTOMERS, customer_days, CUSTOMER_MEASURES, "create_timestamp"
+)
 PRODUCT = Subject("product", model.PRODUCTS, product_days, PRODUCT_MEASURES, "dw_create_timestamp")
 SUBJECTS = (CUSTOMER, PRODUCT)
 

@@ -71,18 +71,13 @@ class SourceSales(Sales):
 
     def lines(self) -> DataFrame:
         source = self.source
-        orders, details = source.versions(ORDERS), source.versions(ORDERDETAILS)
         if self.since and self.since > EPOCH:
-            # No order below the least number with a recent date can count. The bound reaches the
-            # Parquet scans, which then skip the files of older orders.
-            least = self._recent(orders).agg(F.min("ordernumber")).scalar()
-            may_count = F.col("ordernumber") >= least
-            orders, details = orders.where(may_count), details.where(may_count)
-        orders = self._of_known_customers(self._recent(newest(orders, ORDERS.key)))
-        orders = orders.selectExpr("ordernumber", "customernumber AS customer", *_ORDER_DAYS)
+            lines = self._recent_details()
+        else:
+            orders = self._current_orders(source.versions(ORDERS))
+            lines = lookup(source.current(ORDERDETAILS, *_CHARGED), orders, "ordernumber")
         products = source.current(PRODUCTS, "buyprice", "msrp", "productline")
         products = lookup(products, source.keys(PRODUCTLINES), "productline", "left_semi")
-        lines = lookup(newest(details, ORDERDETAILS.key, _CHARGED), orders, "ordernumber")
         lines = lookup(lines, products.drop("productline"), "productcode")
         return lines.withColumnsRenamed({"ordernumber": "order_key", "productcode": "product"})
 
@@ -93,6 +88,22 @@ class SourceSales(Sales):
     def signups(self) -> DataFrame:
         return self.source.current(CUSTOMERS, "create_timestamp").toDF("customer", "created")
 
+    def _recent_details(self) -> DataFrame:
+        """Few details belong to recent orders, so only those have their versions compared.
+
+        No order below the least number with a recent date can count. That bound reaches the Parquet
+        scans, which then skip the files of older orders.
+        """
+        orders, details = self.source.versions(ORDERS), self.source.versions(ORDERDETAILS)
+        may_count = F.col("ordernumber") >= self._recent(orders).agg(F.min("ordernumber")).scalar()
+        orders = self._current_orders(orders.where(may_count))
+        versions = lookup(details.where(may_count), orders, "ordernumber")
+        return newest(versions, [*orders.columns, "productcode"], _CHARGED)
+
+    def _current_orders(self, versions: DataFrame) -> DataFrame:
+        orders = self._of_known_customers(self._recent(newest(versions, ORDERS.key)))
+        return orders.selectExpr("ordernumber", "customernumber AS customer", *_ORDER_DAYS)
+
     def _of_known_customers(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self.source.keys(CUSTOMERS), "customernumber", "left_semi")
 

@@ -28,7 +28,8 @@ SELECT start_of_the_month_date, customernumber,
        if(count(products_items_qty) = count(*), sum(products_items_qty), NULL)::BIGINT
            AS products_items_qty,
        sum(cancelled_order_count)::BIGINT AS cancelled_order_count,
-       if(count(cancelled_order_amount) = count(*), sum(cancelled_order_amount), NULL)::DECIMAL(18, 2)
+       if(count(cancelled_order_amount) = count(*), sum(cancelled_order_amount),
+          NULL)::DECIMAL(18, 2)
            AS cancelled_order_amount,
        sum(cancelled_order_apd)::BIGINT AS cancelled_order_apd,
        (sum(cancelled_order_apd) > 0)::INTEGER AS cancelled_order_apm,

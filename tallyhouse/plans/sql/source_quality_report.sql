@@ -34,7 +34,8 @@ SELECT * FROM (
            count(*) - count(DISTINCT whole), count(*) - count(update_timestamp),
            (SELECT count(*) FROM (
                SELECT 1 FROM src_payments AS rival WHERE update_timestamp IS NOT NULL
-               GROUP BY customernumber, checknumber, update_timestamp HAVING count(DISTINCT rival) > 1)),
+               GROUP BY customernumber, checknumber, update_timestamp
+               HAVING count(DISTINCT rival) > 1)),
            count(*) FILTER (customernumber IS NOT NULL
                AND customernumber NOT IN (SELECT customernumber FROM current_customers))
     FROM src_payments AS whole
@@ -69,7 +70,8 @@ SELECT * FROM (
            count(*) - count(DISTINCT whole), count(*) - count(update_timestamp),
            (SELECT count(*) FROM (
                SELECT 1 FROM src_orderdetails AS rival WHERE update_timestamp IS NOT NULL
-               GROUP BY ordernumber, productcode, update_timestamp HAVING count(DISTINCT rival) > 1)),
+               GROUP BY ordernumber, productcode, update_timestamp
+               HAVING count(DISTINCT rival) > 1)),
            count(*) FILTER (ordernumber IS NOT NULL
                AND ordernumber NOT IN (SELECT ordernumber FROM current_orders)
                OR productcode IS NOT NULL

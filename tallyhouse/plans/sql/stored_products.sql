@@ -8,7 +8,8 @@ FROM (
         min(staged.load_no) OVER loads AS first_load
     FROM staged_products AS staged
     SEMI JOIN stored_productlines AS productlines
-        ON productlines.productline = staged.productline AND productlines.first_load <= staged.load_no
+        ON productlines.productline = staged.productline
+        AND productlines.first_load <= staged.load_no
     WINDOW loads AS (PARTITION BY staged.productcode ORDER BY staged.load_no)
     QUALIFY lead(staged.load_no) OVER loads IS NULL
 )

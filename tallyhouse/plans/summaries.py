@@ -77,7 +77,9 @@ class SourceMart(Mart):
         return rows.join(self._key_map.read(), self.id_column).selectExpr(*columns)
 
 
-def _daily(spark: SparkSession, source_dir: str, out_dir: str | None, subject: Subject) -> DataFrame:
+def _daily(
+    spark: SparkSession, source_dir: str, out_dir: str | None, subject: Subject
+) -> DataFrame:
     source, batch = scheduled(spark, source_dir)
     mart = SourceMart(spark, output_folder(spark, out_dir), subject)
     mart.take_days(source, batch)

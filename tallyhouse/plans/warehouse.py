@@ -152,7 +152,8 @@ class Warehouse:
             rows = open_history(present.select(key, tracked), batch)
             table.append(rows, batch.number, into="active")
             return
-        active, written = self.active_rows(history), present.where(f"etl_batch_no > {table.batch_no}")
+        active = self.active_rows(history)
+        written = present.where(f"etl_batch_no > {table.batch_no}")
         rows = advance_history(active, written, key, tracked, batch, null_is_value=null_is_value)
         state = F.expr(f"if({ACTIVE} = 1, 'active', 'closed')")
         table.replace(rows, batch.number, partitions=["active"], into=state)

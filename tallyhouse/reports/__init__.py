@@ -1 +1 @@
-"""Read-only reports on sales, customers, products, staff and money owed."""
+"""Reports on sales, customers, products, staff and money owed."""

@@ -10,7 +10,7 @@ from tallyhouse.sources.source import Source
 
 
 def with_order_value(orders: DataFrame, source: Source, *, keep_empty: bool = False) -> DataFrame:
-    """Add each order's value in `cents`. Orders without details drop out, or are worth 0 if kept."""
+    """Add each order's value in `cents`. Orders without details drop out, or count 0 if kept."""
     values = _details(source).groupBy("ordernumber").agg(F.sum("cents").alias("cents"))
     valued = orders.join(values, "ordernumber", "left" if keep_empty else "inner")
     return valued.withColumn("cents", F.zeroifnull("cents"))

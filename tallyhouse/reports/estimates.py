@@ -85,7 +85,7 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def hot_values(rows: DataFrame, column: str) -> DataFrame:
-    """The values that about 1% or more of a column's non-null rows hold. Only sketches are shuffled."""
+    """The values in about 1% or more of a column's non-null rows. Only sketches are shuffled."""
     most = int(2 / _HOT_SHARE)
     summary = rows.where(F.isnotnull(column)).selectExpr(
         f"approx_top_k({column}, {most}, {_COUNTERS}) AS top", "count(*) AS total_rows"

@@ -86,14 +86,14 @@ def top_products_by_line(spark: SparkSession, source_dir: str, places: int = 10)
 
 
 def product_stock_cover(spark: SparkSession, source_dir: str, demand_days: int = 90) -> DataFrame:
-    """Set each product's stock against open orders, and say how long the rest meets recent demand."""
+    """Set each product's stock against open orders, and say for how many days the rest lasts."""
     source, batch = scheduled(spark, source_dir)
     ordered = F.col("orderdate")
     is_recent = (ordered >= batch.day - timedelta(days=demand_days)) & (ordered < batch.day)
     orders = (
         source.current(ORDERS)
         .where("cancelleddate IS NULL")
-        .select("ordernumber", F.isnull("shippeddate").alias("is_open"), is_recent.alias("is_recent"))
+        .withColumns({"is_open": F.isnull("shippeddate"), "is_recent": is_recent})
         .where("is_open OR is_recent")
     )
     demand = (

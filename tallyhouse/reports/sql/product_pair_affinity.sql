@@ -8,7 +8,8 @@ WITH members AS (
 )
 SELECT a.productcode AS product_a, b.productcode AS product_b, count(*) AS orders_both,
        a.baskets AS orders_a, b.baskets AS orders_b,
-       count(*) * (SELECT count(DISTINCT ordernumber) FROM members) / (a.baskets * b.baskets) AS lift
+       count(*) * (SELECT count(DISTINCT ordernumber) FROM members) / (a.baskets * b.baskets)
+           AS lift
 FROM members AS a
 JOIN members AS b ON a.ordernumber = b.ordernumber AND a.productcode < b.productcode
 GROUP BY a.productcode, b.productcode, a.baskets, b.baskets

@@ -7,7 +7,8 @@ WITH credits AS (
     GROUP BY ALL
 ), invoices AS (
     SELECT customernumber, shippeddate, batch_day - shippeddate AS age,
-           least(worth, sum(worth) OVER (PARTITION BY customernumber ORDER BY shippeddate, ordernumber)
+           least(worth,
+                 sum(worth) OVER (PARTITION BY customernumber ORDER BY shippeddate, ordernumber)
                         - greatest(credit, 0)) AS due
     FROM valued_orders
     JOIN scheduled_batch ON shippeddate < batch_day

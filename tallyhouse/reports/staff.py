@@ -99,7 +99,7 @@ def order_fulfilment_by_office(spark: SparkSession, source_dir: str) -> DataFram
 def employee_reporting_chain(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write each employee's whole chain of managers, and whether it ends at the top or in a ring."""
+    """Write each employee's whole chain of managers, and how that chain ends."""
     chain = ancestors(SourceFolder(spark, source_dir).current(EMPLOYEES, "reportsto"))
     chain = chain.withColumnsRenamed({"node": "employeenumber", "ancestor": "manager_number"})
     return save(chain, f"{output_folder(spark, out_dir)}/reporting_chain")

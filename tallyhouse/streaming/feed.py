@@ -3,8 +3,8 @@
 No row is ever too late for these jobs, so no watermark could retire their state. They keep it in
 stored tables instead of the state store, where a slice reads only the part it can reach.
 
-Spark hands a slice over again, under the same number, if a run stops before finishing it. Each table
-records the number of the last slice that it took, which makes every slice count exactly once.
+Spark hands a slice over again, under the same number, if a run stops before finishing it. Each
+table records the number of the last slice that it took, so every slice counts exactly once.
 """
 
 import re

@@ -46,8 +46,8 @@ def stream_daily_payments(
 ) -> DataFrame:
     """Keep each customer's daily payment totals, counting a payment once however often it comes.
 
-    A ledger holds the distinct payments, one partition per slice. What a slice adds to the ledger is
-    what it adds to the totals.
+    A ledger holds the distinct payments, one partition per slice. What a slice adds to the ledger
+    is what it adds to the totals.
     """
     root = f"{output_folder(spark, out_dir)}/streams/daily_payments"
     ledger = Table(spark, f"{root}/ledger")

@@ -9,7 +9,7 @@ from tallyhouse.sources.folder import Folder
 
 @contextmanager
 def crash_at(table: str):
-    """Expect the block to die once it has written the files of `table`, but not yet published them."""
+    """Expect the block to die between writing the files of `table` and publishing them."""
     publish = Folder.publish_text
 
     def publish_or_crash(folder, name, text):

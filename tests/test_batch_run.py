@@ -138,7 +138,11 @@ def test_unused_folders_can_be_left_out_of_a_copy(spark, finished, root, capsys)
     main(["unused", "--root", finished])
     unused = set(capsys.readouterr().out.splitlines())
     assert unused
-    shutil.copytree(finished, root, ignore=lambda at, names: [n for n in names if f"{at}/{n}" in unused])
+
+    def unused_in(folder, names):
+        return [name for name in names if f"{folder}/{name}" in unused]
+
+    shutil.copytree(finished, root, ignore=unused_in)
     assert contents(spark, root) == contents(spark, finished)
 
 

@@ -17,10 +17,8 @@ def crowded_dir(tmp_path_factory):
         version(0, ordernumber=n, customernumber=n // 2 if n % 3 else n % 93, orderdate=day(n % 9))
         for n in numbers
     ]
-    details = [
-        version(0, ordernumber=n, productcode="P", quantityordered=n * 7919 % 9973, priceeach=money(1))
-        for n in numbers
-    ]
+    line = {"productcode": "P", "priceeach": money(1)}
+    details = [version(0, ordernumber=n, quantityordered=n * 7919 % 9973, **line) for n in numbers]
     return write_source(tmp_path_factory.mktemp("crowded"), orders=orders, orderdetails=details)
 
 
@@ -47,7 +45,7 @@ def test_buyers_are_close_and_lines_are_exact(spark, source_dir):
 def test_quantiles_are_values_of_about_the_right_rank(spark, source_dir):
     months = defaultdict(list)
     orders = duck(source_dir, "valued_orders").execute(
-        "SELECT orderdate, worth FROM valued_orders WHERE orderdate IS NOT NULL AND worth IS NOT NULL"
+        "SELECT orderdate, worth FROM valued_orders WHERE orderdate NOTNULL AND worth NOTNULL"
     )
     for ordered, worth in orders.fetchall():
         months[ordered.replace(day=1)].append(worth)
@@ -64,8 +62,9 @@ def test_hot_keys_include_all_frequent_values_and_no_rare_ones(spark, source_dir
     found = estimates.approx_hot_keys(spark, source_dir).collect()
     assert found
     for table, column in estimates.LOOKUP_COLUMNS:
-        query = f"SELECT {column}::TEXT AS k, count(*) FROM src_{table.name} WHERE k NOTNULL GROUP BY k"
+        query = f"SELECT {column}::TEXT, count(*) FROM src_{table.name} GROUP BY 1"
         exact = dict(duck(source_dir).execute(query).fetchall())
+        exact.pop(None, None)
         total = sum(exact.values())
         rows = {row.key_value: row for row in found if row[:2] == (table.name, column)}
         assert {key for key, count in exact.items() if count >= total / 100} <= set(rows)

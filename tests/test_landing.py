@@ -111,7 +111,8 @@ def test_bad_archived_records_are_kept_with_their_reason(spark, dirty_dir, root)
     quarantine = Table(spark, f"{root}/quarantine").read()
     assert bag(verdicts, "sum(bad_count)") == bag([(quarantine.count(),)])
     reasons = {reason for (reason,) in bag(quarantine, "reason")}
-    assert {"broken quoting", "5 fields instead of 6", "ordernumber is not a valid bigint"} < reasons
+    expected = {"broken quoting", "5 fields instead of 6", "ordernumber is not a valid bigint"}
+    assert expected < reasons
 
 
 def test_rejected_archive_files_are_named(spark, dirty_dir, root):

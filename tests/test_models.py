@@ -88,12 +88,13 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, large_dir):
         for product in islice((p for p in best_sellers if p not in own), 10)
     )
     rows = result(spark, "product_recommendations", large_dir)
-    assert sum(row.productcode in future[row.customernumber] for row in rows.itertuples()) >= baseline
+    hits = sum(row.productcode in future[row.customernumber] for row in rows.itertuples())
+    assert hits >= baseline
 
 
 def test_recommendations_equal_those_of_scoring_every_candidate(spark):
     chance = np.random.default_rng(1)
-    bought = {(int(c), int(p)) for c, p in zip(chance.integers(25, size=400), chance.geometric(0.05, 400))}
+    bought = {(int(chance.integers(25)), int(chance.geometric(0.05))) for _ in range(400)}
     rows = [(c, f"P{p}", [None, "all", "Ships"][p % 3], 100 + c) for c, p in bought]
     line_of, line_sales = {row[1]: row[2] for row in rows}, Counter(row[2] for row in rows)
     popularity = {code: sum(row[3] for row in rows if row[1] == code) for code in line_of}
@@ -101,7 +102,10 @@ def test_recommendations_equal_those_of_scoring_every_candidate(spark):
     for customer in {row[0] for row in rows}:
         own = {row[1] for row in rows if row[0] == customer}
         habits = Counter(line_of[code] for code in own)
-        boost = {n: 1 + habits[n] / (PRIOR_PURCHASES * s / len(rows)) for n, s in line_sales.items()}
+        boost = {
+            line: 1 + habits[line] / (PRIOR_PURCHASES * sales / len(rows))
+            for line, sales in line_sales.items()
+        }
         ranked = sorted(set(line_of) - own, key=lambda c: (-popularity[c] * boost[line_of[c]], c))
         expected += [(customer, place, code) for place, code in enumerate(ranked[:4], 1)]
     ddl = "customernumber bigint, productcode string, productline string, weight bigint"
@@ -125,12 +129,14 @@ FACTS = {
         (0, 1),
         """SELECT ordernumber, coalesce(requireddate - orderdate, 0), cancelleddate IS NOT NULL
            FROM valued_orders
-           WHERE ordernumber NOT IN (SELECT ordernumber FROM src_orders WHERE update_timestamp < $1)""",
+           WHERE ordernumber NOT IN
+               (SELECT ordernumber FROM src_orders WHERE update_timestamp < $1)""",
     ),
     "customer_repurchase_score": (
         (0, 1),
         """SELECT customernumber, count(*) FILTER (orderdate < $1) AS orders,
-                  $1 - max(orderdate) FILTER (orderdate < $1), bool_or(orderdate - $1 BETWEEN 0 AND 59)
+                  $1 - max(orderdate) FILTER (orderdate < $1),
+                  bool_or(orderdate - $1 BETWEEN 0 AND 59)
            FROM valued_orders WHERE customernumber IS NOT NULL GROUP BY 1 HAVING orders > 0""",
     ),
     "customer_segments": (

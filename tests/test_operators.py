@@ -91,10 +91,10 @@ def test_only_a_lone_activity_keeps_a_negative_or_null_sum(spark):
     events = [(1, "buy", -5), (2, "buy", None), (3, "buy", -5), (3, "pay", None), (4, "pay", 7)]
     ddl = "summary_date date, who int, activity string, cents int"
     events = frame(spark, ddl, [(day(), *event) for event in events])
-    measures = [Amount("spent", "buy", "cents"), Amount("paid", "pay", "cents"), Flag("p", ("pay",))]
-    zero = money(0)
-    assert bag(summarize_days(events, "who", measures), "who", "spent", "paid", "p") == bag(
-        [(1, money(-0.05), zero, 0), (2, None, zero, 0), (3, zero, zero, 1), (4, zero, money(0.07), 1)]
+    sums = [Amount("spent", "buy", "cents"), Amount("paid", "pay", "cents")]
+    days = summarize_days(events, "who", [*sums, Flag("pay_apd", ("pay",))])
+    assert bag(days, "who", "spent", "paid", "pay_apd") == bag(
+        [(1, money(-0.05), 0, 0), (2, None, 0, 0), (3, 0, 0, 1), (4, 0, money(0.07), 1)]
     )
 
 
@@ -105,8 +105,8 @@ def test_history_in_one_pass_equals_history_day_by_day(spark, null_is_value):
     daily = frame(spark, "k int, day date, v int", chance.sample(values, 230))
     history = open_history(daily.select("k", "v").limit(0), Batch.initial())
     for n in range(5):
-        active, present = history.where("dw_active_record_ind = 1"), daily.where(daily.day == day(n))
-        batch = Batch(n + 1, day(n))
+        active, batch = history.where("dw_active_record_ind = 1"), Batch(n + 1, day(n))
+        present = daily.where(daily.day == batch.day)
         moved = advance_history(active, present, "k", "v", batch, null_is_value=null_is_value)
         history = materialize(history.where("dw_active_record_ind = 0").union(moved))
     at_once = dated_history(daily, "k", "v", null_is_value=null_is_value)
@@ -153,7 +153,7 @@ def test_frequent_pairs_equal_those_of_counting_all_pairs(spark, support, tile_s
 def test_groups_follow_long_chains_and_crowded_tokens(spark):
     chance = random.Random(5)
     chain = chance.sample(range(200), 200)
-    holdings = [(node, f"link {place + step}") for place, node in enumerate(chain) for step in (0, 1)]
+    holdings = [(node, f"link {n + step}") for n, node in enumerate(chain) for step in (0, 1)]
     holdings += [(node, "crowd") for node in range(300, 400)]
     holdings += [(chance.randrange(380, 600), f"t{chance.randrange(150)}") for _ in range(220)]
     holders = defaultdict(set)
@@ -171,7 +171,8 @@ def test_ancestors_equal_those_of_walking_each_path(spark):
     chance = random.Random(7)
     parents = {node: node + 1 for node in range(70)} | {70: None}
     parents |= {node: 100 + (node + 1) % 13 for node in range(100, 113)} | {120: 120, 121: 120}
-    parents |= {node: chance.choice([None, 3, 105, 999, *range(200, 260)]) for node in range(200, 260)}
+    tangle = range(200, 260)
+    parents |= {node: chance.choice([None, 3, 105, 999, *tangle]) for node in tangle}
     expected = []
     for node in parents:
         path = [node]

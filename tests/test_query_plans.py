@@ -30,7 +30,8 @@ def nothing_is_small(configure):
 def hot_rows(spark):
     """Versions of which a third have the key 0."""
     rows = spark.range(60_000, numPartitions=8)
-    return rows.selectExpr("nullif(if(id % 3 = 0, 0, id), 1) AS k", "xxhash64(id) AS update_timestamp")
+    key = "nullif(if(id % 3 = 0, 0, id), 1) AS k"
+    return rows.selectExpr(key, "xxhash64(id) AS update_timestamp")
 
 
 @pytest.mark.usefixtures("nothing_is_small")

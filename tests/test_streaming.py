@@ -26,7 +26,7 @@ FILE_BY_FILE = Feed(slice_files=1)
         ("stream_monthly_product_sales", "totals"),
     ],
 )
-def test_result_depends_neither_on_slicing_nor_on_crashes(spark, tmp_path, root, name, written_last):
+def test_slicing_and_crashes_change_no_result(spark, tmp_path, root, name, written_last):
     tables, job = dirty_tables(seed=2), JOBS[name]
     slices = [{table: rows[n::3] for table, rows in tables.items()} for n in range(3)]
     if name == "stream_monthly_product_sales":
@@ -43,7 +43,8 @@ def test_result_depends_neither_on_slicing_nor_on_crashes(spark, tmp_path, root,
 def test_a_late_price_splits_a_history_row_and_another_mends_it(spark, tmp_path, root):
     def history(*prices):
         products = [version(stamp, productcode="P", msrp=money(price)) for stamp, price in prices]
-        rows = JOBS["stream_product_price_history"](spark, deliver(tmp_path, products=products), root)
+        source = deliver(tmp_path, products=products)
+        rows = JOBS["stream_product_price_history"](spark, source, root)
         return bag(rows, "effective_from_date", "effective_to_date", "msrp")
 
     assert history((0, 5), (4, 5)) == bag([(day(0), None, 5)])
@@ -56,8 +57,8 @@ def test_the_streamed_warehouse_waits_for_parents_and_counts_each_day_once(spark
         return version(stamp, ordernumber=1, customernumber=1, orderdate=day(0), **columns)
 
     def detail(stamp, quantity):
-        price = money(2)
-        return version(stamp, ordernumber=1, productcode="P", quantityordered=quantity, priceeach=price)
+        line = {"ordernumber": 1, "productcode": "P", "priceeach": money(2)}
+        return version(stamp, quantityordered=quantity, **line)
 
     deliver(
         tmp_path,
@@ -75,7 +76,8 @@ def test_the_streamed_warehouse_waits_for_parents_and_counts_each_day_once(spark
     stream_warehouse_load(spark, source, root, FILE_BY_FILE)
     home, amounts = f"{root}/streams/warehouse", ("order_amount", "cancelled_order_amount")
     days = Warehouse(spark, home).read("daily_customer_summary")
-    assert bag(days, "summary_date", *amounts) == bag([(day(-60), 0, 6), (day(0), 6, 0), (day(9), 0, 0)])
+    expected = [(day(-60), 0, 6), (day(0), 6, 0), (day(9), 0, 0)]
+    assert bag(days, "summary_date", *amounts) == bag(expected)
 
     outdated = version(1, customernumber=1, city="Oslo")
     deliver(tmp_path, customers=[outdated], orders=[order(3)], orderdetails=[detail(3, 5)])

@@ -32,7 +32,8 @@ def test_a_rebuild_undoes_double_counts_and_missed_days(spark, tmp_path, root):
     assert bag(merged, *columns) == bag([(date(2024, 3, 1), 3)])
     summaries.monthly_customer_rebuild(spark, source, root)
     mart = summaries.SourceMart(spark, root, CUSTOMER)
-    assert bag(mart.monthly.read(), *columns) == bag([(date(2024, 3, 1), 1), (date(2024, 2, 1), 10)])
+    recounted = [(date(2024, 3, 1), 1), (date(2024, 2, 1), 10)]
+    assert bag(mart.monthly.read(), *columns) == bag(recounted)
     assert bag(mart.daily.read(), "summary_date") == bag([(day(2),), (day(-20),)])
 
 
@@ -59,7 +60,8 @@ def test_a_restatement_corrects_the_stored_days_and_leaves_the_others(spark, dir
     assert rewritten == bag(changes.where("change_kind <> 'removed'"), *key)
     columns = [*key, "order_count", "order_amount", "shipped_order_amount", "payment_amount"]
     recount = duck(dirty_dir, "customer_days").execute(
-        f"SELECT {', '.join(columns)} FROM customer_days WHERE vantage = 'now' AND summary_date < ?",
+        f"SELECT {', '.join(columns)} FROM customer_days"
+        " WHERE vantage = 'now' AND summary_date < ?",
         [BATCH.day],
     )
     assert_same(bag(stored, *columns), bag(recount.fetchall()))
