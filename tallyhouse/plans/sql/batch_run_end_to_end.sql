@@ -1,13 +1,18 @@
--- The size of each warehouse table, and how much of it the scheduled batch wrote.
+-- The size of each warehouse table, and how much of it the scheduled batch wrote. It writes
+-- every month with a day from the batch date on, whichever batch appended that day.
 -- uses: stored_offices, stored_employees, stored_customers, stored_payments, stored_orders
 -- uses: stored_productlines, stored_products, stored_orderdetails, load_customer_history
--- uses: load_product_history, customer_days, product_days, first_loads
+-- uses: load_product_history, customer_days, product_days, first_loads, scheduled_batch
 WITH customer_rows AS (
-    SELECT load_no = 2 AS is_second, (date_trunc('month', summary_date), customernumber) AS month
+    SELECT load_no = 2 AS is_second,
+           summary_date >= (SELECT batch_day FROM scheduled_batch) AS is_due,
+           (date_trunc('month', summary_date), customernumber) AS month
     FROM customer_days
     JOIN first_loads ON vantage = ['eve', 'warehouse'][load_no] AND summary_date >= etl_batch_date
 ), product_rows AS (
-    SELECT load_no = 2 AS is_second, (date_trunc('month', summary_date), productcode) AS month
+    SELECT load_no = 2 AS is_second,
+           summary_date >= (SELECT batch_day FROM scheduled_batch) AS is_due,
+           (date_trunc('month', summary_date), productcode) AS month
     FROM product_days
     JOIN first_loads ON vantage = ['eve', 'warehouse'][load_no] AND summary_date >= etl_batch_date
 )
@@ -39,12 +44,12 @@ SELECT * FROM (
     SELECT 'daily_customer_summary', count(*), count(*) FILTER (is_second) FROM customer_rows
     UNION ALL
     SELECT 'monthly_customer_summary', count(DISTINCT month),
-           count(DISTINCT month) FILTER (is_second)
+           count(DISTINCT month) FILTER (is_due)
     FROM customer_rows
     UNION ALL
     SELECT 'daily_product_summary', count(*), count(*) FILTER (is_second) FROM product_rows
     UNION ALL
     SELECT 'monthly_product_summary', count(DISTINCT month),
-           count(DISTINCT month) FILTER (is_second)
+           count(DISTINCT month) FILTER (is_due)
     FROM product_rows
 ) AS counts(table_name, row_count, batch_rows)

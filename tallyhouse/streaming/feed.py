@@ -18,6 +18,9 @@ from tallyhouse.operators.union import union_all
 from tallyhouse.sources.schemas import STAMP, SourceTable
 from tallyhouse.sources.source import SourceFolder
 
+# By default Spark passes over a file that arrives with a modification time over a week old.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -39,7 +42,7 @@ class Feed:
             limit = {"maxBytesPerTrigger": self.slice_bytes}
         # Spark accepts a single file only if the path is a pattern, so its name is put in braces.
         pattern = re.sub(r"[^/]+$", r"{\g<0>}", path)
-        return spark.readStream.schema(ddl).options(**limit).parquet(pattern)
+        return spark.readStream.schema(ddl).options(**limit, maxFileAge=_ANY_AGE).parquet(pattern)
 
     def versions(self, source: SourceFolder, table: SourceTable) -> DataFrame:
         """The stamped rows of a source table."""

@@ -92,6 +92,8 @@ def dirty_tables(seed: int) -> dict[str, list]:
     tables = {}
     for table in schemas.SOURCE_TABLES:
         rows = [row(table) for _ in range(_ROW_COUNTS[table.name])]
+        # Both loads get something of every table.
+        rows[0][schemas.STAMP], rows[1][schemas.STAMP] = at(-70), at(0)
         for original in chance.sample(rows, len(rows) // 4):
             column = chance.choice([c for c in table.columns if c not in table.key])
             rows.append(chance.choice([original, original | {column: row(table).get(column)}]))

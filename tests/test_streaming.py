@@ -1,5 +1,7 @@
 """Streams that arrive in shuffled slices, with crashes between and within them."""
 
+import os
+
 import pytest
 
 from tallyhouse.jobs import JOBS
@@ -40,6 +42,14 @@ def test_slicing_and_crashes_change_no_result(spark, tmp_path, root, name, writt
     assert assert_matches_sql(job(spark, source, root, FILE_BY_FILE), name, source) > 0
 
 
+def test_a_file_counts_however_old_it_is_on_arrival(spark, tmp_path, root):
+    job = JOBS["stream_orders_upsert"]
+    job(spark, deliver(tmp_path, orders=[version(0, ordernumber=1)]), root)
+    source = deliver(tmp_path, orders=[version(0, ordernumber=2)])
+    os.utime(max(tmp_path.glob("src_orders.parquet/*")), (1000, 1000))
+    assert bag(job(spark, source, root), "ordernumber") == bag([(1,), (2,)])
+
+
 def test_a_late_price_splits_a_history_row_and_another_mends_it(spark, tmp_path, root):
     def history(*prices):
         products = [version(stamp, productcode="P", msrp=money(price)) for stamp, price in prices]

@@ -1,11 +1,15 @@
 """The rules of the warehouse load, one at a time, and the integrity of its surrogate ids."""
 
+from datetime import timedelta
+
 import pytest
 
 from tallyhouse.operators.batch import Batch
-from tallyhouse.plans import model
+from tallyhouse.plans import backfill, model
 from tallyhouse.plans.control import first_loads, scheduled
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.schemas import CUSTOMERS, ORDERS
+from tallyhouse.sources.source import SourceFolder
 from tallyhouse.sources.table import BatchOrderError
 from tests.support.compare import bag
 from tests.support.tables import DDL, at, day, frame, money, version
@@ -92,6 +96,24 @@ def test_a_table_is_not_loaded_ahead_of_its_parent(load):
         load(2, payments=[])
 
 
+def test_a_batch_per_day_leaves_what_the_backfills_compute_at_once(spark, dirty_dir, root):
+    source, warehouse = SourceFolder(spark, dirty_dir), Warehouse(spark, root)
+    tables, stamp_day = (CUSTOMERS, ORDERS), "date(update_timestamp)"
+    days = sorted({when for table in tables for (when,) in bag(source.versions(table), stamp_day)})
+    for number, when in enumerate(days):
+        changes = source.since(when).before(when + timedelta(days=1))
+        staged = {table.name: changes.versions(table) for table in tables}
+        warehouse.load(Batch(number, when), staged, [*staged, "customer_history"])
+
+    names = {"src_ordernumber": "ordernumber", "src_customernumber": "customernumber"}
+    orders = backfill.orders_daily_catch_up(spark, dirty_dir).drop("inserted_on", "update_count")
+    assert bag(warehouse.read("orders").withColumnsRenamed(names), *orders.columns) == bag(orders)
+    history = backfill.customer_history_backfill(spark, dirty_dir)
+    numbers = warehouse.read("customers").select("dw_customer_id", "src_customernumber")
+    stored = warehouse.read("customer_history").join(numbers, "dw_customer_id")
+    assert bag(stored.withColumnsRenamed(names), *history.columns) == bag(history)
+
+
 @pytest.fixture(scope="module")
 def two_loads(spark, dirty_dir, tmp_path_factory):
     """The rows of each dimension and fact after the first and after the second load."""
