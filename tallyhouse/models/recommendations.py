@@ -58,7 +58,7 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
         .where("popularity * boost >= zeroifnull(floor)")
         .groupBy("customernumber", "productcode")
         .agg(F.max(F.expr("popularity * boost")).alias("score"))
-        .join(purchases, ["customernumber", "productcode"], "left_anti")
+        .join(purchases.hint("merge"), ["customernumber", "productcode"], "left_anti")
     )
     best_first = Window.partitionBy("customernumber").orderBy(F.desc("score"), "productcode")
     ranked = scores.withColumn("place", F.row_number().over(best_first))
