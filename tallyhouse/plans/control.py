@@ -44,6 +44,10 @@ class BatchLog:
         if not self.table.exists:
             self.table.replace(earlier)
 
+    def is_open(self, batch: Batch) -> bool:
+        attempts = self.read().where(f"etl_batch_no = {batch.number}")
+        return not attempts.where(f"etl_batch_status = '{OPEN}'").isEmpty()
+
     def open(self, batch: Batch, at: datetime) -> None:
         entry = {
             **batch.audit_columns(),

@@ -1,8 +1,10 @@
 """Jobs that bring one warehouse table, and the parents it needs, through the scheduled batch.
 
 An empty warehouse first takes all versions stamped before the batch date as batch 0. Rows come
-straight from the source, without the detour through CSV, so empty text stays empty. In the results,
-`updated` tells whether a load has overwritten the row since it was inserted.
+straight from the source, without the detour through CSV. In the results, `updated` tells whether a
+load has overwritten the row since it was inserted.
+
+A job leaves out the parents that are optional for it, so each wants an `out_dir` of its own.
 """
 
 from collections.abc import Sequence

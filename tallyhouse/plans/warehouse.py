@@ -57,6 +57,11 @@ class Warehouse:
         for mart in self._marts:
             self._tables |= {mart.daily_name: mart.daily, mart.monthly_name: mart.monthly}
 
+    @property
+    def exists(self) -> bool:
+        """Whether every table has taken its first batch."""
+        return all(table.exists for table in self._tables.values())
+
     def table(self, name: str) -> Table:
         return self._tables[name]
 
@@ -119,7 +124,7 @@ class Warehouse:
 
     def _load_target(self, target: Target, staged: Staged, batch: Batch) -> None:
         table, versions = self.table(target.name), staged[target.name]
-        blocks = blocks_of(versions, target.blocked_by) if target.blocked_by else None
+        blocks = self._blocks_to_load(target, versions) if target.blocked_by else None
         incoming = newest(versions, target.source.key) if target.key else versions
         for link in target.links:
             incoming = self._with_parent_id(incoming, link, blocks)
@@ -135,6 +140,13 @@ class Warehouse:
         else:
             table.replace(rows, batch.number)
 
+    def _blocks_to_load(self, target: Target, versions: DataFrame) -> list[str]:
+        """A row that needs a parent stored in blocks can only go to a block that the parent has."""
+        for link in target.links:
+            if link.parent.blocked_by:
+                return self.table(link.parent.name).blocks_near(versions, link.column)
+        return blocks_of(versions, target.blocked_by)
+
     def _with_parent_id(self, rows: DataFrame, link: Link, blocks: list[str] | None) -> DataFrame:
         parent, table = link.parent, self.table(link.parent.name)
         if link.needed is Needed.NEVER and not table.exists:

@@ -21,7 +21,7 @@ _PERCENTILES = (50, 90, 99)
 _RANK_ACCURACY = 2000
 
 # The columns that the loads look parents up by.
-LOOKUP_COLUMNS = (
+_LOOKUP_COLUMNS = (
     (ORDERDETAILS, "productcode"),
     (ORDERS, "customernumber"),
     (PAYMENTS, "customernumber"),
@@ -104,5 +104,5 @@ def approx_hot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         hot_values(source.raw(table), column).selectExpr(
             f"'{table.name}' AS table_name", f"'{column}' AS column_name", "*"
         )
-        for table, column in LOOKUP_COLUMNS
+        for table, column in _LOOKUP_COLUMNS
     )

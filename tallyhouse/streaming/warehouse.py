@@ -95,7 +95,7 @@ class SliceLoader:
     def _first_day_written(self, staged: Staged, batch: Batch) -> date | None:
         """The earliest day on which any row that the batch wrote counts in the summaries."""
         warehouse, is_written = self.warehouse, f"etl_batch_no = {batch.number}"
-        if not all(warehouse.table(name).exists for name in model.ALL_TABLES):
+        if not warehouse.exists:
             return date.min
         numbers = union_all(
             warehouse.read_near(target, staged[target.name])

@@ -35,6 +35,10 @@ def duck(source_dir: str, *views: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(name: str, source_dir: str) -> list[tuple]:
+    return duck(source_dir).execute(statement(name)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, name: str, source_dir: str) -> int:
     """Compare a result with the SQL file of that name, and return its number of rows."""
     expected = duck(source_dir).execute(statement(name))

@@ -13,11 +13,11 @@ from tallyhouse.sources.layout import NUMBERS_PER_BLOCK
 from tests.support.tables import BATCH, at, day, money
 
 AWKWARD_TEXTS = (
-    *("", " ", "NULL", "\\N", "a", "A", " a ", "007", "#1", "é", "￮", "😀"),
+    *("", " ", "NULL", "\\N", "a", "A", " a ", "007", "#1", "é", "\uffee", "😀"),
     *("a,b", '"', 'say "hi"', "back\\", '\\"', "tab\t", "two\nlines", "cr\r\nlf", "cr\r", "\n"),
 )
 
-# Corrupted on purpose: each turns the fields of a good CSV record into those of a doubtful one.
+# Faults made up for the tests: each turns the fields of a good CSV record into those of a bad one.
 _CORRUPTIONS = (
     lambda fields: fields[:-1],
     lambda fields: [*fields, ""],
@@ -57,7 +57,7 @@ def _pools() -> dict[str, list]:
         "decimal(12,2)": [money(n) for n in (-20, 0, 0.01, 19.99, 20, 1500)],
         "officecode": ["1", "01", "1 ", "x", "X", "y", "z"],
         "productline": ["Cars", "cars", "Ships, big", 'The "Best"', "Vélos"],
-        "productcode": [*(f"P{n}" for n in range(14)), "p1", "P1 ", "￮", "😀"],
+        "productcode": [*(f"P{n}" for n in range(14)), "p1", "P1 ", "\uffee", "😀"],
         "employeenumber": employees,
         "reportsto": employees,
         "salesrepemployeenumber": employees,

@@ -63,6 +63,13 @@ def test_a_batch_that_keeps_crashing_ends_like_one_that_does_not(
     assert contents(spark, begun) == contents(spark, finished)
 
 
+def test_an_initial_batch_that_loaded_everything_but_stopped_is_closed(spark, empty_dir, begun):
+    runner = BatchRunner(spark, begun)
+    runner.open(Batch.initial())
+    runner.catch_up(SourceFolder(spark, empty_dir), BATCH, stop_after="offices")
+    assert runner.log.is_open(BATCH) and not runner.log.is_open(Batch.initial())
+
+
 def test_running_a_closed_batch_again_writes_only_the_log(spark, dirty_dir, finished, root):
     runner = BatchRunner(spark, shutil.copytree(finished, root))
     before = {table: table.version for table in runner.tables()}

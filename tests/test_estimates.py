@@ -1,11 +1,9 @@
 """Sketch-based figures stay within their stated error of the exact ones."""
 
-from collections import defaultdict
-
 import pytest
 
 from tallyhouse.reports import estimates
-from tests.support.compare import bag, duck
+from tests.support.compare import bag, sql_rows
 from tests.support.tables import day, money, version, write_source
 
 
@@ -28,14 +26,7 @@ def source_dir(request):
 
 
 def test_buyers_are_close_and_lines_are_exact(spark, source_dir):
-    exact = duck(source_dir, "current_orders", "current_orderdetails").execute("""
-        SELECT productcode, date_trunc('month', orderdate)::DATE AS month, count(*),
-               count(DISTINCT customernumber)
-        FROM current_orderdetails JOIN current_orders USING (ordernumber)
-        WHERE orderdate IS NOT NULL AND customernumber IS NOT NULL
-        GROUP BY productcode, ROLLUP (month)
-    """)
-    exact = {row[:3]: row[3] for row in exact.fetchall()}
+    exact = {row[:3]: row[3] for row in sql_rows("exact_product_buyers", source_dir)}
     found = estimates.approx_monthly_product_buyers(spark, source_dir).collect()
     assert bag(row[:3] for row in found) == bag(exact)
     for row in found:
@@ -43,12 +34,7 @@ def test_buyers_are_close_and_lines_are_exact(spark, source_dir):
 
 
 def test_quantiles_are_values_of_about_the_right_rank(spark, source_dir):
-    months = defaultdict(list)
-    orders = duck(source_dir, "valued_orders").execute(
-        "SELECT orderdate, worth FROM valued_orders WHERE orderdate NOTNULL AND worth NOTNULL"
-    )
-    for ordered, worth in orders.fetchall():
-        months[ordered.replace(day=1)].append(worth)
+    months = dict(sql_rows("monthly_order_values", source_dir))
     found = estimates.approx_order_value_quantiles(spark, source_dir).collect()
     assert bag(row[:2] for row in found) == bag((m, pct) for m in months for pct in (50, 90, 99))
     for month, percent, count, value in found:
@@ -59,15 +45,11 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, source_dir):
 
 
 def test_hot_keys_include_all_frequent_values_and_no_rare_ones(spark, source_dir):
-    found = estimates.approx_hot_keys(spark, source_dir).collect()
-    assert found
-    for table, column in estimates.LOOKUP_COLUMNS:
-        query = f"SELECT {column}::TEXT, count(*) FROM src_{table.name} GROUP BY 1"
-        exact = dict(duck(source_dir).execute(query).fetchall())
-        exact.pop(None, None)
-        total = sum(exact.values())
-        rows = {row.key_value: row for row in found if row[:2] == (table.name, column)}
-        assert {key for key, count in exact.items() if count >= total / 100} <= set(rows)
-        for key, row in rows.items():
-            assert row.total_rows == total and exact[key] >= total / 200
-            assert abs(row.estimated_rows - exact[key]) <= total / 1000
+    exact = {row[:3]: row[3:] for row in sql_rows("lookup_value_counts", source_dir)}
+    found = {row[:3]: row for row in estimates.approx_hot_keys(spark, source_dir).collect()}
+    frequent = {value for value, (count, total) in exact.items() if count >= total / 100}
+    assert frequent and frequent <= set(found)
+    for value, row in found.items():
+        count, total = exact[value]
+        assert row.total_rows == total and count >= total / 200
+        assert abs(row.estimated_rows - count) <= total / 1000

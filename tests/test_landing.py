@@ -19,7 +19,7 @@ from tests.support.tables import BATCH, at, day, frame, money
 
 def awkward_offices():
     chance = random.Random(2)
-    pieces = [*AWKWARD_TEXTS, "\x00", "﻿", " ", "x" * 20_000]
+    pieces = [*AWKWARD_TEXTS, "\x00", "\ufeff", "\u2028", "x" * 20_000]
 
     def text():
         return chance.choice([None, "", *["".join(chance.choices(pieces, k=3))] * 4])
@@ -84,7 +84,7 @@ def test_a_delivered_file_may_have_crlf_and_several_date_spellings(spark, root):
     assert bag(Intake(spark, root).landing.read(ORDERS, day())) == bag(expected)
 
 
-# The records are corrupted on purpose.
+# The records are made up for the test, and corrupted on purpose.
 @pytest.mark.parametrize(
     "record", ["1,a,,,", "1,a,,,,,", "1x,a,,,,", "1,a,2023-02-29,,,", "1,a,,1.005,,", "1,a,,,2024,"]
 )
@@ -100,7 +100,7 @@ def test_a_damaged_extract_fails_the_stage(spark, root):
     intake = Intake(spark, root)
     intake.landing.land(PAYMENTS, day(), frame(spark, PAYMENTS.ddl, []))
     (extract,) = Path(root).rglob("extract-1")
-    # A file corrupted on purpose.
+    # A made-up file, corrupted on purpose.
     (extract / "part-9.csv").write_text(f"{','.join(PAYMENTS.columns)}\n1x,a,,,,\n")
     with pytest.raises(Exception, match="MALFORMED"):
         intake.stage(PAYMENTS, BATCH)

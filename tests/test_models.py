@@ -9,7 +9,7 @@ import pytest
 
 from tallyhouse.jobs import JOBS
 from tallyhouse.models.recommendations import PRIOR_PURCHASES, recommend
-from tests.support.compare import bag, duck
+from tests.support.compare import assert_matches_sql, bag, sql_rows
 from tests.support.dirty import dirty_tables
 from tests.support.tables import day, frame, money, version, write_source
 
@@ -31,12 +31,7 @@ def area_under_curve(scores, outcomes):
 def purchases(source_dir):
     """Each customer's products before the batch date, and from then on."""
     past, future = defaultdict(set), defaultdict(set)
-    rows = duck(source_dir, "current_orders", "current_orderdetails", "scheduled_batch").execute("""
-        SELECT customernumber, productcode, orderdate < (SELECT batch_day FROM scheduled_batch)
-        FROM current_orderdetails JOIN current_orders USING (ordernumber)
-        WHERE customernumber IS NOT NULL AND orderdate IS NOT NULL
-    """)
-    for customer, product, is_past in rows.fetchall():
+    for customer, product, is_past in sql_rows("purchases", source_dir):
         (past if is_past else future)[customer].add(product)
     return past, future
 
@@ -123,44 +118,22 @@ def test_every_buyer_of_odd_rows_gets_unbought_products(spark, dirty_dir):
         assert theirs.productcode.is_unique and set(theirs.productcode) <= candidates
 
 
-# Per model: the bounds of its last column, and SQL for the exact columns before that.
+# Per model: the SQL file for all columns but the last, and the bounds of that one.
 FACTS = {
-    "order_cancellation_risk": (
-        (0, 1),
-        """SELECT ordernumber, coalesce(requireddate - orderdate, 0), cancelleddate IS NOT NULL
-           FROM valued_orders
-           WHERE ordernumber NOT IN
-               (SELECT ordernumber FROM src_orders WHERE update_timestamp < $1)""",
-    ),
-    "customer_repurchase_score": (
-        (0, 1),
-        """SELECT customernumber, count(*) FILTER (orderdate < $1) AS orders,
-                  $1 - max(orderdate) FILTER (orderdate < $1),
-                  bool_or(orderdate - $1 BETWEEN 0 AND 59)
-           FROM valued_orders WHERE customernumber IS NOT NULL GROUP BY 1 HAVING orders > 0""",
-    ),
-    "customer_segments": (
-        (0, 4),
-        """SELECT customernumber, $1 - max(orderdate), count(*), greatest(sum(worth), 0)
-           FROM valued_orders WHERE customernumber IS NOT NULL AND orderdate < $1 GROUP BY 1""",
-    ),
-    "product_demand_forecast": (
-        (0, 1e12),
-        """SELECT productcode, coalesce(sum(quantityordered) FILTER (ahead = 0), 0),
-                  coalesce(sum(quantityordered) FILTER (ahead = 1), 0)
-           FROM (SELECT ordernumber, datediff('month', $1, orderdate) AS ahead FROM valued_orders)
-           JOIN current_orderdetails USING (ordernumber) GROUP BY 1 HAVING min(ahead) < 1""",
-    ),
+    "order_cancellation_risk": ("new_order_outcomes", 0, 1),
+    "customer_repurchase_score": ("buyer_outcomes", 0, 1),
+    "customer_segments": ("buyer_habits", 0, 4),
+    "product_demand_forecast": ("product_demand", 0, 1e12),
 }
 
 
 @pytest.mark.parametrize("name", FACTS)
 def test_odd_rows_get_exact_facts_and_a_prediction_within_bounds(spark, dirty_dir, name):
-    (least, greatest), query = FACTS[name]
-    expected = duck(dirty_dir, "valued_orders", "current_orderdetails").execute(query, [day()])
-    rows = JOBS[name](spark, dirty_dir).collect()
-    assert rows and bag(row[:-1] for row in rows) == bag(expected.fetchall())
-    assert all(least <= row[-1] <= greatest for row in rows)
+    facts, least, greatest = FACTS[name]
+    rows = JOBS[name](spark, dirty_dir)
+    *exact, prediction = rows.columns
+    assert assert_matches_sql(rows.select(*exact), facts, dirty_dir) > 0
+    assert all(least <= value <= greatest for (value,) in bag(rows, prediction))
 
 
 @pytest.mark.parametrize("name", [*FACTS, "product_recommendations"])
