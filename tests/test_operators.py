@@ -72,7 +72,8 @@ def test_new_ids_are_unique_across_loads_and_ignore_how_rows_are_split(spark):
 
 @pytest.mark.parametrize("range_size", [1, 20, 10_000])
 def test_rows_are_numbered_in_order_across_ranges(spark, range_size):
-    values = [(text, n) for text in (None, "", "B", "a", "é", "\uffee", "😀") for n in range(-20, 20)]
+    texts = (None, "", "B", "a", "é", "\uffee", "😀")
+    values = [(text, n) for text in texts for n in range(-20, 20)]
     rows = frame(spark, "text string, n int", values).repartition(5)
     ranges = Ranges.over(rows, ["text", "n"], range_size)
     assert bool(ranges.cuts) == (range_size < len(values))
