@@ -5,10 +5,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import EPOCH, date_sql
+from tallyhouse.functions.dates import EPOCH, date_sql, instant_sql
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.versions import newest
 from tallyhouse.sources.schemas import (
@@ -71,7 +71,7 @@ class SourceSales(Sales):
 
     def lines(self) -> DataFrame:
         source = self.source
-        if self.since and self.since > EPOCH:
+        if self._skips_history:
             lines = self._recent_details()
         else:
             orders = self._current_orders(source.versions(ORDERS))
@@ -86,16 +86,20 @@ class SourceSales(Sales):
         return payments.selectExpr("customernumber AS customer", "paymentdate", "amount")
 
     def signups(self) -> DataFrame:
-        return self.source.current(CUSTOMERS, "create_timestamp").toDF("customer", "created")
+        versions = self.source.versions(CUSTOMERS)
+        if self._skips_history:
+            recent = versions.where(f"create_timestamp >= {instant_sql(self.since)}")
+            versions = versions.where(_from_least(recent, "customernumber"))
+        return newest(versions, CUSTOMERS.key, ["create_timestamp"]).toDF("customer", "created")
 
-    def _recent_details(self) -> DataFrame:
-        """Few details belong to recent orders, so only those have their versions compared.
+    @property
+    def _skips_history(self) -> bool:
+        return self.since is not None and self.since > EPOCH
 
-        No order below the least number with a recent date can count. That bound reaches the Parquet
-        scans, which then skip the files of older orders.
-        """
+    def _recent_details(self) -> DataFrame:
+        """Few details belong to recent orders, so only those have their versions compared."""
         orders, details = self.source.versions(ORDERS), self.source.versions(ORDERDETAILS)
-        may_count = F.col("ordernumber") >= self._recent(orders).agg(F.min("ordernumber")).scalar()
+        may_count = _from_least(self._recent(orders), "ordernumber")
         orders = self._current_orders(orders.where(may_count))
         versions = lookup(details.where(may_count), orders, "ordernumber")
         return newest(versions, [*orders.columns, "productcode"], _CHARGED)
@@ -130,3 +134,11 @@ class WarehouseSales(Sales):
     def signups(self) -> DataFrame:
         customers = self.table("customers").read()
         return customers.selectExpr("dw_customer_id AS customer", "src_create_timestamp AS created")
+
+
+def _from_least(recent: DataFrame, number: str) -> Column:
+    """A condition that every key with a `recent` version meets, with all its versions.
+
+    It reaches the Parquet scans. As numbers are given out in turn, they skip most older files.
+    """
+    return F.col(number) >= recent.agg(F.min(number)).scalar()
