@@ -18,7 +18,13 @@ def group_roots(holdings: DataFrame) -> DataFrame:
     them rather than to each other, so a token costs as many edges as it has holders.
     """
     least = holdings.groupBy("token").agg(F.min("node").alias("root"), F.count("*").alias("nodes"))
-    edges = lookup(holdings, least.where("nodes > 1"), "token").select("node", "root")
+    return component_roots(lookup(holdings, least.where("nodes > 1"), "token"), "node", "root")
+
+
+def component_roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    """The `root`, or least member, of the component of each `node` that isn't a root itself."""
+    ends = f"{one_end}, {other_end}"
+    edges = links.selectExpr(f"greatest({ends}) AS node", f"least({ends}) AS root")
     edges = materialize(edges.where("node <> root").distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))

@@ -1,12 +1,14 @@
 """Listings and small text files on whatever file system Spark itself writes to."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder behind Hadoop's file system API. Nothing in it is ever replaced or removed."""
+    """A folder behind Hadoop's file system API. Nothing found in it is replaced or removed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
@@ -17,6 +19,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with the file system that Spark takes it to be on."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(self / name))
 
@@ -36,11 +43,26 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see either whole or not at all."""
-        draft = self._hadoop_path(self / f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._fs.create(self._hadoop_path(self / draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._hadoop_path(self / name)):
-            raise FileExistsError(f"{self / name} was written by someone else in the meantime")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that must still be free."""
+        target = self._hadoop_path(self / new_name)
+        self._fs.mkdirs(target.getParent())
+        if self.has(new_name) or not self._fs.rename(self._hadoop_path(self / name), target):
+            raise FileExistsError(f"{self / new_name} was written by someone else in the meantime")
+
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """The path of a new subfolder, which is removed again at the end of the block."""
+        path = self / f"scratch-{uuid.uuid4().hex}"
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._hadoop_path(path), True)
