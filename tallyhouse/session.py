@@ -3,12 +3,15 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from contextlib import AbstractContextManager, contextmanager
+from graphlib import TopologicalSorter
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.folder import Folder
+
 SETTINGS = {
     # Lookups count on adaptive execution to split hot keys and to broadcast small parents.
     "spark.sql.adaptive.enabled": "true",
@@ -52,6 +55,11 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_folder(spark)}/tallyhouse-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new path in the shared folder, for what is needed only until the end of a block."""
+    return Folder(spark, shared_folder(spark)).scratch()
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` once and cut their lineage, as a Parquet table in the shared folder.
 
@@ -97,3 +105,21 @@ def side_by_side[Item, Result](
     with ThreadPoolExecutor(len(items)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in running]
+
+
+def in_dependency_order[Item](
+    spark: SparkSession, work: Callable[[Item], None], parents: Mapping[Item, Iterable[Item]]
+) -> None:
+    """Start the work on each item as soon as its own parents are done.
+
+    After a failure nothing further starts, and it is raised once the running work has ended.
+    """
+    order, running = TopologicalSorter(parents), {}
+    order.prepare()
+    with ThreadPoolExecutor(len(parents) or 1) as pool:
+        while order.is_active():
+            for item in order.get_ready():
+                running[pool.submit(inheritable_thread_target(spark)(work), item)] = item
+            for future in wait(running, return_when=FIRST_COMPLETED).done:
+                future.result()
+                order.done(running.pop(future))

@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples():
     """The folder that holds the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -60,9 +62,12 @@ def configure(spark):
 
     def change(settings):
         for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
