@@ -69,6 +69,8 @@ class _Reader:
     hiding: int = 0
 
     def start(self, tag: Tag) -> None:
+        if tag.name in ("td", "tr") and self.open_names["td"] >= self.open_names["table"]:
+            self.end("td")
         if tag.name in _BLOCKS:
             self.end("p")
             self.end_line()

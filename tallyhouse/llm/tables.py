@@ -7,8 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import configured, materialize, shared_folder
-from tallyhouse.sources.folder import Folder
+from tallyhouse.session import configured, materialize, scratch_folder
 
 # A session setting: the estimated size in memory up to which one side of a join is broadcast.
 BROADCAST_LIMIT = "spark.tallyhouse.broadcastBytes"
@@ -27,7 +26,7 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like `stored`, for tables that last only until the end of the block."""
-    with Folder(spark, shared_folder(spark)).scratch() as path:
+    with scratch_folder(spark) as path:
         yield lambda rows: stored(rows, f"{path}/{uuid.uuid4().hex}")
 
 

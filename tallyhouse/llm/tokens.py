@@ -152,6 +152,8 @@ def _cuts(data: bytes, offsets: np.ndarray) -> np.ndarray:
     )
     is_cut = space[:-1] & solid[1:]
     is_cut[1:] |= letter[:-2] & stop[1:-1]
+    # What follows a text's last blank is another text.
+    is_cut[offsets - 1] = False
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 
