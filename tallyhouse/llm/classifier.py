@@ -13,7 +13,7 @@ from tallyhouse.llm.arrays import lists_of, struct_of
 from tallyhouse.llm.similarity import Sets, shingle_sets
 from tallyhouse.llm.words import ALPHANUMERIC, Words, hash_spans
 
-FEATURES = "struct<n_words: bigint, shape: array<double>, terms: array<int>>"
+FEATURES = "struct<n_words: bigint, shape: array<double>, terms: array<int>, uses: array<tinyint>>"
 
 _SENTENCE_MARKS = ".,;:'\""
 # The kinds of character whose shares of a text are features.
@@ -25,14 +25,16 @@ _CHARACTER_KINDS = (
     "\n",
 )
 _SHAPE_SIZE = len(_CHARACTER_KINDS) + 6
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 6, 8)
+# A term weighs more each time that a text uses it, up to this many times.
+_TELLING_USES = 3
 
 _CANDIDATE_TERMS = 512
 _MAX_TERMS = 96
 # The score statistic that a term must reach. Chance seldom does, even among very many terms.
 _LEAST_GAIN = 16.0
 _SHAPE_PENALTY = 1.0
-_TERM_PENALTY = 0.05
+_TERM_PENALTY = 0.01
 
 
 @dataclass(frozen=True)
@@ -59,16 +61,16 @@ class Classifier:
         design = np.column_stack([np.ones(len(labels)), (shape - mean) / scale])
         penalties = np.array([_TERM_PENALTY] + [_SHAPE_PENALTY] * _SHAPE_SIZE)
         weights = _newton(design, labels, penalties, np.zeros(len(penalties)))
-        terms, present = _candidates(examples.field("terms"), labels, logistic(design @ weights))
+        terms, uses = _candidates(examples, labels, logistic(design @ weights))
         chosen = []
         while len(chosen) < min(_MAX_TERMS, len(terms)):
             fitted = logistic(design @ weights)
-            gains = ((labels - fitted) @ present) ** 2 / ((fitted * (1 - fitted)) @ present + 1)
+            gains = ((labels - fitted) @ uses) ** 2 / ((fitted * (1 - fitted)) @ uses**2 + 1)
             gains[chosen] = 0
             if gains.max() < _LEAST_GAIN:
                 break
             chosen.append(gains.argmax())
-            design = np.column_stack([design, present[:, chosen[-1]]])
+            design = np.column_stack([design, uses[:, chosen[-1]]])
             penalties = np.append(penalties, _TERM_PENALTY)
             weights = _newton(design, labels, penalties, np.append(weights, 0))
         (bias,), shape_weights, term_weights = np.split(weights, [1, 1 + _SHAPE_SIZE])
@@ -87,6 +89,7 @@ def features(texts: pa.Array) -> pa.StructArray:
         n_words=words.counts,
         shape=lists_of(np.full(len(texts), _SHAPE_SIZE), _shape(texts, words).ravel()),
         terms=lists_of(terms.sizes, terms.values),
+        uses=lists_of(terms.sizes, np.minimum(terms.repeats(), _TELLING_USES).astype(np.int8)),
     )
 
 
@@ -97,10 +100,11 @@ def evidence(classifiers: Sequence[Classifier], texts: pa.Array) -> pa.Array:
     columns = []
     for model in classifiers:
         places = pc.index_in(terms, pa.array(model.terms))
-        present = np.zeros((len(texts), len(model.terms)), bool)
+        uses = np.zeros((len(texts), len(model.terms)))
         is_known = places.is_valid().to_numpy(zero_copy_only=False)
-        present[owners[is_known], places.drop_null().to_numpy()] = True
-        columns.append(model.bias + shape @ model.shape_weights + present @ model.term_weights)
+        np.add.at(uses, (owners[is_known], places.drop_null().to_numpy()), 1)
+        by_terms = np.minimum(uses, _TELLING_USES) @ model.term_weights
+        columns.append(model.bias + shape @ model.shape_weights + by_terms)
     found = lists_of(np.full(len(texts), len(columns)), np.column_stack(columns).ravel())
     return pc.if_else(words.counts > 0, found, None)
 
@@ -140,22 +144,24 @@ def _shape(texts: pa.Array, words: Words) -> np.ndarray:
 
 
 def _candidates(
-    terms: pa.ListArray, labels: np.ndarray, fitted: np.ndarray
+    examples: pa.StructArray, labels: np.ndarray, fitted: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that promise most on their own, and which examples have each of them."""
-    coded = terms.flatten().dictionary_encode()
-    examples = np.split(coded.indices.to_numpy(), np.cumsum(terms.value_lengths())[:-1])
+    """The terms that promise most on their own, and how often each example uses each."""
+    coded = examples.field("terms").flatten().dictionary_encode()
+    cuts = np.cumsum(examples.field("terms").value_lengths())[:-1]
+    columns = coded.indices, examples.field("uses").flatten()
+    rows = list(zip(*(np.split(column.to_numpy(), cuts) for column in columns)))
     slopes, curvatures = np.zeros(len(coded.dictionary)), np.ones(len(coded.dictionary))
-    for codes, label, probability in zip(examples, labels, fitted):
-        slopes[codes] += label - probability
-        curvatures[codes] += probability * (1 - probability)
+    for (codes, uses), label, probability in zip(rows, labels, fitted):
+        slopes[codes] += (label - probability) * uses
+        curvatures[codes] += probability * (1 - probability) * uses**2
     best = np.argsort(-(slopes**2) / curvatures, kind="stable")[:_CANDIDATE_TERMS]
-    columns = np.full(len(slopes), len(best))
-    columns[best] = np.arange(len(best))
-    present = np.zeros((len(labels), len(best) + 1))
-    for row, codes in zip(present, examples):
-        row[columns[codes]] = 1
-    return coded.dictionary.to_numpy()[best], present[:, :-1]
+    places = np.full(len(slopes), len(best))
+    places[best] = np.arange(len(best))
+    table = np.zeros((len(labels), len(best) + 1))
+    for row, (codes, uses) in zip(table, rows):
+        row[places[codes]] = uses
+    return coded.dictionary.to_numpy()[best], table[:, :-1]
 
 
 def _newton(

@@ -30,9 +30,14 @@ class Sets:
         is_new = np.ones(len(values), bool)
         is_new[1:] = (values[1:] != values[:-1]) | (rows[1:] != rows[:-1])
         self.rows, self.values = rows[is_new], values[is_new]
+        self._is_new = is_new
         self.sizes = np.bincount(self.rows, minlength=count)
         self.bounds = bounds_of(self.sizes)
 
+    def repeats(self) -> np.ndarray:
+        """How often each value was given for its row."""
+        return np.diff(np.flatnonzero(self._is_new), append=len(self._is_new))
+
     def digests(self) -> np.ndarray:
         """A hash of each set as a whole."""
         sums = np.cumulative_sum(mix(self.values), include_initial=True)
