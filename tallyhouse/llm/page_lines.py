@@ -82,7 +82,9 @@ class _Reader:
         element = Area(tag.name, len(self.lines), path=parent.path, article=parent.article)
         element.is_furniture = _is_furniture(tag.name, attributes)
         if tag.name in _AREAS:
-            element.path = hash((parent.path, tag.name, attributes.get("class")))
+            # The cells of a table look alike whatever they hold, so each counts as its own kind.
+            kind = element.first if tag.name == "td" else attributes.get("class")
+            element.path = hash((parent.path, tag.name, kind))
         if tag.name == "article":
             element.article = parent.article or element
         self.open_elements.append(element)
