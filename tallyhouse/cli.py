@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import JOBS
 from tallyhouse.operators.batch import Batch
+from tallyhouse.plans.control import BatchControl
 from tallyhouse.plans.integrity import integrity_report
 from tallyhouse.plans.model import ALL_TABLES
+from tallyhouse.plans.replay import replay
 from tallyhouse.plans.run import BatchRunner, Rules
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import build_session, side_by_side
@@ -43,6 +45,11 @@ def _run(options: Namespace) -> None:
     _runner(options).catch_up(_source(options), _batch(options))
 
 
+def _replay(options: Namespace) -> None:
+    """Run one batch per day until the source is caught up, going on from the last that closed."""
+    _deliver(replay(_source(options), _batch(options), options.root, _rules(options)), options)
+
+
 def _open(options: Namespace) -> None:
     """Log the start of a batch."""
     _runner(options).open(_batch(options))
@@ -125,18 +132,21 @@ def _session(options: Namespace) -> SparkSession:
 
 
 def _runner(options: Namespace) -> BatchRunner:
-    rules = Rules(
+    return BatchRunner(_session(options), options.root, _rules(options))
+
+
+def _rules(options: Namespace) -> Rules:
+    return Rules(
         empty_text=EmptyText(options.empty_text),
         null_is_value=options.null_is_value,
         recount_days=options.recount_days,
         keep_rejects=options.keep_rejects,
     )
-    return BatchRunner(_session(options), options.root, rules)
 
 
 def _source(options: Namespace) -> Source:
     if options.source:
-        return SourceFolder(_session(options), options.source)
+        return SourceFolder(_session(options), options.source, end=options.before)
     if not options.jdbc_url:
         raise UsageError("give --source or --jdbc-url")
     return SourceDatabase(
@@ -146,6 +156,7 @@ def _source(options: Namespace) -> Source:
         table_pattern=options.table_pattern,
         control_table=options.control_table,
         connections=options.connections,
+        end=options.before,
     )
 
 
@@ -160,6 +171,10 @@ def _batch(options: Namespace) -> Batch:
         raise UsageError("--batch-no and --batch-date go together")
     if options.batch_date:
         return Batch(options.batch_no, options.batch_date)
+    if options.control:
+        return Batch.scheduled(_session(options).read.parquet(options.control))
+    if (control := BatchControl(_session(options), options.root)).table.exists:
+        return control.due()
     if not (options.source or options.jdbc_url):
         raise UsageError("give --batch-no and --batch-date, or a source with a control table")
     return Batch.scheduled(_source(options).batch_control())
@@ -192,6 +207,7 @@ def _parser() -> ArgumentParser:
     save.add_argument("--save", metavar="PATH", help="write the whole result here as Parquet")
     batch, sources = _batch_options(), _table_options([table.name for table in SOURCE_TABLES])
     add("run", _run, root, batch)
+    add("replay", _replay, root, batch, save)
     add("open", _open, root, batch)
     add("extract", _extract, root, batch, sources)
     add("stage", _stage, root, batch, sources)
@@ -235,11 +251,14 @@ def _batch_options() -> ArgumentParser:
     add("--table-pattern", default="{}", help="how the database names a table, e.g. 'sales.{}'")
     add("--control-table", default="batch_control", help="the database's table of batches")
     add("--connections", type=int, default=8, help="connections per table")
-    add = parser.add_argument_group("batch, by default that of the control table").add_argument
+    add("--before", type=date.fromisoformat, metavar="YYYY-MM-DD", help="take no later stamps")
+    about = "by default that of the root's control table, or else of the source's"
+    add = parser.add_argument_group("batch", about).add_argument
+    add("--control", metavar="PATH", help="a control table kept elsewhere, as Parquet")
     add("--batch-no", type=int)
     add("--batch-date", type=date.fromisoformat, metavar="YYYY-MM-DD")
     add = parser.add_argument_group("rules").add_argument
-    add("--empty-text", choices=list(EmptyText), default="exact", help="how empty text is staged")
+    add("--empty-text", choices=list(EmptyText), default="null", help="how empty text is staged")
     add("--null-is-value", action="store_true", help="record changes from and to null in histories")
     add("--recount-days", type=int, metavar="N", help="recount the last N days of the summaries")
     add("--keep-rejects", action="store_true", help="keep the rows skipped for want of a parent")

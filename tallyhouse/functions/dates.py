@@ -1,5 +1,6 @@
 """Calendar expressions. Timestamps carry no zone, so no result depends on the session's zone."""
 
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -13,6 +14,10 @@ def date_sql(day: date) -> str:
     return f"DATE '{day.isoformat()}'"
 
 
+def is_among(column: str, days: Collection[date]) -> str:
+    return f"{column} IN ({', '.join(map(date_sql, days))})" if days else "false"
+
+
 def instant_sql(moment: date | datetime) -> str:
     """A timestamp literal without zone. A date stands for its midnight."""
     return f"TIMESTAMP_NTZ '{moment.isoformat()}'"

@@ -19,10 +19,11 @@ from tallyhouse.plans import (
     keys,
     loads,
     rejects,
+    replay,
     run,
     summaries,
 )
-from tallyhouse.reports import customers, estimates, finance, products, staff
+from tallyhouse.reports import backlog, customers, estimates, finance, products, staff
 from tallyhouse.streaming import orders as order_streams
 from tallyhouse.streaming import payments as payment_streams
 from tallyhouse.streaming import products as product_streams
@@ -33,6 +34,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for job in (
         run.batch_run_end_to_end,
         run.batch_restart_after_stop,
+        replay.warehouse_daily_replay,
+        replay.warehouse_reload_from_landing,
         ingest.extract_all_to_landing,
         ingest.stage_all_from_landing,
         loads.warehouse_load_all,
@@ -87,6 +90,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         finance.new_customer_first_payment,
         staff.territory_sales_rollup,
         staff.order_fulfilment_by_office,
+        backlog.daily_order_backlog,
         products.top_products_by_line,
         customers.customer_cohort_retention,
         products.product_stock_cover,

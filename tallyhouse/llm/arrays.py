@@ -5,12 +5,20 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are some twenty times as large as the text that they describe.
 PORTION_BYTES = 1 << 19
 
+_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session says how."""
+    if spark.conf.get(_BATCH_SIZE, None) is None:
+        spark.conf.set(_BATCH_SIZE, str(8 * PORTION_BYTES))
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the finalizer of SplitMix64."""
@@ -48,6 +56,7 @@ def in_portions(step: Callable[..., pa.Array], returns: str, *columns: Column |
         texts = [c for c in batch if c.type in (pa.string(), pa.large_string())]
         return pa.concat_arrays([step(*(c[rows] for c in batch)) for rows in portions(*texts)])
 
+    limit_batches(SparkSession.active())
     # Without the mark, the planner would run the step once more for each filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(*columns)
 

@@ -6,8 +6,8 @@ of their first few, their prefix. Lines meet on those words, and pairs that pass
 positional and bitmap filters are verified on all their words.
 
 A line needs just one earlier match to go, so groups of copies never turn into all their pairs.
-Equal sets are merged first. Near copies are then tried against the first of their kind, and those
-that match it stop looking, though the others can still find them.
+Equal sets are merged first. Near copies are then tried against the closest of the first few of their
+kind, and those that match stop looking, though the others can still find them.
 """
 
 from fractions import Fraction
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import in_portions, lists_of, mix, spread, struct_of
 from tallyhouse.llm.rarity import by_rarity, occurs_once, rarity_table
-from tallyhouse.llm.similarity import Sets, as_ratio, confirmed, may_match_sql
+from tallyhouse.llm.similarity import Sets, as_ratio, confirmed, flipped_sql, may_match_sql
 from tallyhouse.llm.tables import (
     Store,
     broadcast_if_small,
@@ -38,6 +38,10 @@ from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.union import union_all
 
 _BITMAP_LONGS = 2
+# Where more lines than a crowd share an anchor, the first ones are tried before the join. Neither
+# number changes the result.
+_CROWD = 8
+_LEADERS = 48
 _SKETCHES = """array<struct<
     line_no: bigint, size: bigint, digest: bigint, bitmap: array<bigint>,
     skipped: bigint, prefix: array<bigint>, anchors: array<bigint>>>"""
@@ -60,10 +64,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, passes: int = 3) -> Dat
     ratio, texts = as_ratio(threshold), keyed_texts(docs)
     with scratch_tables(docs.sparkSession) as store:
         lines = store(_distinct_lines(texts, ratio))
-        settled = _matched(store(_pairs_with_leaders(lines, ratio)), texts, ratio, store)
-        marks = broadcast_if_small(settled.withColumn("is_settled", F.lit(True)))
-        marked = lines.join(marks, "place", "left")
-        pairs = union_all(store(_prefix_pairs(marked, ratio, i, passes)) for i in range(passes))
+        settled = _matched(store(_pairs_with_leaders(lines, ratio, store)), texts, ratio, store)
+        pairs = _remaining_pairs(lines, settled, ratio, passes, store)
         removed = broadcast_if_small(settled.union(_matched(pairs, texts, ratio, store)))
         kept = lines.join(removed, "place", "left_anti").select("place.*").groupBy("key")
         kept = stored(kept.agg(F.collect_list("line_no").cast("array<int>").alias("lines")))
@@ -115,29 +117,56 @@ def _sketch(rarity: Broadcast, threshold: Fraction, texts: pa.Array) -> pa.Array
     return lists_of(per_text, sketches)
 
 
-def _pairs_with_leaders(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each line with the first line that shares an anchor with it, if the two may match."""
-    members = lines.selectExpr("explode(anchors) AS anchor", "struct(place, size, bitmap) AS b")
-    crowded = members.groupBy("anchor").count().where("count > 8").select("anchor")
-    members = lookup(members, crowded, "anchor")
-    leaders = members.groupBy("anchor").agg(F.min("b").alias("a"))
-    pairs = lookup(members, leaders, "anchor").where(may_match_sql(threshold, _BITMAP_LONGS))
-    pairs = pairs.selectExpr("a.place AS earlier", "b.place AS later")
+def _pairs_with_leaders(lines: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
+    """Each line with the two closest of the first lines that share an anchor and may match it."""
+    # Within array functions, comparing places is slow. A tag finds a line among the leaders.
+    member = "struct(place, size, bitmap, xxhash64(place) AS tag) AS b"
+    members = lines.selectExpr("explode(anchors) AS anchor", member)
+    crowded = members.groupBy("anchor").count().where(f"count > {_CROWD}").select("anchor")
+    members = store(members.join(broadcast_if_small(store(crowded)), "anchor", "left_semi"))
+    leaders = first_of_each(members, ["anchor"], "b.place", _LEADERS).groupBy("anchor")
+    leaders = leaders.agg(F.sort_array(F.collect_list("b")).alias("leaders"))
+    earlier = "slice(leaders, 1, pmod(array_position(leaders.tag, b.tag) - 1, size(leaders) + 1))"
+    distance = f"({flipped_sql(_BITMAP_LONGS)}) * {_LEADERS} + i"
+    likely = f"(a, i) -> if({may_match_sql(threshold, _BITMAP_LONGS)}, {distance}, NULL)"
+    closest = f"slice(sort_array(array_compact(transform({earlier}, {likely}))), 1, 2)"
+    places = f"explode(transform({closest}, distance -> leaders[distance % {_LEADERS}].place))"
+    pairs = lookup(members, leaders, "anchor").selectExpr(f"{places} AS earlier", "b.place AS later")
     return pairs.where("earlier < later").distinct()
 
 
-def _prefix_pairs(lines: DataFrame, threshold: Fraction, turn: int, passes: int) -> DataFrame:
-    """The candidates that meet on a word of this pass, unless their later line is settled.
+def _remaining_pairs(
+    lines: DataFrame, settled: DataFrame, threshold: Fraction, passes: int, store: Store
+) -> DataFrame:
+    """Every candidate whose later line isn't settled. Two settled lines don't even meet."""
+    marks = broadcast_if_small(settled.withColumn("is_settled", F.lit(True)))
+    entries = _prefix_entries(lines.join(marks, "place", "left"))
+    unsettled = entries.where("is_settled IS NULL")
+    pairs = []
+    for turn in range(passes):
+        is_due = f"pmod(word, {passes}) = {turn}"
+        pairs.append(store(_prefix_pairs(unsettled.where(is_due), entries.where(is_due), threshold)))
+    resting = _prefix_entries(store(lines.join(marks, "place")))
+    words = broadcast_if_small(resting.select("word").distinct())
+    pairs.append(store(_prefix_pairs(resting, lookup(unsettled, words, "word"), threshold)))
+    return union_all(pairs)
+
+
+def _prefix_entries(lines: DataFrame) -> DataFrame:
+    """A row for each `word` of a prefix, with the number of words from it `onward`."""
+    columns = ["place", "size", "bitmap", "is_settled"]
+    entries = lines.selectExpr(*columns, "skipped", "posexplode(prefix) AS (step, word)")
+    return entries.selectExpr("word", *columns, "size - skipped - step AS onward")
+
+
+def _prefix_pairs(larger: DataFrame, smaller: DataFrame, threshold: Fraction) -> DataFrame:
+    """The lines that meet on a word and pass the filters.
 
     The smaller set `b` of a match must share more of itself, and so joins with a shorter prefix.
     Adaptive execution splits the lines of a frequent word over tasks.
     """
     part, whole = threshold.as_integer_ratio()
-    columns = ["place", "size", "bitmap", "is_settled"]
-    entries = lines.selectExpr(*columns, "skipped", "posexplode(prefix) AS (step, word)")
-    entries = entries.where(f"pmod(word, {passes}) = {turn}")
-    entries = entries.selectExpr("word", *columns, "size - skipped - step AS onward")
-    indexed = entries.where(f"{whole + part} * onward >= {2 * part} * size")
+    smaller = smaller.where(f"{whole + part} * onward >= {2 * part} * size")
     conditions = [
         "a.word = b.word AND b.size <= a.size",
         # If this is the first word that they share, only those from here on can be shared.
@@ -146,7 +175,7 @@ def _prefix_pairs(lines: DataFrame, threshold: Fraction, turn: int, passes: int)
         "(b.size < a.size OR b.place < a.place)",
         "if(b.place < a.place, a.is_settled, b.is_settled) IS NULL",
     ]
-    pairs = entries.alias("a").join(indexed.alias("b"), F.expr(" AND ".join(conditions)))
+    pairs = larger.alias("a").join(smaller.alias("b"), F.expr(" AND ".join(conditions)))
     ends = ["least(a.place, b.place) AS earlier", "greatest(a.place, b.place) AS later"]
     return pairs.selectExpr(*ends).distinct()
 

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.arrays import lists_of, portions
+from tallyhouse.llm.arrays import limit_batches, lists_of, portions
 from tallyhouse.llm.words import Words
 
 _BLOCKS = 512
@@ -21,6 +21,7 @@ _LEVELS_PER_DOUBLING = 4
 
 def rarity_table(texts: DataFrame) -> np.ndarray:
     """One byte per bucket, the logarithm of its number of words in all of `texts`."""
+    limit_batches(texts.sparkSession)
     counts = texts.select("text").mapInArrow(
         _count, "block bigint, buckets array<smallint>, counts array<bigint>"
     )

@@ -60,13 +60,17 @@ def shingle_sets(words: Words, width: int) -> Sets:
     return Sets(texts, words.phrase_hashes(first, stop), len(words.counts))
 
 
+def flipped_sql(longs: int) -> str:
+    """The number of bits in which the `bitmap` of `a` differs from that of `b`."""
+    return " + ".join(f"bit_count(a.bitmap[{i}] ^ b.bitmap[{i}])" for i in range(longs))
+
+
 def may_match_sql(threshold: Fraction, longs: int) -> str:
     """The length and bitmap filters on the `size` and `bitmap` of `a` and `b`. No match fails."""
     part, whole = threshold.as_integer_ratio()
-    flipped = " + ".join(f"bit_count(a.bitmap[{i}] ^ b.bitmap[{i}])" for i in range(longs))
     return (
         f"{whole}L * least(a.size, b.size) >= {part}L * greatest(a.size, b.size) "
-        f"AND {whole + part}L * ({flipped}) <= {whole - part}L * (a.size + b.size)"
+        f"AND {whole + part}L * ({flipped_sql(longs)}) <= {whole - part}L * (a.size + b.size)"
     )
 
 

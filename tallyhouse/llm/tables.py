@@ -46,10 +46,10 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def first_of_each(rows: DataFrame, group: list[str], order: str) -> DataFrame:
-    """One row per group. Each task sends only its own first, so a group may be of any size."""
+def first_of_each(rows: DataFrame, group: list[str], order: str, count: int = 1) -> DataFrame:
+    """The first rows of each group. A task sends only its own first, so groups may be any size."""
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(order))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    return rows.withColumn("_rank", rank).where(f"_rank <= {count}").drop("_rank")
 
 
 def free_name() -> str:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import bounds_of, portions
+from tallyhouse.llm.arrays import bounds_of, limit_batches, portions
 from tallyhouse.llm.words import hash_spans
 
 # How ids are handed on in binary columns: as little-endian unsigned 32-bit integers.
@@ -55,6 +55,7 @@ class Encoder:
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int):
+        limit_batches(spark)
         self._shared = spark.sparkContext.broadcast({"file": Path(path).read_text("utf-8")})
         self._end_id = end_id
 

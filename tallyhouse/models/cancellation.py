@@ -15,8 +15,6 @@ from tallyhouse.sources.schemas import ORDERS, STAMP
 _PRIOR_CANCELLATIONS = 2
 # Roughly the mean time from an order's entry to its cancellation.
 _DAYS_TO_CANCEL = 14
-# Longer lead times are typing errors, and would bend the fit.
-_LONGEST_LEAD_DAYS = 180
 
 _FACTS = (
     "ordernumber",
@@ -44,7 +42,8 @@ def order_cancellation_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     rate = past.selectExpr("coalesce(avg(int(cancelled)), 0)").first()[0]
     observed, expected = F.zeroifnull("cancellations"), F.zeroifnull("orders") * rate
     features = [
-        F.expr(f"greatest(least(lead_days, {_LONGEST_LEAD_DAYS}), -{_LONGEST_LEAD_DAYS})"),
+        # On this scale a mistyped date can't bend the fit.
+        F.expr("signum(lead_days) * log1p(abs(lead_days))"),
         F.log((observed + _PRIOR_CANCELLATIONS) / (expected + _PRIOR_CANCELLATIONS)),
         F.col("youth"),
     ]

@@ -1,9 +1,9 @@
 """Next month's demand per product.
 
 A forecast is the product's exponentially smoothed share of all demand, times the expected total.
-The total is last month's, moved as it moved between the same two months a year before. How fast to
-smooth, and how far to shade towards the median that absolute error rewards, is chosen by trying
-each setting on the last few months.
+The total is last month's, either as it is or moved as it moved between the same two months a year
+before. Which of these, how fast to smooth, and how far to shade towards the median that absolute
+error rewards, is chosen by trying each setting on the last few months.
 """
 
 from itertools import product
@@ -21,7 +21,6 @@ from tallyhouse.sources.schemas import ORDERDETAILS, ORDERS
 _MEMORIES = (0.3, 0.6, 0.8, 0.95)
 _SHADES = (0.8, 0.9, 1.0)
 _TRIAL_MONTHS = (1, 2, 3)
-_GREATEST_SEASONAL_STEP = 2.0
 
 
 def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,8 +52,9 @@ def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _candidates() -> list[str]:
     """Forecasts in SQL over an outlook. The first repeats last month, and wins unless beaten."""
-    smoothed = product(range(len(_MEMORIES)), _SHADES)
-    return ["greatest(previous_quantity, 0d)", *(f"level_{n} * {shade}" for n, shade in smoothed)]
+    settings = product(("1", "seasonal_step"), range(len(_MEMORIES)), _SHADES)
+    smoothed = (f"{step} * level_{n} * {shade}" for step, n, shade in settings)
+    return ["greatest(previous_quantity, 0d)", *smoothed]
 
 
 def _outlook(months: DataFrame, totals: dict[int, int], targets: tuple[int, ...]) -> DataFrame:
@@ -65,12 +65,13 @@ def _outlook(months: DataFrame, totals: dict[int, int], targets: tuple[int, ...]
         .withColumn("lag", F.expr("age - target - 1"))
         .withColumn("share", F.expr("if(lag < 0, 0, greatest(quantity, 0))") / _by(totals, "age"))
     )
-    expected_total = _by({target: _expected_total(totals, target) for target in targets}, "target")
+    last_total = _by({target: totals.get(target + 1, 0) for target in targets}, "target")
+    step = _by({target: _seasonal_step(totals, target) for target in targets}, "target")
 
     def level(memory: float) -> Column:
         weighted = f"coalesce(sum(share * pow({memory}, lag)), 0)"
         weights = f"(1 - pow({memory}, max(lag) + 1)) / (1 - {memory})"
-        return F.expr(f"try_divide({weighted}, {weights})") * expected_total
+        return F.expr(f"try_divide({weighted}, {weights})") * last_total
 
     outlook = rows.groupBy("productcode", "target").agg(
         F.expr("max(lag) >= 0 AS has_past"),
@@ -78,14 +79,12 @@ def _outlook(months: DataFrame, totals: dict[int, int], targets: tuple[int, ...]
         F.expr("sum(if(lag < 0, quantity, 0)) AS actual_quantity"),
         *(level(memory).alias(f"level_{n}") for n, memory in enumerate(_MEMORIES)),
     )
-    return outlook.where("has_past")
+    return outlook.where("has_past").withColumn("seasonal_step", step)
 
 
-def _expected_total(totals: dict[int, int], target: int) -> float:
+def _seasonal_step(totals: dict[int, int], target: int) -> float:
     year_ago, month_before = totals.get(target + 12), totals.get(target + 13)
-    step = year_ago / month_before if year_ago and month_before else 1.0
-    is_seasonal = 1 / _GREATEST_SEASONAL_STEP <= step <= _GREATEST_SEASONAL_STEP
-    return totals.get(target + 1, 0) * (step if is_seasonal else 1.0)
+    return year_ago / month_before if year_ago and month_before else 1.0
 
 
 def _by(values: dict[int, float], column: str) -> Column:

@@ -13,18 +13,16 @@ from tallyhouse.session import materialize
 def fit_probability(examples: DataFrame, features: Sequence[Column], label: str) -> Column:
     """The estimated probability of the boolean `label`, as an expression over `features`.
 
-    Features must be on scales where a tenth is a small step. Examples that agree to the tenth are
-    merged into one weighted example, so the many passes of the fit don't each read all of them.
     Where the examples don't show both outcomes, the estimate is their smoothed base rate.
     """
-    cell = F.array(*(F.rint(feature * 10) / 10 for feature in features))
-    cells = materialize(examples.groupBy(cell.alias("cell"), label).count())
-    outcomes = dict(cells.groupBy(label).sum("count").collect())
+    values = F.array(*features).cast("array<double>").alias("values")
+    examples = materialize(examples.select(values, label))
+    outcomes = dict(examples.groupBy(label).count().collect())
     if len(outcomes) < 2:
         return F.lit((outcomes.get(True, 0) + 0.5) / (sum(outcomes.values()) + 1))
-    training = cells.select(
-        array_to_vector("cell").alias("features"), F.col(label).cast("int").alias("label"), "count"
+    training = examples.select(
+        array_to_vector("values").alias("features"), F.col(label).cast("int").alias("label")
     )
-    model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4, maxIter=50).fit(training)
+    model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(training)
     terms = (float(w) * feature for w, feature in zip(model.coefficients, features, strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -36,6 +36,10 @@ class Batch:
             raise ValueError("the control table names no batch to run")
         return cls(row.etl_batch_no, row.etl_batch_date)
 
+    def on(self, day: date) -> Self:
+        """The batch of another day, where numbers keep step with days."""
+        return type(self)(self.number + (day - self.day).days, day)
+
     def time(self) -> Column:
         return instant(self.run_time)
 

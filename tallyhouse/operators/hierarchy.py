@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.union import union_all
 from tallyhouse.session import materialize
 
 
@@ -45,3 +47,35 @@ def _doubled(paths: DataFrame) -> DataFrame:
     )
     # Rebalancing keeps the number of partitions from doubling with every union.
     return paths.where("ending IS NOT NULL").union(extended).hint("rebalance", "node")
+
+
+def team_totals(nodes: DataFrame) -> DataFrame:
+    """Sum the whole numbers of each `node` with those of all nodes whose `parent` links lead to it.
+
+    `nodes` has one row per node, and every further column is summed. The members of a ring share
+    one team. A pass hands each node's total so far to the node `ahead` of it, and then doubles that
+    distance, so it has one row per node and their number is the logarithm of the depth.
+    """
+    measures = [column for column in nodes.columns if column not in ("node", "parent")]
+    # Totals go round and round a ring before they are discarded, which takes a wide type.
+    sums = [F.expr(f"sum(cast({name} AS decimal(38))) AS {name}") for name in measures]
+    totals, targets = nodes.withColumnRenamed("parent", "ahead"), None
+    # Once a pass leaves as many nodes pointed at as there were, all of these lie on rings.
+    while (left := totals.agg(F.count_distinct("ahead")).first()[0]) not in (0, targets):
+        onward = totals.selectExpr("node AS ahead", "ahead AS further")
+        staying = lookup(totals, onward, "ahead", "left").withColumn("is_node", F.lit(True))
+        handed = totals.selectExpr("ahead AS node", *measures)
+        merged = union_all([staying, handed]).groupBy("node")
+        merged = merged.agg(F.max("further").alias("ahead"), F.max("is_node").alias("known"), *sums)
+        totals, targets = materialize(merged.where("known").drop("known")), left
+    if left:
+        on_ring = totals.selectExpr("ahead AS node").distinct()
+        members = nodes.join(on_ring, "node", "left_semi")
+        rings = members.join(component_roots(members, "node", "parent"), "node", "left")
+        rings = rings.withColumn("ring", F.coalesce("root", "node"))
+        totals = totals.join(on_ring, "node", "left_anti")
+        branches = totals.join(nodes.select("node", "parent"), "node")
+        branches = lookup(branches, rings.selectExpr("node AS parent", "ring"), "parent")
+        shared = union_all([rings, branches]).groupBy("ring").agg(*sums)
+        totals = union_all([totals, lookup(rings.select("node", "ring"), shared, "ring")])
+    return totals.selectExpr("node", *(f"bigint({name}) AS {name}" for name in measures))

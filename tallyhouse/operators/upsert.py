@@ -21,13 +21,11 @@ def overwrite(
     at: Column,
     *,
     keep: Collection[str] = (),
-    insert: bool = False,
 ) -> DataFrame:
     """All stored rows, those with an incoming key overwritten and marked as updated `at`.
 
     `incoming` has one row per key. Nulls overwrite too, and a row counts as updated even if nothing
-    in it changes. Columns that are in `keep`, or not in `incoming`, stay as they are. With
-    `insert`, incoming rows of unknown keys are added in the same pass.
+    in it changes. Columns that are in `keep`, or not in `incoming`, stay as they are.
     """
     offered = set(incoming.columns)
 
@@ -35,16 +33,13 @@ def overwrite(
         if column in key:
             return column
         if column == UPDATED_AT:
-            return f"if(old._present AND new._at IS NOT NULL, new._at, old.{column}) AS {column}"
-        if column not in offered:
+            return f"coalesce(new._at, old.{column}) AS {column}"
+        if column in keep or column not in offered:
             return f"old.{column}"
-        stays = "old._present" if column in keep else "new._at IS NULL"
-        return f"if({stays}, old.{column}, new.{column}) AS {column}"
+        return f"if(new._at IS NULL, old.{column}, new.{column}) AS {column}"
 
-    old = stored.withColumn("_present", F.lit(True)).alias("old")
     new = incoming.withColumn("_at", at).alias("new")
-    joined = old.join(new, list(key), "full" if insert else "left")
-    return joined.selectExpr(*map(merged, stored.columns))
+    return stored.alias("old").join(new, list(key), "left").selectExpr(*map(merged, stored.columns))
 
 
 def unknown(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -64,7 +64,7 @@ def bad_records(records: DataFrame, table: SourceTable) -> DataFrame:
     return parse_records(records, table).where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
 
 
-def stage_archive(records: DataFrame, table: SourceTable, root: str) -> DataFrame:
+def stage_archive(records: DataFrame, table: SourceTable, root: str) -> Table:
     """Stage a table's archived files by batch date. A file with any bad record loads nothing.
 
     Such files are named in the table `rejected_files/TABLE`, each with its first fault.
@@ -80,7 +80,7 @@ def stage_archive(records: DataFrame, table: SourceTable, root: str) -> DataFram
     rows = parse_records(accepted, table).select("record_id", "batch_date", "fields.*")
     stage = Table(records.sparkSession, f"{root}/archive_stage/{table.name}")
     stage.replace(rows, into=F.col("batch_date"))
-    return stage.read()
+    return stage
 
 
 def stage_landed_orders(
@@ -88,7 +88,7 @@ def stage_landed_orders(
 ) -> DataFrame:
     """Stage the archived order files, whose dates come in several spellings."""
     records = SourceFolder(spark, source_dir).landing_records()
-    return stage_archive(records, ORDERS, output_folder(spark, out_dir))
+    return stage_archive(records, ORDERS, output_folder(spark, out_dir)).read()
 
 
 def stage_landed_customers(
@@ -96,7 +96,7 @@ def stage_landed_customers(
 ) -> DataFrame:
     """Stage the archived customer files, whose text holds quotes, commas and line breaks."""
     records = SourceFolder(spark, source_dir).landing_records()
-    return stage_archive(records, CUSTOMERS, output_folder(spark, out_dir))
+    return stage_archive(records, CUSTOMERS, output_folder(spark, out_dir)).read()
 
 
 def landing_validation(

@@ -30,6 +30,20 @@ def first_loads(source: Source, batch: Batch) -> list[tuple[Source, Batch]]:
     return [(source.before(batch.day), initial), (source.since(batch.day), batch)]
 
 
+class BatchControl:
+    """The batch that is due, kept with the warehouse and not with its sources."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = Table(spark, f"{root}/batch_control")
+
+    def due(self) -> Batch:
+        return Batch.scheduled(self.table.read())
+
+    def schedule(self, batch: Batch) -> None:
+        one_row = self.table.spark.range(1, numPartitions=1)
+        self.table.replace(one_row.withColumns(batch.audit_columns()).drop("id"), batch.number)
+
+
 class BatchLog:
     """One row per start of a batch. A row that stays open marks a run that didn't finish."""
 

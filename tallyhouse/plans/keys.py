@@ -1,4 +1,4 @@
-"""Surrogate ids on their own, for jobs that need a table's ids but not its attributes."""
+"""Where the surrogate ids under a root come from, and a numbering without gaps."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,36 +11,72 @@ from tallyhouse.session import materialize, output_folder
 from tallyhouse.sources.source import Source
 from tallyhouse.sources.table import Table
 
+# Reserved ids draw on the upper half of the spans, which no dimension's own loads reach.
+_FIRST_RESERVED_SPAN = 1 << 20
 
-class KeyMap:
-    """Natural keys with their ids, and the `load_no`, counted from 1, that gave each its id."""
+
+class Ids:
+    """The ids of a keyed table under a root. A key has only one, whichever job meets it first.
+
+    A job that counts straight from the source may meet a key before the table has it. It then
+    reserves an id in `reserved_ids/TABLE`, which the table takes over on inserting the key.
+    """
 
     def __init__(self, spark: SparkSession, root: str, target: model.Target):
         self._target = target
-        self._key = target.source.key
-        self._table = Table(spark, f"{root}/keys/{target.name}")
+        self._table = Table(spark, f"{root}/warehouse/{target.name}")
+        self._reserved = Table(spark, f"{root}/reserved_ids/{target.name}")
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        """Each source key with its id."""
+        key, name = self._target.source.key, self._target.id_column
+        if not self._table.exists:
+            return self._reserved.read()
+        stored = self._table.read().select(*self._target.key, name).toDF(*key, name)
+        return stored.union(self._reserved.read()).distinct() if self._reserved.exists else stored
 
-    def extend(self, source: Source) -> None:
+    def reserve(self, source: Source) -> None:
         """Give ids to those keys of `source` that have none."""
+        key, name = self._target.source.key, self._target.id_column
         keys = source.keys(self._target.source)
-        if self._table.exists:
-            keys = unknown(keys, self.read(), self._key)
-        load_no = F.lit(self._table.version + 1).alias("load_no")
-        self._table.append(self._numbered(keys).select(*self._key, self._target.id_column, load_no))
+        if self._table.exists or self._reserved.exists:
+            keys = unknown(keys, self.read().select(*key), key)
+        span = _FIRST_RESERVED_SPAN + self._reserved.version
+        self._reserved.append(with_new_ids(keys, key, name, span).select(*key, name))
+
+    def given_to(self, rows: DataFrame) -> DataFrame:
+        """The rows that the table is about to insert, with their reserved ids or else new ones."""
+        key, name = self._target.key, self._target.id_column
+        rows = with_new_ids(rows, key, name, self._table.version)
+        if not self._reserved.exists:
+            return rows
+        paired = rows.join(self._reserved.read().toDF(*key, "_reserved"), key, "left")
+        return paired.withColumn(name, F.coalesce("_reserved", name)).select(*rows.columns)
 
-    def _numbered(self, keys: DataFrame) -> DataFrame:
-        return with_new_ids(keys, self._key, self._target.id_column, self._table.version)
 
+class GapFreeKeyMap:
+    """Natural keys with ids from 1 without gaps, and the `load_no` that gave each its id.
 
-class GapFreeKeyMap(KeyMap):
-    """A key map whose ids run from 1 without gaps, within a load in ascending order of keys."""
+    Within a load, ids follow the ascending order of keys.
+    """
 
-    def _numbered(self, keys: DataFrame) -> DataFrame:
-        keys, after = materialize(keys), self.read().count() if self._table.exists else 0
-        return number_rows(keys, Ranges.over(keys, self._key), self._target.id_column, after)
+    def __init__(self, spark: SparkSession, root: str, target: model.Target):
+        self._target = target
+        self._table = Table(spark, f"{root}/keys/{target.name}")
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def extend(self, source: Source) -> None:
+        """Give ids to those keys of `source` that have none."""
+        key, name = self._target.source.key, self._target.id_column
+        keys, after = source.keys(self._target.source), 0
+        if self._table.exists:
+            keys, after = unknown(keys, self.read(), key), self.read().count()
+        keys = materialize(keys)
+        numbered = number_rows(keys, Ranges.over(keys, key), name, after)
+        load_no = F.lit(self._table.version + 1).alias("load_no")
+        self._table.append(numbered.select(*key, name, load_no))
 
 
 def surrogate_key_assignment(

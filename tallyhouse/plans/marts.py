@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import date_sql
+from tallyhouse.functions.dates import EPOCH, date_sql, month_of
 from tallyhouse.functions.money import line_cents, to_cents
 from tallyhouse.operators.batch import Batch
 from tallyhouse.operators.rollup import (
@@ -25,7 +25,7 @@ from tallyhouse.operators.rollup import (
 from tallyhouse.operators.union import union_all
 from tallyhouse.plans import model
 from tallyhouse.plans.sales import Sales
-from tallyhouse.sources.layout import DatedTable
+from tallyhouse.sources.layout import MonthlyTable
 
 CUSTOMER_MEASURES = (
     Sum("order_count", "order", "orders"),
@@ -153,13 +153,19 @@ class Mart:
     days and months from that date on are replaced instead, so that each counts exactly once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, subject: Subject):
+    def __init__(self, spark: SparkSession, root: str, subject: Subject):
         self.subject = subject
         self.id_column = subject.dimension.id_column
         self.daily_name = f"daily_{subject.name}_summary"
         self.monthly_name = f"monthly_{subject.name}_summary"
-        self.daily = DatedTable(spark, f"{folder}/{self.daily_name}", DAY)
-        self.monthly = DatedTable(spark, f"{folder}/{self.monthly_name}", MONTH)
+        self.daily = MonthlyTable(spark, f"{root}/warehouse/{self.daily_name}", DAY)
+        self.monthly = MonthlyTable(spark, f"{root}/warehouse/{self.monthly_name}", MONTH)
+
+    @property
+    def last_batch(self) -> Batch:
+        """The last batch that the daily table took, or else the initial one."""
+        day = self.daily.notes.get("batch_date", str(EPOCH))
+        return Batch(self.daily.batch_no or 0, date.fromisoformat(day))
 
     def stamped(self, days: DataFrame, batch: Batch) -> DataFrame:
         """Daily rows as they are stored."""
@@ -167,6 +173,7 @@ class Mart:
         return days.selectExpr(DAY, self.id_column, *self.subject.measure_names).withColumns(audit)
 
     def load_days(self, days: DataFrame, batch: Batch, recount_since: date | None = None) -> None:
+        self.daily.notes["batch_date"] = str(batch.day)
         if recount_since:
             self.daily.replace_since(recount_since, self.stamped(days, batch), batch.number)
         else:
@@ -177,12 +184,34 @@ class Mart:
             recount_since = date.min
         month = (recount_since or batch.day).replace(day=1)
         if recount_since:
-            months = first_months(self._months_since(month), batch)
+            months = first_months(self._months(self.daily.read_since(month), batch), batch)
         else:
             # A month without a stored row has no days but this batch's, so its increment is whole.
-            increments = self._months_since(batch.day)
+            increments = self._months(self.daily.read_since(batch.day), batch)
             months = add_months(self.monthly.read_since(month), increments, self.id_column, batch)
         self.monthly.replace_since(month, months, batch.number)
 
-    def _months_since(self, day: date) -> DataFrame:
-        return summarize_months(self.daily.read_since(day), self.id_column, self.subject.measures)
+    def correct(
+        self, touched: DataFrame, days: Sequence[date], recounted: DataFrame, batch: Batch
+    ) -> None:
+        """Replace the daily rows of the `touched` days and ids, and the months that they are in.
+
+        `days` are all the days of `touched`. Other months are neither read nor written.
+        """
+        key = [DAY, self.id_column]
+        if not self.daily.holds(batch.number):
+            others = self.daily.read_months(days).join(touched, key, "left_anti")
+            rows = self.stamped(recounted.join(touched, key, "left_semi"), batch)
+            self.daily.notes["batch_date"] = str(batch.day)
+            self.daily.replace_months(days, others.unionByName(rows), batch.number)
+        key = [MONTH, self.id_column]
+        touched = touched.select(month_of(DAY).alias(MONTH), self.id_column)
+        others = self.monthly.read_months(days).join(touched, key, "left_anti")
+        rows = self._months(self.daily.read_months(days), batch).join(touched, key, "left_semi")
+        rows = others.unionByName(first_months(rows, batch))
+        self.monthly.replace_months(days, rows, batch.number)
+
+    def _months(self, days: DataFrame, batch: Batch) -> DataFrame:
+        """The daily table may be ahead. What later batches appended is left for their own merges."""
+        days = days.where(f"etl_batch_no <= {batch.number} OR {DAY} < etl_batch_date")
+        return summarize_months(days, self.id_column, self.subject.measures)

@@ -40,7 +40,7 @@ class Target:
 
     `prefixed` source columns are stored as `src_NAME`, as the two timestamps always are. The stored
     columns in `fixed` keep the value that they were inserted with. Tables with `blocked_by` are
-    stored in blocks of that number.
+    stored in blocks of that number, and those with `dated_by` in months of that date.
     """
 
     source: SourceTable
@@ -50,6 +50,7 @@ class Target:
     fixed: tuple[str, ...] = ("src_create_timestamp",)
     self_link: SelfLink | None = None
     blocked_by: str | None = None
+    dated_by: str | None = None
 
     @property
     def name(self) -> str:
@@ -93,6 +94,7 @@ PAYMENTS = Target(
     schemas.PAYMENTS,
     prefixed=("customernumber",),
     links=(Link("customer", "customernumber", CUSTOMERS, "dw_customer_id"),),
+    dated_by="paymentdate",
 )
 ORDERS = Target(
     schemas.ORDERS,

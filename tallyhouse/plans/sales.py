@@ -23,6 +23,8 @@ from tallyhouse.sources.schemas import (
 from tallyhouse.sources.source import Source
 from tallyhouse.sources.table import Table
 
+ORDER_DATES = ("orderdate", "cancelleddate", "shippeddate")
+
 _ORDER_DAYS = (
     "orderdate AS ordered_on",
     "cancelleddate AS cancelled_on",
@@ -56,11 +58,14 @@ class Sales(ABC):
     def signups(self) -> DataFrame:
         """Each `customer`, and when the account was `created`."""
 
+    @property
+    def _skips_history(self) -> bool:
+        return self.since is not None and self.since > EPOCH
+
     def _recent(self, orders: DataFrame) -> DataFrame:
         if self.since is None:
             return orders
-        days = ("orderdate", "cancelleddate", "shippeddate")
-        return orders.where(" OR ".join(f"{day} >= {date_sql(self.since)}" for day in days))
+        return orders.where(" OR ".join(f"{day} >= {date_sql(self.since)}" for day in ORDER_DATES))
 
 
 @dataclass(frozen=True)
@@ -92,10 +97,6 @@ class SourceSales(Sales):
             versions = versions.where(_from_least(recent, "customernumber"))
         return newest(versions, CUSTOMERS.key, ["create_timestamp"]).toDF("customer", "created")
 
-    @property
-    def _skips_history(self) -> bool:
-        return self.since is not None and self.since > EPOCH
-
     def _recent_details(self) -> DataFrame:
         """Few details belong to recent orders, so only those have their versions compared."""
         orders, details = self.source.versions(ORDERS), self.source.versions(ORDERDETAILS)
@@ -120,15 +121,16 @@ class WarehouseSales(Sales):
 
     def lines(self) -> DataFrame:
         orders, details = self._recent(self.table("orders").read()), self.table("orderdetails")
-        lines = details.read(details.blocks_near(orders, "src_ordernumber"))
-        lines = lines.select("dw_order_id", "dw_product_id", *_CHARGED)
+        blocks = details.blocks_near(orders, "src_ordernumber") if self._skips_history else None
+        lines = details.read(blocks).select("dw_order_id", "dw_product_id", *_CHARGED)
         orders = orders.selectExpr("dw_order_id", "dw_customer_id AS customer", *_ORDER_DAYS)
         products = self.table("products").read().select("dw_product_id", "buyprice", "msrp")
         lines = lookup(lookup(lines, orders, "dw_order_id"), products, "dw_product_id")
         return lines.withColumnsRenamed({"dw_order_id": "order_key", "dw_product_id": "product"})
 
     def payments(self) -> DataFrame:
-        payments = self.table("payments").read()
+        table = self.table("payments")
+        payments = table.read_since(self.since) if self.since else table.read()
         return payments.selectExpr("dw_customer_id AS customer", "paymentdate", "amount")
 
     def signups(self) -> DataFrame:

@@ -1,4 +1,5 @@
 -- The control totals of an uninterrupted run, and three more attempts in the log.
+-- uses: src_employees, src_customers, src_orders, src_products
 -- uses: stored_payments, load_customer_history, customer_days, first_loads, scheduled_batch
 WITH days AS (
     SELECT etl_batch_no, summary_date, customernumber, order_amount

@@ -1,5 +1,6 @@
 -- The size of each warehouse table, and how much of it the scheduled batch wrote. It writes
 -- every month with a day from the batch date on, whichever batch appended that day.
+-- uses: src_employees, src_customers, src_orders, src_products
 -- uses: stored_offices, stored_employees, stored_customers, stored_payments, stored_orders
 -- uses: stored_productlines, stored_products, stored_orderdetails, load_customer_history
 -- uses: load_product_history, customer_days, product_days, first_loads, scheduled_batch

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tallyhouse.operators.batch import Batch
 from tallyhouse.operators.rollup import DAY, MONTH
 from tallyhouse.operators.upsert import UPDATED_AT
 from tallyhouse.plans.control import scheduled
-from tallyhouse.plans.keys import KeyMap
+from tallyhouse.plans.keys import Ids
 from tallyhouse.plans.marts import (
     CUSTOMER,
     PRODUCT,
@@ -22,7 +23,8 @@ from tallyhouse.plans.marts import (
     order_totals,
     product_days,
 )
-from tallyhouse.plans.sales import SourceSales
+from tallyhouse.plans.sales import SourceSales, WarehouseSales
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import materialize, output_folder
 from tallyhouse.sources.source import Source, SourceFolder
 from tallyhouse.sources.table import save
@@ -35,55 +37,87 @@ _RESTATED = (
     "shipped_order_amount",
     "payment_amount",
 )
+# A note on a daily table that began with a later batch than the initial one.
+_LACKS_DAYS_BEFORE = "lacks_days_before"
 
 
 class SourceMart(Mart):
-    """A mart under `ROOT/marts` that needs no warehouse: its ids come from a key map."""
+    """The warehouse's own summary tables, filled from the source and so in need of no other."""
 
-    def __init__(self, spark: SparkSession, root: str, subject: Subject):
-        super().__init__(spark, f"{root}/marts", subject)
-        self._key_map = KeyMap(spark, root, subject.dimension)
+    def __init__(self, source: Source, root: str, subject: Subject):
+        super().__init__(source.spark, root, subject)
+        self._source = source
+        self._ids = Ids(source.spark, root, subject.dimension)
         (self._key,) = subject.dimension.source.key
 
-    def count_days(self, source: Source, since: date | None = None) -> DataFrame:
-        """The daily rows of `source`, by surrogate id."""
-        return self.by_id(self.subject.days(SourceSales(source, since=since)), source)
+    @cached_property
+    def ids(self) -> DataFrame:
+        """The id of every key of the source. Those that are new get theirs first."""
+        self._ids.reserve(self._source)
+        return self._ids.read()
 
-    def take_days(self, source: Source, batch: Batch) -> None:
-        if not self.daily.holds(batch.number):
-            self.load_days(self.count_days(source, batch.day), batch)
+    def count_days(self, since: date | None = None, before: date | None = None) -> DataFrame:
+        """The daily rows from `since` on by id, going only by the versions stamped `before`."""
+        source = self._source.before(before) if before else self._source
+        return self.by_id(self.subject.days(SourceSales(source, since=since)))
 
-    def take_days_and_months(self, source: Source, batch: Batch) -> None:
-        self.take_days(source, batch)
-        if not self.monthly.holds(batch.number):
-            self.load_months(batch)
+    def take_days(self, batch: Batch) -> None:
+        if not self.daily.exists:
+            self.daily.notes[_LACKS_DAYS_BEFORE] = str(batch.day)
+        if not self.daily.holds(batch.number):
+            self.load_days(self.count_days(since=batch.day), batch)
+
+    def take_history(self, batch: Batch) -> None:
+        """Give the daily table the days of the initial batch, even if later batches came first."""
+        if not self.daily.exists:
+            self.load_days(self.count_days(EPOCH, batch.day), Batch.initial())
+        elif first_day := self.daily.notes.pop(_LACKS_DAYS_BEFORE, None):
+            days = self.count_days(EPOCH, date.fromisoformat(first_day))
+            self.daily.append_dated(self.stamped(days, Batch.initial()))
+
+    def take_days_and_months(self, batch: Batch) -> None:
+        """Bring both tables through the batch, and the months through all that they missed."""
+        missed = self._unmerged_batches(batch)
+        self.take_history(batch)
+        if not self.monthly.exists:
+            self.load_months(Batch.initial())
+        self.take_days(batch)
+        for due in (*missed, batch):
+            if not self.monthly.holds(due.number):
+                self.load_months(due)
 
     def rebuild(self, days: DataFrame) -> DataFrame:
         """Replace both tables, as of their last batch, and return the months by natural key."""
-        batch = Batch(self.daily.batch_no or 0, EPOCH)
+        batch = self.last_batch
+        self.daily.notes.pop(_LACKS_DAYS_BEFORE, None)
         self.load_days(days, batch, recount_since=date.min)
         self.load_months(batch, recount_since=date.min)
         return self.by_natural_key(self.monthly.read().drop(*batch.audit_columns(), UPDATED_AT))
 
-    def by_id(self, days: DataFrame, source: Source) -> DataFrame:
-        """Daily rows of `source` with their surrogate id, which keys that are new get first."""
-        self._key_map.extend(source)
-        days = days.withColumnRenamed(self.subject.name, self._key)
-        return days.join(self._key_map.read(), self._key)
+    def by_id(self, days: DataFrame) -> DataFrame:
+        return days.withColumnRenamed(self.subject.name, self._key).join(self.ids, self._key)
 
     def by_natural_key(self, rows: DataFrame) -> DataFrame:
         """Stored rows with the natural key in place of the surrogate id."""
         columns = [self._key if column == self.id_column else column for column in rows.columns]
-        return rows.join(self._key_map.read(), self.id_column).selectExpr(*columns)
+        return rows.join(self.ids, self.id_column).selectExpr(*columns)
+
+    def _unmerged_batches(self, before: Batch) -> list[Batch]:
+        merged = self.monthly.batch_no or 0
+        if self.last_batch.number <= merged:
+            return []
+        taken = self.daily.read().select("etl_batch_no", "etl_batch_date").distinct()
+        taken = taken.where(F.col("etl_batch_no").between(merged + 1, before.number - 1))
+        return [Batch(*row) for row in sorted(taken.collect())]
 
 
 def _daily(
     spark: SparkSession, source_dir: str, out_dir: str | None, subject: Subject
 ) -> DataFrame:
     source, batch = scheduled(spark, source_dir)
-    mart = SourceMart(spark, output_folder(spark, out_dir), subject)
-    mart.take_days(source, batch)
-    appended = mart.daily.read().where(f"etl_batch_no = {batch.number}")
+    mart = SourceMart(source, output_folder(spark, out_dir), subject)
+    mart.take_days(batch)
+    appended = mart.daily.read_since(batch.day).where(f"etl_batch_no = {batch.number}")
     return mart.by_natural_key(appended.selectExpr(DAY, mart.id_column, *subject.measure_names))
 
 
@@ -91,12 +125,8 @@ def _monthly(
     spark: SparkSession, source_dir: str, out_dir: str | None, subject: Subject
 ) -> DataFrame:
     source, batch = scheduled(spark, source_dir)
-    mart = SourceMart(spark, output_folder(spark, out_dir), subject)
-    if not mart.daily.exists:
-        mart.take_days(source.before(batch.day), Batch.initial())
-    if not mart.monthly.exists and not mart.daily.holds(batch.number):
-        mart.load_months(Batch.initial())
-    mart.take_days_and_months(source, batch)
+    mart = SourceMart(source, output_folder(spark, out_dir), subject)
+    mart.take_days_and_months(batch)
     months = mart.monthly.read().withColumn("updated", F.isnotnull(UPDATED_AT))
     return mart.by_natural_key(months.drop("etl_batch_date", UPDATED_AT))
 
@@ -140,9 +170,9 @@ def monthly_customer_rebuild(
     The result also has each month's `distinct_products`, which no sum of days can give.
     """
     source = SourceFolder(spark, source_dir)
-    sales, mart = SourceSales(source), SourceMart(spark, output_folder(spark, out_dir), CUSTOMER)
+    sales, mart = SourceSales(source), SourceMart(source, output_folder(spark, out_dir), CUSTOMER)
     totals = materialize(order_totals(sales.lines()))
-    months = mart.rebuild(mart.by_id(customer_days(sales, totals), source))
+    months = mart.rebuild(mart.by_id(customer_days(sales, totals)))
     variety = totals.groupBy(
         month_of("ordered_on").alias(MONTH), F.col("customer").alias("customernumber")
     ).agg(F.count_distinct("product").alias("distinct_products"))
@@ -152,9 +182,18 @@ def monthly_customer_rebuild(
 def monthly_product_rebuild(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replace both product summaries with a recount of all history, which undoes any drift."""
-    mart = SourceMart(spark, output_folder(spark, out_dir), PRODUCT)
-    return mart.rebuild(mart.count_days(SourceFolder(spark, source_dir)))
+    """Replace both product summaries with a recount of all history, which undoes any drift.
+
+    Where the warehouse holds order details, those are what is recounted, as the source may name
+    products that it never loaded.
+    """
+    root = output_folder(spark, out_dir)
+    mart = SourceMart(SourceFolder(spark, source_dir), root, PRODUCT)
+    warehouse = Warehouse(spark, root)
+    if not warehouse.table("orderdetails").exists:
+        return mart.rebuild(mart.count_days())
+    days = product_days(WarehouseSales(warehouse.table))
+    return mart.rebuild(days.withColumnRenamed(PRODUCT.name, mart.id_column))
 
 
 def restatement(
@@ -189,11 +228,12 @@ def daily_summary_restatement(
     """
     source, batch = scheduled(spark, source_dir)
     root = output_folder(spark, out_dir)
-    mart = SourceMart(spark, root, CUSTOMER)
+    mart = SourceMart(source, root, CUSTOMER)
     is_past, key = ~mart.daily.is_since(batch.day), [DAY, mart.id_column]
     if not mart.daily.exists:
-        mart.load_days(mart.count_days(source.before(batch.day)).where(is_past), Batch.initial())
-    recounted = mart.stamped(mart.count_days(source).where(is_past), batch)
+        mart.load_days(mart.count_days(before=batch.day).where(is_past), Batch.initial())
+    mart.take_history(batch)
+    recounted = mart.stamped(mart.count_days().where(is_past), batch)
     changes = restatement(mart.daily.read().where(is_past), recounted, key, _RESTATED)
     changes = save(changes, f"{root}/restatement")
     if earliest := changes.agg(F.min(DAY)).first()[0]:

@@ -2,9 +2,9 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
-from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +12,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.batch import Batch
 from tallyhouse.operators.history import ACTIVE, advance_history, open_history
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.operators.upsert import (
-    UPDATED_AT,
-    overwrite,
-    resolve_self_link,
-    unknown,
-    with_new_ids,
-)
+from tallyhouse.operators.upsert import UPDATED_AT, overwrite, resolve_self_link, unknown
 from tallyhouse.operators.versions import newest
+from tallyhouse.plans.keys import Ids
 from tallyhouse.plans.marts import SUBJECTS, Mart
 from tallyhouse.plans.model import (
     ALL_TABLES,
@@ -32,8 +27,8 @@ from tallyhouse.plans.model import (
     Target,
 )
 from tallyhouse.plans.sales import WarehouseSales
-from tallyhouse.session import side_by_side
-from tallyhouse.sources.layout import BlockedTable, blocks_of
+from tallyhouse.session import in_dependency_order, materialize, scratch_folder
+from tallyhouse.sources.layout import BlockedTable, MonthlyTable
 from tallyhouse.sources.table import BatchOrderError, Table
 
 _log = logging.getLogger(__name__)
@@ -50,11 +45,13 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         folder = f"{root}/warehouse"
-        self._spark = spark
-        self._marts = [Mart(spark, folder, subject) for subject in SUBJECTS]
-        self._tables = {target.name: _table_for(spark, folder, target) for target in TARGETS}
+        self.spark, self._root = spark, root
+        self.marts = [Mart(spark, root, subject) for subject in SUBJECTS]
+        self._tables: dict[str, Table] = {}
+        for target in TARGETS:
+            self._tables[target.name] = self._table_for(target, f"{folder}/{target.name}")
         self._tables |= {h.name: Table(spark, f"{folder}/{h.name}") for h in HISTORIES}
-        for mart in self._marts:
+        for mart in self.marts:
             self._tables |= {mart.daily_name: mart.daily, mart.monthly_name: mart.monthly}
 
     @property
@@ -93,8 +90,16 @@ class Warehouse:
         for parent in {parent for name in pending for parent in PARENTS[name]} - set(pending):
             if self.table(parent).exists and self.table(parent).batch_no != batch.number:
                 raise BatchOrderError(f"{parent} must be at batch {batch.number} first")
+        for child, parents in PARENTS.items():
+            for parent in set(parents) & set(pending):
+                if not self.table(parent).exists and self._was_loaded(child):
+                    raise BatchOrderError(f"{child} was loaded without {parent}; use a new root")
         return pending
 
+    def _was_loaded(self, name: str) -> bool:
+        """Summaries don't count, as they may be made straight from the source."""
+        return any(target.name == name for target in TARGETS) and self.table(name).exists
+
     def load(
         self,
         batch: Batch,
@@ -103,49 +108,99 @@ class Warehouse:
         *,
         recount_since: date | None = None,
         null_is_value: bool = False,
+        keep_fixed: bool = True,
     ) -> None:
         """Bring `tables` through the batch: parents first, and unrelated tables side by side.
 
         `staged` holds the versions to load by source table. Nothing further starts once a table
         has failed. See `Mart` for `recount_since` and `advance_history` for `null_is_value`.
+        Without `keep_fixed`, a version overwrites even the columns that normally stay as inserted.
         """
-        steps = {t.name: partial(self._load_target, t, staged, batch) for t in TARGETS}
+        targets = TARGETS if keep_fixed else [replace(target, fixed=()) for target in TARGETS]
+        steps = {t.name: partial(self._load_target, t, staged, batch) for t in targets}
         steps |= {h.name: partial(self._load_history, h, batch, null_is_value) for h in HISTORIES}
-        for mart in self._marts:
+        for mart in self.marts:
             steps[mart.daily_name] = partial(self._load_days, mart, batch, recount_since)
             steps[mart.monthly_name] = partial(mart.load_months, batch, recount_since)
         pending = self.pending(batch, tables)
-        order = TopologicalSorter({name: set(PARENTS[name]) & set(pending) for name in pending})
-        order.prepare()
-        while ready := order.get_ready():
-            _log.info("batch %s: loading %s", batch.number, ", ".join(ready))
-            side_by_side(self._spark, lambda name: steps[name](), ready)
-            order.done(*ready)
+
+        def load(name: str) -> None:
+            _log.info("batch %s: loading %s", batch.number, name)
+            steps[name]()
+
+        parents = {name: set(PARENTS[name]) & set(pending) for name in pending}
+        in_dependency_order(self.spark, load, parents)
+
+    def _table_for(self, target: Target, path: str) -> Table:
+        if target.blocked_by:
+            parents = (self.table(link.parent.name) for link in target.links)
+            like = next((table for table in parents if isinstance(table, BlockedTable)), None)
+            return BlockedTable(self.spark, path, target.stored_name(target.blocked_by), like)
+        if target.dated_by:
+            return MonthlyTable(self.spark, path, target.dated_by)
+        return Table(self.spark, path)
 
     def _load_target(self, target: Target, staged: Staged, batch: Batch) -> None:
         table, versions = self.table(target.name), staged[target.name]
+        if target.key:
+            versions = versions.where(" AND ".join(f"{c} IS NOT NULL" for c in target.source.key))
         blocks = self._blocks_to_load(target, versions) if target.blocked_by else None
+        if table.exists and (versions.isEmpty() if blocks is None else not blocks):
+            table.pass_over(batch.number)
+            return
         incoming = newest(versions, target.source.key) if target.key else versions
         for link in target.links:
             incoming = self._with_parent_id(incoming, link, blocks)
         incoming = incoming.toDF(*map(target.stored_name, incoming.columns))
         incoming = incoming.withColumns(batch.audit_columns())
         if not target.key:
-            table.append(incoming, batch.number)
-            return
-        stored = table.read(blocks) if table.exists else None
-        rows = upserted(target, stored, incoming, batch, table.version)
+            table.append_dated(incoming, batch.number)
+        elif not table.exists:
+            self._upsert(target, None, incoming, batch, blocks)
+        else:
+            # Stored once, the rows have a known size. If few, they meet the table without a shuffle.
+            with scratch_folder(self.spark) as scratch:
+                incoming = materialize(incoming, scratch)
+                self._upsert(target, table.read(blocks), incoming, batch, blocks)
+
+    def _upsert(
+        self,
+        target: Target,
+        stored: DataFrame | None,
+        incoming: DataFrame,
+        batch: Batch,
+        blocks: list[str] | None,
+    ) -> None:
+        table = self.table(target.name)
+        if stored is None:
+            rows = self._inserted(target, incoming)
+        else:
+            known = overwrite(stored, incoming, target.key, batch.time(), keep=target.fixed)
+            met = stored.select(*target.key).join(incoming.select(*target.key), target.key)
+            rows = known.unionByName(self._inserted(target, unknown(incoming, met, target.key)))
+        if target.self_link:
+            rows = resolve_self_link(rows, *target.key, target.id_column, *target.self_link)
         if target.blocked_by:
             table.replace_blocks(blocks, rows, batch.number)
         else:
             table.replace(rows, batch.number)
 
+    def _inserted(self, target: Target, rows: DataFrame) -> DataFrame:
+        for link in target.links:
+            if link.needed is Needed.TO_INSERT:
+                rows = rows.where(f"{link.id_column} IS NOT NULL")
+        unset = [f"cast(NULL AS timestamp_ntz) AS {UPDATED_AT}"]
+        if target.self_link:
+            unset.append(f"cast(NULL AS bigint) AS {target.self_link.id_column}")
+        rows = rows.selectExpr("*", *unset)
+        return Ids(self.spark, self._root, target).given_to(rows) if target.id_column else rows
+
     def _blocks_to_load(self, target: Target, versions: DataFrame) -> list[str]:
         """A row that needs a parent stored in blocks can only go to a block that the parent has."""
         for link in target.links:
             if link.parent.blocked_by:
                 return self.table(link.parent.name).blocks_near(versions, link.column)
-        return blocks_of(versions, target.blocked_by)
+        return self.table(target.name).blocks_of(versions, target.blocked_by)
 
     def _with_parent_id(self, rows: DataFrame, link: Link, blocks: list[str] | None) -> DataFrame:
         parent, table = link.parent, self.table(link.parent.name)
@@ -174,40 +229,3 @@ class Warehouse:
         days = mart.subject.days(WarehouseSales(self.table, since=recount_since or batch.day))
         days = days.withColumnRenamed(mart.subject.name, mart.id_column)
         mart.load_days(days, batch, recount_since)
-
-
-def upserted(
-    target: Target, stored: DataFrame | None, incoming: DataFrame, batch: Batch, loads_before: int
-) -> DataFrame:
-    """The rows of a keyed table after it has taken `incoming`, which has one row per key."""
-    if stored is None:
-        rows = _inserted(target, incoming, loads_before)
-    elif target.id_column is None:
-        rows = overwrite(stored, incoming, target.key, batch.time(), keep=target.fixed, insert=True)
-    else:
-        known = overwrite(stored, incoming, target.key, batch.time(), keep=target.fixed)
-        new = _inserted(target, unknown(incoming, stored, target.key), loads_before)
-        rows = known.unionByName(new)
-    if target.self_link:
-        rows = resolve_self_link(rows, *target.key, target.id_column, *target.self_link)
-    return rows
-
-
-def _inserted(target: Target, rows: DataFrame, loads_before: int) -> DataFrame:
-    for link in target.links:
-        if link.needed is Needed.TO_INSERT:
-            rows = rows.where(f"{link.id_column} IS NOT NULL")
-    unset = [f"cast(NULL AS timestamp_ntz) AS {UPDATED_AT}"]
-    if target.self_link:
-        unset.append(f"cast(NULL AS bigint) AS {target.self_link.id_column}")
-    rows = rows.selectExpr("*", *unset)
-    if target.id_column is None:
-        return rows
-    return with_new_ids(rows, target.key, target.id_column, loads_before)
-
-
-def _table_for(spark: SparkSession, folder: str, target: Target) -> Table:
-    path = f"{folder}/{target.name}"
-    if target.blocked_by:
-        return BlockedTable(spark, path, target.stored_name(target.blocked_by))
-    return Table(spark, path)

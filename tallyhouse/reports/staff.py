@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
-from tallyhouse.functions.money import total
-from tallyhouse.operators.hierarchy import ancestors
+from tallyhouse.functions.money import from_cents, total
+from tallyhouse.operators.hierarchy import ancestors, team_totals
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.reports.bookings import with_order_value
-from tallyhouse.session import output_folder
+from tallyhouse.session import materialize, output_folder
 from tallyhouse.sources.schemas import CUSTOMERS, EMPLOYEES, OFFICES, ORDERS, SHIPPED
 from tallyhouse.sources.source import Source, SourceFolder
 from tallyhouse.sources.table import save
@@ -119,11 +119,14 @@ def manager_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy(F.col("employeenumber").alias("node"))
         .agg(F.count("*").alias("customers"), F.sum("cents").alias("cents"))
     )
-    members = ancestors(source.current(EMPLOYEES, "reportsto")).join(own, "node", "left")
-    return members.groupBy(F.col("ancestor").alias("employeenumber")).agg(
-        F.zeroifnull(F.sum(F.expr("if(distance = 0, customers, 0)"))).alias("own_customers"),
-        total("if(distance = 0, cents, 0)").alias("own_amount"),
-        F.count("*").alias("team_size"),
-        F.zeroifnull(F.sum("customers")).alias("team_customers"),
-        total("cents").alias("team_amount"),
+    staff = source.current(EMPLOYEES, "reportsto").toDF("node", "parent").join(own, "node", "left")
+    staff = materialize(staff.fillna(0, ["customers", "cents"]).withColumn("size", F.lit(1)))
+    teams = team_totals(staff).toDF("node", "team_customers", "team_cents", "team_size")
+    return staff.join(teams, "node").selectExpr(
+        "node AS employeenumber",
+        "customers AS own_customers",
+        f"{from_cents('cents')} AS own_amount",
+        "team_size",
+        "team_customers",
+        f"{from_cents('team_cents')} AS team_amount",
     )

@@ -1,7 +1,7 @@
-"""Two ways to partition a large table so that a batch reads and rewrites only its recent part."""
+"""Ways to partition a large table so that a batch reads and rewrites only what it reaches."""
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,42 +9,63 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import date_sql
 from tallyhouse.sources.table import Table
 
-# Both are part of the stored layout. Block numbers wrap around, which bounds the number of
-# partitions however sparse the order numbers are.
-NUMBERS_PER_BLOCK = 1 << 27
+# Block numbers wrap around, which bounds the number of partitions however sparse the numbers are.
 BLOCK_COUNT = 1 << 14
+# The width of blocks where a table's first load gave nothing to go by.
+NUMBERS_PER_BLOCK = 1 << 27
+LEAST_NUMBERS_PER_BLOCK = 1 << 10
 
+# A first load is cut into blocks of about so many rows, within these bounds on their number.
+_ROWS_PER_BLOCK = 4_000_000
+_FEWEST_BLOCKS, _MOST_BLOCKS = 12, BLOCK_COUNT // 4
 # Up to this many blocks, every task may write a file to each. Beyond, rows are regrouped first.
 _FEW_BLOCKS = 4
 
 _OPEN = date.max.isoformat()
 
 
-def _block_of(number: str) -> Column:
-    return F.expr(f"pmod({number} div {NUMBERS_PER_BLOCK}, {BLOCK_COUNT})")
-
-
-def blocks_of(rows: DataFrame, number: str = "ordernumber") -> list[str]:
-    """The names of the blocks that `rows` fall in, which are at most `BLOCK_COUNT`."""
-    return sorted(str(block) for (block,) in rows.select(_block_of(number)).distinct().collect())
+def _regrouped(rows: DataFrame, partition: Column) -> DataFrame:
+    """Unlike a repartition, a rebalance spreads an oversized partition over many tasks."""
+    return rows.withColumn("_part", partition).hint("rebalance", "_part").drop("_part")
 
 
 class BlockedTable(Table):
-    """A table partitioned into blocks of consecutive order numbers, held in the column `number`.
+    """A table partitioned into blocks of consecutive values of the SQL expression `number`.
 
     Orders are numbered as they come in and stop changing soon after, so a batch reaches a few
-    recent blocks. An order and its details lie in the same block of their tables.
+    recent blocks. The width of a block is fitted to the first rows that the table sees, and stored
+    with it. A table takes the width of the one that it is `like`, so that an order and its details
+    lie in the same block of theirs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, number: str = "ordernumber"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        number: str = "ordernumber",
+        like: "BlockedTable | None" = None,
+    ):
         super().__init__(spark, path)
-        self._number = number
+        self._number, self._like = number, like
+
+    @property
+    def width(self) -> int:
+        return self._like.width if self._like else self.notes.get("width", NUMBERS_PER_BLOCK)
+
+    def blocks_of(self, rows: DataFrame, number: str = "ordernumber") -> list[str]:
+        """The names of the blocks that `rows` may fall in, which are at most `BLOCK_COUNT`."""
+        if not (self.exists or self._like) and "width" not in self.notes:
+            spanned = self._fit_width(rows, number)
+            if len(spanned) <= _MOST_BLOCKS:
+                return [str(block % BLOCK_COUNT) for block in spanned]
+        blocks = rows.select(self._block_of(number)).dropna().distinct()
+        return sorted(str(block) for (block,) in blocks.collect())
 
     def blocks_near(self, rows: DataFrame, number: str = "ordernumber") -> list[str]:
-        """The stored blocks that may hold any of the order numbers of `rows`."""
+        """The stored blocks that may hold any of the numbers of `rows`."""
         if len(self.partitions) < 2:
             return self.partitions
-        return sorted(set(self.partitions) & set(blocks_of(rows, number)))
+        return sorted(set(self.partitions) & set(self.blocks_of(rows, number)))
 
     def replace_blocks(
         self, blocks: Sequence[str], rows: DataFrame, batch_no: int | None = None
@@ -60,14 +81,27 @@ class BlockedTable(Table):
         rows, into = self._placed(blocks, rows)
         self.append(rows, batch_no, into=into)
 
+    def _fit_width(self, rows: DataFrame, number: str) -> range:
+        """Choose the width, which a few stray numbers don't sway; return the blocks spanned."""
+        middle = f"percentile_approx({number}, array(0.01, 0.99), 1000)"
+        found = rows.selectExpr(f"count({number})", f"min({number})", f"max({number})", middle)
+        count, least, greatest, bulk = found.first()
+        if not count:
+            return range(0)
+        blocks = min(max(count // _ROWS_PER_BLOCK, _FEWEST_BLOCKS), _MOST_BLOCKS)
+        self.notes["width"] = width = max((bulk[1] - bulk[0]) // blocks, LEAST_NUMBERS_PER_BLOCK)
+        # Spark's division rounds toward zero.
+        first, last = (end // width if end > 0 else -(-end // width) for end in (least, greatest))
+        return range(first, last + 1)
+
+    def _block_of(self, number: str) -> Column:
+        return F.expr(f"pmod({number} div {self.width}, {BLOCK_COUNT})")
+
     def _placed(self, blocks: Sequence[str], rows: DataFrame) -> tuple[DataFrame, Column | str]:
         if len(blocks) == 1:
             return rows, blocks[0]
-        block = _block_of(self._number)
-        if len(blocks) > _FEW_BLOCKS:
-            # Unlike a repartition, a rebalance spreads an oversized block over many tasks.
-            rows = rows.withColumn("_block", block).hint("rebalance", "_block").drop("_block")
-        return rows, block
+        block = self._block_of(self._number)
+        return (_regrouped(rows, block) if len(blocks) > _FEW_BLOCKS else rows), block
 
 
 class DatedTable(Table):
@@ -95,11 +129,43 @@ class DatedTable(Table):
         if partitions and since > date.min:
             rows = rows.unionByName(self.read(partitions).where(~is_since))
             into = F.when(is_since, _OPEN).otherwise(since.isoformat())
+        rows, into = self._placed(rows, into)
         self.replace(rows, batch_no, partitions=partitions, into=into)
 
     def append_dated(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Add rows of any dates."""
-        self.append(rows, batch_no, into=_OPEN)
+        rows, into = self._placed(rows, _OPEN)
+        self.append(rows, batch_no, into=into)
+
+    def _placed(self, rows: DataFrame, into: Column | str) -> tuple[DataFrame, Column | str]:
+        return rows, into
 
     def _partitions_since(self, since: date) -> list[str]:
         return [name for name in self.partitions if name > since.isoformat() or name == _OPEN]
+
+
+class MonthlyTable(DatedTable):
+    """A dated table with a partition per month, so that reading a month opens no earlier file.
+
+    Here `day` may be null, for rows that are only ever appended and that no date reaches.
+    """
+
+    def read_months(self, days: Iterable[date]) -> DataFrame:
+        """The partitions that may hold any of these days."""
+        return self.read(self._partitions_of(days))
+
+    def replace_months(
+        self, days: Iterable[date], rows: DataFrame, batch_no: int | None = None
+    ) -> None:
+        """Put `rows` in the place of all that `read_months` returns."""
+        rows, into = self._placed(rows, _OPEN)
+        self.replace(rows, batch_no, partitions=self._partitions_of(days), into=into)
+
+    def _placed(self, rows: DataFrame, into: Column | str) -> tuple[DataFrame, Column]:
+        following = f"coalesce(last_day({self._day}) + 1, {date_sql(date.min)})"
+        month = F.expr(f"string(least({following}, {date_sql(date.max)}))")
+        return _regrouped(rows, month), month
+
+    def _partitions_of(self, days: Iterable[date]) -> list[str]:
+        firsts = {day.replace(day=1) for day in days} - {date.max.replace(day=1)}
+        return [*(str((first + timedelta(days=31)).replace(day=1)) for first in firsts), _OPEN]

@@ -14,7 +14,7 @@ done. A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +35,7 @@ class _Version:
     batch_no: int | None
     schema: dict | None
     folders: dict[str, list[str]]
+    notes: dict = field(default_factory=dict)
 
 
 class Table:
@@ -62,6 +63,11 @@ class Table:
     def partitions(self) -> list[str]:
         return list(self._latest.folders)
 
+    @cached_property
+    def notes(self) -> dict:
+        """A few facts about the table as a whole. Changes to them are stored by the next write."""
+        return dict(self._latest.notes)
+
     def holds(self, batch_no: int) -> bool:
         """Whether that batch has written to the table."""
         version = self._latest
@@ -94,18 +100,16 @@ class Table:
         into: Column | str = _ONLY_PARTITION,
     ) -> None:
         """Drop some or all partitions and append `rows`, which may be derived from them."""
-        latest = self._latest
-        if batch_no is None:
-            batch_no = latest.batch_no
-        elif latest.batch_no is not None and batch_no < latest.batch_no:
-            raise BatchOrderError(f"{self.path} is at batch {latest.batch_no}, past {batch_no}")
+        latest, batch_no = self._latest, self._in_turn(batch_no)
         dropped = set(latest.folders if partitions is None else partitions)
         folders = {name: list(held) for name, held in latest.folders.items() if name not in dropped}
         for name, folder in self._write(rows, into).items():
             folders.setdefault(name, []).append(folder)
-        version = _Version(latest.number + 1, batch_no, rows.schema.jsonValue(), folders)
-        self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
-        self._latest = version
+        self._publish(batch_no, rows.schema.jsonValue(), folders)
+
+    def pass_over(self, batch_no: int) -> None:
+        """Record a batch that has nothing for this table."""
+        self._publish(self._in_turn(batch_no), self._latest.schema, self._latest.folders)
 
     def unused_folders(self) -> list[str]:
         """Folders left by earlier versions and failed writes, for a retention policy to expire."""
@@ -118,6 +122,16 @@ class Table:
                 unused += [self._folder / folder for folder in folders if folder not in used]
         return unused
 
+    def _in_turn(self, batch_no: int | None) -> int | None:
+        if None not in (batch_no, self.batch_no) and batch_no < self.batch_no:
+            raise BatchOrderError(f"{self.path} is at batch {self.batch_no}, past {batch_no}")
+        return self.batch_no if batch_no is None else batch_no
+
+    def _publish(self, batch_no: int | None, schema: dict, folders: dict[str, list[str]]) -> None:
+        version = _Version(self.version + 1, batch_no, schema, folders, dict(self.notes))
+        self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._latest = version
+
     def _write(self, rows: DataFrame, into: Column | str) -> dict[str, str]:
         folder = f"data/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         if isinstance(into, str):

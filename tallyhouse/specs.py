@@ -3,6 +3,7 @@
 Each package keeps these statements in its `sql` folder, one file per result or shared building
 block. They are written for DuckDB, over views named like the source files, and follow the rules
 step by step with no regard for cost. A line `-- uses: a, b` makes other files available by name.
+One that is named like a view stands in for it throughout the statement.
 """
 
 import re
@@ -28,5 +29,6 @@ def statement(name: str) -> str:
         lines = re.findall(r"^-- uses: (.*)$", _texts()[part], re.MULTILINE)
         uses[part] = re.findall(r"\w+", " ".join(lines))
         waiting += [used for used in uses[part] if used not in uses]
-    parts = (f"{part} AS (\n{_texts()[part]})" for part in TopologicalSorter(uses).static_order())
+    order = sorted(TopologicalSorter(uses).static_order(), key=lambda part: part[:4] != "src_")
+    parts = (f"{part} AS (\n{_texts()[part]})" for part in order)
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"

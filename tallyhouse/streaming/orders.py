@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.upsert import unseen
 from tallyhouse.operators.versions import newest_with
 from tallyhouse.session import output_folder, side_by_side
-from tallyhouse.sources.layout import BlockedTable, blocks_of
+from tallyhouse.sources.layout import BlockedTable
 from tallyhouse.sources.schemas import ORDERDETAILS, ORDERS, STAMP, SourceTable
 from tallyhouse.sources.source import SourceFolder
 from tallyhouse.sources.table import Table
@@ -25,7 +25,7 @@ def stream_orders_upsert(
     def take(versions: DataFrame, slice_no: int) -> None:
         if table.holds(slice_no):
             return
-        blocks = blocks_of(versions)
+        blocks = table.blocks_of(versions)
         rivals = versions.withColumn("first_update", F.col(STAMP))
         if table.exists:
             rivals = rivals.unionByName(table.read(blocks))
@@ -46,13 +46,14 @@ def stream_order_details_join(
     doesn't matter which arrives first: a pair is appended by the slice that brings its later half.
     """
     root = f"{output_folder(spark, out_dir)}/streams/order_lines"
-    ledgers = {kind: BlockedTable(spark, f"{root}/{kind.name}") for kind in (ORDERS, ORDERDETAILS)}
+    heads = BlockedTable(spark, f"{root}/orders")
+    ledgers = {ORDERS: heads, ORDERDETAILS: BlockedTable(spark, f"{root}/orderdetails", like=heads)}
     pairs = Table(spark, f"{root}/pairs")
 
     def take(bundle: DataFrame, slice_no: int) -> None:
         if pairs.holds(slice_no):
             return
-        blocks = blocks_of(bundle, "coalesce(orders.ordernumber, orderdetails.ordernumber)")
+        blocks = heads.blocks_of(bundle, "coalesce(orders.ordernumber, orderdetails.ordernumber)")
 
         def record(kind: SourceTable) -> DataFrame:
             ledger = ledgers[kind]

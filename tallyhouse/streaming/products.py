@@ -11,15 +11,16 @@ from tallyhouse.operators.history import dated_history
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.versions import newest, newest_per_day
 from tallyhouse.session import output_folder
-from tallyhouse.sources.layout import BlockedTable, DatedTable, blocks_of
+from tallyhouse.sources.layout import BlockedTable, DatedTable
 from tallyhouse.sources.schemas import ORDERDETAILS, ORDERS, PRODUCTS, STAMP
 from tallyhouse.sources.source import SourceFolder
-from tallyhouse.sources.table import Table
 from tallyhouse.streaming.feed import CATCH_UP, Feed
 from tallyhouse.streaming.totals import add_to_totals
 
 # The day on which a history row gives way to the next. No version after it can affect the row.
 _SUPERSEDED_ON = f"coalesce(date_add(effective_to_date, 1), DATE '{date.max}')"
+# Blocks of this number are buckets of products.
+_PRODUCT_HASH = "shiftrightunsigned(xxhash64(productcode), 24)"
 
 
 def stream_product_price_history(
@@ -29,24 +30,26 @@ def stream_product_price_history(
 
     A late version may split, move or remove history rows, even bring back a price that had been no
     change. So a ledger keeps each product's daily versions, and every slice derives the history of
-    the products in it afresh.
+    the products in it afresh. The ledger lies in buckets of products, and only theirs are read.
     """
     root = f"{output_folder(spark, out_dir)}/streams/price_history"
-    ledger = Table(spark, f"{root}/ledger")
+    ledger = BlockedTable(spark, f"{root}/ledger", _PRODUCT_HASH)
     history = DatedTable(spark, f"{root}/history", _SUPERSEDED_ON)
 
     def take(versions: DataFrame, slice_no: int) -> None:
-        if not ledger.holds(slice_no):
-            days = newest_per_day(versions, PRODUCTS.key)
-            ledger.append(days, into=str(slice_no), batch_no=slice_no)
         if history.holds(slice_no):
             return
-        arrived = ledger.read([str(slice_no)])
+        buckets = ledger.blocks_of(versions, _PRODUCT_HASH)
+        if not ledger.holds(slice_no):
+            days = newest_per_day(versions, PRODUCTS.key).withColumn("slice_no", F.lit(slice_no))
+            ledger.append_blocks(buckets, days, slice_no)
+        known = ledger.read(buckets)
+        arrived = known.where(F.col("slice_no") == slice_no)
         if not history.exists:
             history.append_dated(_price_history(arrived), slice_no)
         elif earliest := arrived.agg(F.min("day")).first()[0]:
             touched = arrived.select("productcode").distinct()
-            days = newest_per_day(lookup(ledger.read(), touched, "productcode"), PRODUCTS.key)
+            days = newest_per_day(lookup(known, touched, "productcode"), PRODUCTS.key)
             repaired = _price_history(days).where(history.is_since(earliest))
             others = history.read_since(earliest).join(touched, "productcode", "left_anti")
             history.replace_since(earliest, repaired.unionByName(others), slice_no)
@@ -69,12 +72,13 @@ def stream_monthly_product_sales(
     """
     source = SourceFolder(spark, source_dir)
     root = f"{output_folder(spark, out_dir)}/streams/product_sales"
-    months, ledger = BlockedTable(spark, f"{root}/months"), BlockedTable(spark, f"{root}/ledger")
+    months = BlockedTable(spark, f"{root}/months")
+    ledger = BlockedTable(spark, f"{root}/ledger", like=months)
     totals = DatedTable(spark, f"{root}/totals", "order_month")
     if not months.exists:
         orders = source.current(ORDERS, "orderdate").where("orderdate IS NOT NULL")
         orders = orders.select("ordernumber", month_of("orderdate").alias("order_month"))
-        months.replace_blocks(blocks_of(source.versions(ORDERS)), orders)
+        months.replace_blocks(months.blocks_of(source.versions(ORDERS)), orders)
     sums = [
         F.sum("line_count").alias("line_count"),
         F.sum("quantity").alias("quantity"),
@@ -82,7 +86,7 @@ def stream_monthly_product_sales(
     ]
 
     def take(versions: DataFrame, slice_no: int) -> None:
-        blocks = blocks_of(versions)
+        blocks = ledger.blocks_of(versions)
         if not ledger.holds(slice_no):
             stored = ledger.read(blocks) if ledger.exists else None
             ledger.replace_blocks(blocks, _amended(stored, versions, slice_no), slice_no)

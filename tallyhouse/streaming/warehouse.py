@@ -1,27 +1,27 @@
 """The whole warehouse, loaded continuously: each slice of the eight sources is one logged batch."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import EPOCH, date_sql
 from tallyhouse.operators.batch import Batch, now
+from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.union import union_all
-from tallyhouse.operators.upsert import UPDATED_AT
 from tallyhouse.operators.versions import newest
 from tallyhouse.plans import model
 from tallyhouse.plans.control import BatchLog
-from tallyhouse.plans.rejects import skipped_by
+from tallyhouse.plans.model import Link, Needed, Target
 from tallyhouse.plans.run import table_counts
 from tallyhouse.plans.warehouse import Staged, Warehouse
-from tallyhouse.session import output_folder
+from tallyhouse.session import in_dependency_order, output_folder, side_by_side
 from tallyhouse.sources.schemas import SOURCE_TABLES, STAMP
 from tallyhouse.sources.source import SourceFolder
 from tallyhouse.sources.table import Table
-from tallyhouse.streaming.feed import CATCH_UP, Feed, bundled, unbundle
-
-_FIRST_ORDER_DAY = "least(orderdate, shippeddate, cancelleddate) AS counted_on"
+from tallyhouse.streaming.feed import CATCH_UP, Feed, unbundle
+from tallyhouse.streaming.recount import recount
 
 
 def stream_warehouse_load(
@@ -30,12 +30,14 @@ def stream_warehouse_load(
     """Load all fourteen tables slice by slice; count each table's rows and those of the last slice.
 
     Batch numbers carry on from the control log, and a batch is dated by the latest stamp so far.
-    The eight streams don't keep pace with each other and deliver some rows late, which calls for
-    three departures from a scheduled batch:
+    The eight streams don't keep pace with each other and deliver some rows late. So, unlike in a
+    scheduled batch, dimensions and facts don't depend on when rows arrive:
+
+    - A key's row is the whole of its newest version among those whose parents are loaded.
+    - A version whose parent is missing is parked until the parent comes.
+    - A customer is linked to its sales employee whichever of them comes first.
 
-    - A row whose parent is missing isn't lost, but staged again with the next slice.
-    - A version older than the stored row is passed over.
-    - The summaries are recounted from the earliest day that a slice touches, not added to.
+    The summaries recount the days and keys that a slice touches, at the prices of that moment.
     """
     source = SourceFolder(spark, source_dir)
     root = f"{output_folder(spark, out_dir)}/streams/warehouse"
@@ -46,82 +48,94 @@ def stream_warehouse_load(
 
 
 class SliceLoader:
-    """Stages a slice and fixes its batch before loading, so that a restart finds both unchanged."""
+    """Stores each step of a slice before acting on it, so that a restart finds it unchanged.
+
+    `changes/TABLE` holds the last slice's `new` rows, each with the `old` one that it replaced.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
         self.log = BatchLog(spark, root)
         self.control = Table(spark, f"{root}/batch_control")
         self.stage = Table(spark, f"{root}/stage")
+        self.changes = {t: Table(spark, f"{root}/changes/{t.name}") for t in model.TARGETS}
+        self.parked = {t: Table(spark, f"{root}/parked/{t.name}") for t in model.TARGETS}
         self.warehouse = Warehouse(spark, root)
 
     def take(self, bundle: DataFrame, slice_no: int) -> None:
         if not self.stage.holds(slice_no):
             origin = " ".join(f"WHEN {t.name} IS NOT NULL THEN '{t.name}'" for t in SOURCE_TABLES)
-            rows = union_all([bundle, *self._waiting()])
-            self.stage.replace(rows, slice_no, into=F.expr(f"CASE {origin} END"))
-        staged = self._staged()
+            self.stage.replace(bundle, slice_no, into=F.expr(f"CASE {origin} END"))
+        staged = {t.name: unbundle(self.stage.read([t.name]), t) for t in SOURCE_TABLES}
         if not self.control.holds(slice_no):
             self.control.replace(self._next_batch(staged), slice_no)
-        number, day, first_former_day = self.control.read().first()
-        batch = Batch(number, day)
+        batch = Batch.scheduled(self.control.read())
         self.log.open(batch, now())
-        fresh = {t.name: self._without_outdated(t, staged[t.name]) for t in model.TARGETS}
-        self.warehouse.load(batch, fresh, [*fresh, *(h.name for h in model.HISTORIES)])
-        days = day, first_former_day, self._first_day_written(staged, batch)
-        self.warehouse.load(batch, fresh, recount_since=min(filter(None, days)))
+        parents = {target: [link.parent for link in target.links] for target in model.TARGETS}
+        in_dependency_order(self._spark, partial(self._load, staged, batch, slice_no), parents)
+        if self.warehouse.exists:
+            changes = {target: table.read() for target, table in self.changes.items()}
+            work = partial(recount, self.warehouse, changes, batch)
+            side_by_side(self._spark, work, self.warehouse.marts)
+        # What is left: the histories, and the summaries of a first slice.
+        self.warehouse.load(batch, {}, recount_since=date.min)
         self.log.close(batch, now())
 
-    def _staged(self) -> Staged:
-        return {t.name: unbundle(self.stage.read([t.name]), t) for t in SOURCE_TABLES}
-
-    def _waiting(self) -> list[DataFrame]:
-        """The rows of the slice before that found no parent."""
-        skipped = skipped_by(self.warehouse, self._staged()) if self.stage.exists else {}
-        return [bundled(rows, target.source) for target, rows in skipped.items()]
-
     def _next_batch(self, staged: Staged) -> DataFrame:
-        """One row: the batch's number and date, and the first day of the orders that it amends."""
         facts = [rows.selectExpr(f"date({STAMP}) AS etl_batch_date") for rows in staged.values()]
-        facts.append(self.log.read().selectExpr("etl_batch_no", "date(NULL) AS counted_on"))
+        facts.append(self.log.read().select("etl_batch_no"))
         if self.control.exists:
             facts.append(self.control.read().select("etl_batch_date"))
-            facts.append(self._first_days_of(staged["orders"]))
         return union_all(facts).selectExpr(
             "coalesce(max(etl_batch_no), 0) + 1 AS etl_batch_no",
             f"coalesce(max(etl_batch_date), {date_sql(EPOCH)}) AS etl_batch_date",
-            "min(counted_on) AS first_former_day",
         )
 
-    def _first_day_written(self, staged: Staged, batch: Batch) -> date | None:
-        """The earliest day on which any row that the batch wrote counts in the summaries."""
-        warehouse, is_written = self.warehouse, f"etl_batch_no = {batch.number}"
-        if not warehouse.exists:
-            return date.min
-        numbers = union_all(
-            warehouse.read_near(target, staged[target.name])
-            .where(is_written)
-            .selectExpr("src_ordernumber AS ordernumber")
-            for target in (model.ORDERS, model.ORDERDETAILS)
-        )
-        payments = warehouse.read("payments").where(is_written)
-        customers = warehouse.read("customers").where(f"{is_written} AND {UPDATED_AT} IS NULL")
-        days = [
-            self._first_days_of(numbers),
-            payments.selectExpr("paymentdate AS counted_on"),
-            customers.selectExpr("date(src_create_timestamp) AS counted_on"),
-        ]
-        return union_all(days).agg(F.min("counted_on")).first()[0]
-
-    def _first_days_of(self, rows: DataFrame) -> DataFrame:
-        """The first day on which each stored order that `rows` name is counted."""
-        numbers = rows.selectExpr("ordernumber AS src_ordernumber").distinct()
-        orders = self.warehouse.read_near(model.ORDERS, rows).join(numbers, "src_ordernumber")
-        return orders.selectExpr(_FIRST_ORDER_DAY)
-
-    def _without_outdated(self, target: model.Target, versions: DataFrame) -> DataFrame:
-        if not target.key or not self.warehouse.table(target.name).exists:
-            return versions
-        key = list(target.source.key)
-        stored = self.warehouse.read_near(target, versions).select(*target.key, f"src_{STAMP}")
-        rivals = newest(versions, key).join(stored.toDF(*key, "stored_stamp"), key, "left")
-        return rivals.where(f"stored_stamp IS NULL OR {STAMP} >= stored_stamp").drop("stored_stamp")
+    def _load(self, staged: Staged, batch: Batch, slice_no: int, target: Target) -> None:
+        changes, parked = self.changes[target], self.parked[target]
+        needed = [link for link in target.links if link.needed is not Needed.NEVER]
+        arrived = staged[target.name].withColumn("slice_no", F.lit(slice_no))
+        if not changes.holds(slice_no):
+            offered = arrived.unionByName(parked.read()) if parked.exists else arrived
+            versions = self._marked(offered, needed).where("has_parents")
+            changes.replace(self._changes(target, versions), slice_no)
+        rows = {target.name: changes.read().select("new.*")}
+        self.warehouse.load(batch, rows, [target.name], keep_fixed=False)
+        if needed and not parked.holds(slice_no):
+            # Parked rows lie by the slice that brought them. Only slices with a release are redone.
+            spent = []
+            if parked.partitions:
+                released = self._marked(parked.read(), needed).where("has_parents")
+                spent = [str(n) for (n,) in released.select("slice_no").distinct().collect()]
+                arrived = arrived.unionByName(parked.read(spent))
+            orphans = self._marked(arrived, needed).where("NOT has_parents").drop("has_parents")
+            parked.replace(orphans, slice_no, partitions=spent, into=F.col("slice_no"))
+
+    def _marked(self, rows: DataFrame, links: list[Link]) -> DataFrame:
+        """Source rows, and whether each `has_parents` for all these links."""
+        marked = rows.withColumn("has_parents", F.lit(True))
+        for link in links:
+            keys = self.warehouse.read_near(link.parent, rows)
+            keys = keys.selectExpr(f"{link.parent.key[0]} AS {link.column}", "true AS is_known")
+            marked = lookup(marked, keys, link.column, "left")
+            has_parents = F.expr("has_parents AND is_known IS NOT NULL")
+            marked = marked.withColumn("has_parents", has_parents).drop("is_known")
+        return marked
+
+    def _changes(self, target: Target, versions: DataFrame) -> DataFrame:
+        """The newest of `versions` that no stored row beats, and rows that now have a parent."""
+        columns, key = target.source.columns, list(target.source.key)
+        # Versions of a key compare as these structs do.
+        whole = f"struct({STAMP}, {', '.join(c for c in columns if c != STAMP)})"
+        versions = versions.select(*columns)
+        if not key or not self.warehouse.table(target.name).exists:
+            versions = newest(versions, key) if key else versions
+            return versions.selectExpr(f"{whole} AS new", f"if(false, {whole}, NULL) AS old")
+        stored = self.warehouse.read_near(target, versions)
+        stored = stored.withColumnsRenamed({target.stored_name(c): c for c in columns})
+        for link in (link for link in target.links if link.needed is Needed.NEVER):
+            unlinked = self._marked(stored.where(F.isnull(link.id_column)), [link])
+            versions = versions.union(unlinked.where("has_parents").select(*columns))
+        new = newest(versions, key).selectExpr(*key, f"{whole} AS new")
+        rivals = new.join(stored.selectExpr(*key, f"{whole} AS old"), key, "left")
+        return rivals.where("old IS NULL OR new >= old").select("new", "old")

@@ -8,6 +8,14 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.specs import statement
 
+# What DuckDB's types stand for in Spark. Its sums of whole numbers are wider than Spark's.
+_SPARK_TYPES = {
+    "varchar": "string",
+    "integer": "int",
+    "hugeint": "bigint",
+    "timestamp": "timestamp_ntz",
+}
+
 
 def bag(rows, *columns: str) -> Counter:
     """The rows of a frame or a list, in no order. Floats keep ten significant digits."""
@@ -42,7 +50,8 @@ def sql_rows(name: str, source_dir: str) -> list[tuple]:
 def assert_matches_sql(result: DataFrame, name: str, source_dir: str) -> int:
     """Compare a result with the SQL file of that name, and return its number of rows."""
     expected = duck(source_dir).execute(statement(name))
-    assert result.columns == [column[0] for column in expected.description]
+    types = [(column, str(kind).lower()) for column, kind, *_ in expected.description]
+    assert result.dtypes == [(column, _SPARK_TYPES.get(kind, kind)) for column, kind in types]
     rows = expected.fetchall()
     assert_same(bag(result), bag(rows), f"{name} on {source_dir}")
     return len(rows)

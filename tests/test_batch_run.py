@@ -100,6 +100,47 @@ def test_rejects_of_a_run_are_those_of_a_dry_run(spark, dirty_dir, begun):
     assert bag(details, "ordernumber || '|' || productcode") == bag(details, "row_key") != bag([])
 
 
+def test_rejects_are_kept_when_tables_load_in_several_steps(spark, dirty_dir, begun):
+    options = ["--root", begun, "--control", f"{dirty_dir}/batch_control.parquet", "--keep-rejects"]
+    main(["extract", *options, "--source", dirty_dir])
+    main(["stage", *options])
+    for tables in (ALL_TABLES[:4], ALL_TABLES[4:8]):
+        main(["load", *options, "--tables", *tables])
+    expected = JOBS["lookup_rejects"](spark, dirty_dir).where(f"etl_batch_no = {BATCH.number}")
+    assert bag(Table(spark, f"{begun}/rejects").read(), *expected.columns) == bag(expected)
+
+
+def test_repairs_reach_the_warehouse_and_the_next_batch_adds_to_them(
+    spark, dirty_dir, finished, tmp_path, root
+):
+    def total(rows):
+        return rows.selectExpr("sum(payment_amount)").first()[0]
+
+    shutil.copytree(finished, root)
+    for job, table in (
+        ("daily_summary_restatement", "daily_customer_summary"),
+        ("monthly_product_rebuild", "monthly_product_summary"),
+        ("monthly_customer_rebuild", "monthly_customer_summary"),
+    ):
+        before = content(Warehouse(spark, root).read(table))
+        rebuilt = JOBS[job](spark, dirty_dir, root)
+        assert content(Warehouse(spark, root).read(table)) != before
+    warehouse = Warehouse(spark, root)
+    assert total(warehouse.read(table)) == total(rebuilt)
+    for mart in warehouse.marts:
+        dimension = warehouse.read(mart.subject.dimension.name)
+        for rows in (mart.daily.read(), mart.monthly.read()):
+            assert rows.join(dimension, mart.id_column, "left_anti").isEmpty()
+            assert set(bag(rows, "etl_batch_no", "etl_batch_date")) == {(BATCH.number, BATCH.day)}
+
+    payer = rebuilt.where(f"start_of_the_month_date = '{day(17)}' AND payment_amount > 0").first()
+    payment = version(30, customernumber=payer.customernumber, paymentdate=day(30), amount=money(5))
+    source = write_source(tmp_path / "next", payments=[payment], batch_control=[(8, day(30))])
+    main(["run", "--root", root, "--source", source])
+    months = Warehouse(spark, root).read(table)
+    assert (months.count(), total(months)) == (rebuilt.count(), total(rebuilt) + 5)
+
+
 def test_optional_rules_count_each_day_once_and_record_nulls(spark, tmp_path, root):
     customers = [version(-5, customernumber=1, creditlimit=money(9)), version(0, customernumber=1)]
     post_dated = version(-5, customernumber=1, paymentdate=day(2), amount=money(1))

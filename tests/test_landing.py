@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.archive import landing_validation, stage_landed_orders
 from tallyhouse.plans.ingest import Intake
@@ -48,7 +49,7 @@ def test_other_tools_can_read_the_landed_files(spark, root):
     rows = awkward_offices()
     LandingZone(spark, root).land(OFFICES, day(), frame(spark, OFFICES.ddl, rows))
     records = []
-    for file in Path(root, "offices", day().isoformat()).rglob("*.csv"):
+    for file in Path(root, "offices", day().isoformat()).glob("*.csv"):
         with file.open(newline="", encoding="utf-8") as lines:
             header, *rest = csv.reader(lines, strict=True)
         assert header == OFFICES.columns
@@ -71,7 +72,11 @@ def test_the_last_complete_extract_of_the_date_counts(spark, root):
     zone = LandingZone(spark, root)
     for number, when in ((1, day()), (2, day()), (3, day(1))):
         zone.land(ORDERS, when, frame(spark, ORDERS.ddl, [{"ordernumber": number}]))
-    Path(root, "orders", day().isoformat(), "extract-3").mkdir()
+    failing = frame(spark, ORDERS.ddl, [{}]).withColumn("status", F.expr("string(raise_error('no'))"))
+    with pytest.raises(Exception, match="USER_RAISED"):
+        zone.land(ORDERS, day(), failing)
+    plain = spark.read.csv(f"{root}/orders/{day()}", header=True, recursiveFileLookup=True)
+    assert bag(plain, "ordernumber") == bag([("2",)])
     assert bag(zone.read(ORDERS, day()), "ordernumber") == bag([(2,)])
     with pytest.raises(FileNotFoundError):
         zone.read(ORDERS, day(2))
@@ -99,7 +104,7 @@ def test_a_bad_record_fails_the_stage_and_leaves_nothing_staged(spark, root, rec
 def test_a_damaged_extract_fails_the_stage(spark, root):
     intake = Intake(spark, root)
     intake.landing.land(PAYMENTS, day(), frame(spark, PAYMENTS.ddl, []))
-    (extract,) = Path(root).rglob("extract-1")
+    extract = Path(root, "landing", "payments", day().isoformat())
     # A made-up file, corrupted on purpose.
     (extract / "part-9.csv").write_text(f"{','.join(PAYMENTS.columns)}\n1x,a,,,,\n")
     with pytest.raises(Exception, match="MALFORMED"):

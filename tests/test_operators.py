@@ -9,7 +9,7 @@ import pytest
 from tallyhouse.operators.baskets import frequent_pairs
 from tallyhouse.operators.batch import Batch
 from tallyhouse.operators.components import group_roots
-from tallyhouse.operators.hierarchy import ancestors
+from tallyhouse.operators.hierarchy import ancestors, team_totals
 from tallyhouse.operators.history import (
     advance_history,
     as_of,
@@ -182,3 +182,11 @@ def test_ancestors_equal_those_of_walking_each_path(spark):
         ending = "top" if ahead is None else "ring" if ahead in path else "unknown"
         expected += [(node, step, n, step == path[-1], ending) for n, step in enumerate(path)]
     assert bag(ancestors(frame(spark, "node int, parent int", parents.items()))) == bag(expected)
+
+
+def test_team_totals_of_a_long_chain_and_a_large_ring(spark):
+    size = 50_000
+    parent = f"if(id < {size}, nullif(id - 1, -1), {size} + (id + 1) % {size}) AS parent"
+    teams = team_totals(spark.range(2 * size).selectExpr("id AS node", parent, "1 AS members"))
+    is_right = f"members = if(node < {size}, {size} - node, {size})"
+    assert bag(teams, is_right) == bag([(True,)] * 2 * size)

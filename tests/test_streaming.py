@@ -6,7 +6,10 @@ import pytest
 
 from tallyhouse.jobs import JOBS
 from tallyhouse.plans.control import BatchLog
+from tallyhouse.plans.model import TARGETS
+from tallyhouse.plans.sales import WarehouseSales
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.session import side_by_side
 from tallyhouse.streaming.feed import Feed
 from tallyhouse.streaming.warehouse import stream_warehouse_load
 from tests.support.compare import assert_matches_sql, bag
@@ -103,9 +106,44 @@ def test_the_streamed_warehouse_waits_for_parents_and_counts_each_day_once(spark
     assert log == bag((40 + n, day(n or -1), "C") for n in (0, 1, 2, 3, 3))
 
 
-def test_one_slice_loads_what_one_batch_would(spark, dirty_dir, root):
-    counts = {name: rows for name, rows, _ in bag(stream_warehouse_load(spark, dirty_dir, root))}
-    assert len(counts) == 14 and all(counts.values())
-    for subject in ("customer", "product"):
-        rebuilt = JOBS[f"monthly_{subject}_rebuild"](spark, dirty_dir)
-        assert counts[f"monthly_{subject}_summary"] == rebuilt.count()
+def test_a_tie_and_a_late_employee_do_not_depend_on_arrival(spark, tmp_path, root):
+    def customer(number, city):
+        return version(2, customernumber=number, city=city, salesrepemployeenumber=5)
+
+    deliver(tmp_path, customers=[customer(1, "Z"), customer(2, "A"), customer(3, "M")])
+    source = deliver(
+        tmp_path,
+        customers=[customer(1, "A"), customer(2, "Z")],
+        offices=[version(0, officecode="1")],
+        employees=[version(1, employeenumber=5, officecode="1")],
+    )
+    stream_warehouse_load(spark, source, root, FILE_BY_FILE)
+    warehouse = Warehouse(spark, f"{root}/streams/warehouse")
+    employee = warehouse.read("employees").first().dw_employee_id
+    expected = [(city, employee) for city in "ZZM"]
+    assert bag(warehouse.read("customers"), "city", "dw_sales_employee_id") == bag(expected)
+
+
+def test_three_slices_load_what_one_does_and_keep_the_summaries_right(spark, tmp_path):
+    tables = dirty_tables(seed=1)
+    # With one price per product, it doesn't matter when a day is counted.
+    tables["products"] = [row | {"buyprice": money(1), "msrp": money(2)} for row in tables["products"]]
+
+    def loaded(count):
+        for n in range(count):
+            source = deliver(tmp_path / str(count), **{t: rows[n::count] for t, rows in tables.items()})
+        counts = bag(stream_warehouse_load(spark, source, f"{source}/root", FILE_BY_FILE), "row_count")
+        assert counts.total() == 14 and (0,) not in counts
+        return Warehouse(spark, f"{source}/root/streams/warehouse")
+
+    whole, sliced = side_by_side(spark, loaded, [1, 3])
+    for target in TARGETS:
+        columns = [*map(target.stored_name, target.source.columns)]
+        columns += [f"{link.id_column} IS NULL" for link in target.links]
+        assert bag(sliced.read(target.name), *columns) == bag(whole.read(target.name), *columns)
+    for mart, other in zip(sliced.marts, whole.marts):
+        days = mart.subject.days(WarehouseSales(sliced.table))
+        days = days.withColumnRenamed(mart.subject.name, mart.id_column)
+        assert bag(mart.daily.read(), *days.columns) == bag(days)
+        columns = ["start_of_the_month_date", *mart.subject.measure_names]
+        assert bag(mart.monthly.read(), *columns) == bag(other.monthly.read(), *columns)

@@ -2,9 +2,13 @@
 
 from datetime import date
 
+import pytest
+
+from tallyhouse.jobs import JOBS
 from tallyhouse.plans import summaries
 from tallyhouse.plans.backfill import late_dimension_retry
 from tallyhouse.plans.marts import CUSTOMER
+from tallyhouse.sources.source import SourceFolder
 from tallyhouse.sources.table import Table
 from tests.support.compare import assert_matches_sql, assert_same, bag, duck
 from tests.support.tables import BATCH, day, money, version, write_source
@@ -22,6 +26,32 @@ def test_repeating_a_batch_adds_nothing_twice(spark, dirty_dir, root):
     assert_matches_sql(days, "daily_product_summary", dirty_dir)
 
 
+@pytest.mark.parametrize("subject", ["customer", "product"])
+def test_the_monthly_job_after_the_daily_one_keeps_the_history(spark, dirty_dir, root, subject):
+    for name in (f"{span}_{subject}_summary" for span in ("daily", "monthly", "monthly")):
+        assert_matches_sql(JOBS[name](spark, dirty_dir, root), name, dirty_dir)
+
+
+def test_the_monthly_job_catches_up_with_several_daily_ones(spark, tmp_path, root):
+    for number in (1, 2):
+        source = write_source(
+            tmp_path / str(number),
+            customers=[version(-30, customernumber=1)],
+            payments=[payment(n, n, 10**n) for n in range(number + 1)],
+            batch_control=[(number, day(number))],
+        )
+        summaries.daily_customer_summary(spark, source, root)
+    months = summaries.monthly_customer_summary(spark, source, root)
+    assert bag(months, "payment_amount") == bag([(111,)])
+
+
+def test_a_dimension_takes_over_the_ids_that_a_summary_reserved(spark, dirty_dir, root):
+    summaries.daily_customer_summary(spark, dirty_dir, root)
+    reserved = bag(Table(spark, f"{root}/reserved_ids/customers").read())
+    customers = JOBS["load_customers"](spark, dirty_dir, root)
+    assert bag(customers, "src_customernumber", "dw_customer_id") == reserved
+
+
 def test_a_rebuild_undoes_double_counts_and_missed_days(spark, tmp_path, root):
     post_dated, back_dated = payment(-5, 2, 1), payment(0, -20, 10)
     customers = [version(-30, customernumber=1)]
@@ -31,7 +61,7 @@ def test_a_rebuild_undoes_double_counts_and_missed_days(spark, tmp_path, root):
     # The month holds the post-dated payment, and then gains the daily rows of both batches.
     assert bag(merged, *columns) == bag([(date(2024, 3, 1), 3)])
     summaries.monthly_customer_rebuild(spark, source, root)
-    mart = summaries.SourceMart(spark, root, CUSTOMER)
+    mart = summaries.SourceMart(SourceFolder(spark, source), root, CUSTOMER)
     recounted = [(date(2024, 3, 1), 1), (date(2024, 2, 1), 10)]
     assert bag(mart.monthly.read(), *columns) == bag(recounted)
     assert bag(mart.daily.read(), "summary_date") == bag([(day(2),), (day(-20),)])
@@ -53,7 +83,7 @@ def test_months_keep_adding_up_over_many_batches(spark, tmp_path, root):
 
 def test_a_restatement_corrects_the_stored_days_and_leaves_the_others(spark, dirty_dir, root):
     changes = summaries.daily_summary_restatement(spark, dirty_dir, root)
-    mart = summaries.SourceMart(spark, root, CUSTOMER)
+    mart = summaries.SourceMart(SourceFolder(spark, dirty_dir), root, CUSTOMER)
     stored = mart.by_natural_key(mart.daily.read())
     key = ["summary_date", "customernumber"]
     rewritten = bag(stored.where(f"etl_batch_no = {BATCH.number}"), *key)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.session import materialize, shared_folder, side_by_side
-from tallyhouse.sources.layout import NUMBERS_PER_BLOCK, BlockedTable, DatedTable, blocks_of
+from tallyhouse.sources.layout import NUMBERS_PER_BLOCK, BlockedTable, DatedTable
 from tallyhouse.sources.table import BatchOrderError, Table
 from tests.support.compare import bag
 from tests.support.tables import day, frame
@@ -67,11 +67,12 @@ def test_unused_folders_are_neither_current_nor_being_written(spark, root):
 def test_replacing_blocks_leaves_the_files_of_other_blocks(spark, root):
     table = BlockedTable(spark, root)
     rows = spark.range(6).selectExpr(f"id * {NUMBERS_PER_BLOCK} AS ordernumber", "'old' AS state")
-    table.replace_blocks(blocks_of(rows), rows)
+    table.replace_blocks(table.blocks_of(rows), rows)
     files = set(table.read().inputFiles())
     change = frame(spark, "ordernumber bigint, state string", [(5 * NUMBERS_PER_BLOCK, "new")])
-    assert table.blocks_near(change) == ["5"]
-    table.replace_blocks(["5"], change)
+    table = BlockedTable(spark, root)
+    assert (table.width, table.blocks_near(change)) == (5 * NUMBERS_PER_BLOCK // 12, ["12"])
+    table.replace_blocks(["12"], change)
     assert bag(table.read(), "state") == bag([("old",)] * 5 + [("new",)])
     assert (len(files), len(files & set(table.read().inputFiles()))) == (6, 5)
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from tallyhouse.operators.batch import Batch
-from tallyhouse.plans import backfill, model
+from tallyhouse.plans import backfill, loads, model
 from tallyhouse.plans.control import first_loads, scheduled
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.schemas import CUSTOMERS, ORDERS
@@ -96,6 +96,16 @@ def test_a_table_is_not_loaded_ahead_of_its_parent(load):
         load(2, payments=[])
 
 
+def test_employees_are_refused_once_customers_were_loaded_without_them(spark, dirty_dir, root):
+    loads.load_payments(spark, dirty_dir, root)
+    with pytest.raises(BatchOrderError, match="customers was loaded without employees"):
+        loads.load_customers(spark, dirty_dir, root)
+
+
+def test_a_row_without_a_key_is_never_loaded(load):
+    assert load(1, customers=[version(1, city="Oslo")]).read("customers").isEmpty()
+
+
 def test_a_batch_per_day_leaves_what_the_backfills_compute_at_once(spark, dirty_dir, root):
     source, warehouse = SourceFolder(spark, dirty_dir), Warehouse(spark, root)
     tables, stamp_day = (CUSTOMERS, ORDERS), "date(update_timestamp)"
