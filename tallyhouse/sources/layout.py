@@ -58,7 +58,7 @@ class BlockedTable(Table):
             spanned = self._fit_width(rows, number)
             if len(spanned) <= _MOST_BLOCKS:
                 return [str(block % BLOCK_COUNT) for block in spanned]
-        blocks = rows.select(self._block_of(number)).dropna().distinct()
+        blocks = rows.select(self._block_of(number).alias("block")).dropna().distinct()
         return sorted(str(block) for (block,) in blocks.collect())
 
     def blocks_near(self, rows: DataFrame, number: str = "ordernumber") -> list[str]:
