@@ -91,23 +91,28 @@ def test_phases_run_one_by_one_equal_a_whole_run(spark, dirty_dir, begun, finish
     assert contents(spark, begun) == contents(spark, finished)
 
 
-def test_rejects_of_a_run_are_those_of_a_dry_run(spark, dirty_dir, begun):
+@pytest.fixture(scope="module")
+def foreseen(spark, dirty_dir):
+    """The rejects of a dry run on the source, with empty text as a batch stages it: as null."""
+    rejects = JOBS["lookup_rejects"](spark, dirty_dir).where(f"etl_batch_no = {BATCH.number}")
+    return rejects.replace("", None, subset="row_key")
+
+
+def test_rejects_of_a_run_are_those_of_a_dry_run(spark, dirty_dir, begun, foreseen):
     main(["run", "--root", begun, "--source", dirty_dir, "--keep-rejects"])
-    expected = JOBS["lookup_rejects"](spark, dirty_dir).where(f"etl_batch_no = {BATCH.number}")
     kept = Table(spark, f"{begun}/rejects").read()
-    assert bag(kept, *expected.columns) == bag(expected)
+    assert bag(kept, *foreseen.columns) == bag(foreseen)
     details = kept.where("table_name = 'orderdetails'").select("row_key", "orderdetails.*")
     assert bag(details, "ordernumber || '|' || productcode") == bag(details, "row_key") != bag([])
 
 
-def test_rejects_are_kept_when_tables_load_in_several_steps(spark, dirty_dir, begun):
+def test_rejects_are_kept_when_tables_load_in_several_steps(spark, dirty_dir, begun, foreseen):
     options = ["--root", begun, "--control", f"{dirty_dir}/batch_control.parquet", "--keep-rejects"]
     main(["extract", *options, "--source", dirty_dir])
     main(["stage", *options])
     for tables in (ALL_TABLES[:4], ALL_TABLES[4:8]):
         main(["load", *options, "--tables", *tables])
-    expected = JOBS["lookup_rejects"](spark, dirty_dir).where(f"etl_batch_no = {BATCH.number}")
-    assert bag(Table(spark, f"{begun}/rejects").read(), *expected.columns) == bag(expected)
+    assert bag(Table(spark, f"{begun}/rejects").read(), *foreseen.columns) == bag(foreseen)
 
 
 def test_repairs_reach_the_warehouse_and_the_next_batch_adds_to_them(
