@@ -44,13 +44,12 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        folder = f"{root}/warehouse"
-        self.spark, self._root = spark, root
+        self.spark, self._root, self.path = spark, root, f"{root}/warehouse"
         self.marts = [Mart(spark, root, subject) for subject in SUBJECTS]
         self._tables: dict[str, Table] = {}
         for target in TARGETS:
-            self._tables[target.name] = self._table_for(target, f"{folder}/{target.name}")
-        self._tables |= {h.name: Table(spark, f"{folder}/{h.name}") for h in HISTORIES}
+            self._tables[target.name] = self._table_for(target, f"{self.path}/{target.name}")
+        self._tables |= {h.name: Table(spark, f"{self.path}/{h.name}") for h in HISTORIES}
         for mart in self.marts:
             self._tables |= {mart.daily_name: mart.daily, mart.monthly_name: mart.monthly}
 

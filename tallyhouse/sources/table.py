@@ -63,6 +63,12 @@ class Table:
     def partitions(self) -> list[str]:
         return list(self._latest.folders)
 
+    @property
+    def schema(self) -> StructType:
+        if not self.exists:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return StructType.fromJson(self._latest.schema)
+
     @cached_property
     def notes(self) -> dict:
         """A few facts about the table as a whole. Changes to them are stored by the next write."""
@@ -75,14 +81,16 @@ class Table:
             version = self._version(version.number - 1)
         return version.batch_no == batch_no
 
+    def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
+        """The folders under the table's path that hold some or all partitions."""
+        held = self._latest.folders
+        chosen = held if partitions is None else partitions
+        return [folder for name in chosen for folder in held.get(name, ())]
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of some or all partitions. Later writes don't affect the returned frame."""
-        if not self.exists:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        folders = self._latest.folders
-        chosen = folders if partitions is None else partitions
-        paths = [self._folder / folder for name in chosen for folder in folders.get(name, ())]
-        rows = self.spark.read.schema(StructType.fromJson(self._latest.schema)).parquet(*paths)
+        paths = [self._folder / folder for folder in self.folders(partitions)]
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
         return rows if paths else rows.limit(0)
 
     def append(
@@ -113,8 +121,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders left by earlier versions and failed writes, for a retention policy to expire."""
-        used = {folder for held in self._latest.folders.values() for folder in held}
-        unused = []
+        used, unused = set(self.folders()), []
         for name in self._folder.names_in("data"):
             is_under_way = int(name.partition("-")[0]) > self.version
             if not is_under_way:
