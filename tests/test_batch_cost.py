@@ -2,9 +2,11 @@
 
 from datetime import timedelta
 
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.batch import Batch
+from tallyhouse.plans.batch_audit import BatchAudit
 from tallyhouse.plans.control import scheduled
 from tallyhouse.plans.model import ALL_TABLES
 from tallyhouse.plans.warehouse import Warehouse
@@ -63,6 +65,29 @@ def test_a_day_rewrites_few_blocks_and_reads_no_earlier_month(spark, samples, ro
     assert all(content(wide.read(name)) == content(warehouse.read(name)) for name in FACTS)
 
 
+def test_an_audit_reads_only_what_its_batch_wrote(spark, dirty_dir, root, monkeypatch):
+    source, batch = scheduled(spark, dirty_dir)
+    staged = {t.name: source.before(batch.day).versions(t) for t in SOURCE_TABLES}
+    warehouse = Warehouse(spark, root)
+    audit, first_audit = BatchAudit(warehouse, root), BatchAudit(warehouse, f"{root}/first")
+    warehouse.load(Batch.initial(), staged)
+    audit.record(Batch.initial())
+    nothing = {name: rows.limit(0) for name, rows in staged.items()}
+    warehouse.load(batch, nothing | {"payments": staged["payments"]})
+    first_audit.record(batch)
+
+    opened, parquet = [], DataFrameReader.parquet
+
+    def watched(reader, *paths):
+        opened.extend(paths)
+        return parquet(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", watched)
+    audit.record(batch)
+    assert opened and all("/data/00000002-" in path for path in opened)
+    assert bag(audit.table.read().where("etl_batch_no > 0")) == bag(first_audit.table.read())
+
+
 def test_a_late_price_reads_only_its_own_bucket_of_the_ledger(spark, tmp_path, root, monkeypatch):
     for stamp in range(3):
         products = [version(stamp, productcode=f"P{n}", msrp=money(stamp)) for n in range(300)]
