@@ -153,10 +153,22 @@ def _remaining_pairs(
 
 
 def _prefix_entries(lines: DataFrame) -> DataFrame:
-    """A row for each `word` of a prefix, with the number of words from it `onward`."""
-    columns = ["place", "size", "bitmap", "is_settled"]
-    entries = lines.selectExpr(*columns, "skipped", "posexplode(prefix) AS (step, word)")
-    return entries.selectExpr("word", *columns, "size - skipped - step AS onward")
+    """A row for each `word` of a prefix, with the number of words from it `onward`.
+
+    These rows are most of what is shuffled and sorted, and are much smaller without nesting.
+    """
+    bits = (f"bitmap[{i}] AS bits{i}" for i in range(_BITMAP_LONGS))
+    columns = ["place.key.*", "place.line_no", "size", *bits, "is_settled"]
+    lines = lines.selectExpr(*columns, "size - skipped AS onward", "prefix")
+    entries = lines.selectExpr("*", "posexplode(prefix) AS (step, word)")
+    return entries.withColumn("onward", F.expr("onward - step")).drop("prefix", "step")
+
+
+def _nested(side: str) -> str:
+    """The entry of one side of the join as a struct, with its `place` and `bitmap` whole again."""
+    place = f"struct(struct({side}.doc_id, {side}.digest) AS key, {side}.line_no) AS place"
+    bitmap = f"array({', '.join(f'{side}.bits{i}' for i in range(_BITMAP_LONGS))}) AS bitmap"
+    return f"struct({place}, {bitmap}, {side}.size, {side}.onward, {side}.is_settled) AS {side}"
 
 
 def _prefix_pairs(larger: DataFrame, smaller: DataFrame, threshold: Fraction) -> DataFrame:
@@ -168,14 +180,16 @@ def _prefix_pairs(larger: DataFrame, smaller: DataFrame, threshold: Fraction) ->
     part, whole = threshold.as_integer_ratio()
     smaller = smaller.where(f"{whole + part} * onward >= {2 * part} * size")
     conditions = [
-        "a.word = b.word AND b.size <= a.size",
+        "b.size <= a.size",
         # If this is the first word that they share, only those from here on can be shared.
         f"{whole + part} * least(a.onward, b.onward) >= {part} * (a.size + b.size)",
         may_match_sql(threshold, _BITMAP_LONGS),
         "(b.size < a.size OR b.place < a.place)",
         "if(b.place < a.place, a.is_settled, b.is_settled) IS NULL",
     ]
-    pairs = larger.alias("a").join(smaller.alias("b"), F.expr(" AND ".join(conditions)))
+    pairs = larger.alias("a").join(smaller.alias("b"), "word")
+    # The planner sees through these structs, and applies the conditions within the join.
+    pairs = pairs.selectExpr(_nested("a"), _nested("b")).where(" AND ".join(conditions))
     ends = ["least(a.place, b.place) AS earlier", "greatest(a.place, b.place) AS later"]
     return pairs.selectExpr(*ends).distinct()
 

@@ -80,3 +80,17 @@ def test_a_large_group_of_near_copies_costs_few_pairs(spark, monkeypatch):
     docs = frame(spark, [(number, edited(rng, base, 2)) for number in range(3000)])
     assert bag(dedup_lines(docs, passes=1).where("text <> ''"), "doc_id") == bag([(0,)])
     assert sum(tested) < 10 * 3000
+
+
+def test_the_filters_apply_within_the_join(spark, monkeypatch):
+    plans, prefix_pairs = [], line_dedup._prefix_pairs
+
+    def planned(*arguments):
+        pairs = prefix_pairs(*arguments)
+        plans.append(pairs._jdf.queryExecution().optimizedPlan().toString())
+        return pairs
+
+    monkeypatch.setattr(line_dedup, "_prefix_pairs", planned)
+    dedup_lines(frame(spark, [(1, "a b")]), passes=1)
+    join = next(line for line in plans[0].splitlines() if "Join Inner" in line)
+    assert "onward" in join and "bit_count((bits0" in join
