@@ -1,15 +1,15 @@
-"""A small logistic classifier of texts, on their shape and on a few telling words and stems."""
+"""A small logistic classifier of texts, on their shape and on all telling words and stems."""
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.arrays import lists_of, struct_of
+from tallyhouse.llm.arrays import bounds_of, lists_of, struct_of
 from tallyhouse.llm.similarity import Sets, shingle_sets
 from tallyhouse.llm.words import ALPHANUMERIC, Words, hash_spans
 
@@ -29,10 +29,11 @@ _STEM_BYTES = (4, 6, 8)
 # A term weighs more each time that a text uses it, up to this many times.
 _TELLING_USES = 3
 
-_CANDIDATE_TERMS = 512
-_MAX_TERMS = 96
 # The score statistic that a term must reach. Chance seldom does, even among very many terms.
 _LEAST_GAIN = 16.0
+# A term is decisive if so many examples use it just once, and this share of them agree.
+_DECISIVE_EXAMPLES = 16
+_DECISIVE_SHARE = 0.95
 _SHAPE_PENALTY = 1.0
 _TERM_PENALTY = 0.01
 
@@ -49,7 +50,11 @@ class Classifier:
 
     @classmethod
     def fit(cls, examples: pa.StructArray, labels: np.ndarray) -> Self:
-        """Fit the shape first, then keep adding the term that explains most of what is left.
+        """Fit the shape first, then add all terms that tell on their own, until none is left.
+
+        Terms enter together because telling words come in company. One at a time, the first few
+        would explain the examples, and a text with only the others would go unnoticed. As they
+        then share their weight, a last fit also sees each decisive term without its company.
 
         `examples` are `features`, and `labels` lie from 0 to 1.
         """
@@ -58,24 +63,27 @@ class Classifier:
         if len(np.unique(labels)) < 2:
             return cls(0.0, np.zeros(_SHAPE_SIZE), np.zeros(0, np.int32), np.zeros(0), log_odds)
         mean, scale = shape.mean(axis=0), shape.std(axis=0) + 0.01
-        design = np.column_stack([np.ones(len(labels)), (shape - mean) / scale])
+        base = np.column_stack([np.ones(len(labels)), (shape - mean) / scale])
+        design, counts = _Design.of(base), np.ones(len(labels))
         penalties = np.array([_TERM_PENALTY] + [_SHAPE_PENALTY] * _SHAPE_SIZE)
-        weights = _newton(design, labels, penalties, np.zeros(len(penalties)))
-        terms, uses = _candidates(examples, labels, logistic(design @ weights))
-        chosen = []
-        while len(chosen) < min(_MAX_TERMS, len(terms)):
-            fitted = logistic(design @ weights)
-            gains = ((labels - fitted) @ uses) ** 2 / ((fitted * (1 - fitted)) @ uses**2 + 1)
-            gains[chosen] = 0
-            if gains.max() < _LEAST_GAIN:
+        vocabulary = _Vocabulary(examples)
+        weights, chosen = np.zeros(len(penalties)), np.zeros(0, np.int64)
+        while True:
+            weights = _newton(design, labels, counts, penalties, weights)
+            gains = vocabulary.gains(labels, logistic(design.row_sums(weights)))
+            added = np.setdiff1d(np.flatnonzero(gains >= _LEAST_GAIN), chosen)
+            if not len(added):
                 break
-            chosen.append(gains.argmax())
-            design = np.column_stack([design, uses[:, chosen[-1]]])
-            penalties = np.append(penalties, _TERM_PENALTY)
-            weights = _newton(design, labels, penalties, np.append(weights, 0))
+            chosen = np.append(chosen, added)
+            design = design.beside(vocabulary.design(added))
+            penalties = np.append(penalties, np.full(len(added), _TERM_PENALTY))
+            weights = np.append(weights, np.zeros(len(added)))
+        lone, lone_labels, lone_counts = _lone_uses(design, labels)
+        labels, counts = np.append(labels, lone_labels), np.append(counts, lone_counts)
+        weights = _newton(design.above(lone), labels, counts, penalties, weights)
         (bias,), shape_weights, term_weights = np.split(weights, [1, 1 + _SHAPE_SIZE])
         bias -= log_odds + shape_weights @ (mean / scale)
-        return cls(bias, shape_weights / scale, terms[chosen], term_weights, log_odds)
+        return cls(bias, shape_weights / scale, vocabulary.terms[chosen], term_weights, log_odds)
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -100,10 +108,11 @@ def evidence(classifiers: Sequence[Classifier], texts: pa.Array) -> pa.Array:
     columns = []
     for model in classifiers:
         places = pc.index_in(terms, pa.array(model.terms))
-        uses = np.zeros((len(texts), len(model.terms)))
         is_known = places.is_valid().to_numpy(zero_copy_only=False)
-        np.add.at(uses, (owners[is_known], places.drop_null().to_numpy()), 1)
-        by_terms = np.minimum(uses, _TELLING_USES) @ model.term_weights
+        cells = places.drop_null().to_numpy().astype(np.int64) * len(texts) + owners[is_known]
+        cells, uses = np.unique(cells, return_counts=True)
+        weighed = np.minimum(uses, _TELLING_USES) * model.term_weights[cells // len(texts)]
+        by_terms = np.bincount(cells % len(texts), weighed, len(texts))
         columns.append(model.bias + shape @ model.shape_weights + by_terms)
     found = lists_of(np.full(len(texts), len(columns)), np.column_stack(columns).ravel())
     return pc.if_else(words.counts > 0, found, None)
@@ -143,44 +152,125 @@ def _shape(texts: pa.Array, words: Words) -> np.ndarray:
     )
 
 
-def _candidates(
-    examples: pa.StructArray, labels: np.ndarray, fitted: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that promise most on their own, and how often each example uses each."""
-    coded = examples.field("terms").flatten().dictionary_encode()
-    cuts = np.cumsum(examples.field("terms").value_lengths())[:-1]
-    columns = coded.indices, examples.field("uses").flatten()
-    rows = list(zip(*(np.split(column.to_numpy(), cuts) for column in columns)))
-    slopes, curvatures = np.zeros(len(coded.dictionary)), np.ones(len(coded.dictionary))
-    for (codes, uses), label, probability in zip(rows, labels, fitted):
-        slopes[codes] += (label - probability) * uses
-        curvatures[codes] += probability * (1 - probability) * uses**2
-    best = np.argsort(-(slopes**2) / curvatures, kind="stable")[:_CANDIDATE_TERMS]
-    places = np.full(len(slopes), len(best))
-    places[best] = np.arange(len(best))
-    table = np.zeros((len(labels), len(best) + 1))
-    for row, (codes, uses) in zip(table, rows):
-        row[places[codes]] = uses
-    return coded.dictionary.to_numpy()[best], table[:, :-1]
+@dataclass(frozen=True)
+class _Design:
+    """The filled cells of a matrix with a row for each example and a column for each feature."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    height: int
+    width: int
+
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> Self:
+        cells = np.nonzero(matrix)
+        return cls(*cells, matrix[cells], *matrix.shape)
+
+    def beside(self, other: "_Design") -> "_Design":
+        return _Design(
+            np.append(self.rows, other.rows),
+            np.append(self.columns, self.width + other.columns),
+            np.append(self.values, other.values),
+            self.height,
+            self.width + other.width,
+        )
+
+    def above(self, other: "_Design") -> "_Design":
+        return self.transposed().beside(other.transposed()).transposed()
+
+    def transposed(self) -> "_Design":
+        return _Design(self.columns, self.rows, self.values, self.width, self.height)
+
+    def row_sums(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * weights[self.columns], self.height)
+
+    def column_sums(self, weights: np.ndarray, power: int = 1) -> np.ndarray:
+        return np.bincount(self.columns, self.values**power * weights[self.rows], self.width)
+
+
+class _Vocabulary:
+    """All `terms` of the examples, and how often each example uses each."""
+
+    def __init__(self, examples: pa.StructArray):
+        coded = examples.field("terms").flatten().dictionary_encode()
+        self.terms, self._codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        self._uses = examples.field("uses").flatten().to_numpy()
+        self._bounds = bounds_of(examples.field("terms").value_lengths().to_numpy())
+
+    def gains(self, labels: np.ndarray, fitted: np.ndarray) -> np.ndarray:
+        """How much each term promises to explain, on its own, of what `fitted` leaves open."""
+        rows = (np.split(column, self._bounds[1:-1]) for column in (self._codes, self._uses))
+        slopes, curvatures = np.zeros(len(self.terms)), np.ones(len(self.terms))
+        for codes, uses, label, probability in zip(*rows, labels, fitted):
+            slopes[codes] += (label - probability) * uses
+            curvatures[codes] += probability * (1 - probability) * uses**2
+        return slopes**2 / curvatures
+
+    def design(self, codes: np.ndarray) -> _Design:
+        """The uses of the terms at these ascending places."""
+        cells = np.flatnonzero(np.isin(self._codes, codes))
+        rows = np.searchsorted(self._bounds, cells, "right") - 1
+        columns = np.searchsorted(codes, self._codes[cells])
+        return _Design(rows, columns, self._uses[cells], len(self._bounds) - 1, len(codes))
+
+
+def _lone_uses(design: _Design, labels: np.ndarray) -> tuple[_Design, np.ndarray, np.ndarray]:
+    """Per decisive term, the mean example that uses it once, less other terms that point its way.
+
+    Returns these rows, their labels, and how many examples each stands for.
+    """
+    places = np.arange(design.width)
+    is_term, sides = places > _SHAPE_SIZE, design.column_sums(labels - labels.mean()) > 0
+    once = replace(design, values=is_term[design.columns] & (design.values == 1))
+    counts, positives = once.column_sums(np.ones(len(labels))), once.column_sums(labels)
+    agree = np.where(sides, positives, counts - positives) >= _DECISIVE_SHARE * counts
+    decisive = np.flatnonzero(agree & (counts >= _DECISIVE_EXAMPLES))
+    rows = _Design.of(np.zeros((0, design.width)))
+    for term in decisive:
+        mean = design.column_sums(once.row_sums(places == term)) / counts[term]
+        mean[is_term & (sides == sides[term]) & (places != term)] = 0
+        rows = rows.above(_Design.of(mean[None]))
+    return rows, positives[decisive] / counts[decisive], counts[decisive]
 
 
 def _newton(
-    design: np.ndarray, labels: np.ndarray, penalties: np.ndarray, weights: np.ndarray
+    design: _Design,
+    labels: np.ndarray,
+    counts: np.ndarray,
+    penalties: np.ndarray,
+    weights: np.ndarray,
 ) -> np.ndarray:
     """Ridge logistic regression from the given weights, halving any step that overshoots."""
 
     def loss(weights: np.ndarray) -> float:
-        log_odds = design @ weights
-        return np.logaddexp(0, log_odds).sum() - labels @ log_odds + penalties @ weights**2 / 2
+        log_odds = design.row_sums(weights)
+        return counts @ (np.logaddexp(0, log_odds) - labels * log_odds) + penalties @ weights**2 / 2
 
     for _ in range(50):
-        fitted = logistic(design @ weights)
-        slope = design.T @ (fitted - labels) + penalties * weights
-        curvature = (design.T * (fitted * (1 - fitted))) @ design + np.diag(penalties)
-        step, before = np.linalg.solve(curvature, slope), loss(weights)
+        fitted = logistic(design.row_sums(weights))
+        slope = design.column_sums(counts * (fitted - labels)) + penalties * weights
+        variances = counts * fitted * (1 - fitted)
+        step, before = _newton_step(design, variances, penalties, slope), loss(weights)
         if slope @ step < 1e-4:
             break
         while loss(weights - step) > before:
             step /= 2
         weights = weights - step
     return weights
+
+
+def _newton_step(
+    design: _Design, variances: np.ndarray, penalties: np.ndarray, slope: np.ndarray
+) -> np.ndarray:
+    """Slope over curvature, by conjugate gradients, which need no table of pairs of terms."""
+    diagonal = design.column_sums(variances, power=2) + penalties
+    step, left, direction = np.zeros(len(slope)), slope, slope / diagonal
+    error = first_error = left @ direction
+    while error > 1e-8 * first_error:
+        bent = design.column_sums(variances * design.row_sums(direction)) + penalties * direction
+        length = error / (direction @ bent)
+        step, left = step + length * direction, left - length * bent
+        error, before = left @ (left / diagonal), error
+        direction = left / diagonal + error / before * direction
+    return step

@@ -1,8 +1,11 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import jobs
+from tallyhouse.llm.classifier import Classifier, evidence, features
 from tallyhouse.llm.quality import keep_good_documents, score_documents, url_levels
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_extras
 from tests.support.compare import bag
@@ -25,6 +28,33 @@ def test_held_out_documents_are_judged_like_their_labels(spark, samples):
     assert kept.clean > 0.99 and kept.junk < 0.02 and kept.toxic < 0.1, kept
 
 
+@pytest.mark.parametrize(
+    ("kinds", "together", "common", "uses"),
+    [(10, 6, 200, (1, 2, 5)), (600, 60, 140, (1, 2, 5)), (600, 60, 200, (2, 5))],
+    ids=["few kinds", "many kinds", "common words speak for civility"],
+)
+def test_one_kind_of_insult_is_enough_though_examples_have_many(kinds, together, common, uses):
+    # The texts and their insults are made up.
+    rng, insults = random.Random(kinds), [f"x{number:03}" for number in range(kinds)]
+
+    def text_with(words):
+        filler = [f"w{rng.randrange(1000):03}" for _ in range(min(common, 200 - len(words)))]
+        while len(filler) + len(words) < 200:
+            filler.append(f"{rng.choice('abcdefghijklmnopqrstuv')}{rng.randrange(1000):03}")
+        return " ".join(rng.sample(filler + words, 200))
+
+    texts = [text_with(rng.sample(insults, together if n < 400 else 0)) for n in range(2000)]
+    model = Classifier.fit(features(pa.array(texts)), np.repeat([0.0, 1.0], [400, 1600]))
+
+    def count_civil(probes):
+        found = evidence([model], pa.array(map(text_with, probes))).flatten().to_numpy()
+        return (found + model.example_log_odds >= 0).sum()
+
+    for count in uses:
+        assert count_civil([insult] * count for insult in insults) == 0
+    assert count_civil([[]] * 200) == 200
+
+
 def test_sites_move_priors_as_far_as_their_numbers_warrant(spark):
     rng, rows, labels = random.Random(1), [], []
 
