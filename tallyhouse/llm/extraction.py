@@ -6,6 +6,8 @@ and dive to nothing where it ends. Pages are often served as one long line, so l
 elements here, and blank ones from the edges of the areas that group them.
 """
 
+from itertools import accumulate, takewhile
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,7 +36,7 @@ def extract_text(
 
 
 def main_text(html: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> str:
-    """The text from the first surge to the last dive of the page's heaviest kind of stretch."""
+    """The text from the first surge to the last dive of the page's heaviest run of stretches."""
     lines, areas = page_lines(html)
     places = _places(len(lines), areas, window)
     lengths = np.zeros(places[-1] + window, np.int64)
@@ -57,6 +59,9 @@ def main_text(html: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -
         if stretch is heaviest or _continues(area, lines[stretch.start].area, peak >= surge)
     ]
     first, stop = chosen[0].start, chosen[-1].stop
+    if area.article is None:
+        surges = [stretch for stretch, peak in zip(stretches, peaks) if peak >= surge]
+        first, stop = _with_neighbours(lines, areas, surges, range(first, stop), surge)
     kept = [lines[i] for stretch in stretches if first <= stretch.start < stop for i in stretch]
     if not any(line.is_title for line in kept):
         kept[:0] = [line for line in lines[max(first - 2, 0) : first] if line.is_title][-1:]
@@ -85,3 +90,51 @@ def _continues(area: Area, other: Area, has_surge: bool) -> bool:
     if area.article is not None:
         return other.article is area.article
     return has_surge and other.path == area.path
+
+
+def _with_neighbours(
+    lines: list[Line], areas: list[Area], surges: list[range], core: range, surge: int
+) -> tuple[int, int]:
+    """The bounds of `core` with the adjacent surges that carry it on, whatever their class.
+
+    One long paragraph may as well be a teaser or a comment. It counts only if it comes with the
+    title, or shares an area without menus with the core and is no item of a further group.
+    """
+    around = [area for area in areas if area.first <= core.start and core.stop <= area.stop]
+    title = max((i for i in range(core.stop) if lines[i].is_title), default=-1)
+    container = _container(len(lines), around, surges, title)
+    links = [0, *accumulate(not line.length for line in lines)]
+    plain = (range(a.first, a.stop) for a in around if links[a.first] == links[a.stop])
+    plain = max(plain, key=len, default=core)
+    groups = np.zeros(len(lines) + 1, np.int64)
+    for area in set(areas).difference(around):
+        if area.first < area.stop:
+            groups[area.first + 1] += 1
+            groups[area.stop] -= 1
+    in_group = np.cumsum(groups) > 0
+
+    def carries_on(stretch: range) -> bool:
+        if stretch.start not in container:
+            return False
+        far_edge = stretch.start if stretch.start < core.start else stretch.stop
+        return (
+            sum(lines[i].length >= surge for i in stretch) > 1
+            or title in stretch
+            or (stretch.start in plain and not in_group[far_edge])
+        )
+
+    loose = [stretch for stretch in surges if lines[stretch.start].area.article is None]
+    before = takewhile(carries_on, (s for s in reversed(loose) if s.stop <= core.start))
+    after = takewhile(carries_on, (s for s in loose if s.start >= core.stop))
+    return [core, *before][-1].start, [core, *after][-1].stop
+
+
+def _container(count: int, around: list[Area], surges: list[range], title: int) -> range:
+    """The innermost main element, table cell, or area with the title and several surges."""
+    starts = {stretch.start for stretch in surges}
+    begun = [0, *accumulate(i in starts for i in range(count))]
+    for area in around:
+        is_whole = area.first <= title and begun[area.stop] - begun[area.first] > 1
+        if is_whole or area.name in ("main", "td"):
+            return range(area.first, area.stop)
+    return range(count)

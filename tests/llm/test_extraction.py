@@ -40,6 +40,32 @@ def test_the_article_is_found_in_many_layouts(layout):
     assert main_text(head + LAYOUTS[layout]).split("\n\n") == [TITLE, ONE, TWO, THREE, SHORT]
 
 
+@pytest.mark.parametrize("cut", [1, 2, 3])
+@pytest.mark.parametrize(
+    "page",
+    [
+        "{}",
+        f"{MENU}{{}}<div><h3>Elsewhere</h3><p>{NOISE}</div>",
+        f"<main>{{}}</main><div><p>{NOISE}<p>{NOISE}</div>",
+        f"<div class=post>{{}}</div><div><p>{NOISE}<p>{NOISE}</div>",
+        f"<div>{{}}<div>{COMMENTS}</div></div>",
+        f"<table><tr><td>{{}}<td><p>{NOISE}<p>{NOISE}</table>",
+    ],
+    ids=["bare", "teaser", "main", "post", "comments", "table"],
+)
+def test_an_article_in_parts_of_different_classes_is_whole(page, cut):
+    blocks = [ONE, TWO, THREE, TWO, ONE]
+    intro, body = ("".join(f"<p>{b}</p>" for b in part) for part in (blocks[:cut], blocks[cut:]))
+    parts = f"<div class=intro><h1>{TITLE}</h1>{intro}</div><div class=body>{body}</div>"
+    assert main_text(page.format(parts)).split("\n\n") == [TITLE, *blocks]
+
+
+def test_a_small_part_stays_with_the_area_of_its_article():
+    html = f"""<div class=post><div class=body>{BODY}</div><h2>{SHORT}</h2>
+        <div class=close><p>{ONE}<p>{SHORT}</div></div><div><h3>Elsewhere</h3><p>{NOISE}</div>"""
+    assert main_text(html).split("\n\n") == [TITLE, ONE, TWO, THREE, SHORT, SHORT, ONE, SHORT]
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
