@@ -27,8 +27,9 @@ _BINS = 256
 _SCORES_AT_ONCE = 1 << 20
 # Refining ends when no more than this many times k scores are left to rank.
 _SLACK = 4
-# Scores of vectors shorter than this, and their differences, fit in 64 bits.
-_MAX_NORM = 2.0**30
+_LONG = np.iinfo(np.int64)
+# No inner product exceeds the product of the two lengths, with this allowance for rounding.
+_ROUNDING = 1 + 1e-9
 
 
 @dataclass
@@ -37,23 +38,28 @@ class _Block:
 
     ids: np.ndarray
     vectors: np.ndarray
+    norms: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
     @property
     def bin_width(self) -> np.ndarray:
-        return (self.high - self.low) // _BINS + 1
+        return _distance(self.low, self.high) // _BINS + 1
 
     def only(self, rows: np.ndarray) -> "_Block":
-        return _Block(self.ids[rows], self.vectors[rows], self.low[rows], self.high[rows])
+        columns = self.ids, self.vectors, self.norms, self.low, self.high
+        return _Block(*(column[rows] for column in columns))
 
 
 def quantized(embedding: Column | str, scale: int = 256) -> Column:
-    """Each component as `floor(scale * x)`, or null if it isn't finite or is out of all range."""
+    """Each component as `floor(scale * x)`, or null if it isn't finite. Fails beyond 64 bits."""
 
     def whole(component: Column) -> Column:
-        scaled = scale * component.cast("double")
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        component = component.cast("double")
+        scaled, is_finite = scale * component, F.abs(component) < float("inf")
+        fits = (scaled >= -(2.0**63)) & (scaled < 2.0**63)
+        problem = F.format_string("the component %s overflows 64 bits once scaled", component)
+        return F.when(fits, F.floor(scaled)).when(is_finite, F.raise_error(problem))
 
     return F.transform(embedding, whole)
 
@@ -67,9 +73,9 @@ def top_k(
     `query_id`, `rank` from 1, `vec_id` and `score`. Ties go to the smaller id. Queries are dealt by
     hash into blocks of about `block_size`, and only one block at a time is sent to the tasks.
 
-    A row takes no part if its id, its vector or a component is null, or if its length reaches 2^30
-    and scores could overflow. Shorter vectors count as padded with zeros. Repeated vectors each
-    take a rank; a repeated query is answered once. Other columns are ignored.
+    A row takes no part if its id, its vector or a component is null. The search fails if a score
+    doesn't fit in 64 bits. Shorter vectors count as padded with zeros. Repeated vectors each take a
+    rank; a repeated query is answered once. Other columns are ignored.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
@@ -93,16 +99,21 @@ def top_k(
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<bigint>) AS vector")
     norm = F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))")
-    return rows.withColumn("norm", norm).where(f"vec_id IS NOT NULL AND norm < {_MAX_NORM}")
+    return rows.withColumn("norm", norm).where("vec_id IS NOT NULL AND norm IS NOT NULL")
 
 
 def _widest_block(queries: pa.Table, longest: float) -> _Block:
-    """No inner product exceeds the product of the two lengths."""
-    reach = np.ceil(queries["norm"].to_numpy() * longest * (1 + 1e-9)).astype(np.int64)
-    vectors = _matrix(queries["vector"].combine_chunks())
-    # Floating point multiplies much faster, and is exact for integers this small.
-    vectors = vectors.astype(np.float64) if reach.max() < 2**53 else vectors
-    return _Block(queries["vec_id"].to_numpy(), vectors, -reach, reach)
+    norms, vectors = queries["norm"].to_numpy(), _matrix(queries["vector"].combine_chunks())
+    reach = np.ceil(norms * longest * _ROUNDING)
+    fits = reach < 2.0**63
+    reach = np.where(fits, reach, 0).astype(np.int64)
+    low, high = np.where(fits, -reach, _LONG.min), np.where(fits, reach, _LONG.max)
+    return _Block(queries["vec_id"].to_numpy(), vectors, norms, low, high)
+
+
+def _distance(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """From a score up to another, which may take all 64 bits."""
+    return (high - low).view(np.uint64)
 
 
 def _narrow(block: _Block, vectors: DataFrame, k: int) -> None:
@@ -117,8 +128,9 @@ def _narrow(block: _Block, vectors: DataFrame, k: int) -> None:
         kth = reached.groupBy("query").agg(F.max("bin"), F.min("n")).toArrow()
         rows, bins, left = (column.to_numpy() for column in kth.columns)
         found, width = unsettled[rows], part.bin_width[rows]
-        block.low[found] += bins * width
-        block.high[found] = np.minimum(block.high[found], block.low[found] + width - 1)
+        block.low[found] += bins * width.astype(np.int64)
+        span = np.minimum(_distance(block.low[found], block.high[found]), width - 1)
+        block.high[found] = block.low[found] + span.astype(np.int64)
         unsettled = found[(left > _SLACK * k) & (width > 1)]
 
 
@@ -138,17 +150,33 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
 
 def _scores(
     block: _Block, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ascending ids, and a row of their scores per query. Its own id scores below its interval."""
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ascending ids, their scores per query, and which reach its interval and aren't its own."""
     step = max(_SCORES_AT_ONCE // len(block.ids), 1)
     for batch in batches:
         for first in range(0, len(batch), step):
             some = batch.slice(first, step).sort_by("vec_id")
             ids, vectors = some["vec_id"].to_numpy(), _matrix(some["vector"])
             size = min(vectors.shape[1], block.vectors.shape[1])
-            scores = block.vectors[:, :size] @ vectors[:, :size].T.astype(block.vectors.dtype)
-            is_own = block.ids[:, None] == ids
-            yield ids, np.where(is_own, block.low[:, None] - 1, scores.astype(np.int64))
+            queries, vectors = block.vectors[:, :size], vectors[:, :size]
+            norms, is_other = some["norm"].to_numpy() * _ROUNDING, block.ids[:, None] != ids
+            if block.norms.max() * norms.max() < 2.0**53:
+                # Floating point multiplies much faster, and is exact for integers this small.
+                scores = (queries.astype(float) @ vectors.T.astype(float)).astype(np.int64)
+            else:
+                # Integers wrap around, so a score that fits is right even if its terms don't fit.
+                scores = queries @ vectors.T
+                at_risk = is_other & (np.outer(block.norms, norms) >= 2.0**63)
+                for row in np.flatnonzero(at_risk.any(axis=1)):
+                    others = at_risk[row]
+                    _require_fit(block.ids[row], queries[row], ids[others], vectors[others])
+            yield ids, scores, is_other & (scores >= block.low[:, None])
+
+
+def _require_fit(query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+    for vec_id, score in zip(ids, vectors.astype(object) @ query.astype(object)):
+        if not _LONG.min <= score <= _LONG.max:
+            raise OverflowError(f"the score of {vec_id} for query {query_id} overflows 64 bits")
 
 
 def _histograms(
@@ -157,8 +185,9 @@ def _histograms(
     """A task's counts per query and bin, with one more bin for all that is above the interval."""
     counts = np.zeros((len(block.ids), _BINS + 2), np.int64)
     rows = np.arange(len(counts))[:, None] * counts.shape[1]
-    for _, scores in _scores(block, batches):
-        bins = np.clip((scores - block.low[:, None]) // block.bin_width[:, None], -1, _BINS)
+    for _, scores, reaches in _scores(block, batches):
+        bins = _distance(block.low[:, None], scores) // block.bin_width[:, None]
+        bins = np.where(reaches, np.minimum(bins, _BINS).astype(np.int64), -1)
         np.add.at(counts.ravel(), (rows + bins + 1).ravel(), 1)
     counts = counts[:, 1:]
     # The k-th score overall is no lower than a task's own, so the bins below that can't matter.
@@ -170,13 +199,14 @@ def _histograms(
 def _survivors(block: _Block, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The scores in or above the intervals. However many tie, a task sends `k` per query."""
     best = np.zeros((3, 0), np.int64)
-    for ids, scores in _scores(block, batches):
-        is_tied = scores == block.low[:, None]
-        passes = (scores > block.low[:, None]) | is_tied & (np.cumsum(is_tied, axis=1) <= k)
+    for ids, scores, reaches in _scores(block, batches):
+        is_tied = reaches & (scores == block.low[:, None])
+        passes = reaches & (~is_tied | (np.cumsum(is_tied, axis=1) <= k))
         queries, columns = np.nonzero(passes)
-        best = np.hstack([best, [ids[columns], -scores[queries, columns], queries]])
+        # Inverting the bits reverses the order, and unlike negation it can't overflow.
+        best = np.hstack([best, [ids[columns], ~scores[queries, columns], queries]])
         best = best[:, np.lexsort(best)]
         best = best[:, np.arange(best.shape[1]) - np.searchsorted(best[2], best[2]) < k]
-    ids, negated, queries = best
-    columns = {"query": queries, "query_id": block.ids[queries], "vec_id": ids, "score": -negated}
+    ids, flipped, queries = best
+    columns = {"query": queries, "query_id": block.ids[queries], "vec_id": ids, "score": ~flipped}
     yield pa.record_batch(columns)

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tallyhouse.llm import jobs
 from tallyhouse.llm.top_k import quantized, top_k
@@ -32,12 +33,30 @@ def test_ties_copies_and_large_scores_match_brute_force(spark, spread, k, block_
 
 
 def test_odd_vectors_and_fewer_than_k(spark):
-    broken = [None, [None, 1.0], [float("nan"), 1.0], [float("-inf"), 1.0], [3e38, 1.0], [1e9, 1.0]]
+    broken = [None, [None, 1.0], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [(1, [1.0, -0.001]), (2, [-1.0]), (2, [-1.0]), (3, []), (None, [1.0]), *enumerate(broken, 4)]
-    vectors = frame(spark, rows, "vec_id bigint, embedding array<float>")
+    vectors = frame(spark, [*rows, (9, [1e9, 1.0])], "vec_id bigint, embedding array<float>")
     vectors = with_extras(vectors.withColumn("vector", quantized("embedding")), "norm", "score")
-    usable = [(1, [256, -1]), (3, []), (2, [-256]), (2, [-256])]
-    assert bag(top_k(vectors, vectors, 5)) == bag(brute_force(usable[:3], usable, 5))
+    usable = [(1, [256, -1]), (3, []), (9, [256 * 10**9, 256]), (2, [-256]), (2, [-256])]
+    assert bag(top_k(vectors, vectors, 5)) == bag(brute_force(usable[:4], usable, 5))
+
+
+@pytest.mark.parametrize("k", [1, 50])
+def test_long_vectors_take_part_as_long_as_their_scores_fit(spark, k):
+    rows = [(i, [2**63 - 1 - i // 2, 0]) for i in range(20)]
+    rows += [(20, [-(2**63), 0]), (21, [2**62, -(2**62)]), (22, [3, 4]), (23, [0, 0, 2**40])]
+    queries = [(30, [1, 0]), (31, [1, 3]), (32, [0, 0]), rows[-1]]
+    found = top_k(frame(spark, queries, VECTORS), frame(spark, rows, VECTORS), k)
+    assert_same(bag(found), bag(brute_force(queries, rows, k)))
+
+
+def test_a_real_overflow_is_an_error(spark):
+    vectors = frame(spark, [(1, [2**32]), (2, [2**31])], VECTORS)
+    with pytest.raises(PySparkException, match="overflows 64 bits"):
+        top_k(vectors, vectors, 1)
+    embeddings = frame(spark, [([3e38, 1.0],)], "embedding array<float>")
+    with pytest.raises(PySparkException, match="overflows 64 bits"):
+        embeddings.select(quantized("embedding")).collect()
 
 
 def test_empty_tables(spark):
