@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources.folder import Folder
 
 _ONLY_PARTITION = "all"
+_CODEC = "zstd"
 
 
 class BatchOrderError(RuntimeError):
@@ -142,9 +143,10 @@ class Table:
     def _write(self, rows: DataFrame, into: Column | str) -> dict[str, str]:
         folder = f"data/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         if isinstance(into, str):
-            rows.write.parquet(self._folder / folder)
+            rows.write.parquet(self._folder / folder, compression=_CODEC)
             return {into: folder}
-        rows.withColumn("part", into).write.partitionBy("part").parquet(self._folder / folder)
+        writer = rows.withColumn("part", into).write.partitionBy("part")
+        writer.parquet(self._folder / folder, compression=_CODEC)
         return self._partition_folders(folder)
 
     def _partition_folders(self, folder: str) -> dict[str, str]:

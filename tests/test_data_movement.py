@@ -62,3 +62,9 @@ def test_a_batch_lands_compressed_csv(spark, best_seller_dir, root):
     (file,) = Path(root, "landing/orderdetails").glob("*/part-*")
     assert gzip.decompress(file.read_bytes()).startswith(b"ordernumber,productcode,")
     assert bag(intake.staged(ORDERDETAILS, Batch.initial())) == bag(source.versions(ORDERDETAILS))
+
+
+def test_tables_are_stored_with_zstandard(spark, root):
+    save(spark.range(9, numPartitions=1), root)
+    (file,) = Path(root).rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
