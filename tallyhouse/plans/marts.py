@@ -60,13 +60,12 @@ PRODUCT_MEASURES = (
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
-    """One row per order with its totals, and one per `product` in a customer's day of ordering.
+    """One row per order with its totals, from one shuffle of the lines by customer and day.
 
-    Both come from a single pass over the lines, and turn the distinct counts into plain sums: an
-    order adds its lines to `products`, and a product takes back all but one of its lines that day.
+    Of the orders that a customer places on a day, only the first with a product lists it in
+    `new_products` and counts it in `products`. That turns the day's distinct count into a plain sum.
     """
     per_order = ["customer", "ordered_on", "order_key", "cancelled_on", "shipped_on"]
-    per_product = ["customer", "ordered_on", "product"]
     terms = {
         "charged": line_cents(),
         "cost": line_cents("buyprice"),
@@ -74,22 +73,21 @@ def order_totals(lines: DataFrame) -> DataFrame:
         "items": "quantityordered",
     }
     priced = lines.selectExpr(*per_order, "product", *(f"{t} AS {n}" for n, t in terms.items()))
-    groups = priced.groupingSets([per_order, per_product], *per_order, "product")
-    sums = (F.expr(f"sum({name}) AS {name}") for name in terms)
-    return groups.agg(F.count("*").alias("lines"), *sums).selectExpr(
-        *per_order,
-        "product",
-        "int(product IS NULL) AS orders",
-        "if(product IS NULL, lines, 1 - lines) AS products",
-        *(f"if(product IS NULL, {name}, NULL) AS {name}" for name in terms),
+    is_new = "row_number() OVER (PARTITION BY customer, ordered_on, product ORDER BY order_key) = 1"
+    marked = priced.repartition("customer", "ordered_on").withColumn("is_new", F.expr(is_new))
+    return marked.groupBy(*per_order).agg(
+        F.count_if("is_new").alias("products"),
+        F.expr("collect_list(if(is_new, product, NULL)) AS new_products"),
+        *(F.expr(f"sum({name}) AS {name}") for name in terms),
     )
 
 
 def customer_days(sales: Sales, totals: DataFrame | None = None) -> DataFrame:
     """Each customer's activity per day. `totals` are the `order_totals`, if already at hand."""
     totals = order_totals(sales.lines()) if totals is None else totals
-    orders = totals.where("products <> 0").selectExpr(
+    orders = totals.selectExpr(
         "*",
+        "1 AS orders",
         "stack(3, 'order', ordered_on, 'cancel', cancelled_on, 'ship', shipped_on)"
         f" AS (activity, {DAY})",
     )

@@ -173,7 +173,8 @@ def monthly_customer_rebuild(
     sales, mart = SourceSales(source), SourceMart(source, output_folder(spark, out_dir), CUSTOMER)
     totals = materialize(order_totals(sales.lines()))
     months = mart.rebuild(mart.by_id(customer_days(sales, totals)))
-    variety = totals.groupBy(
+    products = totals.withColumn("product", F.explode("new_products"))
+    variety = products.groupBy(
         month_of("ordered_on").alias(MONTH), F.col("customer").alias("customernumber")
     ).agg(F.count_distinct("product").alias("distinct_products"))
     return months.join(variety, [MONTH, "customernumber"], "left").fillna(0, "distinct_products")

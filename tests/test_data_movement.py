@@ -68,3 +68,22 @@ def test_tables_are_stored_with_zstandard(spark, root):
     save(spark.range(9, numPartitions=1), root)
     (file,) = Path(root).rglob("*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def shuffles(rows):
+    """The partitioning of each shuffle that computing `rows` takes."""
+    plan = executed_plan(rows).partition("== Initial Plan ==")[0]
+    return re.findall(r"\bExchange (.*)", plan)
+
+
+def test_order_totals_shuffle_each_line_once(spark):
+    lines = spark.range(12, numPartitions=3).selectExpr(
+        "id div 3 AS order_key",
+        "id % 4 AS product",
+        *(f"date'2024-01-01' AS {name}_on" for name in ("ordered", "cancelled", "shipped")),
+        *(f"1 AS {c}" for c in ("customer", "quantityordered", "priceeach", "buyprice", "msrp")),
+    )
+    totals = order_totals(lines)
+    assert len(shuffles(totals)) == 1 and "Expand" not in executed_plan(totals)
+    expected = [(0, 3, 300), (1, 1, 300), (2, 0, 300), (3, 0, 300)]
+    assert bag(totals, "order_key", "products", "charged") == bag(expected)
