@@ -16,7 +16,13 @@ from tallyhouse.plans.control import BatchLog
 from tallyhouse.plans.model import Link, Needed, Target
 from tallyhouse.plans.run import table_counts
 from tallyhouse.plans.warehouse import Staged, Warehouse
-from tallyhouse.session import in_dependency_order, output_folder, side_by_side
+from tallyhouse.session import (
+    in_dependency_order,
+    materialize,
+    output_folder,
+    scratch_folder,
+    side_by_side,
+)
 from tallyhouse.sources.schemas import SOURCE_TABLES, STAMP
 from tallyhouse.sources.source import SourceFolder
 from tallyhouse.sources.table import Table
@@ -92,12 +98,21 @@ class SliceLoader:
         )
 
     def _load(self, staged: Staged, batch: Batch, slice_no: int, target: Target) -> None:
-        changes, parked = self.changes[target], self.parked[target]
         needed = [link for link in target.links if link.needed is not Needed.NEVER]
-        arrived = staged[target.name].withColumn("slice_no", F.lit(slice_no))
+        arrived = self._marked(staged[target.name].withColumn("slice_no", F.lit(slice_no)), needed)
+        with scratch_folder(self._spark) as scratch:
+            # The rows to load and those to park come from the same lookups, which are done once.
+            if needed and not self.changes[target].holds(slice_no):
+                arrived = materialize(arrived, scratch)
+            self._load_or_park(arrived, needed, batch, slice_no, target)
+
+    def _load_or_park(
+        self, arrived: DataFrame, needed: list[Link], batch: Batch, slice_no: int, target: Target
+    ) -> None:
+        changes, parked = self.changes[target], self.parked[target]
         if not changes.holds(slice_no):
-            offered = arrived.unionByName(parked.read()) if parked.exists else arrived
-            versions = self._marked(offered, needed).where("has_parents")
+            waiting = [self._marked(parked.read(), needed)] if parked.exists else []
+            versions = union_all([arrived, *waiting]).where("has_parents")
             changes.replace(self._changes(target, versions), slice_no)
         rows = {target.name: changes.read().select("new.*")}
         self.warehouse.load(batch, rows, [target.name], keep_fixed=False)
@@ -107,8 +122,8 @@ class SliceLoader:
             if parked.partitions:
                 released = self._marked(parked.read(), needed).where("has_parents")
                 spent = [str(n) for (n,) in released.select("slice_no").distinct().collect()]
-                arrived = arrived.unionByName(parked.read(spent))
-            orphans = self._marked(arrived, needed).where("NOT has_parents").drop("has_parents")
+                arrived = arrived.unionByName(self._marked(parked.read(spent), needed))
+            orphans = arrived.where("NOT has_parents").drop("has_parents")
             parked.replace(orphans, slice_no, partitions=spent, into=F.col("slice_no"))
 
     def _marked(self, rows: DataFrame, links: list[Link]) -> DataFrame:

@@ -87,3 +87,26 @@ def test_order_totals_shuffle_each_line_once(spark):
     assert len(shuffles(totals)) == 1 and "Expand" not in executed_plan(totals)
     expected = [(0, 3, 300), (1, 1, 300), (2, 0, 300), (3, 0, 300)]
     assert bag(totals, "order_key", "products", "charged") == bag(expected)
+
+
+def watch_product_lookups(monkeypatch, module):
+    """The results of the lookups by product code that a module makes from now on."""
+    results = []
+
+    def watched(rows, parents, key, *args, **options):
+        joined = lookups.lookup(rows, parents, key, *args, **options)
+        if key == "productcode":
+            results.append(joined)
+        return joined
+
+    monkeypatch.setattr(module, "lookup", watched)
+    return results
+
+
+def test_a_slice_looks_for_missing_parents_once(spark, best_seller_dir, root, monkeypatch):
+    joined = watch_product_lookups(monkeypatch, streamed)
+    counts = streamed.stream_warehouse_load(spark, best_seller_dir, root)
+    assert len(joined) == 1
+    assert counts.where("table_name = 'orderdetails'").first().row_count == 2 * len(NUMBERS)
+    parked = Table(spark, f"{root}/streams/warehouse/parked/orderdetails").read()
+    assert bag(parked, *ORDERDETAILS.key) == bag([(1, "P0"), (0, "P999")])
