@@ -1,10 +1,35 @@
 """Many-to-one joins that stay balanced when most rows point at the same parent."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key with more rows than this is hot, and is dealt out in shares of at most about this size.
+ROWS_PER_SHARE = 50_000
+_SAMPLED_PER_SHARE = 100
+_MOST_HOT_KEYS = 256
+
+
+class HotKeys(NamedTuple):
+    """Key `values` whose rows are dealt into so many `shares`, by a hash of the columns `by`."""
+
+    values: list
+    shares: int
+    by: list[str]
 
-def lookup(rows: DataFrame, parents: DataFrame, key: str, how: str = "inner") -> DataFrame:
+
+def hot_keys(rows: DataFrame, key: str, *by: str) -> HotKeys:
+    """The hottest values of `key`, from a sample. They decide where rows go, never a result."""
+    sample = rows.select(key).dropna().sample(_SAMPLED_PER_SHARE / ROWS_PER_SHARE, seed=0)
+    counts = sample.groupBy(key).count().where(F.col("count") > _SAMPLED_PER_SHARE)
+    found = dict(counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS))
+    return HotKeys(list(found), max(found.values(), default=0) // _SAMPLED_PER_SHARE + 1, list(by))
+
+
+def lookup(
+    rows: DataFrame, parents: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Join `rows` to `parents`, which have one row per `key`. A null key matches nothing.
 
     Spark broadcasts the parents if it measures them as small. Otherwise adaptive execution splits
@@ -12,7 +37,18 @@ def lookup(rows: DataFrame, parents: DataFrame, key: str, how: str = "inner") ->
     itself: not if it inherits the partitioning of an aggregate before it, such as the choice of
     current rows, or hands it on to one after it. Joining on `coalesce(key, key)`, which the planner
     doesn't know to be the key, rules both out.
+
+    By default that split begins at 256 MB of compressed rows, which fill gigabytes of a task's
+    memory. Keys known to be `hot` are dealt out beforehand, each share with a copy of its parent.
+    If `hot` says that there are none, the join may share its shuffle with the steps around it.
     """
     parents = parents.withColumnRenamed(key, "_parent")
     matches = F.expr(f"coalesce({key}, {key}) = coalesce(_parent, _parent)")
-    return rows.join(parents, matches, how).drop("_parent")
+    if hot and hot.values:
+        last = F.when(F.col("_parent").isin(hot.values), hot.shares - 1).otherwise(0)
+        parents = parents.withColumn("_share", F.explode(F.sequence(F.lit(0), last)))
+        share = F.when(F.col(key).isin(hot.values), F.pmod(F.xxhash64(*hot.by), hot.shares))
+        matches &= share.otherwise(0) == F.col("_share")
+    elif hot:
+        matches = F.col(key) == F.col("_parent")
+    return rows.join(parents, matches, how).drop("_parent", "_share")

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.compare import differing_columns
 from tallyhouse.functions.money import AMOUNT, to_cents, total
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import hot_keys, lookup
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.operators.union import union_all
 from tallyhouse.operators.versions import newest, newest_with
 from tallyhouse.plans import model
 from tallyhouse.plans.control import CLOSED, scheduled
 from tallyhouse.plans.loads import loaded
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.schemas import CUSTOMERS, PAYMENTS, SOURCE_TABLES, STAMP
 from tallyhouse.sources.source import Source, SourceFolder
 
@@ -46,7 +48,7 @@ def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     stamped version exists.
     """
     source = SourceFolder(spark, source_dir)
-    return union_all(_quality(source, target) for target in model.TARGETS)
+    return union_all(side_by_side(spark, lambda target: _quality(source, target), model.TARGETS))
 
 
 def _quality(source: SourceFolder, target: model.Target) -> DataFrame:
@@ -55,10 +57,12 @@ def _quality(source: SourceFolder, target: model.Target) -> DataFrame:
     parents = {link.column: link.parent.source for link in target.links}
     if target.self_link:
         parents[target.self_link.column] = target.source
-    rows = source.raw(target.source)
+    rows = raw = source.raw(target.source)
     for column, parent in parents.items():
         known = source.keys(parent).toDF(column).withColumn(f"has_{column}", F.lit(True))
-        rows = lookup(rows, known, column, "left")
+        rows = lookup(rows, known, column, "left", hot_keys(raw, column, *key, STAMP))
+    # Nearly every row is a group of its own, so aggregating before the shuffle only fills memory.
+    rows = rows.repartition(tasks_for(raw), *key, STAMP)
     broken = [f"({column} IS NOT NULL AND has_{column} IS NULL)" for column in parents]
     distinct = rows.groupBy(*target.source.columns).agg(
         F.count("*").alias("rows"),

@@ -110,3 +110,31 @@ def test_a_slice_looks_for_missing_parents_once(spark, best_seller_dir, root, mo
     assert counts.where("table_name = 'orderdetails'").first().row_count == 2 * len(NUMBERS)
     parked = Table(spark, f"{root}/streams/warehouse/parked/orderdetails").read()
     assert bag(parked, *ORDERDETAILS.key) == bag([(1, "P0"), (0, "P999")])
+
+
+@pytest.fixture
+def small_shares(monkeypatch):
+    monkeypatch.setattr(lookups, "ROWS_PER_SHARE", 100, raising=False)
+
+
+def largest_task_share(rows):
+    loads = bag(rows, "spark_partition_id()")
+    return max(loads.values()) / loads.total()
+
+
+@pytest.mark.usefixtures("small_shares")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_dealing_out_hot_keys_changes_no_row(spark, how):
+    rows = spark.range(2000).selectExpr("nullif(if(id < 1800, id % 3, id), 2) AS k", "id")
+    parents = spark.range(1, 1900).selectExpr("id AS k", "-id AS value")
+    hot = lookups.hot_keys(rows, "k", "id")
+    assert sorted(hot.values) == [0, 1]
+    assert bag(lookups.lookup(rows, parents, "k", how, hot)) == bag(rows.join(parents, "k", how))
+
+
+@pytest.mark.usefixtures("small_shares")
+def test_the_quality_report_spreads_a_best_seller(spark, best_seller_dir, monkeypatch):
+    joined = watch_product_lookups(monkeypatch, audits)
+    report = audits.source_quality_report(spark, best_seller_dir)
+    assert max(map(largest_task_share, joined)) < 0.35
+    assert_matches_sql(report, "source_quality_report", best_seller_dir)
