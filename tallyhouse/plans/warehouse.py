@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.batch import Batch
 from tallyhouse.operators.history import ACTIVE, advance_history, open_history
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import HotKeys, hot_keys, lookup
+from tallyhouse.operators.ordered_lookup import lookup_in_order
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.operators.upsert import UPDATED_AT, overwrite, resolve_self_link, unknown
 from tallyhouse.operators.versions import newest
 from tallyhouse.plans.keys import Ids
@@ -147,11 +149,15 @@ class Warehouse:
         if table.exists and (versions.isEmpty() if blocks is None else not blocks):
             table.pass_over(batch.number)
             return
+        if not table.exists and self._can_load_in_order(target, versions, blocks):
+            incoming = self._as_stored(target, self._in_order(target, versions, blocks), batch)
+            rows = self._inserted(target, incoming)
+            table.replace_blocks(blocks, rows, batch.number, in_order=True)
+            return
         incoming = newest(versions, target.source.key) if target.key else versions
         for link in target.links:
             incoming = self._with_parent_id(incoming, link, blocks)
-        incoming = incoming.toDF(*map(target.stored_name, incoming.columns))
-        incoming = incoming.withColumns(batch.audit_columns())
+        incoming = self._as_stored(target, incoming, batch)
         if not target.key:
             table.append_dated(incoming, batch.number)
         elif not table.exists:
@@ -162,6 +168,31 @@ class Warehouse:
                 incoming = materialize(incoming, scratch)
                 self._upsert(target, table.read(blocks), incoming, batch, blocks)
 
+    def _can_load_in_order(
+        self, target: Target, versions: DataFrame, blocks: list[str] | None
+    ) -> bool:
+        """Whether there are blocks to fill, the key names the parents, and no number is hot."""
+        if len(blocks or ()) < 2 or {link.column for link in target.links} != {*target.source.key}:
+            return False
+        return not hot_keys(versions, target.blocked_by).values
+
+    def _in_order(self, target: Target, versions: DataFrame, blocks: list[str]) -> DataFrame:
+        """The newest versions with their parents' ids, in ranges of the number that blocks go by.
+
+        All versions of a key have the same parents, so the choice among them can come last. It
+        shares one shuffle with the lookup by that number and with the grouping into blocks.
+        """
+        key, links = target.source.key, {link.column: link for link in target.links}
+        ids, rows = self._parent_ids(links.pop(target.blocked_by), blocks), versions
+        for column, link in links.items():
+            rows = self._with_parent_id(rows, link, blocks, hot_keys(versions, column, *key))
+        rows = lookup_in_order(rows, ids, target.blocked_by, tasks_for(versions))
+        id_columns = (link.id_column for link in target.links)
+        return newest(rows.select(*versions.columns, *id_columns), key)
+
+    def _as_stored(self, target: Target, rows: DataFrame, batch: Batch) -> DataFrame:
+        return rows.toDF(*map(target.stored_name, rows.columns)).withColumns(batch.audit_columns())
+
     def _upsert(
         self,
         target: Target,
@@ -201,14 +232,19 @@ class Warehouse:
                 return self.table(link.parent.name).blocks_near(versions, link.column)
         return self.table(target.name).blocks_of(versions, target.blocked_by)
 
-    def _with_parent_id(self, rows: DataFrame, link: Link, blocks: list[str] | None) -> DataFrame:
-        parent, table = link.parent, self.table(link.parent.name)
-        if link.needed is Needed.NEVER and not table.exists:
+    def _with_parent_id(
+        self, rows: DataFrame, link: Link, blocks: list[str] | None, hot: HotKeys | None = None
+    ) -> DataFrame:
+        if link.needed is Needed.NEVER and not self.table(link.parent.name).exists:
             return rows.withColumn(link.id_column, F.lit(None).cast("bigint"))
-        ids = table.read(blocks if parent.blocked_by else None).selectExpr(
+        how = "inner" if link.needed is Needed.ALWAYS else "left"
+        return lookup(rows, self._parent_ids(link, blocks), link.column, how, hot)
+
+    def _parent_ids(self, link: Link, blocks: list[str] | None) -> DataFrame:
+        parent, table = link.parent, self.table(link.parent.name)
+        return table.read(blocks if parent.blocked_by else None).selectExpr(
             f"{parent.key[0]} AS {link.column}", f"{parent.id_column} AS {link.id_column}"
         )
-        return lookup(rows, ids, link.column, "inner" if link.needed is Needed.ALWAYS else "left")
 
     def _load_history(self, history: History, batch: Batch, null_is_value: bool) -> None:
         """Closed rows never change again, so they go to a partition that is only ever added to."""

@@ -68,10 +68,18 @@ class BlockedTable(Table):
         return sorted(set(self.partitions) & set(self.blocks_of(rows, number)))
 
     def replace_blocks(
-        self, blocks: Sequence[str], rows: DataFrame, batch_no: int | None = None
+        self,
+        blocks: Sequence[str],
+        rows: DataFrame,
+        batch_no: int | None = None,
+        *,
+        in_order: bool = False,
     ) -> None:
-        """Make `rows`, which all fall in `blocks`, the content of these blocks."""
-        rows, into = self._placed(blocks, rows)
+        """Make `rows`, which all fall in `blocks`, the content of these blocks.
+
+        Rows that are `in_order`, each task holding a range of numbers, need no regrouping.
+        """
+        rows, into = self._placed(blocks, rows, in_order)
         self.replace(rows, batch_no, partitions=blocks, into=into)
 
     def append_blocks(
@@ -97,11 +105,13 @@ class BlockedTable(Table):
     def _block_of(self, number: str) -> Column:
         return F.expr(f"pmod({number} div {self.width}, {BLOCK_COUNT})")
 
-    def _placed(self, blocks: Sequence[str], rows: DataFrame) -> tuple[DataFrame, Column | str]:
+    def _placed(
+        self, blocks: Sequence[str], rows: DataFrame, in_order: bool = False
+    ) -> tuple[DataFrame, Column | str]:
         if len(blocks) == 1:
             return rows, blocks[0]
         block = self._block_of(self._number)
-        return (_regrouped(rows, block) if len(blocks) > _FEW_BLOCKS else rows), block
+        return (rows if in_order or len(blocks) <= _FEW_BLOCKS else _regrouped(rows, block)), block
 
 
 class DatedTable(Table):

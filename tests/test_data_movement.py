@@ -138,3 +138,11 @@ def test_the_quality_report_spreads_a_best_seller(spark, best_seller_dir, monkey
     report = audits.source_quality_report(spark, best_seller_dir)
     assert max(map(largest_task_share, joined)) < 0.35
     assert_matches_sql(report, "source_quality_report", best_seller_dir)
+
+
+def test_the_integrity_check_finds_details_stored_by_order(spark, best_seller_dir, root):
+    report = integrity.warehouse_integrity_check(spark, best_seller_dir, root)
+    assert set(bag(report, "violations")) == {(0,)}
+    files = Path(root, "warehouse/orderdetails").rglob("*.parquet")
+    stored = [pq.ParquetFile(file).read()["src_ordernumber"].to_pylist() for file in files]
+    assert stored and all(numbers == sorted(numbers) for numbers in stored)
