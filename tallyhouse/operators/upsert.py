@@ -27,19 +27,19 @@ def overwrite(
     `incoming` has one row per key. Nulls overwrite too, and a row counts as updated even if nothing
     in it changes. Columns that are in `keep`, or not in `incoming`, stay as they are.
     """
-    offered = set(incoming.columns)
+    offered, is_untouched = set(incoming.columns), f"new.{key[0]} IS NULL"
 
     def merged(column: str) -> str:
         if column in key:
             return column
         if column == UPDATED_AT:
-            return f"coalesce(new._at, old.{column}) AS {column}"
+            return f"if({is_untouched}, old.{column}, _at) AS {column}"
         if column in keep or column not in offered:
             return f"old.{column}"
-        return f"if(new._at IS NULL, old.{column}, new.{column}) AS {column}"
+        return f"if({is_untouched}, old.{column}, new.{column}) AS {column}"
 
-    new = incoming.withColumn("_at", at).alias("new")
-    return stored.alias("old").join(new, list(key), "left").selectExpr(*map(merged, stored.columns))
+    pairs = stored.withColumn("_at", at).alias("old").join(incoming.alias("new"), list(key), "left")
+    return pairs.selectExpr(*map(merged, stored.columns))
 
 
 def unknown(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

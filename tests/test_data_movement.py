@@ -146,3 +146,47 @@ def test_the_integrity_check_finds_details_stored_by_order(spark, best_seller_di
     files = Path(root, "warehouse/orderdetails").rglob("*.parquet")
     stored = [pq.ParquetFile(file).read()["src_ordernumber"].to_pylist() for file in files]
     assert stored and all(numbers == sorted(numbers) for numbers in stored)
+
+
+def test_a_first_load_shuffles_details_once_per_parent(spark, best_seller_dir, root, monkeypatch):
+    found, replace = [], Table.replace
+
+    def watched(table, rows, *args, **options):
+        if table.path.endswith("/orderdetails"):
+            found.extend(shuffles(rows))
+        replace(table, rows, *args, **options)
+
+    monkeypatch.setattr(Table, "replace", watched)
+    details = loads.load_orderdetails(spark, best_seller_dir, root)
+    # The third shuffle is that of the products.
+    assert len(found) == 3
+    expected = [row for n in NUMBERS for row in ((n, "P0", 2), (n, f"P{n % 97 + 1}", 3))]
+    assert bag(details, "src_ordernumber", "src_productcode", "quantityordered") == bag(expected)
+    orders, ids = Table(spark, f"{root}/warehouse/orders").read(), ("dw_order_id", "src_ordernumber")
+    assert set(bag(details, *ids)) == set(bag(orders, *ids))
+
+
+def test_an_upsert_shuffles_its_incoming_details_once(spark, tmp_path, root, monkeypatch):
+    source = write_source(
+        tmp_path / "source",
+        customers=[version(-9, customernumber=1)],
+        productlines=[version(-9, productline="L")],
+        products=[version(-9, productcode=code, productline="L") for code in "ABC"],
+        orders=[version(-6, ordernumber=1, customernumber=1)],
+        orderdetails=[
+            version(stamp, ordernumber=1, productcode=code, quantityordered=stamp)
+            for stamp, code in ((-5, "A"), (-5, "B"), (1, "B"), (1, "C"))
+        ],
+    )
+    plans, replace = [], Table.replace
+
+    def watched(table, rows, *args, **options):
+        if table.path.endswith("/orderdetails"):
+            plans.append(executed_plan(rows))
+        replace(table, rows, *args, **options)
+
+    monkeypatch.setattr(Table, "replace", watched)
+    details = loads.load_orderdetails(spark, source, root)
+    assert re.search(r"ReusedExchange .*quantityordered", plans[-1])
+    expected = [("A", -5, False), ("B", 1, True), ("C", 1, False)]
+    assert bag(details, "src_productcode", "quantityordered", "updated") == bag(expected)
