@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import EPOCH, date_sql, instant_sql
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import hot_keys, lookup
 from tallyhouse.operators.versions import newest
 from tallyhouse.sources.schemas import (
     CUSTOMERS,
@@ -19,6 +19,7 @@ from tallyhouse.sources.schemas import (
     PRODUCTLINES,
     PRODUCTS,
     SHIPPED,
+    STAMP,
 )
 from tallyhouse.sources.source import Source
 from tallyhouse.sources.table import Table
@@ -76,14 +77,13 @@ class SourceSales(Sales):
 
     def lines(self) -> DataFrame:
         source = self.source
-        if self._skips_history:
-            lines = self._recent_details()
-        else:
-            orders = self._current_orders(source.versions(ORDERS))
-            lines = lookup(source.current(ORDERDETAILS, *_CHARGED), orders, "ordernumber")
         products = source.current(PRODUCTS, "buyprice", "msrp", "productline")
         products = lookup(products, source.keys(PRODUCTLINES), "productline", "left_semi")
-        lines = lookup(lines, products.drop("productline"), "productcode")
+        products = products.drop("productline")
+        if self._skips_history:
+            lines = lookup(self._recent_details(), products, "productcode")
+        else:
+            lines = self._all_details(products)
         return lines.withColumnsRenamed({"ordernumber": "order_key", "productcode": "product"})
 
     def payments(self) -> DataFrame:
@@ -97,6 +97,14 @@ class SourceSales(Sales):
             versions = versions.where(_from_least(recent, "customernumber"))
         return newest(versions, CUSTOMERS.key, ["create_timestamp"]).toDF("customer", "created")
 
+    def _all_details(self, products: DataFrame) -> DataFrame:
+        """Versions meet their order last, so that the same shuffle serves to choose the newest."""
+        key, orders = ORDERDETAILS.key, self._current_orders(self.source.versions(ORDERS))
+        versions = self.source.versions(ORDERDETAILS).select(*key, *_CHARGED, STAMP)
+        hot_orders = hot_keys(versions, "ordernumber", *key, STAMP)
+        rows = lookup(versions, products, "productcode")
+        return newest(lookup(rows, orders, "ordernumber", hot=hot_orders), key)
+
     def _recent_details(self) -> DataFrame:
         """Few details belong to recent orders, so only those have their versions compared."""
         orders, details = self.source.versions(ORDERS), self.source.versions(ORDERDETAILS)

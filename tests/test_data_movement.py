@@ -190,3 +190,9 @@ def test_an_upsert_shuffles_its_incoming_details_once(spark, tmp_path, root, mon
     assert re.search(r"ReusedExchange .*quantityordered", plans[-1])
     expected = [("A", -5, False), ("B", 1, True), ("C", 1, False)]
     assert bag(details, "src_productcode", "quantityordered", "updated") == bag(expected)
+
+
+def test_source_sales_choose_versions_where_they_meet_their_order(spark, best_seller_dir):
+    lines = sales.SourceSales(SourceFolder(spark, best_seller_dir)).lines()
+    assert not [by for by in shuffles(lines) if "ordernumber" in by and "productcode" in by]
+    assert bag(lines, "quantityordered") == {(2,): len(NUMBERS), (3,): len(NUMBERS)}
