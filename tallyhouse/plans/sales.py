@@ -101,8 +101,8 @@ class SourceSales(Sales):
         """Versions meet their order last, so that the same shuffle serves to choose the newest."""
         key, orders = ORDERDETAILS.key, self._current_orders(self.source.versions(ORDERS))
         versions = self.source.versions(ORDERDETAILS).select(*key, *_CHARGED, STAMP)
-        hot_orders = hot_keys(versions, "ordernumber", *key, STAMP)
-        rows = lookup(versions, products, "productcode")
+        hot_orders, hot_products = (hot_keys(versions, column, *key, STAMP) for column in key)
+        rows = lookup(versions, products, "productcode", hot=hot_products)
         return newest(lookup(rows, orders, "ordernumber", hot=hot_orders), key)
 
     def _recent_details(self) -> DataFrame:
@@ -133,7 +133,8 @@ class WarehouseSales(Sales):
         lines = details.read(blocks).select("dw_order_id", "dw_product_id", *_CHARGED)
         orders = orders.selectExpr("dw_order_id", "dw_customer_id AS customer", *_ORDER_DAYS)
         products = self.table("products").read().select("dw_product_id", "buyprice", "msrp")
-        lines = lookup(lookup(lines, orders, "dw_order_id"), products, "dw_product_id")
+        hot = None if self._skips_history else hot_keys(lines, "dw_product_id", "dw_order_id")
+        lines = lookup(lookup(lines, orders, "dw_order_id"), products, "dw_product_id", hot=hot)
         return lines.withColumnsRenamed({"dw_order_id": "order_key", "dw_product_id": "product"})
 
     def payments(self) -> DataFrame:

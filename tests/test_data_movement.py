@@ -196,3 +196,11 @@ def test_source_sales_choose_versions_where_they_meet_their_order(spark, best_se
     lines = sales.SourceSales(SourceFolder(spark, best_seller_dir)).lines()
     assert not [by for by in shuffles(lines) if "ordernumber" in by and "productcode" in by]
     assert bag(lines, "quantityordered") == {(2,): len(NUMBERS), (3,): len(NUMBERS)}
+
+
+@pytest.mark.usefixtures("small_shares")
+def test_the_monthly_summary_spreads_a_best_seller(spark, best_seller_dir, root, monkeypatch):
+    joined = watch_product_lookups(monkeypatch, sales)
+    months = summaries.monthly_customer_summary(spark, best_seller_dir, root)
+    assert largest_task_share(joined[0]) < 0.35
+    assert_matches_sql(months, "monthly_customer_summary", best_seller_dir)
