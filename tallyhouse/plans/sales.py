@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import EPOCH, date_sql, instant_sql
 from tallyhouse.operators.lookup import hot_keys, lookup
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.operators.versions import newest
 from tallyhouse.sources.schemas import (
     CUSTOMERS,
@@ -103,6 +104,8 @@ class SourceSales(Sales):
         versions = self.source.versions(ORDERDETAILS).select(*key, *_CHARGED, STAMP)
         hot_orders, hot_products = (hot_keys(versions, column, *key, STAMP) for column in key)
         rows = lookup(versions, products, "productcode", hot=hot_products)
+        if not hot_orders.values:
+            rows = rows.repartition(tasks_for(versions), "ordernumber")
         return newest(lookup(rows, orders, "ordernumber", hot=hot_orders), key)
 
     def _recent_details(self) -> DataFrame:
