@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.history import dated_history, timed_history
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import hot_keys, lookup
 from tallyhouse.operators.versions import newest, newest_per_day, newest_with
 from tallyhouse.plans.control import CLOSED
 from tallyhouse.session import output_folder
@@ -114,9 +114,11 @@ def late_dimension_retry(
     orders, details = source.versions(ORDERS), source.versions(ORDERDETAILS)
     orders = newest_with(orders, ORDERS.key, ["customernumber"], order_day=first_day)
     orders = lookup(orders, _arrivals(source, CUSTOMERS, "customer_day"), "customernumber", "left")
+    hot = hot_keys(details, "productcode", "ordernumber")
     details = newest_with(details, ORDERDETAILS.key, ORDERDETAILS.attributes, arrived_on=first_day)
     details = lookup(details, orders, "ordernumber", "left")
-    details = lookup(details, _arrivals(source, PRODUCTS, "product_day"), "productcode", "left")
+    products = _arrivals(source, PRODUCTS, "product_day")
+    details = lookup(details, products, "productcode", "left", hot)
     absent = " ".join(
         f"WHEN ({parent}_day <= arrived_on) IS NOT TRUE THEN '{parent}'"
         for parent in ("order", "customer", "product")

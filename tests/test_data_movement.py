@@ -212,3 +212,11 @@ def test_the_monthly_rebuild_spreads_a_best_seller(spark, best_seller_dir, root,
     months = summaries.monthly_customer_rebuild(spark, best_seller_dir, root)
     assert max(map(largest_task_share, joined)) < 0.35
     assert_matches_sql(months, "monthly_customer_rebuild", best_seller_dir)
+
+
+@pytest.mark.usefixtures("small_shares")
+def test_the_retry_of_late_details_spreads_a_best_seller(spark, best_seller_dir, root, monkeypatch):
+    joined = watch_product_lookups(monkeypatch, backfill)
+    waits = backfill.late_dimension_retry(spark, best_seller_dir, root)
+    assert max(map(largest_task_share, joined)) < 0.35
+    assert assert_matches_sql(waits, "late_dimension_retry", best_seller_dir) == 2
